@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 
 from moodline.functions.numbers import cell_number, ratio
 from moodline.operators.layout import evaluate_once
+from moodline.operators.lookup import lookup_join
 from moodline.operators.ordering import running_totals, with_position
+from moodline.sources.scratch import materialize
 
 
 def numeric_rows(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -21,7 +23,7 @@ def numeric_rows(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def summarize(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
-    """Sum, mean, sample variance, deviation and extremes per group, in one pass.
+    """Sum, mean, sample variance, deviation and extremes per group.
 
     A null value adds nothing but still counts in the length by which mean and variance divide.
     """
@@ -33,6 +35,7 @@ def summarize(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
         F.coalesce(F.min(value), F.lit(math.inf)).alias("low"),
         F.coalesce(F.max(value), F.lit(-math.inf)).alias("high"),
     )
+    moments = _with_accurate_scatter(materialize(moments), rows, list(keys), value)
     length, count, total = F.col("row_count"), F.col("number_count"), F.col("total")
     mean = total / length
     # Squares about the numbers' own mean, moved to the diluted mean: no large sums are subtracted.
@@ -43,6 +46,17 @@ def summarize(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     return moments.select(*keys, length, count, *(figure.alias(f"{value}_{name}") for name, figure in figures.items()))
 
 
+def _with_accurate_scatter(moments: DataFrame, rows: DataFrame, keys: list[str], value: str) -> DataFrame:
+    """Read the rows again, centred, for the rare groups whose numbers share their first five digits."""
+    centred = moments.withColumn("centre", ratio(F.col("total"), F.col("number_count")))
+    shaky = centred.where("low < high AND scatter < centre * centre * 1e-10").select(*keys, "centre")
+    if shaky.isEmpty():
+        return moments
+    accurate = F.var_pop(F.col(value) - F.col("centre")).alias("accurate")
+    corrections = lookup_join(rows, shaky, keys).groupBy(*keys).agg(accurate)
+    return moments.join(corrections, keys, "left").withColumn("scatter", F.coalesce("accurate", "scatter"))
+
+
 def exact_quantiles(rows: DataFrame, keys: Sequence[str], value: str, percents: Sequence[int]) -> DataFrame:
     """``number_count`` and the array ``quantiles`` per group, interpolated linearly; nulls are left out.
 

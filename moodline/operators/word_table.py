@@ -66,10 +66,11 @@ class WordTable:
         """Add ``known``: the words that the table holds, or the first ``limit`` of them."""
 
         def spell(sequences: Sequences) -> pa.Array:
-            return ragged_lists(sequences.lengths, sequences.words.take(sequences.ids))
+            known = ragged_lists(sequences.lengths, sequences.words.take(sequences.ids))
+            return pa.StructArray.from_arrays([known], ["known"])
 
         vocabulary = WordTable(self.entries.withColumn("vec", F.array().cast("array<float>")), width=0)
-        return vocabulary.apply(rows, words, limit, "known", "array<string>", spell)
+        return vocabulary.apply(rows, words, limit, "known array<string>", spell)
 
     def sum_vectors(self, rows: DataFrame, words: Column, limit: int | None = None) -> DataFrame:
         """Add ``known_words`` and ``vec_sum``. Summing in text order gives equal texts equal bits."""
@@ -82,8 +83,7 @@ class WordTable:
             fields = [pa.array(sequences.lengths, pa.int32()), as_lists(sums[np.argsort(order)])]
             return pa.StructArray.from_arrays(fields, ["known_words", "vec_sum"])
 
-        summed = self.apply(rows, words, limit, "_sum", "struct<known_words int, vec_sum array<double>>", add_up)
-        return summed.select(*rows.columns, "_sum.*")
+        return self.apply(rows, words, limit, "known_words int, vec_sum array<double>", add_up)
 
     def mean_vectors(self, rows: DataFrame, words: Column, limit: int | None = SEQUENCE_LENGTH) -> DataFrame:
         """Add ``known_words`` and their ``mean_vec``, which is null if there are none."""
@@ -91,22 +91,16 @@ class WordTable:
         return self.sum_vectors(rows, words, limit).withColumn("mean_vec", mean).drop("vec_sum")
 
     def apply(
-        self,
-        rows: DataFrame,
-        words: Column,
-        limit: int | None,
-        name: str,
-        kind: str,
-        kernel: Callable[[Sequences], pa.Array],
+        self, rows: DataFrame, words: Column, limit: int | None, columns: str, kernel: Callable[[Sequences], pa.Array]
     ) -> DataFrame:
-        """Add the column that ``kernel`` computes for each batch of texts."""
+        """Add the declared ``columns``, which ``kernel`` computes as a struct array for each batch of texts."""
         decode = self.decoder(limit)
 
-        @F.arrow_udf(kind)
+        @F.arrow_udf(f"struct<{columns}>")
         def run(encoded: pa.Array) -> pa.Array:
             return kernel(decode(encoded))
 
-        return self.encode(rows, words, limit).withColumn(name, run("encoded")).drop("encoded")
+        return self.encode(rows, words, limit).withColumn("_result", run("encoded")).select(*rows.columns, "_result.*")
 
     def encode(self, rows: DataFrame, words: Column, limit: int | None) -> DataFrame:
         """Add ``encoded``: what a task needs to rebuild the text's sequence with ``decoder``."""

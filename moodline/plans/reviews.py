@@ -6,9 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moodline.functions.audience import language_group
+from moodline.functions.polarity import polarity_of_probability
 from moodline.functions.text import vector_words
 from moodline.jobs.training import evaluate_review_model
-from moodline.models.evaluation import threshold_sweep
+from moodline.models.evaluation import accuracy_pct, threshold_sweep
+from moodline.models.recurrent import RecurrentModel
 from moodline.operators.layout import evaluate_once
 from moodline.operators.sequences import alternate_labels, sequence_steps, with_minibatches
 from moodline.operators.statistics import column_statistics
@@ -74,3 +76,23 @@ def review_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Precision, recall and accuracy of the word-vector model at thresholds from 10% to 90%."""
     reviews = load_reviews(spark, data_dir).where(F.col("data_set") == "test").withColumnRenamed("label", "actual")
     return threshold_sweep(saved_review_scorer(spark, data_dir).predict(reviews, F.col("body")), range(10, 100, 10))
+
+
+def recurrent_review_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train, save and reload the recurrent network, and score every post at its last known word.
+
+    ``polarity`` is the likelier class; ``review_accuracy_pct`` tells how often that is right on the
+    test reviews.
+    """
+    output = work_folder(spark, "recurrent-model")
+    vectors, reviews = load_vectors(spark, data_dir), load_reviews(spark, data_dir)
+    model = RecurrentModel.train(reviews.where(F.col("data_set") == "train"), vectors)
+    scorer = model.save(output / "model").scorer(vectors)
+    accuracy = evaluate_review_model(reviews, scorer, output).agg(accuracy_pct()).first()[0]
+    return scorer.predict(posts_with_text(spark, data_dir), F.col("text")).select(
+        "msg_offset",
+        "known_words",
+        "p_positive",
+        polarity_of_probability(F.col("p_positive"), threshold=0.5).alias("polarity"),
+        F.lit(accuracy).alias("review_accuracy_pct"),
+    )
