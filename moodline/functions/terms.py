@@ -2,10 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from moodline.functions.arrays import let, map_runs
 
@@ -26,11 +24,11 @@ def term_counts(tokens: Column) -> Column:
 def hashed_terms(tokens: Column, width: int = FEATURE_WIDTH) -> Column:
     """``array<struct<slot_no, tokens>>``: the token uses that fall into each slot, by rising slot.
 
-    A slot depends on the token alone, so no vocabulary has to be built or shared.
+    A slot is the token's Murmur3 hash modulo the width, so no vocabulary has to be built or shared.
     """
 
     def place(token: Column) -> Column:
-        return F.struct(F.pmod(F.xxhash64(token), F.lit(width)).cast("int").alias("slot"), token.alias("token"))
+        return F.struct(F.pmod(F.hash(token), F.lit(width)).alias("slot"), token.alias("token"))
 
     def gather(placed: Column, slots: Column) -> Column:
         return map_runs(
@@ -45,13 +43,10 @@ def hashed_terms(tokens: Column, width: int = FEATURE_WIDTH) -> Column:
 
 
 def sparse_vector(slots: Column, width: int = FEATURE_WIDTH) -> Column:
-    """The result of ``hashed_terms`` as a sparse vector that any ``pyspark.ml`` estimator accepts."""
-    stored_form = F.struct(
-        F.lit(0).alias("type"),
+    """The result of ``hashed_terms`` in the form in which Parquet holds a sparse ``pyspark.ml`` vector."""
+    return F.struct(
+        F.lit(0).cast("tinyint").alias("type"),
         F.lit(width).alias("size"),
         slots["slot_no"].alias("indices"),
-        F.transform(slots, lambda slot: F.size(slot["tokens"])).alias("values"),
+        F.transform(slots, lambda slot: F.size(slot["tokens"]).cast("double")).alias("values"),
     )
-    # SQL cannot cast a struct to a vector, but the JSON reader builds one without leaving the JVM.
-    wrapped = F.to_json(F.struct(stored_form.alias("vector")))
-    return F.from_json(wrapped, StructType().add("vector", VectorUDT()))["vector"]

@@ -8,21 +8,24 @@ from collections.abc import Iterable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from moodline.functions.arrays import let
+
 ASCII_SPACE = " \t\n\x0b\f\r"
 
 # What is deleted from a lower-cased post, in this order: line feeds, repost marks, mentions, tags
 # and links. Nothing is anchored, so 'start now' becomes 'stanow'; trained models depend on that.
+# Beside each pattern stands a piece of text that all its matches hold.
 NOISE_PATTERNS = (
-    r"\n",
-    r"rt\s+",
-    r"\s+@\w+",
-    r"@\w+",
-    r"\s+#\w+",
-    r"#\w+",
-    r"(https?|htt)://[\w/%.-]+",
-    r"(https?|htt)://[\w/%.-]+\s+",
-    r"(https?|htt)//[\w/%.-]+\s+",
-    r"(https?|htt)//[\w/%.-]+",
+    (r"\n", "\n"),
+    (r"rt\s+", "rt"),
+    (r"\s+@\w+", "@"),
+    (r"@\w+", "@"),
+    (r"\s+#\w+", "#"),
+    (r"#\w+", "#"),
+    (r"(https?|htt)://[\w/%.-]+", "://"),
+    (r"(https?|htt)://[\w/%.-]+\s+", "://"),
+    (r"(https?|htt)//[\w/%.-]+\s+", "//"),
+    (r"(https?|htt)//[\w/%.-]+", "//"),
 )
 
 # Digits and punctuation that the words of a word-vector table never hold.
@@ -52,11 +55,16 @@ def without_line_feeds(text: Column) -> Column:
 def plain_words(text: Column) -> Column:
     """The words of a post that consist of a-z alone once the noise is deleted, in text order."""
     cleaned = F.lower(text)
-    for pattern in NOISE_PATTERNS:
-        cleaned = F.regexp_replace(cleaned, pattern, "")
+    for pattern, clue in NOISE_PATTERNS:
+        cleaned = _without_matches(cleaned, pattern, clue)
     return F.regexp_extract_all(cleaned, F.lit(r"(?<!\w)[a-z]++(?!\w)"), 0)
 
 
+def _without_matches(text: Column, pattern: str, clue: str) -> Column:
+    """Looking for the clue is many times cheaper than running the pattern, which few posts need."""
+    return let(text, lambda held: F.when(held.contains(clue), F.regexp_replace(held, pattern, "")).otherwise(held))
+
+
 def vector_words(text: Column) -> Column:
     """The pieces of a text in the form in which a word-vector table is asked for them."""
     cleaned = F.lower(F.regexp_replace(text, VECTOR_NOISE, ""))

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from moodline.functions.audience import is_english
 from moodline.functions.clock import utc_date
@@ -72,6 +74,12 @@ def export_term_vectors(posts: DataFrame, tokenizer: Tokenizer, table: Location)
     return Versions(table).write(hashed.select("msg_offset", sparse_vector(F.col("slots")).alias("features"), "slots"))
 
 
+def read_term_vectors(table: Location) -> DataFrame:
+    """What ``export_term_vectors`` wrote, with ``features`` as vectors that any ``pyspark.ml`` estimator takes."""
+    schema = StructType().add("msg_offset", "long").add("features", VectorUDT())
+    return table.spark.read.schema(schema).parquet(Versions(table).latest().path)
+
+
 def export_daily_scores(
     posts: DataFrame,
     sentence_scorer: SentenceScorer,

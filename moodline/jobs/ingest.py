@@ -30,13 +30,14 @@ def accept_clean_batches(messages: DataFrame, output: Location) -> DataFrame:
     """Write each batch's fate to ``batches``, and to ``accepted`` the messages of the flawless ones."""
     fates = Versions(output / "batches").write(judge_batches(stamp_batches(spread(messages))))
     rejected = fates.where("NOT accepted").select("batch_stamp")
-    Versions(output / "accepted").write(lookup_join(stamp_batches(messages), rejected, ["batch_stamp"], "left_anti"))
+    accepted = lookup_join(stamp_batches(messages), rejected, ["batch_stamp"], "left_anti", checkpoint=False)
+    Versions(output / "accepted").write(accepted)
     return fates
 
 
 def ingest_labelled_lines(lines: DataFrame, output: Location) -> DataFrame:
     """Write the good CSV lines to ``training`` and the others to ``quarantine``; return all with verdicts."""
-    parsed = parse_labelled_lines(spread(lines))
+    parsed = parse_labelled_lines(spread(lines, "line_id"))
     is_good = F.col("verdict") == "ok"
     Versions(output / "training").write(parsed.where(is_good).select("polarity", "status"))
     Versions(output / "quarantine").write(parsed.where(~is_good).select("line_id", "csv_line", "verdict"))

@@ -24,7 +24,8 @@ from moodline.sources.text_files import write_tab_separated
 
 def bayes_examples(labelled: DataFrame, data_set: str, tokenizer: Tokenizer) -> DataFrame:
     """The usable labelled posts of one data set, with their ``tokens``."""
-    return tokenizer.tokenize(spread(labelled).where((F.col("data_set") == data_set) & is_usable()), F.col("status"))
+    usable = spread(labelled, key=None).where((F.col("data_set") == data_set) & is_usable())
+    return tokenizer.tokenize(usable, F.col("status"))
 
 
 def train_bayes(labelled: DataFrame, tokenizer: Tokenizer, model_root: Location) -> BayesModel:

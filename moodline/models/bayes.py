@@ -1,8 +1,8 @@
 """Multinomial Naive Bayes over post tokens, kept as a table of counts.
 
-Counts can be added to, so a new delivery of labelled posts updates a model without retraining,
-and cross-validation gets each fold's model by subtraction. Every token is a feature of its own;
-the feature width enters the smoothing only, so there are no hash collisions.
+Unlike a fitted ``pyspark.ml`` model, counts can be added to: a new delivery of labelled posts
+updates a model without retraining. Every token is a feature of its own; the feature width enters
+the smoothing only, so there are no hash collisions.
 """
 
 from __future__ import annotations
@@ -17,11 +17,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from moodline.functions.polarity import LABELS
+from moodline.functions.sql_text import sql_array, sql_double, sql_struct
 from moodline.functions.terms import FEATURE_WIDTH
 from moodline.operators.layout import evaluate_once
 from moodline.operators.word_table import WordTable
 from moodline.sources.files import Location
-from moodline.sources.scratch import materialize
 from moodline.sources.stored import Versions
 
 # Scores this close to the best one tie with it, and the smallest label wins.
@@ -30,6 +30,7 @@ TIE = 1e-9
 # No token is empty, so this entry can count the rows themselves in the same aggregate.
 _ROW_MARK = ""
 _COUNTS_SCHEMA = "token string, counts array<bigint>"
+_BY_LABEL = tuple(f"polarity = {label}" for label in LABELS)
 
 
 def is_usable() -> Column:
@@ -37,28 +38,36 @@ def is_usable() -> Column:
     return F.coalesce(F.col("polarity").isin(*LABELS), F.lit(False)) & F.col("status").isNotNull()
 
 
-def count_tokens(examples: DataFrame, cells: Sequence[str] = tuple(f"polarity = {label}" for label in LABELS)) -> DataFrame:
-    """Per ``token``, the array ``counts`` of its uses in the rows of each cell; by default, each label."""
+def count_tokens(examples: DataFrame, cells: Sequence[str] = _BY_LABEL) -> DataFrame:
+    """Per ``token``, the array ``counts`` of its uses in each cell: the rows that meet one SQL condition."""
     cell_no = F.expr(f"CASE {' '.join(f'WHEN {cell} THEN {at}' for at, cell in enumerate(cells))} END")
     marked = examples.select(cell_no.alias("cell_no"), F.array_append("tokens", _ROW_MARK).alias("tokens"))
-    counts = ", ".join(f"count_if(cell_no = {at})" for at in range(len(cells)))
     uses = marked.select("cell_no", F.explode_outer("tokens").alias("token"))
-    return uses.groupBy("token").agg(F.expr(f"array({counts})").alias("counts"))
+    counts = sql_array(f"count_if(cell_no = {at})" for at in range(len(cells)))
+    return uses.groupBy("token").agg(F.expr(counts).alias("counts"))
 
 
-def _cell_totals(counts: DataFrame, cells: int) -> tuple[list[int], list[int]]:
-    """The number of rows and of token uses in each cell."""
+def cell_totals(counts: DataFrame, cells: int) -> tuple[list[int], list[int]]:
+    """The number of rows and of token uses in each cell of a ``count_tokens`` table."""
 
-    def sums(comparison: str) -> str:
-        parts = (f"zeroifnull(sum(counts[{at}]) FILTER (WHERE token {comparison} '{_ROW_MARK}'))" for at in range(cells))
-        return f"array({', '.join(parts)})"
+    def sums(condition: str) -> str:
+        return sql_array(f"zeroifnull(sum(counts[{at}]) FILTER (WHERE {condition}))" for at in range(cells))
 
-    return tuple(counts.selectExpr(sums("="), sums("<>")).first())
+    return tuple(counts.selectExpr(sums(f"token = '{_ROW_MARK}'"), sums(f"token <> '{_ROW_MARK}'")).first())
+
+
+def lift(occurrences: str, smoothing: float) -> str:
+    """SQL for how far a token's log-likelihood lies above that of an unseen token.
+
+    A text's score is that of as many unseen tokens plus its tokens' lifts, so unseen tokens need
+    no entry in any table.
+    """
+    return f"log1p({occurrences} / {sql_double(smoothing)})"
 
 
 @dataclass(frozen=True)
-class _Totals:
-    """Rows and token uses per label, from which the formulas of the model follow."""
+class LabelTotals:
+    """Rows and token uses for each of ``LABELS``, from which the formulas of the model follow."""
 
     rows: Sequence[int]
     tokens: Sequence[int]
@@ -70,28 +79,28 @@ class _Totals:
         return [at for at, rows in enumerate(self.rows) if rows]
 
     def log_prior(self, at: int) -> float:
-        return math.log((self.rows[at] + self.smoothing) / (sum(self.rows) + self.smoothing * len(self.trained)))
+        """The logarithm of the label's smoothed share of the rows."""
+        labels = max(len(self.trained), 1)
+        return math.log((self.rows[at] + self.smoothing) / (sum(self.rows) + self.smoothing * labels))
 
     def log_unseen(self, at: int) -> float:
         """The log-likelihood of a token without occurrences."""
         return math.log(self.smoothing / (self.tokens[at] + self.smoothing * FEATURE_WIDTH))
 
     def verdict(self, first_sum: int = 0) -> Column:
-        """``struct<label, log_score>`` of the best label, given ``tokens`` and their summed lifts ``vec_sum``."""
+        """``struct<log_score, label>`` of the best label for ``tokens``; null if nothing was trained.
+
+        The tokens' summed lifts, one per label, start at ``vec_sum[first_sum]``.
+        """
         if not self.trained:
-            return F.lit(None).cast("struct<label int, log_score double>")
-        scores = ", ".join(
-            f"""named_struct('log_score', {self.log_prior(at)!r}D + size(tokens) * {self.log_unseen(at)!r}D
-                + vec_sum[{first_sum + at}], 'label', {LABELS[at]})"""
-            for at in self.trained
-        )
-        best = f"filter(scores, score -> score.log_score >= array_max(scores).log_score - {TIE})[0]"
-        return F.expr(f"transform(array(array({scores})), scores -> {best})[0]")
+            return F.lit(None).cast("struct<log_score double, label int>")
 
+        def score(at: int) -> str:
+            all_unseen = f"{sql_double(self.log_prior(at))} + size(tokens) * {sql_double(self.log_unseen(at))}"
+            return sql_struct(log_score=f"{all_unseen} + vec_sum[{first_sum + at}]", label=LABELS[at])
 
-def _lift(occurrences: str, smoothing: float) -> str:
-    """SQL for how far a token's log-likelihood lies above that of an unseen token."""
-    return f"log1p({occurrences} / {float(smoothing)!r}D)"
+        best = f"filter(scores, score -> score.log_score >= array_max(scores).log_score - {TIE})[0]"
+        return F.expr(f"transform(array({sql_array(map(score, self.trained))}), scores -> {best})[0]")
 
 
 @dataclass(frozen=True)
@@ -106,6 +115,8 @@ class BayesModel:
     @classmethod
     def train(cls, examples: DataFrame, smoothing: float = 1.0) -> BayesModel:
         """Count rows with a ``polarity`` of 0, 2 or 4 and ``tokens``, in one aggregate."""
+        if not smoothing > 0:
+            raise ValueError("smoothing must be positive")
         return cls(count_tokens(examples), smoothing)
 
     @classmethod
@@ -141,69 +152,44 @@ class BayesModel:
     def table(self) -> DataFrame:
         """One readable row per label and token, with its counts, prior and likelihood."""
         totals = self._totals
-        entries = ", ".join(
-            f"""named_struct('label', {LABELS[at]}, 'token', token, 'occurrences', counts[{at}],
-                'label_rows', {totals.rows[at]}L, 'label_tokens', {totals.tokens[at]}L,
-                'log_prior', {totals.log_prior(at) if totals.trained else 0.0!r}D,
-                'log_likelihood', {totals.log_unseen(at)!r}D + {_lift(f"counts[{at}]", self.smoothing)})"""
-            for at in range(len(LABELS))
+        per_label = sql_array(
+            sql_struct(
+                label=label,
+                token="token",
+                occurrences=f"counts[{at}]",
+                label_rows=f"{totals.rows[at]}L",
+                label_tokens=f"{totals.tokens[at]}L",
+                log_prior=sql_double(totals.log_prior(at)),
+                log_likelihood=self._log_likelihood(at),
+            )
+            for at, label in enumerate(LABELS)
         )
-        return self._tokens.selectExpr(f"inline(array({entries}))").where("label_rows > 0")
+        return self._tokens.selectExpr(f"inline({per_label})").where("label_rows > 0")
 
     def contrast(self, label: int, other: int) -> DataFrame:
         """For tokens used under either label: ``own_count``, ``other_count`` and their ``log_ratio``."""
-        totals, own_at, other_at = self._totals, LABELS.index(label), LABELS.index(other)
-        unseen = totals.log_unseen(own_at) - totals.log_unseen(other_at)
-        counted = self._tokens.selectExpr("token", f"counts[{own_at}] AS own_count", f"counts[{other_at}] AS other_count")
-        lift = F.expr(f"{_lift('own_count', self.smoothing)} - {_lift('other_count', self.smoothing)}")
-        both_trained = F.lit({own_at, other_at} <= set(totals.trained))
-        return counted.where(both_trained & F.expr("own_count + other_count > 0")).withColumn("log_ratio", lift + unseen)
+        own_at, other_at = LABELS.index(label), LABELS.index(other)
+        compared = self._tokens.selectExpr(
+            "token",
+            f"counts[{own_at}] AS own_count",
+            f"counts[{other_at}] AS other_count",
+            f"{self._log_likelihood(own_at)} - {self._log_likelihood(other_at)} AS log_ratio",
+        )
+        both_trained = {own_at, other_at} <= set(self._totals.trained)
+        return compared.where(F.lit(both_trained)).where("own_count + other_count > 0")
+
+    def _log_likelihood(self, at: int) -> str:
+        return f"({sql_double(self._totals.log_unseen(at))} + {lift(f'counts[{at}]', self.smoothing)})"
 
     @property
     def _tokens(self) -> DataFrame:
         return self.counts.where(F.col("token") != _ROW_MARK)
 
     @cached_property
-    def _totals(self) -> _Totals:
-        return _Totals(*_cell_totals(self.counts, len(LABELS)), self.smoothing)
+    def _totals(self) -> LabelTotals:
+        return LabelTotals(*cell_totals(self.counts, len(LABELS)), self.smoothing)
 
     @cached_property
     def _lifts(self) -> WordTable:
-        lifts = f"transform(counts, n -> {_lift('n', self.smoothing)}) AS vec"
+        lifts = f"transform(counts, n -> {lift('n', self.smoothing)}) AS vec"
         return WordTable(self._tokens.selectExpr("token AS word", lifts), len(LABELS))
-
-
-def cross_validate(examples: DataFrame, folds: int, smoothings: Sequence[float]) -> DataFrame:
-    """``row_count`` and ``hits`` per ``smoothing`` and ``fold_no``, each fold judged by the other folds.
-
-    The examples, which carry their ``fold_no``, are counted once and scored once: a token is
-    looked up together with its fold and yields its lifts for all labels and smoothing values.
-    """
-    labels = len(LABELS)
-    examples = materialize(examples.select("fold_no", "polarity", "tokens"))
-    cells = [f"fold_no = {fold} AND polarity = {label}" for fold in range(folds) for label in LABELS]
-    counts = materialize(count_tokens(examples, cells))
-    rows, tokens = _cell_totals(counts, len(cells))
-
-    def outside(per_cell: Sequence[int], fold: int) -> list[int]:
-        return [sum(per_cell[at::labels]) - per_cell[fold * labels + at] for at in range(labels)]
-
-    elsewhere = ", ".join(
-        " + ".join(f"counts[{cell}]" for cell in range(at, len(cells), labels)) + f" - counts[fold_no * {labels} + {at}]"
-        for at in range(labels)
-    )
-    lifts = ", ".join(f"transform(array({elsewhere}), n -> {_lift('n', smoothing)})" for smoothing in smoothings)
-    per_fold = counts.selectExpr("*", f"explode(sequence(0, {folds - 1})) AS fold_no")
-    table = WordTable(per_fold.selectExpr("concat(fold_no, token) AS word", f"concat({lifts}) AS vec"), labels * len(smoothings))
-    summed = table.sum_vectors(examples, F.expr("transform(tokens, token -> concat(fold_no, token))"))
-
-    def predicted(number: int, smoothing: float) -> Column:
-        models = (_Totals(outside(rows, fold), outside(tokens, fold), smoothing) for fold in range(folds))
-        by_fold = (F.when(F.col("fold_no") == fold, model.verdict(number * labels)["label"]) for fold, model in enumerate(models))
-        return F.struct(F.lit(float(smoothing)).alias("smoothing"), F.coalesce(*by_fold).alias("label"))
-
-    trials = F.inline(F.array(*(predicted(number, smoothing) for number, smoothing in enumerate(smoothings))))
-    judged = summed.select("fold_no", "polarity", trials).where(F.col("label").isNotNull())
-    return judged.groupBy("smoothing", "fold_no").agg(
-        F.count("*").alias("row_count"), F.count_if(F.col("label") == F.col("polarity")).alias("hits")
-    )

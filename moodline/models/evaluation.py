@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from moodline.functions.numbers import ratio
+from moodline.functions.sql_text import sql_array, sql_struct
 
 
 def _quality(prefix: str, hits: Column, called: Column, present: Column) -> list[Column]:
@@ -27,26 +28,32 @@ def confusion_matrix(scored: DataFrame, labels: Sequence[int]) -> DataFrame:
     """Per ``actual`` label: ``predicted_counts`` in label order, precision, recall, F1 and overall accuracy."""
 
     def row_of(label: int) -> str:
-        cells = ", ".join(f"count_if(actual = {label} AND predicted = {other})" for other in labels)
-        return f"""named_struct('actual', {label}, 'predicted_counts', array({cells}),
-            'hits', count_if(actual = {label} AND predicted = {label}),
-            'called', count_if(predicted = {label}), 'present', count_if(actual = {label}))"""
+        return sql_struct(
+            actual=label,
+            predicted_counts=sql_array(f"count_if(actual = {label} AND predicted = {other})" for other in labels),
+            hits=f"count_if(actual = {label} AND predicted = {label})",
+            called=f"count_if(predicted = {label})",
+            present=f"count_if(actual = {label})",
+        )
 
-    totals = scored.agg(F.expr(f"array({', '.join(map(row_of, labels))})").alias("rows"), accuracy_pct())
+    totals = scored.agg(F.expr(sql_array(map(row_of, labels))).alias("rows"), accuracy_pct())
+    per_label = totals.select(F.inline("rows"), "accuracy_pct")
     quality = _quality("label", F.col("hits"), F.col("called"), F.col("present"))
-    return totals.select(F.inline("rows"), "accuracy_pct").select("actual", "predicted_counts", *quality, "accuracy_pct")
+    return per_label.select("actual", "predicted_counts", *quality, "accuracy_pct")
 
 
 def threshold_sweep(scored: DataFrame, percents: Sequence[int]) -> DataFrame:
     """How well 'positive if ``p_positive`` exceeds the threshold' finds ``actual`` 1, per threshold."""
-    calls = ", ".join(
-        f"""named_struct('threshold_pct', {percent},
-            'true_positives', count_if(actual = 1 AND p_positive > {percent} / 100),
-            'false_positives', count_if(actual = -1 AND p_positive > {percent} / 100))"""
+    calls = sql_array(
+        sql_struct(
+            threshold_pct=percent,
+            true_positives=f"count_if(actual = 1 AND p_positive > {percent} / 100)",
+            false_positives=f"count_if(actual = -1 AND p_positive > {percent} / 100)",
+        )
         for percent in percents
     )
     totals = scored.selectExpr(
-        "count_if(actual = 1) AS positives", "count_if(actual = -1) AS negatives", f"array({calls}) AS calls"
+        "count_if(actual = 1) AS positives", "count_if(actual = -1) AS negatives", f"{calls} AS calls"
     )
     positives, negatives, right, wrong = map(F.col, ("positives", "negatives", "true_positives", "false_positives"))
     return totals.select(positives, negatives, F.inline("calls")).select(

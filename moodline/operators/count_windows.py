@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from moodline.operators.lookup import lookup_join
 from moodline.operators.ordering import running_totals
 
 WINDOW_COLUMNS = "window_no bigint, first_offset bigint, last_offset bigint, last_row_no bigint, counts array<int>"
@@ -20,7 +21,7 @@ def category_no(value: Column, categories: Sequence[str | int]) -> Column:
 
 @dataclass(frozen=True)
 class CountWindows:
-    """Counts per category over windows of rows in ``msg_offset`` order, for each key on its own.
+    """Counts per category over windows of rows in ``msg_offset`` order, for each non-null key on its own.
 
     Window k covers the rows numbered ``k * slide - size + 1`` to ``k * slide``. Rows are numbered
     in parallel and counted where they lie, so no task ever sees a whole stream or a whole key.
@@ -42,7 +43,8 @@ class CountWindows:
         overlap there is always one, and it also tells how many rows have been numbered.
         """
         keys = list(self.keys)
-        numbered = running_totals(rows.select(*keys, "msg_offset", "category_no"), keys, "msg_offset", {"row_no": F.lit(1)})
+        narrow = rows.select(*keys, "msg_offset", "category_no")
+        numbered = running_totals(narrow, keys, "msg_offset", {"row_no": F.lit(1)})
         if still_open is not None:
             numbered = self._continue_numbering(numbered, still_open)
 
@@ -82,7 +84,7 @@ class CountWindows:
     def _continue_numbering(self, numbered: DataFrame, still_open: DataFrame) -> DataFrame:
         seen = still_open.groupBy(*self.keys).agg(F.max("last_row_no").alias("seen"))
         if self.keys:
-            joined = numbered.join(seen.select(F.struct(*self.keys).alias("_key"), "seen"), F.struct(*self.keys) == F.col("_key"), "left")
+            joined = lookup_join(numbered, seen, self.keys, "left", checkpoint=False)
         else:
             joined = numbered.withColumn("seen", seen.scalar())
         return joined.withColumn("row_no", F.col("row_no") + F.zeroifnull("seen"))

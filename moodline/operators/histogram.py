@@ -8,6 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from moodline.functions.sql_text import sql_array, sql_struct
 from moodline.operators.lookup import lookup_join
 from moodline.operators.ordering import expand_range
 from moodline.operators.statistics import exact_quantiles
@@ -50,13 +51,16 @@ def choose_bins(rows: DataFrame, keys: Sequence[str], value: str, rules: Sequenc
     )
     if "freedmanDiaconis" in rules:
         extents = extents.join(exact_quantiles(rows, keys, value, (25, 75)), list(keys))
-    targets = ", ".join(f"struct('{rule}' AS rule_name, bigint({BIN_RULES[rule]}) AS bin_target)" for rule in rules)
-    aimed = extents.where("low < high").selectExpr(*keys, "low", "high", f"inline(array({targets}))").where("bin_target > 0")
+    targets = sql_array(sql_struct(rule_name=f"'{rule}'", bin_target=f"bigint({BIN_RULES[rule]})") for rule in rules)
+    aimed = extents.where("low < high").selectExpr(*keys, "low", "high", f"inline({targets})").where("bin_target > 0")
 
     rough_width = (F.col("high") - F.col("low")) / F.col("bin_target")
     mantissa = rough_width / F.pow(10.0, "exponent")
     digit = (
-        F.when(mantissa >= math.sqrt(50), 10).when(mantissa >= math.sqrt(10), 5).when(mantissa >= math.sqrt(2), 2).otherwise(1)
+        F.when(mantissa >= math.sqrt(50), 10)
+        .when(mantissa >= math.sqrt(10), 5)
+        .when(mantissa >= math.sqrt(2), 2)
+        .otherwise(1)
     )
     scaled = aimed.withColumn("exponent", F.floor(F.log10(rough_width))).withColumn("digit", digit)
     return scaled.withColumn("bin_width", _edge(F.lit(1)))

@@ -37,14 +37,18 @@ def fits_broadcast(table: DataFrame) -> bool:
     return (size or 0) <= broadcast_limit(table.sparkSession)
 
 
-def lookup_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+def lookup_join(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner", checkpoint: bool = True
+) -> DataFrame:
     """An inner, left, semi or anti join in which no task receives all rows of a hot key.
 
     A table that is measured to be small is broadcast. Of a larger one, only the entries of the
     most frequent keys are; the rows of all other keys meet the table in an even shuffle.
+    The table is read more than once, so turn ``checkpoint`` off only if it comes straight from files.
     """
     keys = list(keys)
-    table = materialize(table)
+    if checkpoint:
+        table = materialize(table)
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), keys, how)
 

@@ -13,48 +13,68 @@ from pyspark.sql import functions as F
 
 from moodline.sources.scratch import materialize
 
-# A block spans 2^21 positions. Three levels of blocks cover all 64-bit positions.
-BLOCK_BITS = 21
-BLOCK_LEVELS = 3
+# Positions are cut into blocks of 2^15, and those into spans of 2^21 blocks.
+POSITION_BITS = (15, 21)
+# Steps of time and histogram bins are dense and few enough to need no spans.
+DENSE_POSITION_BITS = (15,)
 
 
 def running_totals(
-    rows: DataFrame, keys: Sequence[str], position: str, amounts: Mapping[str, Column], block_bits: int = BLOCK_BITS
+    rows: DataFrame,
+    keys: Sequence[str],
+    position: str,
+    amounts: Mapping[str, Column],
+    bits: Sequence[int] = POSITION_BITS,
 ) -> DataFrame:
     """Add each whole-number amount's sum up to this row, and a struct ``group_total`` of the final sums.
 
     ``position`` is an integer column that no two rows of a group share; it may have gaps. That
-    alone proves that no window holds more than a few million rows, so nothing is sampled or cached.
+    alone bounds the number of rows in a block, so nothing is sampled, cached or checkpointed.
     """
-    return _accumulate(rows.withColumns(dict(amounts)), list(keys), position, list(amounts), block_bits, BLOCK_LEVELS)
+    return _accumulate_by_position(rows.withColumns(dict(amounts)), list(keys), position, list(amounts), bits)
 
 
-def _accumulate(rows: DataFrame, keys: list[str], position: str, names: list[str], bits: int, levels: int) -> DataFrame:
-    so_far = Window.orderBy(position).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    if levels == 1:
-        whole = F.struct(*(F.sum(name).over(Window.partitionBy(*keys)).alias(name) for name in names))
-        totals = {name: F.sum(name).over(so_far.partitionBy(*keys)) for name in names}
-        return rows.withColumns({**totals, "group_total": whole})
+def running_totals_in_order(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], amounts: Mapping[str, Column]
+) -> DataFrame:
+    """Like ``running_totals``, for any ``order`` columns in which no two rows of a group tie.
 
-    block_no = F.shiftright(position, bits).alias("_block_no")
-    sums = rows.groupBy(*keys, block_no).agg(*(F.sum(name).alias(name) for name in names))
-    through = _accumulate(sums, keys, "_block_no", names, bits, levels - 1)
-    # One struct names a block, so that null keys match and the join and the window share a shuffle.
-    ends = through.select(F.struct(*keys, "_block_no").alias("_block"), F.struct(*names).alias("_end"), "group_total")
-    later = Window.partitionBy("_block").orderBy(F.desc(position)).rowsBetween(Window.unboundedPreceding, -1)
-    totals = {name: F.col("_end")[name] - F.zeroifnull(F.sum(name).over(later)) for name in names}
-    blocked = rows.withColumn("_block", F.struct(*keys, block_no))
-    return blocked.join(ends, "_block").withColumns(totals).drop("_block", "_end")
+    The blocks are range partitions of keys and order together, which split a hot key over many
+    tasks. Their bounds come from a sample, so the rows are checkpointed with their block numbers.
+    """
+    ranged = rows.withColumns(dict(amounts)).repartitionByRange(*keys, *order)
+    blocked = materialize(ranged.withColumn("_part", F.spark_partition_id()))
+    return _accumulate_blocks(blocked, list(keys), F.col("_part"), order, list(amounts), bits=()).drop("_part")
 
 
-def with_position(rows: DataFrame, order: Sequence[Column | str], name: str = "position") -> DataFrame:
-    """Add a unique integer that rises in the given order, for orders that have no such column.
+def _accumulate_by_position(
+    rows: DataFrame, keys: list[str], position: str, names: list[str], bits: Sequence[int]
+) -> DataFrame:
+    if bits:
+        return _accumulate_blocks(rows, keys, F.shiftright(position, bits[0]), [position], names, bits[1:])
+    ordered = Window.partitionBy(*keys).orderBy(position)
+    so_far = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    group_total = F.struct(*(F.sum(name).over(whole).alias(name) for name in names))
+    return rows.withColumns({**{name: F.sum(name).over(so_far) for name in names}, "group_total": group_total})
 
-    The rows are range-partitioned on the whole order, which splits a hot leading key over many
-    tasks, and are checkpointed so that every later reader sees the same positions.
-    """
-    ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-    return materialize(ordered.withColumn(name, F.monotonically_increasing_id()))
+
+def _accumulate_blocks(
+    rows: DataFrame, keys: list[str], block_no: Column, order: Sequence[str], names: list[str], bits: Sequence[int]
+) -> DataFrame:
+    """Sum inside each block, behind an opening row that holds what all earlier blocks add up to."""
+    block, own = f"_block_{len(bits)}", f"_own_{len(bits)}"
+    blocked = rows.withColumn(block, block_no)
+    sums = blocked.groupBy(*keys, block).agg(*(F.sum(name).alias(name) for name in names))
+    through = _accumulate_by_position(sums.withColumn(own, F.struct(*names)), keys, block, names, bits)
+    before = ((F.col(name) - F.col(own)[name]).alias(name) for name in names)
+    openings = through.select(*keys, block, *before, "group_total", F.lit(True).alias("_opens"))
+
+    in_block = Window.partitionBy(*keys, block).orderBy(F.desc_nulls_last("_opens"), *order)
+    so_far = in_block.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    totals = {name: F.sum(name).over(so_far) for name in names} | {"group_total": F.first("group_total").over(so_far)}
+    summed = blocked.unionByName(openings, allowMissingColumns=True).withColumns(totals)
+    return summed.where(F.col("_opens").isNull()).drop(block, "_opens")
 
 
 def with_earlier_value(
@@ -86,7 +106,9 @@ def first_per_key(rows: DataFrame, keys: Sequence[str], order: Column | str = "m
     return first.select(*keys, "_first.*")
 
 
-def top_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], count: int, name: str) -> DataFrame:
+def top_per_key(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], count: int, name: str
+) -> DataFrame:
     """The first ``count`` rows of each key, numbered from 1.
 
     For counts up to 1,000 Spark applies the limit in every task before it shuffles.

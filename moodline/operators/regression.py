@@ -1,225 +1,186 @@
 """Least-squares curves through the points ``(x, y)`` of many groups at once.
 
-Every method is a weighted polynomial fit of some function of y on some function of x, so one
-routine serves all, and several methods share the same passes over the points. The first pass
-finds a centre and a scale for each group. The second sums the normal equations in those units,
-where they are well conditioned. Both are aggregates, so a huge group costs no more than many
-small ones, and the equations are solved by a column expression.
+One aggregate finds a centre and a scale for each group, and with them the straight lines. The
+other curves are refined by further aggregates, which sum the normal equations in those units,
+where they are well conditioned. A huge group therefore costs no more than many small ones, and
+several methods share the same passes over the points.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from math import comb
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from moodline.functions.numbers import spell_rounded
+from moodline.functions.sql_text import sql_array, sql_struct
+from moodline.operators.curves import Curve
 from moodline.operators.layout import evaluate_once
 from moodline.operators.lookup import lookup_join
 
-
-@dataclass(frozen=True)
-class Curve:
-    """A regression method: fit ``v`` by the given powers of ``u``. The texts are SQL over x and y."""
-
-    name: str
-    powers: range
-    spell: Callable[[Column], Column]
-    usable: str = "true"
-    u: str = "x"
-    v: str = "y"
-    weight: str = "1D"
-    y_from_v: str = "{}"
-
-    @property
-    def has_intercept(self) -> bool:
-        """Only then may u and v be shifted without changing the fit."""
-        return 0 in self.powers
-
-
-def _spelling(template: str, *parts: Callable[[Column], Column]) -> Callable[[Column], Column]:
-    return lambda c: F.format_string(template, *(spell_rounded(part(c), 2) for part in parts))
+# Errors that differ by less than this share of the largest y are equally good.
+RANK_TOLERANCE = 1e-9
 
 
-LINEAR = Curve("linear", range(2), _spelling("y = %sx + %s", lambda c: c[1], lambda c: c[0]))
-THROUGH_ORIGIN = Curve("linearThroughOrigin", range(1, 2), _spelling("y = %sx", lambda c: c[1]))
-EXPONENTIAL = Curve(
-    "exponential",
-    range(2),
-    _spelling("y = %se^(%sx)", lambda c: F.exp(c[0]), lambda c: c[1]),
-    usable="y > 0",
-    v="ln(y)",
-    weight="y",
-    y_from_v="exp({})",
-)
-LOGARITHMIC = Curve(
-    "logarithmic", range(2), _spelling("y = %s + %sln(x)", lambda c: c[0], lambda c: c[1]), usable="x > 0", u="ln(x)"
-)
-
-
-def polynomial(order: int = 2) -> Curve:
-    """The polynomial of the given order."""
-    if order < 1:
-        raise ValueError("a polynomial needs an order of at least 1")
+def fit_curves(points: DataFrame, keys: Sequence[str], curves: Sequence[Curve]) -> DataFrame:
+    """One row per group and curve that it determines: ``point_count``, ``coefficients``, ``expression``.
 
-    def spell(coefficients: Column) -> Column:
-        powers = range(order, -1, -1)
-        template = " + ".join({0: "%s", 1: "%sx"}.get(power, f"%sx^{power}") for power in powers)
-        return F.format_string(f"y = {template}", *(spell_rounded(coefficients[p], max(2, p + 1)) for p in powers))
+    The coefficients belong to rising powers; for the exponential curve the first is a logarithm.
+    """
+    fits = _fits_of(curves)
+    groups = _fit_groups(points, keys, fits, max(curve.refinements for curve in curves))
+    expanded = evaluate_once(groups, "_per_curve", F.expr(sql_array(fit.coefficients() for fit in fits)))
+    results = [
+        F.struct(
+            F.lit(fit.curve.name).alias("method_name"),
+            F.col(f"{fit.state}.point_count"),
+            F.col("_per_curve")[number].alias("coefficients"),
+            fit.curve.spell(F.col("_per_curve")[number]).alias("expression"),
+        )
+        for number, fit in enumerate(fits)
+    ]
+    return expanded.select(*keys, F.inline(F.array(*results))).where(F.col("point_count").isNotNull())
 
-    return Curve("polynomial", range(order + 1), spell)
 
+def fitted_points(
+    points: DataFrame, keys: Sequence[str], curves: Sequence[Curve], min_distinct_x: int = 0
+) -> DataFrame:
+    """Each point once per curve whose fit uses it, with ``method_name``, ``fitted`` and ``residual``."""
+    fits = _fits_of(curves)
+    # The values at the points are right after one refinement, even where the coefficients are not.
+    refinements = min(1, max(curve.refinements for curve in curves))
+    groups = _fit_groups(points, keys, fits, refinements, min_distinct_x)
+    values = sql_array(
+        sql_struct(
+            method_name=f"'{fit.curve.name}'",
+            _used=f"{fit.state} IS NOT NULL AND {fit.curve.usable}",
+            fitted=fit.curve.y_from_v.format(fit.value()),
+        )
+        for fit in fits
+    )
+    rows = _with_fits(points, groups, keys, fits).selectExpr(*points.columns, f"inline({values})")
+    return rows.where("_used").drop("_used").withColumn("residual", F.col("y") - F.col("fitted"))
 
-METHODS = {curve.name: curve for curve in (LINEAR, THROUGH_ORIGIN, EXPONENTIAL, LOGARITHMIC, polynomial())}
 
-# Gauss-Jordan elimination on rows that end with their right-hand side. Normal equations are
-# positive definite, so the diagonal can serve as pivots.
-_SOLVE = """aggregate(sequence(0, {last}), {rows},
-    (system, p) -> transform(system, (row, r) -> zip_with(row, system[p], (own, pivot) ->
-        if(r = p, try_divide(own, system[p][p]), own - try_divide(row[p], system[p][p]) * pivot))),
-    system -> transform(system, row -> row[{last} + 1]))"""
+def rank_curves(points: DataFrame, keys: Sequence[str], curves: Sequence[Curve], min_distinct_x: int = 0) -> DataFrame:
+    """Each curve's ``rmse`` and ``rank_no`` per group. Equally good curves share a rank."""
+    errors = (
+        fitted_points(points, keys, curves, min_distinct_x)
+        .groupBy(*keys, "method_name")
+        .agg(
+            F.count("*").alias("point_count"),
+            F.sqrt(F.avg(F.col("residual") * F.col("residual"))).alias("rmse"),
+            (F.max(F.abs("y")) * RANK_TOLERANCE).alias("slack"),
+        )
+    )
+    rivals = errors.withColumn("rivals", F.collect_list("rmse").over(Window.partitionBy(*keys)))
+    better = F.filter("rivals", lambda rival: F.col("rmse") - rival > F.col("slack"))
+    return rivals.withColumn("rank_no", F.size(better) + 1).drop("rivals", "slack")
 
 
 @dataclass(frozen=True)
 class _Fit:
-    """SQL for one curve, whose state per group is the struct column ``fit``.
+    """The SQL that fits one curve. Each group's result so far is the struct column named ``state``.
 
-    The curve is ``v = level + sum(terms[i] * t^powers[i])`` with ``t = (u - centre) / scale``.
+    It stands for ``v = level + sum(terms[i] * t^powers[i])`` with ``t = (u - centre) / scale``.
     """
 
     curve: Curve
-    fit: str
-
-    def _over_usable(self, aggregate: str, value: str) -> str:
-        return f"{aggregate}({value}) FILTER (WHERE {self.curve.usable})"
-
-    def _t_power(self, power: int) -> str:
-        return " * ".join([f"{self.fit}_t"] * power) or "1D"
+    state: str
 
-    @property
-    def t(self) -> str:
-        return f"({self.curve.u} - {self.fit}.centre) / {self.fit}.scale AS {self.fit}_t"
-
-    @property
-    def value(self) -> str:
-        terms = (f"{self.fit}.terms[{at}] * {self._t_power(power)}" for at, power in enumerate(self.curve.powers))
-        return f"({self.fit}.level + ({' + '.join(terms)}))"
-
-    @property
-    def frame(self) -> str:
-        """The aggregate that starts a fit; null for a group with too few distinct x."""
+    def start(self) -> str:
+        """The aggregate for the first state; null for a group with too few distinct x."""
         curve, over = self.curve, self._over_usable
         low, high = over("min", curve.u), over("max", curve.u)
         if curve.has_intercept:
             centre = f"try_divide({over('sum', f'{curve.weight} * {curve.u}')}, {over('sum', curve.weight)})"
-            scale, level = f"{high} - {low}", f"{over('min', curve.v)} / 2 + {over('max', curve.v)} / 2"
+            scale, level = f"({high} - {low})", over("avg", curve.v)
         else:
             centre, scale, level = "0D", f"greatest(abs({low}), abs({high}))", "0D"
+        terms = sql_array(f"{curve.slope} * {scale}" if curve.slope and power == 1 else "0D" for power in curve.powers)
+        state = sql_struct(point_count=over("count", "*"), centre=centre, scale=scale, level=level, terms=terms)
         determined = f"{scale} > 0" if len(curve.powers) <= 2 else _has_distinct_x(len(curve.powers), curve.usable)
-        return f"""if({determined}, named_struct('point_count', {over("count", "*")}, 'centre', {centre},
-            'scale', {scale}, 'level', {level}, 'terms', array_repeat(0D, {len(curve.powers)})), NULL) AS {self.fit}"""
+        return f"if({determined}, {state}, NULL) AS {self.state}"
 
-    @property
-    def improved(self) -> str:
+    def refine(self) -> str:
         """The aggregate that fits what the current terms leave unexplained, and adds it to them."""
-        curve, fit = self.curve, self.fit
+        state = self.state
+        current = sql_array(f"max({state}.terms[{at}])" for at in range(len(self.curve.powers)))
+        correction = _solve([self._normal_equation(power) for power in self.curve.powers])
+        terms = f"zip_with({current}, {correction}, (term, change) -> term + change)"
+        kept = {field: f"max({state}.{field})" for field in ("point_count", "centre", "scale", "level")}
+        return f"if(max({state}.point_count) > 0, {sql_struct(**kept, terms=terms)}, NULL) AS {state}"
 
-        def equation(power: int) -> str:
-            factors = [self._t_power(power + other) for other in curve.powers]
-            factors.append(f"{self._t_power(power)} * ({curve.v} - {self.value})")
-            return f"array({', '.join(self._over_usable('sum', f'{curve.weight} * {factor}') for factor in factors)})"
+    def t(self) -> str:
+        """A point's ``t``, as the column that ``value`` and ``refine`` read."""
+        return f"({self.curve.u} - {self.state}.centre) / {self.state}.scale AS {self.state}_t"
 
-        correction = _SOLVE.format(last=len(curve.powers) - 1, rows=f"array({', '.join(map(equation, curve.powers))})")
-        current = ", ".join(f"max({fit}.terms[{at}])" for at in range(len(curve.powers)))
-        kept = ", ".join(f"'{field}', max({fit}.{field})" for field in ("point_count", "centre", "scale", "level"))
-        terms = f"zip_with(array({current}), {correction}, (term, change) -> term + change)"
-        return f"if(max({fit}.point_count) > 0, named_struct({kept}, 'terms', {terms}), NULL) AS {fit}"
+    def value(self) -> str:
+        """The fitted ``v`` of a point."""
+        terms = (f"{self.state}.terms[{at}] * {self._t_to(power)}" for at, power in enumerate(self.curve.powers))
+        return f"({self.state}.level + ({' + '.join(terms)}))"
 
-    @property
     def coefficients(self) -> str:
         """The coefficients of u^0, u^1 and so on, with centre and scale multiplied out."""
-        fit, powers = self.fit, self.curve.powers
+        state, powers = self.state, self.curve.powers
 
         def coefficient(wanted: int) -> str:
             parts = [
-                f"{comb(power, wanted)} * {fit}.terms[{at}] * pow(-{fit}.centre, {power - wanted}) / pow({fit}.scale, {power})"
+                f"{comb(power, wanted)} * {state}.terms[{at}]"
+                f" * pow(-{state}.centre, {power - wanted}) / pow({state}.scale, {power})"
                 for at, power in enumerate(powers)
                 if power >= wanted
             ]
-            return " + ".join(parts if wanted else [*parts, f"{fit}.level"])
-
-        return f"array({', '.join(coefficient(power) for power in range(powers.stop))})"
+            return " + ".join(parts if wanted else [*parts, f"{state}.level"])
 
+        return sql_array(coefficient(power) for power in range(powers.stop))
 
-def _has_distinct_x(count: int, usable: str = "true") -> str:
-    # A theta sketch is exact below its nominal size and, unlike count(DISTINCT), shuffles no points.
-    log_size = max(4, count.bit_length() + 1)
-    return f"theta_sketch_estimate(theta_sketch_agg(x, {log_size}) FILTER (WHERE {usable})) >= {count}"
+    def _normal_equation(self, power: int) -> str:
+        curve = self.curve
+        factors = [self._t_to(power + other) for other in curve.powers]
+        factors.append(f"{self._t_to(power)} * ({curve.v} - {self.value()})")
+        return sql_array(self._over_usable("sum", f"{curve.weight} * {factor}") for factor in factors)
 
+    def _over_usable(self, aggregate: str, value: str) -> str:
+        return f"{aggregate}({value}) FILTER (WHERE {self.curve.usable})"
 
-def _fit_groups(points: DataFrame, keys: Sequence[str], fits: list[_Fit], passes: int, min_distinct_x: int = 0) -> DataFrame:
-    enough = F.expr(_has_distinct_x(min_distinct_x) if min_distinct_x else "true").alias("_enough")
-    state = points.groupBy(*keys).agg(enough, *(F.expr(fit.frame) for fit in fits)).where("_enough").drop("_enough")
-    for _ in range(passes):
-        framed = lookup_join(points, state, keys).selectExpr("*", *(fit.t for fit in fits))
-        state = framed.groupBy(*keys).agg(*(F.expr(fit.improved) for fit in fits))
-    return state
+    def _t_to(self, power: int) -> str:
+        return " * ".join([f"{self.state}_t"] * power) or "1D"
 
 
 def _fits_of(curves: Sequence[Curve]) -> list[_Fit]:
     return [_Fit(curve, f"fit_{number}") for number, curve in enumerate(curves)]
 
 
-def fit_curves(points: DataFrame, keys: Sequence[str], curves: Sequence[Curve]) -> DataFrame:
-    """One row per group and curve that it determines: ``point_count``, ``coefficients``, ``expression``.
+def _fit_groups(
+    points: DataFrame, keys: Sequence[str], fits: list[_Fit], refinements: int, min_distinct_x: int = 0
+) -> DataFrame:
+    """One row per group with the state of every fit."""
+    enough = F.expr(_has_distinct_x(min_distinct_x) if min_distinct_x else "true").alias("_enough")
+    groups = points.groupBy(*keys).agg(enough, *(F.expr(fit.start()) for fit in fits)).where("_enough").drop("_enough")
+    for _ in range(refinements):
+        groups = _with_fits(points, groups, keys, fits).groupBy(*keys).agg(*(F.expr(fit.refine()) for fit in fits))
+    return groups
 
-    The coefficients belong to rising powers; for the exponential curve the first is a logarithm.
-    Polynomials get one more pass on their residuals, which restores the digits that normal
-    equations lose when the x values crowd together.
-    """
-    fits = _fits_of(curves)
-    passes = 2 if any(len(curve.powers) > 2 for curve in curves) else 1
-    groups = _fit_groups(points, keys, fits, passes)
-    expanded = evaluate_once(groups, "_all", F.array(*(F.expr(fit.coefficients) for fit in fits)))
-    results = [
-        F.struct(
-            F.lit(fit.curve.name).alias("method_name"),
-            F.col(f"{fit.fit}.point_count"),
-            F.col("_all")[number].alias("coefficients"),
-            fit.curve.spell(F.col("_all")[number]).alias("expression"),
-        )
-        for number, fit in enumerate(fits)
-    ]
-    return expanded.select(*keys, F.inline(F.array(*results))).where(F.col("point_count").isNotNull())
 
+def _with_fits(points: DataFrame, groups: DataFrame, keys: Sequence[str], fits: list[_Fit]) -> DataFrame:
+    return lookup_join(points, groups, keys).selectExpr("*", *(fit.t() for fit in fits))
 
-def fitted_points(points: DataFrame, keys: Sequence[str], curves: Sequence[Curve], min_distinct_x: int = 0) -> DataFrame:
-    """Each point once per curve whose fit uses it, with ``method_name``, ``fitted`` and ``residual``."""
-    fits = _fits_of(curves)
-    framed = lookup_join(points, _fit_groups(points, keys, fits, 1, min_distinct_x), keys)
-    values = ", ".join(
-        f"""named_struct('method_name', '{fit.curve.name}', '_used', {fit.fit} IS NOT NULL AND {fit.curve.usable},
-            'fitted', {fit.curve.y_from_v.format(fit.value)})"""
-        for fit in fits
-    )
-    rows = framed.selectExpr("*", *(fit.t for fit in fits)).selectExpr(*points.columns, f"inline(array({values}))")
-    return rows.where("_used").drop("_used").withColumn("residual", F.col("y") - F.col("fitted"))
 
+def _has_distinct_x(count: int, usable: str = "true") -> str:
+    # A theta sketch is exact below its nominal size and, unlike count(DISTINCT), shuffles no points.
+    log_size = max(4, count.bit_length() + 1)
+    return f"theta_sketch_estimate(theta_sketch_agg(x, {log_size}) FILTER (WHERE {usable})) >= {count}"
 
-def rank_curves(points: DataFrame, keys: Sequence[str], curves: Sequence[Curve], min_distinct_x: int = 0) -> DataFrame:
-    """Each curve's ``rmse`` and ``rank_no`` per group. Errors within 1e-9 of the largest y tie."""
-    errors = (
-        fitted_points(points, keys, curves, min_distinct_x)
-        .groupBy(*keys, "method_name")
-        .agg(
-            F.count("*").alias("point_count"),
-            F.sqrt(F.avg(F.col("residual") * F.col("residual"))).alias("rmse"),
-            (F.max(F.abs("y")) * 1e-9).alias("slack"),
-        )
-    )
-    rivals = errors.withColumn("rivals", F.collect_list("rmse").over(Window.partitionBy(*keys)))
-    better = F.filter("rivals", lambda rival: F.col("rmse") - rival > F.col("slack"))
-    return rivals.withColumn("rank_no", F.size(better) + 1).drop("rivals", "slack")
+
+def _solve(equations: Sequence[str]) -> str:
+    """Gauss-Jordan elimination on arrays that end with their right-hand side.
+
+    Normal equations are positive definite, so the diagonal can serve as pivots.
+    """
+    return f"""aggregate(sequence(0, {len(equations) - 1}), {sql_array(equations)},
+        (system, p) -> transform(system, (row, r) -> zip_with(row, system[p], (own, pivot) ->
+            if(r = p, try_divide(own, system[p][p]), own - try_divide(row[p], system[p][p]) * pivot))),
+        system -> transform(system, row -> row[{len(equations)}]))"""

@@ -11,10 +11,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from moodline.functions.polarity import polarity_of_class
+from moodline.functions.sql_text import sql_word_set
 from moodline.functions.text import split_sentences
 from moodline.operators.layout import evaluate_once
 from moodline.operators.lookup import map_elements
-from moodline.operators.tokens import MAX_INLINE_WORDS, inline_entries, plain_entries, sql_word_set
+from moodline.operators.tokens import MAX_INLINE_WORDS, inline_entries, plain_entries
 from moodline.operators.word_table import WordTable
 
 LOWEST_CLASS, NEUTRAL_CLASS, HIGHEST_CLASS = 0, 2, 4

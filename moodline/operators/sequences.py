@@ -7,18 +7,21 @@ from pyspark.sql import functions as F
 
 from moodline.functions.text import vector_words
 from moodline.operators.lookup import lookup_join
-from moodline.operators.ordering import running_totals, with_position
+from moodline.operators.ordering import running_totals_in_order
 from moodline.operators.word_table import SEQUENCE_LENGTH, WordTable
 
 MINIBATCH_SIZE = 64
 
 
-def sequence_steps(rows: DataFrame, key: str, text: Column, vectors: WordTable, limit: int = SEQUENCE_LENGTH) -> DataFrame:
+def sequence_steps(
+    rows: DataFrame, key: str, text: Column, vectors: WordTable, limit: int = SEQUENCE_LENGTH
+) -> DataFrame:
     """One row for each of a text's first known words, with its vector; the last one carries the label."""
     known = vectors.known_words(rows, vector_words(text), limit).select(key, "known", F.size("known").alias("length"))
     steps = known.select(key, "length", F.posexplode("known").alias("step_no", "word"))
     is_last = F.col("step_no") == F.col("length") - 1
-    return lookup_join(steps, vectors.entries, ["word"]).select(key, "step_no", "word", "vec", is_last.alias("is_last"))
+    with_vectors = lookup_join(steps, vectors.entries, ["word"], checkpoint=False)
+    return with_vectors.select(key, "step_no", "word", "vec", is_last.alias("is_last"))
 
 
 def alternate_labels(reviews: DataFrame) -> DataFrame:
@@ -28,9 +31,8 @@ def alternate_labels(reviews: DataFrame) -> DataFrame:
     and from how many reviews the other label has.
     """
     keys = ["data_set", "label"]
-    placed = with_position(reviews, [*keys, "file_path"])
-    ranked = running_totals(placed, keys, "position", {"rank_no": F.lit(1)})
-    opposites = placed.groupBy("data_set", (-F.col("label")).alias("label")).agg(F.count("*").alias("opposites"))
+    ranked = running_totals_in_order(reviews, keys, ["file_path"], {"rank_no": F.lit(1)})
+    opposites = reviews.groupBy("data_set", (-F.col("label")).alias("label")).agg(F.count("*").alias("opposites"))
     turns_before = F.col("rank_no") - (F.col("label") == 1).cast("int")
     example_no = F.col("rank_no") - 1 + F.least(turns_before, F.zeroifnull("opposites"))
     return ranked.join(opposites, keys, "left").select(*reviews.columns, example_no.alias("example_no"))

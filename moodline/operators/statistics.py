@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from moodline.functions.numbers import cell_number, ratio
 from moodline.operators.layout import evaluate_once
 from moodline.operators.lookup import lookup_join
-from moodline.operators.ordering import running_totals, with_position
+from moodline.operators.ordering import running_totals_in_order
 from moodline.sources.scratch import materialize
 
 
@@ -65,7 +65,7 @@ def exact_quantiles(rows: DataFrame, keys: Sequence[str], value: str, percents:
     quantile falls on it. A group without a value has null quantiles.
     """
     copies = rows.groupBy(*keys, F.col(value).alias("value")).agg(F.count(value).alias("copies"))
-    ranked = running_totals(with_position(copies, [*keys, "value"]), keys, "position", {"through": F.col("copies")})
+    ranked = running_totals_in_order(copies, keys, ["value"], {"through": F.col("copies")})
 
     def quantile(percent: int) -> str:
         hundredths = f"(group_total.through - 1) * {int(percent)}"

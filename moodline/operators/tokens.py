@@ -2,11 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from moodline.functions.sql_text import sql_word_set
 from moodline.functions.text import plain_words
 from moodline.operators.lookup import lookup_join, map_elements
 
@@ -25,11 +24,6 @@ def inline_entries(table: DataFrame, limit: int) -> list[Row] | None:
     return entries if len(entries) <= limit else None
 
 
-def sql_word_set(words: Iterable[str]) -> str:
-    """Plain words as the right side of an SQL ``IN``. One string is far cheaper than a call per word."""
-    return "('" + "', '".join(sorted(words)) + "')"
-
-
 class Tokenizer:
     """Cleans texts, splits them into words and removes the stop words."""
 
@@ -41,12 +35,10 @@ class Tokenizer:
         """Add ``tokens``, in text order and with repeats."""
         words = rows.withColumn("tokens", plain_words(F.coalesce(text, F.lit(""))))
         if self._inline is None:
-            stopped = self._stop_words.distinct().toDF("element")
-            return map_elements(
-                words,
-                "tokens",
-                "tokens",
-                lambda found: lookup_join(found, stopped, ["element"], "left_anti").withColumn("value", F.col("element")),
-            )
+            return map_elements(words, "tokens", "tokens", self._without_stop_words)
         stopped = sql_word_set(entry.word for entry in self._inline)
         return words.withColumn("tokens", F.expr(f"filter(tokens, token -> token NOT IN {stopped})"))
+
+    def _without_stop_words(self, elements: DataFrame) -> DataFrame:
+        stopped = self._stop_words.distinct().toDF("element")
+        return lookup_join(elements, stopped, ["element"], "left_anti").withColumn("value", F.col("element"))

@@ -10,7 +10,7 @@ from moodline.functions.clock import HOUR, interval_start
 from moodline.functions.messages import follower_counts_line, language_counts_json
 from moodline.operators.count_windows import CountWindows, category_no
 from moodline.operators.histogram import histogram
-from moodline.operators.ordering import running_totals, share_of_total
+from moodline.operators.ordering import DENSE_POSITION_BITS, running_totals, share_of_total
 from moodline.operators.parsing import locate
 from moodline.plans.inputs import topic_in, work_folder
 from moodline.sources.scratch import materialize
@@ -84,7 +84,7 @@ def follower_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     authors = posts.groupBy("author_id").agg(F.max_by(followers, "msg_offset").alias("followers"))
     values = materialize(authors.select(F.lit("authors").alias("subject"), "followers"))
     bins = materialize(histogram(values, ["subject"], "followers", ["scott"]))
-    running = running_totals(bins, [], "bin_no", {"so_far": F.col("value_count")})
+    running = running_totals(bins, [], "bin_no", {"so_far": F.col("value_count")}, DENSE_POSITION_BITS)
     share = (F.col("so_far") / F.col("group_total.so_far")).alias("cumulative_share")
     return running.select("bin_no", "x0", "x1", F.col("value_count").alias("author_count"), share)
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from moodline.functions.polarity import LABELS, polarity_of_label
 from moodline.jobs import training
-from moodline.models.bayes import cross_validate
+from moodline.models.bayes_tuning import cross_validate
 from moodline.models.evaluation import confusion_matrix
 from moodline.operators.ordering import top_per_key
 from moodline.plans.inputs import load_tokenizer, posts_with_text, saved_bayes_model, work_folder

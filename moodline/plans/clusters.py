@@ -70,7 +70,7 @@ def kmeans_review_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bisecting_kmeans_steps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The word vectors after each split from one cluster to twelve, with the errors that help choose k."""
-    words = spread(load_vectors(spark, data_dir).entries).withColumnRenamed("vec", "point")
+    words = spread(load_vectors(spark, data_dir).entries, "word").withColumnRenamed("vec", "point")
     clustering = bisecting_kmeans(PointSet(words, "word", VECTOR_WIDTH), THEMES, WIDE_TOLERANCE)
     steps = clustering.trace().select("word", "errors", F.posexplode("cluster_path").alias("place", "cluster_no"))
     errors = steps.selectExpr("place + 1 AS step_no", "word", "cluster_no", "errors[place] AS squared_error")

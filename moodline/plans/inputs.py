@@ -36,7 +36,7 @@ def posts_with_text(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """The labelled reviews, laid out for heavy work on each."""
-    return label_reviews(spread(read_table(spark, data_dir, "review_files")))
+    return label_reviews(spread(read_table(spark, data_dir, "review_files"), "file_path"))
 
 
 def load_tokenizer(spark: SparkSession, data_dir: str) -> Tokenizer:

@@ -90,7 +90,8 @@ def method_accuracy_report(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
     lexicon, tokenizer = load_lexicon(spark, data_dir), load_tokenizer(spark, data_dir)
-    scored = with_weighted_polarity(spread(texts.toDF("corpus", "actual", "text")), text, lexicon, "weighted")
+    scored = spread(texts.toDF("corpus", "actual", "text"), key=None)
+    scored = with_weighted_polarity(scored, text, lexicon, "weighted")
     scored = with_longest_polarity(scored, text, lexicon, "longest")
     scored = saved_bayes_model(spark, data_dir, tokenizer).predict(tokenizer.tokenize(scored, text))
     verdicts = scored.withColumn("bayes", polarity_of_label(F.col("label"))).unpivot(

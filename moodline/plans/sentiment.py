@@ -12,7 +12,7 @@ from moodline.functions.terms import term_counts
 from moodline.functions.text import keywords_in
 from moodline.jobs.exports import export_term_vectors
 from moodline.operators.layout import evaluate_once, spread
-from moodline.operators.ordering import first_per_key, running_totals, top_per_key, with_earlier_value, with_position
+from moodline.operators.ordering import first_per_key, running_totals_in_order, top_per_key, with_earlier_value
 from moodline.operators.sentences import with_longest_polarity, with_sentences, with_weighted_polarity
 from moodline.plans.inputs import load_lexicon, load_tokenizer, posts_with_text, work_folder
 from moodline.sources.tables import read_table, stream_table
@@ -109,13 +109,12 @@ def author_sentiment_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     scored = _with_polarity(spread(read_table(spark, data_dir, "posts")), data_dir)
     polarity = F.when(F.col("text").isNotNull(), F.col("polarity")).alias("polarity")
     firsts = first_per_key(scored.select("post_id", "msg_offset", "author_id", "created_at", polarity), ["post_id"])
-    placed = with_position(firsts.dropna(), ["author_id", "created_at", "msg_offset"])
     amounts = {
         "post_no": F.lit(1),
         "positive_so_far": (F.col("polarity") == 1).cast("int"),
         "negative_so_far": (F.col("polarity") == -1).cast("int"),
     }
-    totals = running_totals(placed, ["author_id"], "position", amounts)
+    totals = running_totals_in_order(firsts.dropna(), ["author_id"], ["created_at", "msg_offset"], amounts)
     net = F.col("positive_so_far") - F.col("negative_so_far")
     recent_mood = (net - F.zeroifnull("earlier_net")) / F.least("post_no", F.lit(RECENT_POSTS))
     trend = with_earlier_value(totals, ["author_id"], "post_no", net, RECENT_POSTS, "earlier_net")

@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moodline.functions.numbers import cell_number
+from moodline.operators.curves import METHODS, polynomial
 from moodline.operators.histogram import BIN_RULES, choose_bins, histogram
 from moodline.operators.layout import evaluate_once
-from moodline.operators.regression import METHODS, fit_curves, fitted_points, polynomial, rank_curves
+from moodline.operators.regression import fit_curves, fitted_points, rank_curves
 from moodline.operators.statistics import exact_quantiles, numeric_rows, summarize
 from moodline.sources.tables import read_table
 

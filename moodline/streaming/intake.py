@@ -11,7 +11,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from moodline.functions.json_text import parse_object
 from moodline.functions.text import TRACKED_KEYWORDS, keywords_in
 from moodline.operators.layout import evaluate_once, spread
-from moodline.operators.ordering import first_per_key, running_totals, with_position
+from moodline.operators.ordering import first_per_key, running_totals_in_order
 from moodline.operators.parsing import parse_messages, usable_posts
 from moodline.sources.files import Location
 from moodline.sources.stored import BatchTable, ServingTable
@@ -44,8 +44,8 @@ class DropFolderJob(MicroBatchJob):
     def process(self, batch: Batch) -> None:
         """Give every line an offset and publish it."""
         lines = batch.rows.withColumn("line_in_block", F.monotonically_increasing_id())
-        placed = with_position(lines, ["arrived_at", "file_path", "file_block_start", "line_in_block"])
-        numbered = running_totals(placed, [], "position", {"line_no": F.lit(1)})
+        order = ["arrived_at", "file_path", "file_block_start", "line_in_block"]
+        numbered = running_totals_in_order(lines, [], order, {"line_no": F.lit(1)})
         offset = F.col("line_no") + (batch.number << self.LINE_BITS)
         self.target.publish(numbered.withColumn("msg_offset", offset), batch.key)
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from moodline.functions.clock import interval_no
 from moodline.operators.count_windows import WINDOW_COLUMNS, CountWindows
-from moodline.operators.ordering import expand_range, running_totals
+from moodline.operators.ordering import DENSE_POSITION_BITS, expand_range, running_totals
 from moodline.sources.files import Location
 from moodline.sources.stored import BatchTable, ServingTable, newest_by
 from moodline.streaming.job import cached
@@ -67,7 +67,8 @@ class RunningCounters:
                 steps = steps.unionByName(every_step, allowMissingColumns=True)
             sums = (F.zeroifnull(F.sum(name)).alias(name) for name in names)
             merged = steps.groupBy("step").agg((F.count_if("is_base") > 0).alias("is_base"), *sums)
-            totals = running_totals(merged, [], "step", {f"{name}_so_far": F.col(name) for name in names})
+            so_far = {f"{name}_so_far": F.col(name) for name in names}
+            totals = running_totals(merged, [], "step", so_far, DENSE_POSITION_BITS)
             self._table.upsert(totals.where("NOT is_base").withColumn("batch_no", F.lit(batch_no)), batch_no)
 
     def read(self, start: str) -> DataFrame:
