@@ -25,6 +25,8 @@ from moodline.sources.files import Location
 from moodline.sources.scratch import materialize
 from moodline.sources.stored import Versions
 
+NETWORK_FILE = "network.npz"
+
 # The copies are averaged in this many pieces, so that no task receives all of them whole.
 _WEIGHT_PIECES = 32
 _SCORING_BATCH = 256
@@ -73,7 +75,7 @@ class RecurrentModel:
     @classmethod
     def load(cls, root: Location) -> RecurrentModel:
         """The newest version saved at ``root``."""
-        saved = np.load(io.BytesIO((Versions(root).latest() / "network.npz").read_bytes()))
+        saved = np.load(io.BytesIO((Versions(root).latest() / NETWORK_FILE).read_bytes()))
         return cls(Lstm(int(saved["width"]), int(saved["units"]), saved["weights"]))
 
     def save(self, root: Location) -> RecurrentModel:
@@ -81,7 +83,7 @@ class RecurrentModel:
         content = io.BytesIO()
         np.savez(content, width=self.network.width, units=self.network.units, weights=self.network.flat)
         with Versions(root).new() as draft:
-            (draft / "network.npz").write_bytes(content.getvalue())
+            (draft / NETWORK_FILE).write_bytes(content.getvalue())
         return self.load(root)
 
     def scorer(self, vectors: WordTable) -> RecurrentScorer:

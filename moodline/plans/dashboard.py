@@ -58,7 +58,8 @@ def feed_rate_cap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feed_buffer_shedding(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the feed into bounded buffers and tell for each record whether it survives."""
-    return feed.BufferSheddingJob(work_folder(spark, "shedding")).run(_records(spark, data_dir)).read()
+    records = stream_table(spark, data_dir, "feed_records", in_order=True)
+    return feed.BufferSheddingJob(work_folder(spark, "shedding")).run(records).read()
 
 
 def stream_channel_join(spark: SparkSession, data_dir: str) -> DataFrame:

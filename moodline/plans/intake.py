@@ -29,7 +29,7 @@ def collect_tracked_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the collector: the messages that mention a tracked keyword, with the keywords found."""
     output = work_folder(spark, "collector")
     job = CollectorJob(output, topic_in(output, "raw")).run(stream_table(spark, data_dir, "raw_posts"))
-    return job.collected.read().select("msg_offset", "keywords", "payload")
+    return job.read().select("msg_offset", "keywords", "payload")
 
 
 def archive_posts_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,7 +42,7 @@ def archive_posts_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_first_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the raw topic and keep the first readable delivery of each post."""
     job = FirstDeliveriesJob(work_folder(spark, "first-deliveries"))
-    return job.run(stream_table(spark, data_dir, "raw_posts")).deliveries.read()
+    return job.run(stream_table(spark, data_dir, "raw_posts", in_order=True)).read()
 
 
 def post_parse(spark: SparkSession, data_dir: str) -> DataFrame:

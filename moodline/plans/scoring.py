@@ -38,7 +38,7 @@ def _sentiment_job(spark: SparkSession, data_dir: str, folder: Location) -> Sent
 def stream_sentiment_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the main scoring job on the raw topic: the records whose lines it published."""
     job = _sentiment_job(spark, data_dir, work_folder(spark, "sentiment"))
-    records = job.run(stream_table(spark, data_dir, "raw_posts")).records.read()
+    records = job.run(stream_table(spark, data_dir, "raw_posts")).read()
     return records.select("msg_offset", "post_id", *_VERDICTS, *_WHERE_AND_WHEN)
 
 
@@ -54,7 +54,7 @@ def stream_vector_sentiment_job(spark: SparkSession, data_dir: str) -> DataFrame
     """Run the word-vector scoring job on the raw topic: the records that it published."""
     output = work_folder(spark, "vector-sentiment")
     job = VectorSentimentJob(output, topic_in(output, "deep"), saved_review_scorer(spark, data_dir))
-    records = job.run(stream_table(spark, data_dir, "raw_posts")).records.read()
+    records = job.run(stream_table(spark, data_dir, "raw_posts")).read()
     return records.select("msg_offset", "record_id", *_VERDICTS, "p_positive", *_WHERE_AND_WHEN)
 
 

@@ -157,4 +157,4 @@ def stream_batch_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_keyed_count_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream all posts and report each language's mood over its last 100 posts, at every 80th."""
     job = LanguageMoodJob(work_folder(spark, "language-mood"), load_lexicon(spark, data_dir))
-    return job.run(stream_table(spark, data_dir, "posts")).read()
+    return job.run(stream_table(spark, data_dir, "posts", in_order=True)).read()

@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from moodline.sources.files import Location
 
+BATCH_BYTES_PER_CORE = 512 << 20
+
 LOG_COLUMNS = "msg_offset bigint, arrived_at timestamp"
 MESSAGE_SCHEMA = f"{LOG_COLUMNS}, topic string, payload string"
 
@@ -54,18 +56,26 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str, batch_size: int | None = None) -> DataFrame:
-    """A table as a stream, with at most ``batch_size`` files in a batch."""
-    return stream_parquet(Location(spark, table_path(data_dir, name)), SCHEMAS[name], batch_size)
+def stream_table(spark: SparkSession, data_dir: str, name: str, in_order: bool = False) -> DataFrame:
+    """A table as a stream. A large backlog comes in batches of bounded size, so a stop loses little work.
+
+    Nothing promises that the files lie in offset order. A job that needs its rows ``in_order``
+    therefore gets all that has arrived in one batch.
+    """
+    batch_bytes = None if in_order else spark.sparkContext.defaultParallelism * BATCH_BYTES_PER_CORE
+    return stream_parquet(Location(spark, table_path(data_dir, name)), SCHEMAS[name], batch_bytes=batch_bytes)
 
 
-def stream_parquet(source: Location, schema: str, batch_size: int | None = None, nested: bool = False) -> DataFrame:
-    """The Parquet files that lie or appear at ``source``, oldest first; with ``nested``, at any depth."""
+def stream_parquet(
+    source: Location, schema: str, batch_files: int | None = None, batch_bytes: int | None = None
+) -> DataFrame:
+    """The Parquet files that lie or appear at any depth below ``source``, oldest first."""
+    options = {"maxFilesPerTrigger": batch_files, "maxBytesPerTrigger": batch_bytes}
+    reader = source.spark.readStream.schema(schema).options(**{key: limit for key, limit in options.items() if limit})
     if source.is_file():
         # The file source watches folders and patterns only, so one file is given as a pattern.
-        source = source.parent / f"{{{source.name}}}"
-    reader = source.spark.readStream.schema(schema).option("recursiveFileLookup", nested)
-    return (reader.option("maxFilesPerTrigger", batch_size) if batch_size else reader).parquet(source.path)
+        return reader.parquet((source.parent / f"{{{source.name}}}").path)
+    return reader.parquet(source.path, recursiveFileLookup=True)
 
 
 def empty_table(spark: SparkSession, schema: str) -> DataFrame:

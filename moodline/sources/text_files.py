@@ -1,14 +1,15 @@
-"""Text files: labelled CSV, review folders, word lists, dropped lines and tab-separated exports."""
+"""Text files: labelled CSV, review folders, word lists, word vectors and tab-separated exports."""
 
 from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moodline.sources.files import Location
-from moodline.sources.tables import LABELLED_SCHEMA
+from moodline.sources.tables import LABELLED_SCHEMA, SCHEMAS
 
 # Inner quotes are doubled and nothing is trimmed, so that any text survives the round trip.
 TAB_SEPARATED = {
@@ -21,10 +22,10 @@ TAB_SEPARATED = {
 }
 
 
-def read_labelled_csv(spark: SparkSession, path: str, data_set: str, multi_line: bool = True) -> DataFrame:
+def read_labelled_csv(spark: SparkSession, path: str, data_set: str, multi_line: bool = False) -> DataFrame:
     """Headerless six-column files as labelled posts; a value of the wrong type becomes null.
 
-    Turn ``multi_line`` off if no text holds a line break: Spark can then split large files.
+    Turn ``multi_line`` on only if texts hold line breaks: Spark cannot split such a file among tasks.
     """
     rows = spark.read.csv(path, schema=LABELLED_SCHEMA, escape='"', multiLine=multi_line)
     return rows.withColumn("data_set", F.lit(data_set))
@@ -35,17 +36,39 @@ def read_word_list(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.text(path).toDF("word")
 
 
+def read_word_scores(spark: SparkSession, path: str) -> DataFrame:
+    """A lexicon with a word, a tab and a whole-number score on each line. Of repeats, the highest counts."""
+    entries = spark.read.csv(path, schema=SCHEMAS["word_scores"], sep="\t", quote="").dropna()
+    return entries.groupBy("word").agg(F.max("score").alias("score"))
+
+
+def read_word_vectors(spark: SparkSession, path: str) -> DataFrame:
+    """Vectors in the common text form: a word and its values on each line, separated by spaces.
+
+    A header line gives a vector of the wrong width, which ``WordTable.of_vectors`` leaves out.
+    """
+    parts = F.split(F.trim("value"), " ", 2)
+    vec = F.split(F.get(parts, 1), " ").try_cast("array<float>")
+    return spark.read.text(path).groupBy(parts[0].alias("word")).agg(F.max(vec).alias("vec"))
+
+
 def read_review_folder(spark: SparkSession, folder: str) -> DataFrame:
     """Every file below the folder as ``(file_path, body)``, the folder itself being called 'corpus'."""
     children = Location(spark, folder).glob("*")
     if not children:
         raise FileNotFoundError(f"no files in {folder}")
     files = spark.read.text(folder, wholetext=True, recursiveFileLookup=True)
-    # The path arrives as a URI, in which a plus is not a space.
-    path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
-    below = F.substr(path, F.lit(len(children[0].parent.path) + 1))
-    texts = files.select(F.concat(F.lit("corpus"), below).alias("file_path"), F.col("value").alias("body"))
-    return texts
+
+    def corpus_path(uri: str) -> Column:
+        # A plus in a URI is not a space, and a local one may come with one slash or with three.
+        path = F.url_decode(F.replace(F.regexp_replace(uri, ":///", ":/"), F.lit("+"), F.lit("%2B")))
+        return F.concat(F.lit("corpus"), F.substr(path, F.lit(len(children[0].parent.path) + 1))).alias("file_path")
+
+    texts = files.select(corpus_path("_metadata.file_path"), F.col("value").alias("body"))
+    # The reader skips files of zero bytes, which only its listing shows.
+    listed = spark.createDataFrame(pa.table({"uri": pa.array(files.inputFiles(), pa.string())}))
+    empty = listed.select(corpus_path("uri")).join(texts, "file_path", "left_anti")
+    return texts.unionByName(empty.withColumn("body", F.lit("")))
 
 
 def write_tab_separated(rows: DataFrame, path: str, compression: str = "none") -> None:

@@ -26,8 +26,13 @@ class FolderTopic:
     name: str
 
     def stream(self, batch_size: int | None = None) -> DataFrame:
-        """All messages from the first on, with at most ``batch_size`` files in a batch."""
-        return self._named(stream_parquet(self.root, MESSAGE_SCHEMA, batch_size, nested=True))
+        """All messages from the first on, with at most ``batch_size`` files in a batch.
+
+        A missing folder is created, so that a consumer may start before its producer.
+        """
+        if not self.root.exists():
+            self.root.make_folder()
+        return self._named(stream_parquet(self.root, MESSAGE_SCHEMA, batch_size))
 
     def read(self) -> DataFrame:
         """The messages published so far."""
@@ -47,34 +52,43 @@ class FolderTopic:
 
 @dataclass(frozen=True)
 class KafkaTopic:
-    """A Kafka topic. It needs Spark's Kafka connector, and a replayed batch is sent again."""
+    """A Kafka topic, known to the jobs by ``name``. It needs Spark's connector, and resends a replayed batch."""
 
     spark: SparkSession
     servers: str
+    kafka_name: str
     name: str
 
     def stream(self, batch_size: int | None = None) -> DataFrame:
         """The messages that arrive after the first start, at most ``batch_size`` in a batch."""
-        options = {"kafka.bootstrap.servers": self.servers, "subscribe": self.name, "startingOffsets": "latest"}
-        if batch_size:
-            options["maxOffsetsPerTrigger"] = str(batch_size)
-        return from_kafka_records(self.spark.readStream.format("kafka").options(**options).load())
+        records = self.spark.readStream.format("kafka").options(**self.read_options(batch_size)).load()
+        return from_kafka_records(records, self.name)
+
+    def read_options(self, batch_size: int | None = None) -> dict[str, str]:
+        """The connector's options. A topic with few partitions is still read by all cores."""
+        options = {
+            "kafka.bootstrap.servers": self.servers,
+            "subscribe": self.kafka_name,
+            "startingOffsets": "latest",
+            "minPartitions": str(self.spark.sparkContext.defaultParallelism),
+        }
+        return options | ({"maxOffsetsPerTrigger": str(batch_size)} if batch_size else {})
 
     def publish(self, messages: DataFrame, batch_key: str) -> None:
-        """Send the messages under keys by which a consumer can recognise a replay."""
-        options = {"kafka.bootstrap.servers": self.servers, "topic": self.name, "kafka.compression.type": "snappy"}
-        to_kafka_records(messages, batch_key).write.format("kafka").options(**options).save()
+        """Send the messages, compressed, under keys by which a consumer can recognise a replay."""
+        options = {"kafka.bootstrap.servers": self.servers, "kafka.compression.type": "snappy"}
+        to_kafka_records(messages, batch_key).write.format("kafka").options(topic=self.kafka_name, **options).save()
 
 
 Topic = FolderTopic | KafkaTopic
 
 
-def from_kafka_records(records: DataFrame) -> DataFrame:
+def from_kafka_records(records: DataFrame, topic: str) -> DataFrame:
     """The connector's records as messages, with offsets that are unique across partitions."""
     return records.select(
         (F.shiftleft("offset", PARTITION_BITS) + F.col("partition")).alias("msg_offset"),
         F.col("timestamp").alias("arrived_at"),
-        "topic",
+        F.lit(topic).alias("topic"),
         F.col("value").cast("string").alias("payload"),
     )
 
@@ -86,17 +100,19 @@ def to_kafka_records(messages: DataFrame, batch_key: str) -> DataFrame:
 
 
 def open_topic(spark: SparkSession, address: str) -> Topic:
-    """The topic at ``kafka://host:port;host:port/name``, at ``name=path`` or just at ``path``."""
+    """The topic at a path or at ``kafka://host:port;host:port/topic``.
+
+    It is named by the last part of its address, unless ``name=`` stands in front.
+    """
+    name, is_named, rest = address.partition("=")
+    name, address = (name, rest) if is_named and "/" not in name else (None, address)
     if address.startswith("kafka://"):
-        servers, _, name = address.removeprefix("kafka://").partition("/")
-        if not (servers and name):
+        servers, _, kafka_name = address.removeprefix("kafka://").partition("/")
+        if not (servers and kafka_name):
             raise ValueError(f"expected kafka://servers/topic, got {address!r}")
-        return KafkaTopic(spark, servers.replace(";", ","), name)
-    name, named, path = address.partition("=")
-    if named and "/" not in name:
-        return FolderTopic(Location(spark, path), name)
+        return KafkaTopic(spark, servers.replace(";", ","), kafka_name, name or kafka_name)
     root = Location(spark, address.rstrip("/"))
-    return FolderTopic(root, root.name)
+    return FolderTopic(root, name or root.name)
 
 
 def subscribe(spark: SparkSession, addresses: str, batch_size: int | None = None) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -22,8 +22,19 @@ from moodline.streaming.job import Batch, MicroBatchJob, StreamJob, cached
 _ARCHIVE_FORMAT = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
 
 
+def stream_lines(spark: SparkSession, folder: str, batch_size: int | None = None) -> DataFrame:
+    """The lines of the text files that appear in a folder, with where each came from."""
+    reader = spark.readStream.option("maxFilesPerTrigger", batch_size) if batch_size else spark.readStream
+    return reader.text(folder).selectExpr(
+        "value AS payload",
+        "_metadata.file_modification_time AS arrived_at",
+        "_metadata.file_path",
+        "_metadata.file_block_start",
+    )
+
+
 class DropFolderJob(MicroBatchJob):
-    """Publishes the lines of text files that a receiver drops into a folder, in file and line order."""
+    """Publishes the ``stream_lines`` of a folder into which a receiver drops files, in file and line order."""
 
     # An offset is the batch number followed by this many bits of line number.
     LINE_BITS = 36
@@ -32,15 +43,6 @@ class DropFolderJob(MicroBatchJob):
         super().__init__(output)
         self.target = target
 
-    def narrow(self, stream: DataFrame) -> DataFrame:
-        """The lines of a ``readStream.text`` source, with where each came from."""
-        return stream.selectExpr(
-            "value AS payload",
-            "_metadata.file_modification_time AS arrived_at",
-            "_metadata.file_path",
-            "_metadata.file_block_start",
-        )
-
     def process(self, batch: Batch) -> None:
         """Give every line an offset and publish it."""
         lines = batch.rows.withColumn("line_in_block", F.monotonically_increasing_id())
@@ -59,11 +61,13 @@ class CollectorJob(MicroBatchJob):
     def __init__(
         self, output: Location, target: Topic, keywords: Sequence[str] = TRACKED_KEYWORDS, flatten_lines: bool = False
     ):
+        if not keywords or not all(keywords):
+            raise ValueError("the collector needs at least one keyword, and none may be empty")
         super().__init__(output)
         self.target = target
         self.keywords = keywords
         self.flatten_lines = flatten_lines
-        self.collected = BatchTable(output / "collected", f"{LOG_COLUMNS}, keywords array<string>, payload string")
+        self._collected = BatchTable(output / "collected", f"{LOG_COLUMNS}, keywords array<string>, payload string")
 
     def process(self, batch: Batch) -> None:
         """Log the matches with their keywords, then publish them."""
@@ -72,7 +76,11 @@ class CollectorJob(MicroBatchJob):
         if self.flatten_lines:
             # An even number of backslashes before 'n' or 'r' is a backslash, not a line break.
             tracked = tracked.withColumn("payload", F.regexp_replace("payload", r"(?<!\\)((?:\\\\)*+)\\[rn]", "$1 "))
-        self.target.publish(self.collected.append(tracked, batch.number), batch.key)
+        self.target.publish(self._collected.append(tracked, batch.number), batch.key)
+
+    def read(self) -> DataFrame:
+        """The messages forwarded so far, with the ``keywords`` found in each."""
+        return self._collected.read()
 
 
 class ArchiveJob(StreamJob):
@@ -101,7 +109,7 @@ class FirstDeliveriesJob(MicroBatchJob):
     def __init__(self, output: Location):
         super().__init__(output)
         schema = f"post_id bigint, {LOG_COLUMNS}, created_at timestamp, text string"
-        self.deliveries = BatchTable(output / "deliveries", schema)
+        self._deliveries = BatchTable(output / "deliveries", schema)
         self._seen = ServingTable(output / "seen", "post_id bigint")
 
     def process(self, batch: Batch) -> None:
@@ -110,7 +118,11 @@ class FirstDeliveriesJob(MicroBatchJob):
         firsts = first_per_key(posts.select("post_id", "msg_offset", "arrived_at", "created_at", "text"), ["post_id"])
         with cached(firsts) as candidates:
             new = self._unseen(candidates, batch.number) if batch.number else candidates
-            self._seen.upsert(self.deliveries.append(new, batch.number), batch.number)
+            self._seen.upsert(self._deliveries.append(new, batch.number), batch.number)
+
+    def read(self) -> DataFrame:
+        """The first delivery of every post so far."""
+        return self._deliveries.read()
 
     def _unseen(self, candidates: DataFrame, batch_no: int) -> DataFrame:
         lowest, highest = candidates.agg(F.min("post_id"), F.max("post_id")).first()

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import threading
 import time
 from abc import ABC, abstractmethod
@@ -17,6 +18,8 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from moodline.sources.files import Location
 from moodline.sources.stored import ServingTable, newest_by
 
+logger = logging.getLogger(__name__)
+
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 _STARTING = threading.Lock()
 
@@ -91,7 +94,9 @@ class MicroBatchJob(StreamJob):
 
         def handle(rows: DataFrame, number: int) -> None:
             stream_id = rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+            started = time.monotonic()
             self.process(Batch(rows, number, f"batch-{number:010d}-{stream_id}"))
+            logger.info("%s wrote batch %d in %.1f s", type(self).__name__, number, time.monotonic() - started)
 
         return self.narrow(stream).writeStream.foreachBatch(handle)
 

@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from moodline.functions.clock import MINUTE
-from moodline.functions.messages import parse_record_document, parse_record_line, record_document
+from moodline.functions.messages import DEEP_CHANNEL, parse_record_document, parse_record_line, record_document
 from moodline.operators.layout import evaluate_once, spread
 from moodline.sources.files import Location
 from moodline.sources.stored import BatchTable
 from moodline.sources.tables import LOG_COLUMNS
-from moodline.sources.topics import FolderTopic, Topic
+from moodline.sources.topics import Topic
 from moodline.streaming.job import DRAIN, Batch, MicroBatchJob, Schedule, cached
 from moodline.streaming.scoring import SentimentJob
 from moodline.streaming.state import RunningCounters
@@ -23,6 +23,12 @@ def feed_records(documents: DataFrame) -> DataFrame:
     return parsed.select("msg_offset", "arrived_at", F.col("topic").alias("channel"), "record.*")
 
 
+def merge_channels(documents: DataFrame) -> DataFrame:
+    """The ``feed_records`` of both channels' topics. Each counts on its own, so their offsets are interleaved."""
+    offset = F.col("msg_offset") * 2 + (F.col("channel") == DEEP_CHANNEL).cast("int")
+    return feed_records(documents).withColumn("msg_offset", offset)
+
+
 class RelayJob(MicroBatchJob):
     """Publishes every valid line as a JSON document and sets the others aside."""
 
@@ -71,8 +77,6 @@ class CountingRelayJob(RelayJob):
 def run_chain(raw: DataFrame, scoring: SentimentJob, relay: RelayJob, schedule: Schedule = DRAIN) -> None:
     """Run scoring and relay: side by side when live, else in turn. They meet only in the result topic."""
     results = scoring.target
-    if isinstance(results, FolderTopic):
-        results.root.make_folder()
     if schedule.live:
         schedule.wait([relay.start(results.stream(), schedule), scoring.start(raw, schedule)])
     else:

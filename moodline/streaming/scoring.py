@@ -34,6 +34,9 @@ _RECORD_COLUMNS = ", ".join(f"{name} {kind}" for name, kind, _ in RECORD_FIELDS)
 class RawTopicJob(MicroBatchJob):
     """A consumer of the raw topic. It parses a batch once and sets aside what is not a post."""
 
+    # The columns of a post that the job reads; only these are held while a batch is written.
+    POST_COLUMNS: tuple[str, ...] = ()
+
     def __init__(self, output: Location):
         super().__init__(output)
         self.unreadable = BatchTable(output / "unreadable", f"{LOG_COLUMNS}, reason string, payload string")
@@ -44,8 +47,9 @@ class RawTopicJob(MicroBatchJob):
 
     def process(self, batch: Batch) -> None:
         """Split the batch into posts and dead letters."""
+        if_rejected = F.when(F.col("reason").isNotNull(), F.col("payload")).alias("payload")
         parsed = parse_messages(spread(batch.rows))
-        with cached(parsed.withColumn("payload", F.when(F.col("reason").isNotNull(), F.col("payload")))) as messages:
+        with cached(parsed.select("msg_offset", "arrived_at", "reason", if_rejected, *self.POST_COLUMNS)) as messages:
             self.unreadable.append(dead_letters(messages), batch.number)
             self.process_posts(usable_posts(messages), batch)
 
@@ -53,10 +57,12 @@ class RawTopicJob(MicroBatchJob):
 class _RecordJob(RawTopicJob):
     """Scores posts into ten-field records, keeps them in a table and publishes them."""
 
+    POST_COLUMNS = ("post_id", "created_at", "text", "lang", "author", "coordinates")
+
     def __init__(self, output: Location, target: Topic, extra_columns: str, payload: Column):
         super().__init__(output)
         self.target = target
-        self.records = BatchTable(output / "records", f"{LOG_COLUMNS}, {_RECORD_COLUMNS}, {extra_columns}")
+        self._records = BatchTable(output / "records", f"{LOG_COLUMNS}, {_RECORD_COLUMNS}, {extra_columns}")
         self._payload = payload
 
     @abstractmethod
@@ -67,7 +73,12 @@ class _RecordJob(RawTopicJob):
         """Store the records first and publish what was stored, so that they are scored once."""
         posted = format_utc(F.col("created_at")).alias("posted")
         records = self.score(posts).select("*", "author.screen_name", posted, *point_or_unknown())
-        self.target.publish(self.records.append(records, batch.number).withColumn("payload", self._payload), batch.key)
+        stored = self._records.append(records, batch.number)
+        self.target.publish(stored.withColumn("payload", self._payload), batch.key)
+
+    def read(self) -> DataFrame:
+        """The records published so far, as typed columns."""
+        return self._records.read()
 
 
 class SentimentJob(_RecordJob):

@@ -27,6 +27,8 @@ from moodline.streaming.state import StreamedCountWindows
 class StatisticsJob(RawTopicJob):
     """Turns the raw topic into a topic of locations, one of language counts and one of follower counts."""
 
+    POST_COLUMNS = ("created_at", "lang", "author.followers_count", "coordinates", "place")
+
     def __init__(self, output: Location, geo: Topic, lang: Topic, fans: Topic):
         super().__init__(output)
         self.geo = geo
@@ -42,7 +44,7 @@ class StatisticsJob(RawTopicJob):
 
         categories = {
             "lang": category_no(language_group(F.col("lang")), LANGUAGE_GROUPS),
-            "fans": category_no(follower_level(F.col("author.followers_count")), FOLLOWER_LEVELS),
+            "fans": category_no(follower_level(F.col("followers_count")), FOLLOWER_LEVELS),
         }
         both = F.array(*(F.struct(F.lit(subject).alias("subject"), number) for subject, number in categories.items()))
         windows = self._windows.advance(posts.select("msg_offset", F.inline(both)).dropna(), batch.number)

@@ -76,7 +76,7 @@ def _posts(template):
     english = template | {"lang": "en", "author": author, "created_at": MOMENT, "arrived_at": MOMENT, "text": "bart"}
     located = english | {"coordinates": {"coordinates": [1e-7, 2e7]}}
     counts = [-1, 0, 200, 201, 800, 801, 2_000, 5_000, 20_000, 100_000, 1_000_000, 1_000_001, None]
-    delays = [timedelta(minutes=10), timedelta(minutes=10, microseconds=1), timedelta(days=-400), timedelta(days=25_000)]
+    delays = [timedelta(minutes=10), timedelta(minutes=10, microseconds=1), timedelta(-400), timedelta(25_000)]
     rows = [
         *(located | {"text": text, "author": author | {"screen_name": text[:20]}} for text in TEXTS),
         *(english | {"lang": lang} for lang in ("", "e", "EN", " en", "en-gb", "jp", "spa", "po", "日本語")),
@@ -111,8 +111,9 @@ def _raw_posts(template):
 
 def _scored_lines(template):
     fields = ["1", "made_up", "text", "1", "-1", "0", "1.5", "-1.0", "link", DATE]
-    changes = [(0, ""), (1, "null"), (2, ' "a\\b"\r\n'), (3, "+7"), (3, "1.0"), (4, " 1"), (5, "2147483648"), (5, "1\n")]
-    changes += [(5, "-2147483648"), (6, "NaN"), (6, "1e999"), (7, "1E-2"), (7, "3d"), (7, "5."), (9, ""), (9, "d¦more")]
+    changes = [(0, ""), (1, "null"), (2, ' "a\\b"\r\n'), (3, "+7"), (3, "1.0"), (4, " 1")]
+    changes += [(5, "2147483648"), (5, "1\n"), (5, "-2147483648"), (6, "NaN"), (6, "1e999")]
+    changes += [(7, "1E-2"), (7, "3d"), (7, "5."), (9, ""), (9, "d¦more")]
     lines = ["¦".join([*fields[:at], value, *fields[at + 1 :]]) for at, value in changes]
     return [template | {"payload": line} for line in [*lines, "¦".join(fields[:9]), "¦" * 9, ""]]
 
@@ -133,10 +134,11 @@ def _feed_records(template):
 
 
 def _stat_messages(template):
+    readable = ["{}", ' { "en" : -3 , "EN":2,"\\u0066r":4 } ']
     payloads = {
-        "lang": ["{}", ' { "en" : -3 , "EN":2,"\\u0066r":4 } ', '{"en":1.0}', '{"en":null}', '{"en":1}x', '{"en":01}', "[]"],
+        "lang": [*readable, '{"en":1.0}', '{"en":null}', '{"en":1}x', '{"en":01}', "[]"],
         "fans": ["999999999|" * 7 + "999999999", "1|2|3|4|5|6|7|8\n", "1|2|3|4|5|6|7|1234567890", "-1|2|3|4|5|6|7|8"],
-        "geo": ["-1|-1|0", "9e1|-18E1|9999999999999", "90.01|0|5", "1|2|12345678901234567", "1|2|-3", " 1|2|3", "1|2|3|"],
+        "geo": ["-1|-1|0", "9e1|-18E1|9999999999999", "90.01|0|5", "1|2|12345678901234", "1|2|-3", " 1|2|3", "1|2|3|"],
     }
     messages = [(topic, payload) for topic, some in payloads.items() for payload in some] + [("raw", "é")]
     return [

@@ -1,6 +1,7 @@
 """A shared session and the folders of tables that the tests run on."""
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -17,7 +18,10 @@ def spark(tmp_path_factory):
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
-        "spark.driver.memory": "6g",
+        "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
+        "spark.driver.memory": "4g",
+        # Thousands of short queries never repay the optimising compiler.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=400m -XX:+UseParallelGC",
         "spark.ui.showConsoleProgress": "false",
         # Half an hour off every full hour of UTC, so that any use of local time shows.
         "spark.sql.session.timeZone": "America/St_Johns",
@@ -29,28 +33,29 @@ def spark(tmp_path_factory):
 
 
 @pytest.fixture(scope="session")
-def data_root():
-    return Path(os.environ["TEST_DATA_DIR"])
-
-
-@pytest.fixture(scope="session")
-def sample_dir(data_root):
-    return str(data_root / "sf0.01")
+def folders(tmp_path_factory):
+    """The folders of tables by kind: the sample, the sample made awkward, and tables without rows."""
+    root = Path(os.environ["TEST_DATA_DIR"])
+    return {
+        "sample": str(root / "sf0.01"),
+        "awkward": write_awkward_tables(root / "sf0.001", tmp_path_factory.mktemp("awkward")),
+        "empty": write_empty_tables(root / "sf0.001", tmp_path_factory.mktemp("empty")),
+    }
 
 
 @pytest.fixture(scope="session")
-def awkward_dir(data_root, tmp_path_factory):
-    return write_awkward_tables(data_root / "sf0.001", tmp_path_factory.mktemp("awkward"))
+def sample_dir(folders):
+    return folders["sample"]
 
 
 @pytest.fixture(scope="session")
-def empty_dir(data_root, tmp_path_factory):
-    return write_empty_tables(data_root / "sf0.001", tmp_path_factory.mktemp("empty"))
+def awkward_dir(folders):
+    return folders["awkward"]
 
 
-@pytest.fixture(params=["sample_dir", "awkward_dir"])
-def data_dir(request):
-    return request.getfixturevalue(request.param)
+@pytest.fixture(params=["sample", "awkward"])
+def data_dir(request, folders):
+    return folders[request.param]
 
 
 @pytest.fixture
@@ -58,9 +63,35 @@ def folder(spark, tmp_path):
     return Location(spark, str(tmp_path))
 
 
+@pytest.fixture(scope="session")
+def cramped_spark(spark):
+    """A session in which no table is small enough to be broadcast."""
+    session = spark.newSession()
+    session.conf.set(BROADCAST_LIMIT, "0")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    return session
+
+
+@pytest.fixture(scope="module")
+def started_cases():
+    pool = ThreadPoolExecutor(5)
+    yield pool, {}
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.fixture
-def nothing_fits(spark):
-    """Make every table too large to broadcast."""
-    spark.conf.set(BROADCAST_LIMIT, "0")
-    yield
-    spark.conf.unset(BROADCAST_LIMIT)
+def ahead(request, started_cases):
+    """``ahead(work)`` gives ``work(**parameters)`` for this case of a parametrized test.
+
+    A small query spends its time waiting for Spark, so the first case starts the work of all.
+    """
+    pool, futures = started_cases
+
+    def result_of(work):
+        if request.node not in futures:
+            for case in request.session.items:
+                if case.function is request.function:
+                    futures[case] = pool.submit(work, **case.callspec.params)
+        return futures.pop(request.node).result()
+
+    return result_of

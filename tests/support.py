@@ -1,18 +1,27 @@
 """Reading results from Spark and DuckDB in one form, and comparing them."""
 
+import contextlib
+import importlib
+import io
 import math
 from datetime import UTC, datetime
 from pathlib import Path
 
 import duckdb
+import pyarrow as pa
 import pyarrow.parquet as pq
 
 from moodline.sources.tables import SCHEMAS, table_path
 
 
-def rows_of(frame):
-    """A DataFrame's rows as dictionaries."""
-    return frame.toArrow().to_pylist()
+def rows_of(result):
+    """The rows of a DataFrame or Arrow table as dictionaries. Word vectors become bytes, which compare quickly."""
+    table = result if isinstance(result, pa.Table) else result.toArrow()
+    for at, field in enumerate(table.schema):
+        if pa.types.is_list(field.type) and field.type.value_type == pa.float32():
+            packed = [vector.values.to_numpy().tobytes() for vector in table[at]]
+            table = table.set_column(at, field.name, pa.array(packed, pa.binary()))
+    return table.to_pylist()
 
 
 def table_rows(data_dir, name):
@@ -26,9 +35,7 @@ def sql_rows(data_dir, sql):
         for name in SCHEMAS:
             path = Path(table_path(data_dir, name))
             connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
-        result = connection.execute(sql)
-        names = [column[0] for column in result.description]
-        return [dict(zip(names, row, strict=True)) for row in result.fetchall()]
+        return rows_of(pa.table(connection.sql(sql)))
 
 
 def _plain(value):
@@ -71,3 +78,26 @@ def group_rows(rows, *keys):
     for row in rows:
         groups.setdefault(tuple(row[key] for key in keys) if len(keys) > 1 else row[keys[0]], []).append(row)
     return groups
+
+
+def pick(rows, *names):
+    """The rows with only the named columns."""
+    return [{name: row[name] for name in names} for row in rows]
+
+
+def sql_of(query):
+    """The SQL that states a ready-made query's result, or None."""
+    return getattr(importlib.import_module(f"{query.__module__}_sql"), query.__name__.upper(), None)
+
+
+def write_rows(path, rows, like):
+    """Write rows as a Parquet file with the schema of the table at ``like``."""
+    path.parent.mkdir(parents=True, exist_ok=True)
+    pq.write_table(pa.Table.from_pylist(rows, pq.ParquetDataset(like).schema), path)
+
+
+def plan_of(frame):
+    """The physical plan as ``explain`` prints it."""
+    with contextlib.redirect_stdout(io.StringIO()) as printed:
+        frame.explain("formatted")
+    return printed.getvalue()

@@ -1,30 +1,43 @@
 """Every query that SQL can state returns what its SQL returns: on the sample, on awkward rows and on none."""
 
-import importlib
-
 import pytest
 
 from moodline.plans.catalog import all_queries
-from tests.support import assert_same_rows, rows_of, sql_rows
+from tests.support import assert_same_rows, rows_of, sql_of, sql_rows
 
+QUERIES = all_queries()
+WITH_SQL = [name for name, query in QUERIES.items() if sql_of(query)]
+WITHOUT_SQL = [name for name in QUERIES if name not in WITH_SQL]
 
-def sql_of(query):
-    return getattr(importlib.import_module(f"{query.__module__}_sql"), query.__name__.upper(), None)
+# One query for each kind of table that is broadcast when it is small.
+WITH_LOOKUPS = (
+    "bayes_score_posts",
+    "bayes_smoothing_search",
+    "post_parse_strict",
+    "review_mean_vectors",
+    "review_minibatches",
+    "series_histograms",
+    "series_summary",
+    "vocabulary_coverage",
+)
 
 
-WITH_SQL = {name: query for name, query in all_queries().items() if sql_of(query)}
-WITHOUT_SQL = {name: query for name, query in all_queries().items() if not sql_of(query)}
+@pytest.mark.parametrize("name", WITH_SQL)
+@pytest.mark.parametrize("tables", ["sample", "awkward", "empty"])
+def test_query_equals_its_sql(spark, folders, ahead, tables, name):
+    result = ahead(lambda tables, name: QUERIES[name](spark, folders[tables]).toArrow())
+    expected = sql_rows(folders[tables], sql_of(QUERIES[name]))
+    assert expected or tables == "empty"
+    assert_same_rows(rows_of(result), expected)
 
 
-@pytest.mark.parametrize("name", WITH_SQL)
-@pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir", "empty_dir"])
-def test_query_equals_its_sql(spark, request, tables, name):
-    data_dir, query = request.getfixturevalue(tables), WITH_SQL[name]
-    expected = sql_rows(data_dir, sql_of(query))
-    assert expected or tables == "empty_dir"
-    assert_same_rows(rows_of(query(spark, data_dir)), expected)
+@pytest.mark.parametrize("name", WITH_LOOKUPS)
+def test_query_equals_its_sql_when_nothing_can_be_broadcast(cramped_spark, awkward_dir, ahead, name):
+    result = ahead(lambda name: rows_of(QUERIES[name](cramped_spark, awkward_dir)))
+    assert_same_rows(result, sql_rows(awkward_dir, sql_of(QUERIES[name])))
 
 
 @pytest.mark.parametrize("name", WITHOUT_SQL)
-def test_other_query_survives_empty_tables(spark, empty_dir, name):
-    assert len(rows_of(WITHOUT_SQL[name](spark, empty_dir))) == (9 if name == "review_threshold_sweep" else 0)
+def test_other_query_survives_empty_tables(spark, folders, ahead, name):
+    rows = ahead(lambda name: rows_of(QUERIES[name](spark, folders["empty"])))
+    assert len(rows) == (9 if name == "review_threshold_sweep" else 0)
