@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from moodline.cli import batch, streams
-from moodline.cli.settings import parse_settings
+from moodline.cli.settings import SettingsError, parse_settings
 from moodline.session import build_session
 
 COMMANDS = {command.name: command for command in (*streams.COMMANDS, *batch.COMMANDS)}
@@ -26,7 +26,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("moodline").setLevel(logging.INFO)
     with build_session(f"moodline {settings.command}") as spark:
-        _execute(spark, settings)
+        try:
+            _execute(spark, settings)
+        except (SettingsError, FileNotFoundError) as error:
+            raise SystemExit(f"moodline {settings.command}: error: {error}") from error
 
 
 def _execute(spark: SparkSession, settings: Namespace) -> DataFrame | None:

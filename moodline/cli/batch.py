@@ -4,21 +4,34 @@ from __future__ import annotations
 
 import inspect
 from argparse import Namespace
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moodline.cli import inputs
-from moodline.cli.inputs import BAYES_MODEL, LABELLED_POSTS, OUTPUT, REVIEW_MODEL, STOP_WORDS, WORD_SCORES, WORD_VECTORS
-from moodline.cli.settings import Option, command, positive
+from moodline.cli.inputs import (
+    BAYES_MODEL,
+    LABELLED_POSTS,
+    OUTPUT,
+    REVIEW_MODEL,
+    SENTENCE_MODEL,
+    SENTENCE_SCORER,
+    STOP_WORDS,
+    WORD_SCORES,
+    WORD_VECTORS,
+)
+from moodline.cli.settings import Option, SettingsError, command, positive
 from moodline.functions.polarity import LABELS
 from moodline.jobs import exports, ingest, training
 from moodline.models.bayes import BayesModel
 from moodline.models.evaluation import confusion_matrix
 from moodline.models.pooled import PooledModel
-from moodline.models.recurrent import RecurrentModel, TrainingPlan
+from moodline.models.recurrent import RECURRENT_PLAN, RecurrentModel
+from moodline.models.trees import TREE_PLAN
 from moodline.operators.layout import spread
 from moodline.operators.parsing import label_reviews
+from moodline.operators.sentences import LexiconScorer
 from moodline.plans.catalog import all_queries
 from moodline.sources.files import Location
 from moodline.sources.stored import Versions
@@ -26,6 +39,7 @@ from moodline.sources.stored import Versions
 POSTS = Option("posts", "a Parquet table of stored posts")
 RECORDS = Option("records", "a Parquet table of scored records")
 MESSAGES = Option("messages", "a Parquet table of raw messages")
+SEED = Option("seed", "the seed of a network's first weights and of the order of its examples", 0, int)
 
 
 @command("train-bayes", *LABELLED_POSTS, STOP_WORDS, BAYES_MODEL, OUTPUT, show=len(LABELS))
@@ -59,8 +73,8 @@ def merge_bayes(spark: SparkSession, settings: Namespace) -> DataFrame:
     REVIEW_MODEL,
     OUTPUT,
     Option("recurrent", "train the recurrent network instead of the pooled linear model", False, bool),
-    Option("epochs", "how often the recurrent network reads the training reviews", TrainingPlan.epochs, positive(int)),
-    Option("seed", "the seed of all random choices; the pooled model makes none", TrainingPlan.seed, int),
+    Option("epochs", "how often the recurrent network reads the reviews", RECURRENT_PLAN.epochs, positive(int)),
+    SEED,
     show=2,
 )
 def train_reviews(spark: SparkSession, settings: Namespace) -> DataFrame:
@@ -68,7 +82,8 @@ def train_reviews(spark: SparkSession, settings: Namespace) -> DataFrame:
     reviews = label_reviews(spread(inputs.open_table(spark, settings.reviews, "review_files"), "file_path"))
     examples, vectors = reviews.where(F.col("data_set") == "train"), inputs.open_vectors(spark, settings)
     if settings.recurrent:
-        model = RecurrentModel.train(examples, vectors, TrainingPlan(epochs=settings.epochs, seed=settings.seed))
+        plan = replace(RECURRENT_PLAN, epochs=settings.epochs, seed=settings.seed)
+        model = RecurrentModel.train(examples, vectors, plan)
     else:
         model = PooledModel.train(examples, vectors)
     scorer = model.save(Location(spark, settings.review_model)).scorer(vectors)
@@ -77,7 +92,20 @@ def train_reviews(spark: SparkSession, settings: Namespace) -> DataFrame:
     return Versions(output / "evaluation").read()
 
 
-@command("rescore", POSTS, BAYES_MODEL, STOP_WORDS, WORD_SCORES, REVIEW_MODEL, *WORD_VECTORS, OUTPUT)
+@command("train-sentences", *LABELLED_POSTS, STOP_WORDS, WORD_SCORES, *WORD_VECTORS, SENTENCE_MODEL, SEED)
+def train_sentences(spark: SparkSession, settings: Namespace) -> None:
+    """Train and save the parse-tree model, which the scoring jobs can use in place of the lexicon."""
+    training.train_tree_model(
+        inputs.open_labelled_posts(spark, settings),
+        LexiconScorer(inputs.open_table(spark, settings.word_scores, "word_scores")),
+        inputs.open_tokenizer(spark, settings),
+        inputs.open_vectors(spark, settings),
+        Location(spark, settings.sentence_model),
+        replace(TREE_PLAN, seed=settings.seed),
+    )
+
+
+@command("rescore", POSTS, BAYES_MODEL, STOP_WORDS, *SENTENCE_SCORER, REVIEW_MODEL, *WORD_VECTORS, OUTPUT)
 def rescore(spark: SparkSession, settings: Namespace) -> DataFrame:
     """Score stored English posts by all three methods into a table by day, replacing the days covered."""
     table = Location(spark, settings.output)
@@ -143,7 +171,7 @@ def query(spark: SparkSession, settings: Namespace) -> DataFrame | None:
         print("\n".join(f"{name:30} {inspect.getdoc(found).splitlines()[0]}" for name, found in queries.items()))
         return None
     if settings.name not in queries:
-        raise SystemExit(f"moodline: error: there is no query {settings.name!r}; leave --name out to list them")
+        raise SettingsError(f"there is no query {settings.name!r}; leave --name out to list them")
     result = queries[settings.name](spark, settings.data)
     return Versions(Location(spark, settings.output)).write(result) if settings.output else result
 
@@ -152,6 +180,7 @@ COMMANDS = (
     train_bayes,
     merge_bayes,
     train_reviews,
+    train_sentences,
     rescore,
     term_vectors,
     record_details,

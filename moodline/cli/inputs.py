@@ -6,9 +6,10 @@ from argparse import Namespace
 
 from pyspark.sql import DataFrame, SparkSession
 
-from moodline.cli.settings import Option, positive
+from moodline.cli.settings import Option, SettingsError, positive
 from moodline.models.interfaces import ProbabilityScorer
 from moodline.models.saved import load_review_model
+from moodline.models.trees import TreeModel
 from moodline.operators.sentences import LexiconScorer, SentenceScorer
 from moodline.operators.tokens import Tokenizer
 from moodline.operators.word_table import VECTOR_WIDTH, WordTable
@@ -25,6 +26,9 @@ WORD_VECTORS = (
     Option("word-vectors", "the word vectors: a .parquet table, or text with a word and its values per line"),
     Option("vector-width", "the number of values in a word vector", VECTOR_WIDTH, positive(int)),
 )
+SENTENCE_MODEL = Option("sentence-model", "the folder of the parse-tree sentence model")
+# Sentences are scored by the parse-tree model if one is named, else by the lexicon.
+SENTENCE_SCORER = tuple(option.optional() for option in (WORD_SCORES, SENTENCE_MODEL, *WORD_VECTORS))
 LABELLED_POSTS = (
     Option("labelled", "a Parquet table of labelled posts that names each row's data set", None),
     Option("train-csv", "training posts as headerless six-column CSV, in place of the table", None),
@@ -51,7 +55,7 @@ def open_labelled_posts(spark: SparkSession, settings: Namespace) -> DataFrame:
     """The training and test posts, from the table or from CSV files."""
     if not settings.train_csv:
         if not settings.labelled:
-            raise SystemExit("moodline: error: either --labelled or --train-csv is required")
+            raise SettingsError("either --labelled or --train-csv is required")
         return open_table(spark, settings.labelled, "labelled_posts")
     posts = text_files.read_labelled_csv(spark, settings.train_csv, "train", settings.multi_line)
     if settings.test_csv:
@@ -65,7 +69,11 @@ def open_tokenizer(spark: SparkSession, settings: Namespace) -> Tokenizer:
 
 
 def open_sentence_scorer(spark: SparkSession, settings: Namespace) -> SentenceScorer:
-    """A sentence scorer with the lexicon."""
+    """The saved parse-tree model with its vectors, or else the lexicon."""
+    if not (settings.word_vectors if settings.sentence_model else settings.word_scores):
+        raise SettingsError("either --word-scores, or --sentence-model with --word-vectors, is required")
+    if settings.sentence_model:
+        return TreeModel.load(Location(spark, settings.sentence_model)).scorer(open_vectors(spark, settings))
     return LexiconScorer(open_table(spark, settings.word_scores, "word_scores"))
 
 

@@ -10,7 +10,7 @@ import inspect
 import tomllib
 from argparse import ArgumentParser, BooleanOptionalAction, Namespace
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,6 +20,10 @@ REQUIRED = object()
 Action = Callable[[SparkSession, Namespace], DataFrame | None]
 
 
+class SettingsError(ValueError):
+    """Settings that are valid one by one but do not make sense together."""
+
+
 @dataclass(frozen=True)
 class Option:
     """A setting: ``--name`` on the command line, ``name`` in a settings file."""
@@ -29,6 +33,10 @@ class Option:
     default: object = REQUIRED
     type: Callable[[str], object] = str
 
+    def optional(self) -> Option:
+        """The same option for a command that can do without it."""
+        return replace(self, default=None) if self.default is REQUIRED else self
+
 
 @dataclass(frozen=True)
 class Command:
@@ -40,9 +48,13 @@ class Command:
 
 
 def command(name: str, *options: Option, show: int = 0) -> Callable[[Action], Command]:
-    """Make a function a command that, unless told otherwise, prints ``show`` rows of what it returns."""
+    """Make a function a command that, unless told otherwise, prints ``show`` rows of what it returns.
+
+    Of two options with one name, the later counts.
+    """
     shown = Option("show", "how many rows of the job's table to print at the end", show, int)
-    return lambda action: Command(name, action, (*options, shown))
+    by_name = {option.name: option for option in (*options, shown)}
+    return lambda action: Command(name, action, tuple(by_name.values()))
 
 
 def positive(kind: Callable[[str], float]) -> Callable[[str], float]:

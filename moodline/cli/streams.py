@@ -8,7 +8,15 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from moodline.cli import inputs
-from moodline.cli.inputs import BAYES_MODEL, LABELLED_POSTS, OUTPUT, REVIEW_MODEL, STOP_WORDS, WORD_SCORES, WORD_VECTORS
+from moodline.cli.inputs import (
+    BAYES_MODEL,
+    LABELLED_POSTS,
+    OUTPUT,
+    REVIEW_MODEL,
+    SENTENCE_SCORER,
+    STOP_WORDS,
+    WORD_VECTORS,
+)
 from moodline.cli.settings import Command, Option, command, positive
 from moodline.functions.text import TRACKED_KEYWORDS
 from moodline.jobs.training import train_bayes
@@ -79,7 +87,7 @@ def collect(spark: SparkSession, settings: Namespace) -> DataFrame:
     return job.run(_messages(spark, settings), _schedule(settings)).read()
 
 
-@command("score", *STREAM, TARGET, BAYES_MODEL, STOP_WORDS, WORD_SCORES)
+@command("score", *STREAM, TARGET, BAYES_MODEL, STOP_WORDS, *SENTENCE_SCORER)
 def score(spark: SparkSession, settings: Namespace) -> DataFrame:
     """Score English posts by their sentences and by the Bayes model, and publish ten-field lines."""
     job = scoring.SentimentJob(
@@ -92,7 +100,7 @@ def score(spark: SparkSession, settings: Namespace) -> DataFrame:
     return job.run(_messages(spark, settings), _schedule(settings)).read()
 
 
-@command("score-located", *STREAM, STORED, TARGET, WORD_SCORES)
+@command("score-located", *STREAM, STORED, TARGET, *SENTENCE_SCORER)
 def score_located(spark: SparkSession, settings: Namespace) -> DataFrame:
     """Score located English posts by their longest sentence, and save each batch as tab-separated files."""
     output, target = Location(spark, settings.output), open_topic(spark, settings.target)
@@ -137,7 +145,7 @@ def relay_lines(spark: SparkSession, settings: Namespace) -> None:
     *LABELLED_POSTS,
     BAYES_MODEL,
     STOP_WORDS,
-    WORD_SCORES,
+    *SENTENCE_SCORER,
 )
 def chain(spark: SparkSession, settings: Namespace) -> DataFrame:
     """Train and save the Bayes model, then run scoring and relay and keep the dashboard's counters."""
@@ -150,14 +158,14 @@ def chain(spark: SparkSession, settings: Namespace) -> DataFrame:
     return second.read()
 
 
-@command("interval-mood", *STREAM, STORED, WORD_SCORES)
+@command("interval-mood", *STREAM, STORED, *SENTENCE_SCORER)
 def interval_mood(spark: SparkSession, settings: Namespace) -> DataFrame:
     """Keep the number of posts and the mood of the English ones for every 15 seconds."""
     job = statistics.IntervalMoodJob(Location(spark, settings.output), inputs.open_sentence_scorer(spark, settings))
     return job.run(_posts(spark, settings), _schedule(settings)).read()
 
 
-@command("language-mood", *STREAM, STORED, WORD_SCORES)
+@command("language-mood", *STREAM, STORED, *SENTENCE_SCORER)
 def language_mood(spark: SparkSession, settings: Namespace) -> DataFrame:
     """Keep the mood of each language over its last 100 posts, at every 80th of them."""
     job = statistics.LanguageMoodJob(Location(spark, settings.output), inputs.open_sentence_scorer(spark, settings))

@@ -81,7 +81,9 @@ class Clustering:
             for step_no, step in enumerate(self.steps, start=1)
             for number, path in enumerate(step)
         ]
-        return self._frame(rows, step_no=pa.int32(), cluster_no=pa.int32(), total_error=pa.float64(), split_gain=pa.float64())
+        return self._frame(
+            rows, step_no=pa.int32(), cluster_no=pa.int32(), total_error=pa.float64(), split_gain=pa.float64()
+        )
 
     def _per_cluster(self, value: Callable[[Cluster], float], kind: str) -> Column:
         values = F.lit([value(self.clusters[path]) for path in self.steps[-1]])
@@ -91,14 +93,16 @@ class Clustering:
         return self.points.rows.sparkSession.createDataFrame(pa.Table.from_pylist(rows, pa.schema(types)))
 
 
-def kmeans(points: PointSet, k: int, tolerance: float = 0.001, seed: int = 0, sample_size: int = SAMPLE_SIZE) -> Clustering:
+def kmeans(
+    points: PointSet, k: int, tolerance: float = 0.001, seed: int = 0, sample_size: int = SAMPLE_SIZE
+) -> Clustering:
     """``k`` non-empty clusters, or one per distinct point if there are fewer."""
     if k < 1:
         raise ValueError("k must be at least 1")
     sample = points.sample(seed, sample_size)
     if not len(sample):
         return Clustering(points)
-    centres, _ = seed_centres(sample, k, np.random.default_rng(seed))
+    centres = seed_centres(sample, k, np.random.default_rng(seed))
     tree, clusters = _settle(points, {(): centres}, {(): k}, tolerance)
     return Clustering(points, tree, clusters, [sorted(clusters)])
 
@@ -126,14 +130,14 @@ def bisecting_kmeans(
 
     def drafted_gain(path: Path) -> float | None:
         members = sampled(path)
-        tree[path], _ = seed_centres(members, 2, random)
+        tree[path] = seed_centres(members, 2, random)
         sizes = np.bincount(nearest(members, tree[path]), minlength=2)
         return _gain(*sizes, *tree[path]) if sizes.all() else None
 
     def settled_gain(path: Path) -> float | None:
         if path not in tree and clusters[path].can_split:
             members = np.vstack([sampled(path), clusters[path].mean])
-            grown, halves = _settle(points, tree | {path: seed_centres(members, 2, random)[0]}, {path: 2}, tolerance)
+            grown, halves = _settle(points, tree | {path: seed_centres(members, 2, random)}, {path: 2}, tolerance)
             tree.update(grown)
             clusters.update(halves)
         return _split_gain(clusters, path)
@@ -156,7 +160,9 @@ def _split_greedily(k: int, gain_of: Callable[[Path], float | None]) -> list[lis
     return steps
 
 
-def _settle(points: PointSet, tree: Tree, wanted: dict[Path, int], tolerance: float) -> tuple[Tree, dict[Path, Cluster]]:
+def _settle(
+    points: PointSet, tree: Tree, wanted: dict[Path, int], tolerance: float
+) -> tuple[Tree, dict[Path, Cluster]]:
     """Move the centres of the ``wanted`` nodes until each has its number of clusters and has settled.
 
     The pass that assigns points to the means of the previous clusters also counts how many of them

@@ -13,7 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from moodline.clustering.kmeans import MAX_PASSES
-from moodline.clustering.seeding import seed_centres
+from moodline.clustering.small_groups import settle_groups
+from moodline.operators.arrow import as_lists, ragged_lists
 from moodline.operators.layout import evaluate_once
 from moodline.operators.lookup import lookup_join
 from moodline.sources.scratch import materialize
@@ -64,28 +65,26 @@ def _nearest(centres: str) -> Column:
 
 
 def _start(points: DataFrame, group: str, key: str, k: int, seed: int, sample_size: int) -> DataFrame:
-    def seed_group(sample: pa.Table) -> pa.Table:
-        plane = np.column_stack([sample["x"].to_numpy(), sample["y"].to_numpy()])
-        centres, at_rest = seed_centres(plane[np.lexsort(plane.T)], k, np.random.default_rng(seed))
-        settled = at_rest and not sample["large_size"][0].is_valid
-        centre_lists = pa.list_(pa.list_(pa.float64()))
-        return pa.table(
-            {
-                group: sample[group][:1],
-                "cut": pa.array([centres.tolist() if settled else None], centre_lists),
-                "means": pa.array([centres.tolist()], centre_lists),
-                "settled": [settled],
-            }
-        )
+    """Every group's first state, from all its points or, if they are more, from about ``sample_size``."""
+
+    @F.arrow_udf("struct<means array<array<double>>, at_rest boolean>")
+    def cluster(samples: pa.Array) -> pa.Array:
+        plane = np.column_stack([axis.to_numpy() for axis in samples.flatten().flatten()])
+        centres, at_rest = settle_groups(plane, samples.value_lengths().to_numpy(), k, seed)
+        exists = ~np.isnan(centres[:, :, 0])
+        means = ragged_lists(exists.sum(axis=1), as_lists(centres[exists]))
+        return pa.StructArray.from_arrays([means, at_rest], ["means", "at_rest"])
 
     lot = F.xxhash64(key, F.lit(seed))
     sizes = points.groupBy(group).agg(F.count("*").alias("large_size"), F.min(lot).alias("lowest_lot"))
     sized = lookup_join(points, sizes.where(F.col("large_size") > sample_size), [group], "left")
-    drawn = (F.pmod(lot, "large_size") < sample_size) | (lot == F.col("lowest_lot"))
-    samples = sized.where(F.col("large_size").isNull() | drawn).select(group, "x", "y", "large_size")
-    group_type = points.schema[group].dataType.simpleString()
-    schema = f"`{group}` {group_type}, cut array<array<double>>, means array<array<double>>, settled boolean"
-    return samples.groupBy(group).applyInArrow(seed_group, schema)
+    is_whole = F.col("large_size").isNull()
+    drawn = sized.where(is_whole | (F.pmod(lot, "large_size") < sample_size) | (lot == F.col("lowest_lot")))
+    samples = drawn.groupBy(group, "large_size").agg(F.sort_array(F.collect_list(F.struct("x", "y"))).alias("sample"))
+    settled = is_whole & F.col("found.at_rest")
+    return samples.withColumn("found", cluster("sample")).select(
+        group, F.when(settled, F.col("found.means")).alias("cut"), "found.means", settled.alias("settled")
+    )
 
 
 def _settle(points: DataFrame, state: DataFrame, group: str, k: int, tolerance: float) -> DataFrame:

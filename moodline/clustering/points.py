@@ -80,7 +80,9 @@ class PointSet:
         chosen = likely.orderBy(lot, self.key).limit(size).select("point").toArrow()
         return as_matrix(chosen["point"].combine_chunks(), self.width).astype(np.float64)
 
-    def tally(self, tree: Tree, nodes: Collection[Path], previous: Tree | None) -> tuple[dict[Path, Cluster], dict[Path, int]]:
+    def tally(
+        self, tree: Tree, nodes: Collection[Path], previous: Tree | None
+    ) -> tuple[dict[Path, Cluster], dict[Path, int]]:
         """One pass: the clusters directly below ``nodes``, and per node the number of misplaced points.
 
         A point is misplaced if ``previous`` leads it to a node at which ``tree`` picks another side.

@@ -25,20 +25,17 @@ def squared_distances(points: np.ndarray, centre: np.ndarray) -> np.ndarray:
     return np.einsum("ij,ij->i", offsets, offsets)
 
 
-def seed_centres(points: np.ndarray, k: int, random: np.random.Generator) -> tuple[np.ndarray, bool]:
-    """K-means++ followed by Lloyd's steps. Returns the centres and whether they came to rest.
-
-    There are fewer than ``k`` centres only if there are fewer distinct points.
-    """
+def seed_centres(points: np.ndarray, k: int, random: np.random.Generator) -> np.ndarray:
+    """K-means++ followed by Lloyd's steps. There are fewer than ``k`` centres only for fewer distinct points."""
     centres = _add_far_points(points, points[[random.integers(len(points))]], k, random)
     for _ in range(_MAX_LLOYD_STEPS):
         members = np.eye(len(centres))[nearest(points, centres)]
         sizes = members.sum(axis=0)
         means = (members.T @ points)[sizes > 0] / sizes[sizes > 0, None]
         if np.array_equal(means, centres):
-            return centres, True
+            break
         centres = means if len(means) == len(centres) else _add_far_points(points, means, len(centres), random)
-    return centres, False
+    return centres
 
 
 def _add_far_points(points: np.ndarray, centres: np.ndarray, k: int, random: np.random.Generator) -> np.ndarray:

@@ -9,6 +9,8 @@ MOODS = {"positive": 1, "neutral": 0, "negative": -1}
 
 # The labels of hand-labelled posts: negative, neutral, positive.
 LABELS = (0, 2, 4)
+# The labels of reviews: negative, positive.
+REVIEW_LABELS = (-1, 1)
 
 # The faces of the comment wall.
 FACES = {"positive": "😍", "neutral": "😐", "negative": "😭"}

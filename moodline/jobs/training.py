@@ -8,14 +8,18 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from moodline.functions.polarity import polarity_of_probability
+from moodline.functions.polarity import REVIEW_LABELS, polarity_of_label, polarity_of_probability
 from moodline.functions.text import without_line_feeds
 from moodline.jobs.ingest import ingest_labelled_lines
+from moodline.models.averaging import TrainingPlan
 from moodline.models.bayes import BayesModel, count_tokens, is_usable
 from moodline.models.evaluation import accuracy_pct, confusion_matrix
 from moodline.models.interfaces import ProbabilityScorer
+from moodline.models.trees import TREE_PLAN, TreeModel
 from moodline.operators.layout import spread
+from moodline.operators.sentences import NEUTRAL_CLASS, SentenceScorer, with_sentences
 from moodline.operators.tokens import Tokenizer
+from moodline.operators.word_table import WordTable
 from moodline.sources.files import Location
 from moodline.sources.scratch import materialize
 from moodline.sources.stored import Versions
@@ -74,15 +78,44 @@ def merge_delivery(lines: DataFrame, tokenizer: Tokenizer, model_root: Location,
     return model if merged is model else merged.save(model_root, replacing=model)
 
 
-def evaluate_review_model(reviews: DataFrame, scorer: ProbabilityScorer, output: Location) -> DataFrame:
-    """Write the verdicts on the 'test' reviews to ``predictions`` and their quality to ``evaluation``."""
-    scored = scorer.predict(reviews.where(F.col("data_set") == "test"), F.col("body")).select(
+def classified_sentences(labelled: DataFrame, teacher: SentenceScorer) -> DataFrame:
+    """Training sentences with five classes, from posts that people gave one of three labels.
+
+    The teacher, such as a lexicon, gives each sentence its class. The sentence is used if that
+    class lies on the same side of neutral as the label of its post. Repeats count once.
+    """
+    posts = spread(labelled, key=None).where((F.col("data_set") == "train") & is_usable())
+    sentences = with_sentences(posts, F.col("status"), teacher).select("polarity", F.inline_outer("sentences"))
+    agreed = sentences.where(F.signum(F.col("sentence_class") - NEUTRAL_CLASS) == polarity_of_label(F.col("polarity")))
+    return agreed.select("sentence", "sentence_class").distinct().withColumn("example_id", F.xxhash64("sentence"))
+
+
+def train_tree_model(
+    labelled: DataFrame,
+    teacher: SentenceScorer,
+    tokenizer: Tokenizer,
+    vectors: WordTable,
+    model_root: Location,
+    plan: TrainingPlan = TREE_PLAN,
+) -> TreeModel:
+    """Train the parse-tree model on the 'train' rows, save it and return the reloaded copy."""
+    sentences = classified_sentences(labelled, teacher)
+    return TreeModel.train(sentences, vectors, tokenizer.function_words(), plan).save(model_root)
+
+
+def predict_test_reviews(reviews: DataFrame, scorer: ProbabilityScorer) -> DataFrame:
+    """The ``actual`` label of every 'test' review, and the likelier one as ``predicted``."""
+    return scorer.predict(reviews.where(F.col("data_set") == "test"), F.col("body")).select(
         "file_path",
         F.col("label").alias("actual"),
         "known_words",
         "p_positive",
         polarity_of_probability(F.col("p_positive"), threshold=0.5).alias("predicted"),
     )
-    predictions = Versions(output / "predictions").write(scored)
-    Versions(output / "evaluation").write(confusion_matrix(predictions, labels=(-1, 1)))
+
+
+def evaluate_review_model(reviews: DataFrame, scorer: ProbabilityScorer, output: Location) -> DataFrame:
+    """Write the verdicts on the 'test' reviews to ``predictions`` and their quality to ``evaluation``."""
+    predictions = Versions(output / "predictions").write(predict_test_reviews(reviews, scorer))
+    Versions(output / "evaluation").write(confusion_matrix(predictions, REVIEW_LABELS))
     return predictions

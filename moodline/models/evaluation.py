@@ -24,6 +24,17 @@ def accuracy_pct() -> Column:
     return ratio(100 * F.count_if(F.col("predicted") == F.col("actual")), F.count("*")).alias("accuracy_pct")
 
 
+def polarity_scorecard() -> list[Column]:
+    """The aggregates that compare ``predicted`` with ``actual`` polarities."""
+    return [
+        F.count("*").alias("text_count"),
+        F.count_if(F.col("predicted") == F.col("actual")).alias("hits"),
+        F.count_if(F.col("predicted") * F.col("actual") == -1).alias("opposite"),
+        F.count_if(F.col("predicted") == 0).alias("called_neutral"),
+        accuracy_pct(),
+    ]
+
+
 def confusion_matrix(scored: DataFrame, labels: Sequence[int]) -> DataFrame:
     """Per ``actual`` label: ``predicted_counts`` in label order, precision, recall, F1 and overall accuracy."""
 

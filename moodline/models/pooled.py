@@ -52,20 +52,21 @@ class PooledModel:
     def scorer(self, vectors: WordTable) -> PooledScorer:
         """Prepare for scoring. The model is linear, so each word shrinks to one number beforehand."""
         weights = F.from_json(F.lit(json.dumps(self.weights)), "array<double>")
-        pull = F.aggregate(F.zip_with("vec", weights, lambda value, weight: value * weight), F.lit(0.0), lambda a, b: a + b)
-        pulls = materialize(vectors.entries.select("word", F.array(pull).alias("vec")))
-        return PooledScorer(WordTable(pulls, width=1), self.intercept)
+        products = F.zip_with("vec", weights, lambda value, weight: value * weight)
+        word_logit = F.aggregate(products, F.lit(0.0), lambda total, product: total + product)
+        logits = materialize(vectors.entries.select("word", F.array(word_logit).alias("vec")))
+        return PooledScorer(WordTable(logits, width=1), self.intercept)
 
 
 @dataclass(frozen=True)
 class PooledScorer:
     """Scores texts from a table of one number per word, a small fraction of the word vectors' size."""
 
-    pulls: WordTable
+    word_logits: WordTable
     intercept: float
 
     def predict(self, rows: DataFrame, text: Column) -> DataFrame:
         """Add ``known_words`` and ``p_positive``. Without a known word the intercept decides."""
-        summed = self.pulls.sum_vectors(rows, vector_words(text), SEQUENCE_LENGTH)
+        summed = self.word_logits.sum_vectors(rows, vector_words(text), SEQUENCE_LENGTH)
         logit = self.intercept + ratio(F.col("vec_sum")[0], F.col("known_words"))
         return summed.withColumn("p_positive", 1 / (1 + F.exp(-logit))).drop("vec_sum")

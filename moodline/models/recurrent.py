@@ -1,16 +1,8 @@
-"""The recurrent sentiment model, trained across the cluster by parameter averaging.
-
-Each epoch shuffles the reviews into shards. Every task trains a copy of the network on its shard,
-minibatch by minibatch, and Spark averages the copies, weighted by the reviews that each has read.
-Only the weights, whose number is fixed, are broadcast and collected. A task depends on nothing but
-its shard and those weights, so a lost one is simply run again.
-"""
+"""The recurrent sentiment model: an LSTM over word vectors, trained and applied across the cluster."""
 
 from __future__ import annotations
 
-import io
-import math
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -19,35 +11,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from moodline.functions.text import vector_words
+from moodline.models.averaging import TrainingPlan, train_by_averaging
 from moodline.models.lstm import Lstm
+from moodline.models.network_files import load_arrays, save_arrays
 from moodline.operators.word_table import SEQUENCE_LENGTH, Sequences, WordTable
 from moodline.sources.files import Location
-from moodline.sources.scratch import materialize
-from moodline.sources.stored import Versions
-
-NETWORK_FILE = "network.npz"
 
-# The copies are averaged in this many pieces, so that no task receives all of them whole.
-_WEIGHT_PIECES = 32
+RECURRENT_PLAN = TrainingPlan()
 _SCORING_BATCH = 256
 
 
-@dataclass(frozen=True)
-class TrainingPlan:
-    """The size of the network and how it is trained: by Adam, with L2 and element-wise clipping."""
-
-    units: int = 256
-    learning_rate: float = 5e-3
-    l2: float = 1e-5
-    gradient_limit: float = 1.0
-    batch_size: int = 16
-    epochs: int = 1
-    # A task reads at least the first and about the second number of reviews between two averagings.
-    min_shard: int = 128
-    max_shard: int = 4_096
-    seed: int = 0
-
-
 @dataclass(frozen=True)
 class RecurrentModel:
     """An LSTM that reads a text's first known words and is judged at the last of them."""
@@ -55,35 +28,32 @@ class RecurrentModel:
     network: Lstm
 
     @classmethod
-    def train(cls, reviews: DataFrame, vectors: WordTable, plan: TrainingPlan | None = None) -> RecurrentModel:
+    def train(cls, reviews: DataFrame, vectors: WordTable, plan: TrainingPlan = RECURRENT_PLAN) -> RecurrentModel:
         """Fit rows with a unique ``file_path``, a ``body`` and a ``label`` of 1 or -1."""
-        plan = plan or TrainingPlan()
         encoded = vectors.encode(reviews, vector_words(F.col("body")), SEQUENCE_LENGTH)
-        examples = materialize(encoded.select("file_path", "encoded", (F.col("label") == 1).alias("is_positive")))
-        count = examples.count()
-        tasks = min(reviews.sparkSession.sparkContext.defaultParallelism, max(count // plan.min_shard, 1))
-        portions = math.ceil(count / (tasks * plan.max_shard))
-
-        network = Lstm.initial(vectors.width, plan.units, SEQUENCE_LENGTH, plan.seed)
-        for epoch in range(plan.epochs):
-            lot = F.xxhash64("file_path", F.lit(plan.seed), F.lit(epoch))
-            for portion in range(portions):
-                shards = examples.where(F.pmod(lot, F.lit(portions)) == portion).repartition(tasks, lot)
-                network = _train_and_average(shards.sortWithinPartitions(lot), vectors, network, plan)
-        return cls(network)
+        examples = encoded.selectExpr("file_path AS example_id", "encoded", "label = 1 AS is_positive")
+        decode, width = vectors.decoder(SEQUENCE_LENGTH), vectors.width
+
+        def gradients(weights: np.ndarray, batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, int]]:
+            network = Lstm(width, plan.units, weights)
+            sequences, labels = decode(batch["encoded"]), batch["is_positive"].to_numpy(zero_copy_only=False)
+            readable = np.flatnonzero(sequences.lengths)
+            for start in range(0, len(readable), plan.batch_size):
+                texts = sequences.longest_first(readable[start : start + plan.batch_size])
+                yield network.gradient(list(sequences.steps(texts)), labels[texts]), len(texts)
+
+        initial = Lstm.initial(width, plan.units, SEQUENCE_LENGTH, plan.seed)
+        return cls(Lstm(width, plan.units, train_by_averaging(examples, initial.flat, gradients, plan)))
 
     @classmethod
     def load(cls, root: Location) -> RecurrentModel:
         """The newest version saved at ``root``."""
-        saved = np.load(io.BytesIO((Versions(root).latest() / NETWORK_FILE).read_bytes()))
+        saved = load_arrays(root)
         return cls(Lstm(int(saved["width"]), int(saved["units"]), saved["weights"]))
 
     def save(self, root: Location) -> RecurrentModel:
         """Add a version at ``root`` and return it reloaded."""
-        content = io.BytesIO()
-        np.savez(content, width=self.network.width, units=self.network.units, weights=self.network.flat)
-        with Versions(root).new() as draft:
-            (draft / NETWORK_FILE).write_bytes(content.getvalue())
+        save_arrays(root, width=self.network.width, units=self.network.units, weights=self.network.flat)
         return self.load(root)
 
     def scorer(self, vectors: WordTable) -> RecurrentScorer:
@@ -111,50 +81,5 @@ class RecurrentScorer:
             fields = [pa.array(sequences.lengths, pa.int32()), p_positive]
             return pa.StructArray.from_arrays(fields, ["known_words", "p_positive"])
 
-        return self._vectors.apply(rows, vector_words(text), SEQUENCE_LENGTH, "known_words int, p_positive double", score)
-
-
-def _train_and_average(shards: DataFrame, vectors: WordTable, network: Lstm, plan: TrainingPlan) -> Lstm:
-    decode, width = vectors.decoder(SEQUENCE_LENGTH), vectors.width
-    start = shards.sparkSession.sparkContext.broadcast(network.flat)
-
-    def train_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        copy = Lstm(width, plan.units, start.value.copy())
-        if read := _descend(copy, _minibatches(batches, decode, plan.batch_size), plan):
-            pieces = [piece.tobytes() for piece in np.array_split(copy.flat, _WEIGHT_PIECES)]
-            yield pa.record_batch({"piece": range(len(pieces)), "read": [read] * len(pieces), "weights": pieces})
-
-    def average(copies: pa.Table) -> pa.Table:
-        weights = [np.frombuffer(piece, np.float32) for piece in copies["weights"].to_pylist()]
-        mean = np.average(weights, axis=0, weights=copies["read"].to_numpy()).astype(np.float32)
-        return pa.table({"piece": copies["piece"][:1], "weights": [mean.tobytes()]})
-
-    trained = shards.mapInArrow(train_shard, "piece long, read long, weights binary")
-    means = trained.groupBy("piece").applyInArrow(average, "piece long, weights binary").toArrow().sort_by("piece")
-    start.unpersist()
-    flat = np.frombuffer(b"".join(means["weights"].to_pylist()), np.float32)
-    return Lstm(width, plan.units, flat) if len(flat) else network
-
-
-def _minibatches(
-    batches: Iterator[pa.RecordBatch], decode: Callable[[pa.Array], Sequences], size: int
-) -> Iterator[tuple[list[np.ndarray], np.ndarray]]:
-    """The steps and labels of the reviews that have a known word, ``size`` at a time."""
-    for batch in batches:
-        sequences, labels = decode(batch["encoded"]), batch["is_positive"].to_numpy(zero_copy_only=False)
-        readable = np.flatnonzero(sequences.lengths)
-        for start in range(0, len(readable), size):
-            texts = sequences.longest_first(readable[start : start + size])
-            yield list(sequences.steps(texts)), labels[texts]
-
-
-def _descend(network: Lstm, minibatches: Iterator[tuple[list[np.ndarray], np.ndarray]], plan: TrainingPlan) -> int:
-    """One Adam step per minibatch, in place. Returns the number of reviews read."""
-    momentum, energy, read = np.zeros_like(network.flat), np.zeros_like(network.flat), 0
-    for step, (steps, labels) in enumerate(minibatches, start=1):
-        slope = network.gradient(steps, labels).clip(-plan.gradient_limit, plan.gradient_limit) + plan.l2 * network.flat
-        momentum += 0.1 * (slope - momentum)
-        energy += 0.001 * (slope * slope - energy)
-        network.flat -= plan.learning_rate * (momentum / (1 - 0.9**step)) / (np.sqrt(energy / (1 - 0.999**step)) + 1e-8)
-        read += len(labels)
-    return read
+        columns = "known_words int, p_positive double"
+        return self._vectors.apply(rows, vector_words(text), SEQUENCE_LENGTH, columns, score)

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+from moodline.models.network_files import NETWORK_FILE
 from moodline.models.pooled import PooledModel
-from moodline.models.recurrent import NETWORK_FILE, RecurrentModel
+from moodline.models.recurrent import RecurrentModel
 from moodline.sources.files import Location
 from moodline.sources.stored import Versions
 

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from moodline.operators.lookup import lookup_join
 from moodline.operators.ordering import running_totals
 
-WINDOW_COLUMNS = "window_no bigint, first_offset bigint, last_offset bigint, last_row_no bigint, counts array<int>"
+WINDOW_COLUMNS = """window_no bigint, first_offset bigint, last_offset bigint, last_arrival timestamp,
+    last_row_no bigint, counts array<int>"""
 
 
 def category_no(value: Column, categories: Sequence[str | int]) -> Column:
@@ -37,13 +38,13 @@ class CountWindows:
             raise ValueError("windows must overlap: 0 < slide < size")
 
     def tally(self, rows: DataFrame, still_open: DataFrame | None = None) -> DataFrame:
-        """Every window that the rows ``(keys, msg_offset, category_no)`` touch, complete or not.
+        """Every window that the rows ``(keys, msg_offset, arrived_at, category_no)`` touch, complete or not.
 
         To continue a stream, pass the windows that the previous call left open. As windows
         overlap there is always one, and it also tells how many rows have been numbered.
         """
         keys = list(self.keys)
-        narrow = rows.select(*keys, "msg_offset", "category_no")
+        narrow = rows.select(*keys, "msg_offset", "arrived_at", "category_no")
         numbered = running_totals(narrow, keys, "msg_offset", {"row_no": F.lit(1)})
         if still_open is not None:
             numbered = self._continue_numbering(numbered, still_open)
@@ -55,6 +56,7 @@ class CountWindows:
             F.explode(covering).alias("window_no"),
             F.col("msg_offset").alias("first_offset"),
             F.col("msg_offset").alias("last_offset"),
+            F.col("arrived_at").alias("last_arrival"),
             row_no.alias("last_row_no"),
             "category_no",
             F.lit(1).alias("amount"),
@@ -67,6 +69,7 @@ class CountWindows:
         return parts.groupBy(*keys, "window_no").agg(
             F.min("first_offset").alias("first_offset"),
             F.max("last_offset").alias("last_offset"),
+            F.max_by("last_arrival", "last_row_no").alias("last_arrival"),
             F.max("last_row_no").alias("last_row_no"),
             F.array(*counts).alias("counts"),
         )

@@ -10,14 +10,15 @@ SPREAD_BELOW_BYTES_PER_CORE = 32 << 20
 MIN_BYTES_PER_TASK = 128 << 10
 
 
-def spread(rows: DataFrame, key: str | None = "msg_offset") -> DataFrame:
+def spread(rows: DataFrame, key: str | None = "msg_offset", size: int | None = None) -> DataFrame:
     """Deal a small input out to all cores before heavy work on each row; leave a large one alone.
 
     A small Parquet file is a single row group, which only one task can read. Rows are dealt by
     their unique ``key``; without one they are dealt in turns, for which Spark has to sort them.
+    Spark cannot estimate a stream, so for one the ``size`` of its backlog must be given.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    size = estimated_bytes(rows)
+    size = estimated_bytes(rows) if size is None else size
     tasks = min(cores, size // MIN_BYTES_PER_TASK)
     if tasks < 2 or size >= cores * SPREAD_BELOW_BYTES_PER_CORE:
         return rows

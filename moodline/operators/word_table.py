@@ -36,6 +36,18 @@ class Sequences:
     words: pa.Array
     vectors: np.ndarray
 
+    def __len__(self) -> int:
+        return len(self.lengths)
+
+    def owners(self) -> np.ndarray:
+        """For each of the ``ids``, the text that it belongs to."""
+        return np.repeat(np.arange(len(self)), self.lengths)
+
+    def part(self, start: int, count: int) -> Sequences:
+        """That many consecutive texts."""
+        lengths, skipped = self.lengths[start : start + count], self.lengths[:start].sum()
+        return Sequences(lengths, self.ids[skipped : skipped + lengths.sum()], self.words, self.vectors)
+
     def steps(self, texts: np.ndarray) -> Iterator[np.ndarray]:
         """For texts ordered from long to short: per step, the vectors of those that have not ended."""
         starts = (np.cumsum(self.lengths) - self.lengths)[texts]
@@ -46,7 +58,7 @@ class Sequences:
 
     def longest_first(self, texts: np.ndarray | None = None) -> np.ndarray:
         """The given texts, or all, in the order that ``steps`` needs."""
-        texts = np.arange(len(self.lengths)) if texts is None else texts
+        texts = np.arange(len(self)) if texts is None else texts
         return texts[np.argsort(-self.lengths[texts], kind="stable")]
 
 

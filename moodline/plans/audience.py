@@ -62,7 +62,7 @@ def post_locations(spark: SparkSession, data_dir: str) -> DataFrame:
 def language_count_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The languages of the last 100 posts, at every 80th post, as a JSON object."""
     posts = _posts_by_language(spark, data_dir).where("created_at IS NOT NULL AND text IS NOT NULL")
-    rows = posts.select("msg_offset", category_no(F.col("lang_group"), LANGUAGE_GROUPS))
+    rows = posts.select("msg_offset", "arrived_at", category_no(F.col("lang_group"), LANGUAGE_GROUPS))
     windows = CountWindows(len(LANGUAGE_GROUPS)).complete(rows)
     counts = language_counts_json(F.col("counts")).alias("counts_json")
     return windows.select(*_WINDOW_BOUNDS, F.col("row_count").alias("post_count"), counts)
@@ -71,7 +71,7 @@ def language_count_windows(spark: SparkSession, data_dir: str) -> DataFrame:
 def follower_count_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The follower levels of the last 100 posts, at every 80th post, as a line of eight counts."""
     posts = _posts_by_level(spark, data_dir).where("created_at IS NOT NULL AND text IS NOT NULL")
-    rows = posts.select("msg_offset", category_no(F.col("follower_level"), FOLLOWER_LEVELS))
+    rows = posts.select("msg_offset", "arrived_at", category_no(F.col("follower_level"), FOLLOWER_LEVELS))
     windows = CountWindows(len(FOLLOWER_LEVELS)).complete(rows)
     counts = follower_counts_line(F.col("counts")).alias("counts_line")
     return windows.select(*_WINDOW_BOUNDS, F.col("row_count").alias("post_count"), counts)

@@ -63,7 +63,8 @@ WITH {TRAINING_CTES},
 examples AS MATERIALIZED (
     SELECT row_number() OVER () AS id, ((coalesce(post_id, 0) % 5 + 5) % 5)::INT AS fold_no, polarity, tokens
     FROM training),
-others AS (SELECT held::INT AS fold_no, polarity AS label, tokens FROM examples, range(5) f(held) WHERE held <> fold_no),
+others AS (
+    SELECT held::INT AS fold_no, polarity AS label, tokens FROM examples, range(5) f(held) WHERE held <> fold_no),
 labels AS (
     SELECT fold_no, label, count(*) AS label_rows, sum(len(tokens)) AS label_tokens,
         sum(count(*)) OVER (PARTITION BY fold_no) AS all_rows, count(*) OVER (PARTITION BY fold_no) AS label_count

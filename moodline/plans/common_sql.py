@@ -144,8 +144,8 @@ def tokens_ctes(name: str, texts: str) -> str:
 def sentence_ctes(texts: str) -> str:
     """For a query with ``id`` and ``text``: its ``sentences``, and ``judged``, its rows with both verdicts."""
 
-    def polarity(sentence_class: str) -> str:
-        return f"CASE WHEN {sentence_class} >= 3 THEN 1 WHEN {sentence_class} > 0 AND {sentence_class} < 2 THEN -1 ELSE 0 END"
+    def polarity(value: str) -> str:
+        return f"CASE WHEN {value} >= 3 THEN 1 WHEN {value} > 0 AND {value} < 2 THEN -1 ELSE 0 END"
 
     return rf"""
     to_judge AS ({texts}),

@@ -18,6 +18,7 @@ from moodline.sources.tables import read_table, stream_table, table_path
 from moodline.sources.topics import subscribe
 from moodline.streaming import charts, feed
 from moodline.streaming.relay import RelayJob, feed_records
+from moodline.streaming.statistics import StatisticsJob
 
 # The tables that hold the monitored topics. Statistics messages name their topic themselves.
 MONITORED_TABLES = {"raw": "raw_posts", "result": "scored_lines", "statistics": "stat_messages"}
@@ -82,6 +83,23 @@ def follower_chart_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return charts.FollowerChartJob(work_folder(spark, "follower-chart")).run(_statistics(spark, data_dir)).read()
 
 
+def statistics_to_charts_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the raw topic through the statistics job into both charts: every value that they draw, per tick."""
+    folder = work_folder(spark, "chart-chain")
+    geo, lang, fans = (topic_in(folder, name) for name in ("geo", "lang", "fans"))
+    StatisticsJob(folder / "statistics", geo, lang, fans).run(stream_table(spark, data_dir, "raw_posts", in_order=True))
+
+    def values(chart: str, ticks: DataFrame, series: list[str]) -> DataFrame:
+        drawn = ticks.unpivot(["tick_start", "msg_offset"], series, "series_name", "post_count")
+        return drawn.select(F.lit(chart).alias("chart"), "*")
+
+    languages = charts.LanguageChartJob(folder / "languages").run(lang.stream()).read()
+    followers = charts.FollowerChartJob(folder / "followers").run(fans.stream()).read()
+    return values("languages", languages, list(charts.LANGUAGE_SERIES)).unionByName(
+        values("followers", followers, list(charts.FOLLOWER_SLICES))
+    )
+
+
 def geo_topic_density(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the location topic into counts per map cell and hour of posting."""
     return charts.GeoDensityJob(work_folder(spark, "geo-density")).run(_statistics(spark, data_dir)).read()

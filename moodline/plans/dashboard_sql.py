@@ -1,5 +1,6 @@
 """The results of the dashboard queries, as DuckDB SQL."""
 
+from moodline.plans.audience_sql import STREAM_STATISTICS_JOB
 from moodline.plans.common_sql import SPACE, date_text, floor_time, is_json_object, majority, number
 
 
@@ -107,6 +108,15 @@ FROM (
     FROM stat_messages WHERE topic = 'fans' AND regexp_full_match(payload || '|', '([0-9]{{1,9}}\|){{8}}')
     GROUP BY 1)"""
 
+STATISTICS_TO_CHARTS_JOB = f"""
+WITH stat_messages AS (
+    SELECT msg_offset, arrived_at, topic, counts AS payload
+    FROM ({STREAM_STATISTICS_JOB}) JOIN raw_posts USING (msg_offset))
+SELECT 'languages' AS chart, tick_start, msg_offset, series_name, post_count
+FROM ({LANGUAGE_CHART_JOB}) UNPIVOT (post_count FOR series_name IN (en, fr, es, pt, other_langs))
+UNION ALL SELECT 'followers', tick_start, msg_offset, series_name, post_count
+FROM ({FOLLOWER_CHART_JOB}) UNPIVOT (post_count FOR series_name IN (upto_800, upto_2k, upto_5k, upto_20k, over_20k))"""
+
 GEO_TOPIC_DENSITY = f"""
 SELECT make_timestamp(parts[3]::BIGINT // 3600000 * 3600000000) AS hour_start, floor(lat)::INT AS cell_lat,
     floor(lon)::INT AS cell_lon, count(*) AS post_count

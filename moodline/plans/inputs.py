@@ -5,12 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from moodline.jobs.training import train_bayes
+from moodline.jobs.training import train_bayes, train_tree_model
 from moodline.models.bayes import BayesModel
-from moodline.models.pooled import PooledModel, PooledScorer
+from moodline.models.interfaces import ProbabilityScorer
+from moodline.models.pooled import PooledModel
+from moodline.models.recurrent import RecurrentModel
+from moodline.models.trees import TreeScorer
 from moodline.operators.layout import spread
 from moodline.operators.parsing import label_reviews
-from moodline.operators.sentences import LexiconScorer
+from moodline.operators.sentences import LexiconScorer, SentenceScorer
 from moodline.operators.tokens import Tokenizer
 from moodline.operators.word_table import WordTable
 from moodline.sources.files import Location
@@ -59,8 +62,17 @@ def saved_bayes_model(spark: SparkSession, data_dir: str, tokenizer: Tokenizer)
     return train_bayes(read_table(spark, data_dir, "labelled_posts"), tokenizer, work_folder(spark, "bayes-model"))
 
 
-def saved_review_scorer(spark: SparkSession, data_dir: str) -> PooledScorer:
-    """The word-vector model of the folder's training reviews: trained, saved and loaded again."""
+def saved_review_scorer(
+    spark: SparkSession, data_dir: str, kind: type[PooledModel | RecurrentModel] = PooledModel
+) -> ProbabilityScorer:
+    """A word-vector model of the folder's training reviews: trained, saved and loaded again."""
     vectors = load_vectors(spark, data_dir)
-    model = PooledModel.train(load_reviews(spark, data_dir).where(F.col("data_set") == "train"), vectors)
+    model = kind.train(load_reviews(spark, data_dir).where(F.col("data_set") == "train"), vectors)
     return model.save(work_folder(spark, "review-model")).scorer(vectors)
+
+
+def saved_tree_scorer(spark: SparkSession, data_dir: str, teacher: SentenceScorer) -> TreeScorer:
+    """The parse-tree model of the folder's labelled posts: trained, saved and loaded again."""
+    labelled, vectors = read_table(spark, data_dir, "labelled_posts"), load_vectors(spark, data_dir)
+    model_root = work_folder(spark, "sentence-model")
+    return train_tree_model(labelled, teacher, load_tokenizer(spark, data_dir), vectors, model_root).scorer(vectors)

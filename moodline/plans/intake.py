@@ -10,7 +10,7 @@ from moodline.functions.geo import POINT, RINGS, point_location, post_location
 from moodline.functions.text import is_blank, trim_space
 from moodline.jobs.ingest import accept_clean_batches, ingest_labelled_lines, ingest_reviews, quarantine_messages
 from moodline.operators.json_shapes import discover_fields
-from moodline.operators.layout import evaluate_once, spread
+from moodline.operators.layout import estimated_bytes, evaluate_once, spread
 from moodline.operators.parsing import parse_messages, usable_posts
 from moodline.plans.inputs import topic_in, work_folder
 from moodline.sources.tables import LABELLED_COLUMNS, read_table, stream_table
@@ -34,7 +34,9 @@ def collect_tracked_posts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def archive_posts_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream all posts into the JSON archive and read them back, flattened."""
-    archived = ArchiveJob(work_folder(spark, "archive")).run(stream_table(spark, data_dir, "posts")).read()
+    backlog = estimated_bytes(read_table(spark, data_dir, "posts"))
+    posts = spread(stream_table(spark, data_dir, "posts"), size=backlog)
+    archived = ArchiveJob(work_folder(spark, "archive")).run(posts).read()
     plain = ("msg_offset", "arrived_at", "post_id", "author_id", "created_at", "text", "lang")
     return archived.selectExpr(*plain, *_FLAT_AUTHOR, f"{POINT} AS point_values", f"{RINGS} AS rings")
 

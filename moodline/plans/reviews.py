@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moodline.functions.audience import language_group
-from moodline.functions.polarity import polarity_of_probability
+from moodline.functions.polarity import REVIEW_LABELS, polarity_of_probability
 from moodline.functions.text import vector_words
-from moodline.jobs.training import evaluate_review_model
-from moodline.models.evaluation import accuracy_pct, threshold_sweep
+from moodline.jobs.training import evaluate_review_model, predict_test_reviews
+from moodline.models.evaluation import accuracy_pct, confusion_matrix, threshold_sweep
+from moodline.models.pooled import PooledModel
 from moodline.models.recurrent import RecurrentModel
 from moodline.operators.layout import evaluate_once
 from moodline.operators.sequences import alternate_labels, sequence_steps, with_minibatches
@@ -74,8 +75,27 @@ def review_model_train_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def review_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Precision, recall and accuracy of the word-vector model at thresholds from 10% to 90%."""
-    reviews = load_reviews(spark, data_dir).where(F.col("data_set") == "test").withColumnRenamed("label", "actual")
-    return threshold_sweep(saved_review_scorer(spark, data_dir).predict(reviews, F.col("body")), range(10, 100, 10))
+    predictions = predict_test_reviews(load_reviews(spark, data_dir), saved_review_scorer(spark, data_dir))
+    return threshold_sweep(predictions, range(10, 100, 10))
+
+
+def review_model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The pooled and the recurrent model side by side on the test reviews, to choose the one to serve."""
+
+    def report(name: str, kind: type[PooledModel | RecurrentModel]) -> DataFrame:
+        predictions = predict_test_reviews(load_reviews(spark, data_dir), saved_review_scorer(spark, data_dir, kind))
+        return confusion_matrix(predictions, REVIEW_LABELS).selectExpr(
+            f"'{name}' AS model_name",
+            "actual",
+            "predicted_counts[0] AS called_negative",
+            "predicted_counts[1] AS called_positive",
+            "label_precision",
+            "label_recall",
+            "label_f1",
+            "accuracy_pct",
+        )
+
+    return report("pooled", PooledModel).unionByName(report("recurrent", RecurrentModel))
 
 
 def recurrent_review_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,11 +104,8 @@ def recurrent_review_model(spark: SparkSession, data_dir: str) -> DataFrame:
     ``polarity`` is the likelier class; ``review_accuracy_pct`` tells how often that is right on the
     test reviews.
     """
-    output = work_folder(spark, "recurrent-model")
-    vectors, reviews = load_vectors(spark, data_dir), load_reviews(spark, data_dir)
-    model = RecurrentModel.train(reviews.where(F.col("data_set") == "train"), vectors)
-    scorer = model.save(output / "model").scorer(vectors)
-    accuracy = evaluate_review_model(reviews, scorer, output).agg(accuracy_pct()).first()[0]
+    scorer = saved_review_scorer(spark, data_dir, RecurrentModel)
+    accuracy = predict_test_reviews(load_reviews(spark, data_dir), scorer).agg(accuracy_pct()).first()[0]
     return scorer.predict(posts_with_text(spark, data_dir), F.col("text")).select(
         "msg_offset",
         "known_words",

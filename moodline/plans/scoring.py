@@ -5,18 +5,25 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from moodline.functions.messages import DEEP_CHANNEL, SENTIMENT_CHANNEL
+from moodline.functions.phrases import bracketed
 from moodline.functions.polarity import polarity_of_label
+from moodline.functions.text import split_sentences
 from moodline.jobs.exports import export_daily_scores, read_daily_scores
 from moodline.models.bayes import is_usable
-from moodline.models.evaluation import accuracy_pct
+from moodline.models.evaluation import polarity_scorecard
+from moodline.models.interfaces import ProbabilityScorer
+from moodline.models.recurrent import RecurrentModel
 from moodline.operators.layout import spread
 from moodline.operators.parsing import label_reviews
 from moodline.operators.sentences import with_longest_polarity, with_weighted_polarity
 from moodline.plans.inputs import (
     load_lexicon,
     load_tokenizer,
+    posts_with_text,
     saved_bayes_model,
     saved_review_scorer,
+    saved_tree_scorer,
     topic_in,
     work_folder,
 )
@@ -50,18 +57,27 @@ def stream_geo_sentiment_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return saved.select("msg_offset", "post_id", "screen_name", "text", "sentiment", "latitude", "longitude")
 
 
-def stream_vector_sentiment_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the word-vector scoring job on the raw topic: the records that it published."""
+def _deep_records(spark: SparkSession, data_dir: str, scorer: ProbabilityScorer) -> DataFrame:
     output = work_folder(spark, "vector-sentiment")
-    job = VectorSentimentJob(output, topic_in(output, "deep"), saved_review_scorer(spark, data_dir))
+    job = VectorSentimentJob(output, topic_in(output, DEEP_CHANNEL), scorer)
     records = job.run(stream_table(spark, data_dir, "raw_posts")).read()
     return records.select("msg_offset", "record_id", *_VERDICTS, "p_positive", *_WHERE_AND_WHEN)
 
 
+def stream_vector_sentiment_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the word-vector scoring job on the raw topic: the records that it published."""
+    return _deep_records(spark, data_dir, saved_review_scorer(spark, data_dir))
+
+
+def stream_recurrent_sentiment_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Serve the deep channel from the recurrent network, which heeds word order: the records published."""
+    return _deep_records(spark, data_dir, saved_review_scorer(spark, data_dir, RecurrentModel))
+
+
 def topic_to_dashboard_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train, score and relay end to end: the dashboard's counters and the lines lost, per minute."""
     folder = work_folder(spark, "chain")
-    relay = CountingRelayJob(folder / "relay", topic_in(folder, "sentiment"))
+    relay = CountingRelayJob(folder / "relay", topic_in(folder, SENTIMENT_CHANNEL))
     run_chain(stream_table(spark, data_dir, "raw_posts"), _sentiment_job(spark, data_dir, folder), relay)
     return relay.read()
 
@@ -97,10 +113,36 @@ def method_accuracy_report(spark: SparkSession, data_dir: str) -> DataFrame:
     verdicts = scored.withColumn("bayes", polarity_of_label(F.col("label"))).unpivot(
         ["corpus", "actual"], ["weighted", "longest", "bayes"], "method_name", "predicted"
     )
-    return verdicts.groupBy("corpus", "method_name").agg(
-        F.count("*").alias("text_count"),
-        F.count_if(F.col("predicted") == F.col("actual")).alias("hits"),
-        F.count_if(F.col("predicted") * F.col("actual") == -1).alias("opposite"),
-        F.count_if(F.col("predicted") == 0).alias("called_neutral"),
-        accuracy_pct(),
+    return verdicts.groupBy("corpus", "method_name").agg(*polarity_scorecard())
+
+
+def parse_tree_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every sentence of every post with its parse tree, and the saved tree model's class from 0 to 4.
+
+    No model comes with the tables, so one is trained on the labelled posts first.
+    """
+    scorer = saved_tree_scorer(spark, data_dir, load_lexicon(spark, data_dir))
+    posts = posts_with_text(spark, data_dir).select("msg_offset", split_sentences(F.col("text")).alias("sentences"))
+    judged = F.posexplode_outer(F.arrays_zip("sentences", "trees", "classes", "confidences")).alias("place", "own")
+    sentences = scorer.explain(posts).select("msg_offset", judged).where(F.col("place").isNotNull())
+    return sentences.select(
+        "msg_offset",
+        (F.col("place") + 1).alias("sentence_no"),
+        F.col("own.sentences").alias("sentence"),
+        bracketed(F.col("own.trees")).alias("parse_tree"),
+        F.col("own.classes").alias("sentence_class"),
+        F.col("own.confidences").alias("confidence"),
     )
+
+
+def sentence_model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lexicon and the parse-tree model against human labels on the test posts, by the weighted rule."""
+    labelled = spread(read_table(spark, data_dir, "labelled_posts"), key=None)
+    posts = labelled.where((F.col("data_set") == "test") & is_usable())
+    scored = posts.select(polarity_of_label(F.col("polarity")).alias("actual"), "status")
+    lexicon = load_lexicon(spark, data_dir)
+    scorers = {"lexicon": lexicon, "parse_tree": saved_tree_scorer(spark, data_dir, lexicon)}
+    for name, scorer in scorers.items():
+        scored = with_weighted_polarity(scored, F.col("status"), scorer, name)
+    verdicts = scored.unpivot("actual", list(scorers), "model_name", "predicted")
+    return verdicts.groupBy("model_name").agg(*polarity_scorecard())

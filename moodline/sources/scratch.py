@@ -33,3 +33,10 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows now, once, and continue from a reliable checkpoint of them."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+def materialize_by(rows: DataFrame, column: str) -> DataFrame:
+    """The same as a table split by the column, so that a filter on it reads only its own files."""
+    path = scratch_folder(rows.sparkSession, "split")
+    rows.write.parquet(path, partitionBy=column)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -22,6 +22,7 @@ HEARTBEAT = "ping-alive"
 
 # The languages with a series of their own, and the follower levels that make up each slice.
 CHART_LANGUAGES = ("en", "fr", "es", "pt")
+LANGUAGE_SERIES = (*CHART_LANGUAGES, "other_langs")
 FOLLOWER_SLICES = {"upto_800": (0, 1), "upto_2k": (2,), "upto_5k": (3,), "upto_20k": (4,), "over_20k": (5, 6, 7)}
 
 
@@ -41,7 +42,7 @@ class LanguageChartJob(ArrivalWindowJob):
     """Five language series per tick, from the newest message of the ``lang`` topic."""
 
     def __init__(self, output: Location, topic: str = "lang"):
-        series = ", ".join(f"{name} bigint" for name in (*CHART_LANGUAGES, "other_langs"))
+        series = ", ".join(f"{name} bigint" for name in LANGUAGE_SERIES)
         super().__init__(output, ["tick_start"], f"tick_start timestamp, msg_offset bigint, skipped bigint, {series}")
         self.topic = topic
 

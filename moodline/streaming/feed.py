@@ -176,12 +176,16 @@ class ChannelJoinJob(MicroBatchJob):
     row is hidden as soon as a later batch finds a partner.
     """
 
+    # A slot is this many time limits long. Longer slots copy fewer records but compare more pairs.
+    SLOT_GAPS = 4
+
     def __init__(self, output: Location, max_gap_seconds: int = 60):
         super().__init__(output)
         self._max_gap = max_gap_seconds * 1_000_000
         record = "record_id string, nlp_polarity int, nb_polarity int, dl_polarity int"
         self._history = ServingTable(output / "history", f"msg_offset bigint, micros bigint, channel string, {record}")
-        self._pairs = BatchTable(output / "pairs", f"sentiment_offset bigint, deep_offset bigint, {record}")
+        pair = f"sentiment_offset bigint, deep_offset bigint, {record}, found_later boolean"
+        self._pairs = BatchTable(output / "pairs", pair)
 
     def narrow(self, stream: DataFrame) -> DataFrame:
         """Sentiment records, and the deep records that could match one, under the id of their post."""
@@ -192,32 +196,39 @@ class ChannelJoinJob(MicroBatchJob):
 
     def process(self, batch: Batch) -> None:
         """Write the pairs in which at least one side is new."""
-        new = batch.rows
-        if batch.number:
-            earliest, latest = new.agg(F.min("micros") - self._max_gap, F.max("micros") + self._max_gap).first()
-            old = self._history.read(before=batch.number).where(F.col("micros").between(F.lit(earliest), F.lit(latest)))
-            pairs = self._match(new, new.unionByName(old), "left").unionByName(self._match(old, new, "inner"))
-        else:
-            pairs = self._match(new, new, "left")
-        self._pairs.append(pairs, batch.number)
+        new, old = batch.rows, self._within_reach(batch)
+        at_once = self._match(new, new.unionByName(old), "left").withColumn("found_later", F.lit(False))
+        later = self._match(old, new, "inner").withColumn("found_later", F.lit(True))
+        self._pairs.append(at_once.unionByName(later), batch.number)
         self._history.upsert(new.where(F.col("record_id").isNotNull()), batch.number)
 
     def read(self) -> DataFrame:
         """All pairs, and the sentiment records that have no partner so far."""
         pairs = self._pairs.read()
-        matched, alone = pairs.where(F.col("deep_offset").isNotNull()), pairs.where(F.col("deep_offset").isNull())
-        partnered = matched.select("sentiment_offset").distinct()
-        return matched.unionByName(alone.join(partnered, "sentiment_offset", "left_anti"))
+        partnered_later = pairs.where("found_later").select("sentiment_offset").distinct()
+        alone = pairs.where(F.col("deep_offset").isNull()).join(partnered_later, "sentiment_offset", "left_anti")
+        return pairs.where(F.col("deep_offset").isNotNull()).unionByName(alone).drop("found_later")
+
+    def _within_reach(self, batch: Batch) -> DataFrame:
+        """The records of earlier batches that arrived near enough to match one of this batch."""
+        history = self._history.read(before=batch.number)
+        if not batch.number:
+            return history
+        earliest, latest = batch.rows.agg(F.min("micros") - self._max_gap, F.max("micros") + self._max_gap).first()
+        return history.where(F.col("micros").between(F.lit(earliest), F.lit(latest)))
 
     def _match(self, for_sentiment: DataFrame, for_deep: DataFrame, how: str) -> DataFrame:
         """Join on id and time slot, so that the copies of a much repeated id meet only their neighbours."""
-        slot = F.floor(F.col("micros") / self._max_gap)
-        sentiment = for_sentiment.where(_on(SENTIMENT_CHANNEL)).withColumn("slot", slot).drop("dl_polarity")
+
+        def slot(shift: int = 0) -> Column:
+            return F.floor((F.col("micros") + shift) / (self.SLOT_GAPS * self._max_gap))
+
+        sentiment = for_sentiment.where(_on(SENTIMENT_CHANNEL)).withColumn("slot", slot()).drop("dl_polarity")
         deep = for_deep.where(_on(DEEP_CHANNEL)).select(
             F.col("msg_offset").alias("deep_offset"),
             F.col("record_id").alias("deep_id"),
             F.col("micros").alias("deep_micros"),
-            F.explode(F.sequence(slot - 1, slot + 1)).alias("deep_slot"),
+            F.explode(F.sequence(slot(-self._max_gap), slot(self._max_gap))).alias("deep_slot"),
             "dl_polarity",
         )
         partners = F.expr(f"record_id = deep_id AND slot = deep_slot AND abs(micros - deep_micros) <= {self._max_gap}")

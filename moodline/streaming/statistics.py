@@ -47,8 +47,8 @@ class StatisticsJob(RawTopicJob):
             "fans": category_no(follower_level(F.col("followers_count")), FOLLOWER_LEVELS),
         }
         both = F.array(*(F.struct(F.lit(subject).alias("subject"), number) for subject, number in categories.items()))
-        windows = self._windows.advance(posts.select("msg_offset", F.inline(both)).dropna(), batch.number)
-        fired = windows.withColumns({"msg_offset": F.col("last_offset"), "arrived_at": F.current_timestamp()})
+        windows = self._windows.advance(posts.select("msg_offset", "arrived_at", F.inline(both)).dropna(), batch.number)
+        fired = windows.withColumnsRenamed({"last_offset": "msg_offset", "last_arrival": "arrived_at"})
         languages = fired.where("subject = 'lang'").withColumn("payload", language_counts_json(F.col("counts")))
         levels = fired.where("subject = 'fans'").withColumn("payload", follower_counts_line(F.col("counts")))
         self.lang.publish(languages, batch.key)
@@ -65,13 +65,14 @@ class LanguageMoodJob(MicroBatchJob):
 
     def narrow(self, stream: DataFrame) -> DataFrame:
         """Posts with a text and a language."""
-        return stream.select("msg_offset", "text", language_group(F.col("lang")).alias("lang_group")).dropna()
+        lang_group = language_group(F.col("lang")).alias("lang_group")
+        return stream.select("msg_offset", "arrived_at", "text", lang_group).dropna()
 
     def process(self, batch: Batch) -> None:
         """Score the posts and count them into their language's windows."""
         scored = with_weighted_polarity(spread(batch.rows), F.col("text"), self.scorer)
         mood_no = category_no(F.col("polarity"), list(MOODS.values()))
-        with cached(scored.select("lang_group", "msg_offset", mood_no)) as moods:
+        with cached(scored.select("lang_group", "msg_offset", "arrived_at", mood_no)) as moods:
             self._windows.advance(moods, batch.number)
 
     def read(self) -> DataFrame:

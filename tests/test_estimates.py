@@ -17,11 +17,11 @@ from tests.support import group_rows, rows_of, sql_rows
 def test_follower_quantiles_are_within_half_a_percent_of_their_rank(spark, data_dir):
     sql = f"SELECT {lang_group()} AS code, author.followers_count AS n FROM posts WHERE code NOTNULL AND n NOTNULL"
     posts = sql_rows(data_dir, sql)
-    exact = {code: sorted(row["n"] for row in own) for code, own in (group_rows(posts, "code") | {"all": posts}).items()}
+    exact = group_rows(posts, "code") | {"all": posts}
     groups = group_rows(rows_of(audience.approx_follower_quantiles(spark, data_dir)), "lang_group")
     assert groups.keys() == exact.keys()
     for code, rows in groups.items():
-        values = exact[code]
+        values = sorted(post["n"] for post in exact[code])
         assert [row["pct"] for row in rows] == [25, 50, 75, 90, 99]
         assert [row["followers"] for row in rows] == sorted(row["followers"] for row in rows)
         for row in rows:

@@ -40,4 +40,4 @@ def test_query_equals_its_sql_when_nothing_can_be_broadcast(cramped_spark, awkwa
 @pytest.mark.parametrize("name", WITHOUT_SQL)
 def test_other_query_survives_empty_tables(spark, folders, ahead, name):
     rows = ahead(lambda name: rows_of(QUERIES[name](spark, folders["empty"])))
-    assert len(rows) == (9 if name == "review_threshold_sweep" else 0)
+    assert len(rows) == {"review_threshold_sweep": 9, "review_model_comparison": 4}.get(name, 0)

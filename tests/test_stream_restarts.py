@@ -21,6 +21,7 @@ STREAMS = {
     "stream_sentiment_job": ["raw_posts"],
     "stream_vector_sentiment_job": ["raw_posts"],
     "stream_statistics_job": ["raw_posts"],
+    "statistics_to_charts_job": ["raw_posts"],
     "topic_to_dashboard_job": ["raw_posts"],
     "archive_posts_job": ["posts"],
     "stream_geo_sentiment_job": ["posts"],
@@ -42,7 +43,13 @@ STREAMS = {
 }
 # These count rows in the order of arrival, and need the larger sample to fill their windows and
 # buffers. All others get awkward rows in random order.
-ORDERED = {"stream_first_deliveries", "stream_statistics_job", "stream_keyed_count_windows", "feed_buffer_shedding"}
+ORDERED = {
+    "stream_first_deliveries",
+    "stream_statistics_job",
+    "statistics_to_charts_job",
+    "stream_keyed_count_windows",
+    "feed_buffer_shedding",
+}
 
 work_root = ContextVar("work_root")
 
