@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from moodline.clustering.points import SAMPLE_SIZE, Cluster, Path, PointSet, Tree, route
 from moodline.clustering.seeding import nearest, seed_centres, squared_distances
 from moodline.operators.arrow import as_lists, as_matrix
+from moodline.operators.layout import evaluate_once
 
 MAX_PASSES = 1_000
 _EVERYTHING: Path = (0,)
@@ -49,7 +50,7 @@ class Clustering:
             return pa.StructArray.from_arrays([as_lists(numbers), as_lists(errors)], ["cluster_path", "errors"])
 
         rows = self.points.rows
-        return rows.withColumn("_trace", follow("point")).select(*rows.columns, "_trace.*")
+        return evaluate_once(rows, "_trace", follow("point")).select(*rows.columns, "_trace.*")
 
     def assign(self) -> DataFrame:
         """The traced points with their final ``cluster_no``, its ``cluster_size`` and their ``squared_error``."""

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from moodline.functions.arrays import is_finite_vector
 from moodline.operators.arrow import as_lists, as_matrix, ragged_lists
+from moodline.operators.layout import evaluate_once
 from moodline.operators.lookup import fits_broadcast, lookup_join, map_elements
 
 VECTOR_WIDTH = 300
@@ -112,7 +113,8 @@ class WordTable:
         def run(encoded: pa.Array) -> pa.Array:
             return kernel(decode(encoded))
 
-        return self.encode(rows, words, limit).withColumn("_result", run("encoded")).select(*rows.columns, "_result.*")
+        computed = evaluate_once(self.encode(rows, words, limit), "_result", run("encoded"))
+        return computed.select(*rows.columns, "_result.*")
 
     def encode(self, rows: DataFrame, words: Column, limit: int | None) -> DataFrame:
         """Add ``encoded``: what a task needs to rebuild the text's sequence with ``decoder``."""
