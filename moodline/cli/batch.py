@@ -29,7 +29,6 @@ from moodline.models.evaluation import confusion_matrix
 from moodline.models.pooled import PooledModel
 from moodline.models.recurrent import RECURRENT_PLAN, RecurrentModel
 from moodline.models.trees import TREE_PLAN
-from moodline.operators.layout import spread
 from moodline.operators.parsing import label_reviews
 from moodline.operators.sentences import LexiconScorer
 from moodline.plans.catalog import all_queries
@@ -79,7 +78,7 @@ def merge_bayes(spark: SparkSession, settings: Namespace) -> DataFrame:
 )
 def train_reviews(spark: SparkSession, settings: Namespace) -> DataFrame:
     """Train and save a word-vector model, and report how the reloaded copy does on the test reviews."""
-    reviews = label_reviews(spread(inputs.open_table(spark, settings.reviews, "review_files"), "file_path"))
+    reviews = label_reviews(inputs.open_table(spark, settings.reviews, "review_files"))
     examples, vectors = reviews.where(F.col("data_set") == "train"), inputs.open_vectors(spark, settings)
     if settings.recurrent:
         plan = replace(RECURRENT_PLAN, epochs=settings.epochs, seed=settings.seed)

@@ -15,7 +15,7 @@ from moodline.operators.tokens import Tokenizer
 from moodline.operators.word_table import VECTOR_WIDTH, WordTable
 from moodline.sources import text_files
 from moodline.sources.files import Location
-from moodline.sources.tables import SCHEMAS
+from moodline.sources.tables import read_parquet
 
 OUTPUT = Option("output", "the folder for the job's tables and, for a stream, its checkpoint")
 STOP_WORDS = Option("stop-words", "the stop list: a .parquet table, or text with one word per line")
@@ -36,19 +36,19 @@ LABELLED_POSTS = (
     Option("multi-line", "let CSV fields hold line breaks; a file is then read by a single task", False, bool),
 )
 
-_TEXT_READERS = {
+_WORD_TABLES = {
     "stop_words": text_files.read_word_list,
     "word_scores": text_files.read_word_scores,
     "word_vectors": text_files.read_word_vectors,
-    "review_files": text_files.read_review_folder,
 }
+_TEXT_READERS = _WORD_TABLES | {"review_files": text_files.read_review_folder}
 
 
 def open_table(spark: SparkSession, path: str, table: str) -> DataFrame:
     """One of the input tables: from Parquet or, unless the path ends in '.parquet', from its text form."""
     if table in _TEXT_READERS and not path.rstrip("/").endswith(".parquet"):
         return _TEXT_READERS[table](spark, path)
-    return spark.read.schema(SCHEMAS[table]).parquet(path)
+    return read_parquet(Location(spark, path), table, spread=table not in _WORD_TABLES)
 
 
 def open_labelled_posts(spark: SparkSession, settings: Namespace) -> DataFrame:

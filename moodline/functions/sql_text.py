@@ -19,6 +19,12 @@ def sql_struct(**fields: object) -> str:
     return f"struct({', '.join(f'{value} AS {name}' for name, value in fields.items())})"
 
 
+def sql_case(branches: Iterable[tuple[str, object]], otherwise: object = "NULL") -> str:
+    """The value of the first branch whose condition holds."""
+    whens = " ".join(f"WHEN {condition} THEN {value}" for condition, value in branches)
+    return f"CASE {whens} ELSE {otherwise} END" if whens else str(otherwise)
+
+
 def sql_double(value: float) -> str:
     """A literal that is read back as exactly this finite double."""
     return f"{float(value)!r}D"

@@ -16,7 +16,7 @@ from moodline.functions.terms import hashed_terms, sparse_vector
 from moodline.functions.text import without_line_feeds
 from moodline.models.bayes import BayesModel
 from moodline.models.interfaces import ProbabilityScorer
-from moodline.operators.layout import evaluate_once, spread
+from moodline.operators.layout import evaluate_once
 from moodline.operators.ordering import first_per_key
 from moodline.operators.sentences import SentenceScorer, with_weighted_polarity
 from moodline.operators.tokens import Tokenizer
@@ -69,7 +69,7 @@ def export_sentiment_map(records: DataFrame, table: Location) -> DataFrame:
 
 def export_term_vectors(posts: DataFrame, tokenizer: Tokenizer, table: Location) -> DataFrame:
     """Write each post's hashed term frequencies as sparse ``features``, and the ``slots`` that explain them."""
-    tokens = tokenizer.tokenize(spread(posts).where(F.col("text").isNotNull()), F.col("text"))
+    tokens = tokenizer.tokenize(posts.where(F.col("text").isNotNull()), F.col("text"))
     hashed = evaluate_once(tokens, "slots", hashed_terms(F.col("tokens")))
     return Versions(table).write(hashed.select("msg_offset", sparse_vector(F.col("slots")).alias("features"), "slots"))
 
@@ -94,7 +94,7 @@ def export_daily_scores(
     """
     text = F.col("text")
     wanted_text = F.when(is_english() & F.col("created_at").isNotNull(), text).alias("text")
-    rows = spread(posts).select("post_id", "msg_offset", utc_date("created_at").alias("post_day"), wanted_text)
+    rows = posts.select("post_id", "msg_offset", utc_date("created_at").alias("post_day"), wanted_text)
     rows = with_weighted_polarity(rows, without_line_feeds(text), sentence_scorer, "nlp_polarity")
     rows = vector_scorer.predict(bayes.predict(tokenizer.tokenize(rows, without_line_feeds(text))), text)
     verdicts = rows.select(

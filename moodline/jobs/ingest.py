@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from moodline.operators.layout import spread
 from moodline.operators.lookup import lookup_join
 from moodline.operators.parsing import (
     dead_letters,
@@ -21,14 +20,14 @@ from moodline.sources.stored import Versions
 
 def quarantine_messages(messages: DataFrame, output: Location) -> DataFrame:
     """Write the raw messages that are not posts to ``quarantine`` and their counts to ``reasons``."""
-    rejected = Versions(output / "quarantine").write(dead_letters(parse_messages(spread(messages))))
+    rejected = Versions(output / "quarantine").write(dead_letters(parse_messages(messages)))
     Versions(output / "reasons").write(rejected.groupBy("reason").agg(F.count("*").alias("message_count")))
     return rejected
 
 
 def accept_clean_batches(messages: DataFrame, output: Location) -> DataFrame:
     """Write each batch's fate to ``batches``, and to ``accepted`` the messages of the flawless ones."""
-    fates = Versions(output / "batches").write(judge_batches(stamp_batches(spread(messages))))
+    fates = Versions(output / "batches").write(judge_batches(stamp_batches(messages)))
     rejected = fates.where("NOT accepted").select("batch_stamp")
     accepted = lookup_join(stamp_batches(messages), rejected, ["batch_stamp"], "left_anti", checkpoint=False)
     Versions(output / "accepted").write(accepted)
@@ -37,7 +36,7 @@ def accept_clean_batches(messages: DataFrame, output: Location) -> DataFrame:
 
 def ingest_labelled_lines(lines: DataFrame, output: Location) -> DataFrame:
     """Write the good CSV lines to ``training`` and the others to ``quarantine``; return all with verdicts."""
-    parsed = parse_labelled_lines(spread(lines, "line_id"))
+    parsed = parse_labelled_lines(lines)
     is_good = F.col("verdict") == "ok"
     Versions(output / "training").write(parsed.where(is_good).select("polarity", "status"))
     Versions(output / "quarantine").write(parsed.where(~is_good).select("line_id", "csv_line", "verdict"))

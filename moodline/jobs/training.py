@@ -16,7 +16,6 @@ from moodline.models.bayes import BayesModel, count_tokens, is_usable
 from moodline.models.evaluation import accuracy_pct, confusion_matrix
 from moodline.models.interfaces import ProbabilityScorer
 from moodline.models.trees import TREE_PLAN, TreeModel
-from moodline.operators.layout import spread
 from moodline.operators.sentences import NEUTRAL_CLASS, SentenceScorer, with_sentences
 from moodline.operators.tokens import Tokenizer
 from moodline.operators.word_table import WordTable
@@ -28,7 +27,7 @@ from moodline.sources.text_files import write_tab_separated
 
 def bayes_examples(labelled: DataFrame, data_set: str, tokenizer: Tokenizer) -> DataFrame:
     """The usable labelled posts of one data set, with their ``tokens``."""
-    usable = spread(labelled, key=None).where((F.col("data_set") == data_set) & is_usable())
+    usable = labelled.where((F.col("data_set") == data_set) & is_usable())
     return tokenizer.tokenize(usable, F.col("status"))
 
 
@@ -84,7 +83,7 @@ def classified_sentences(labelled: DataFrame, teacher: SentenceScorer) -> DataFr
     The teacher, such as a lexicon, gives each sentence its class. The sentence is used if that
     class lies on the same side of neutral as the label of its post. Repeats count once.
     """
-    posts = spread(labelled, key=None).where((F.col("data_set") == "train") & is_usable())
+    posts = labelled.where((F.col("data_set") == "train") & is_usable())
     sentences = with_sentences(posts, F.col("status"), teacher).select("polarity", F.inline_outer("sentences"))
     agreed = sentences.where(F.signum(F.col("sentence_class") - NEUTRAL_CLASS) == polarity_of_label(F.col("polarity")))
     return agreed.select("sentence", "sentence_class").distinct().withColumn("example_id", F.xxhash64("sentence"))

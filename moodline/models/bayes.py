@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import json
 import math
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -17,9 +17,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from moodline.functions.polarity import LABELS
-from moodline.functions.sql_text import sql_array, sql_double, sql_struct
+from moodline.functions.sql_text import sql_array, sql_case, sql_double, sql_struct
 from moodline.functions.terms import FEATURE_WIDTH
-from moodline.operators.layout import evaluate_once
 from moodline.operators.word_table import WordTable
 from moodline.sources.files import Location
 from moodline.sources.stored import Versions
@@ -40,7 +39,7 @@ def is_usable() -> Column:
 
 def count_tokens(examples: DataFrame, cells: Sequence[str] = _BY_LABEL) -> DataFrame:
     """Per ``token``, the array ``counts`` of its uses in each cell: the rows that meet one SQL condition."""
-    cell_no = F.expr(f"CASE {' '.join(f'WHEN {cell} THEN {at}' for at, cell in enumerate(cells))} END")
+    cell_no = F.expr(sql_case((cell, at) for at, cell in enumerate(cells)))
     marked = examples.select(cell_no.alias("cell_no"), F.array_append("tokens", _ROW_MARK).alias("tokens"))
     uses = marked.select("cell_no", F.explode_outer("tokens").alias("token"))
     counts = sql_array(f"count_if(cell_no = {at})" for at in range(len(cells)))
@@ -87,20 +86,30 @@ class LabelTotals:
         """The log-likelihood of a token without occurrences."""
         return math.log(self.smoothing / (self.tokens[at] + self.smoothing * FEATURE_WIDTH))
 
-    def verdict(self, first_sum: int = 0) -> Column:
-        """``struct<log_score, label>`` of the best label for ``tokens``; null if nothing was trained.
+    def baselines(self) -> str:
+        """SQL for an array with each label's ``log_prior`` and ``log_unseen``; null for an untrained label."""
+        return sql_array(
+            sql_struct(
+                log_prior=sql_double(self.log_prior(at)) if self.rows[at] else "double(NULL)",
+                log_unseen=sql_double(self.log_unseen(at)),
+            )
+            for at in range(len(LABELS))
+        )
+
 
-        The tokens' summed lifts, one per label, start at ``vec_sum[first_sum]``.
-        """
-        if not self.trained:
-            return F.lit(None).cast("struct<log_score double, label int>")
+def with_best_label(rows: DataFrame) -> DataFrame:
+    """Add ``label`` and ``log_score`` to rows with a ``token_count`` and, per label, ``baselines`` and ``lifts``."""
+    scores = {
+        f"_score_{label}": F.expr(f"baselines[{at}].log_prior + token_count * baselines[{at}].log_unseen + lifts[{at}]")
+        for at, label in enumerate(LABELS)
+    }
 
-        def score(at: int) -> str:
-            all_unseen = f"{sql_double(self.log_prior(at))} + size(tokens) * {sql_double(self.log_unseen(at))}"
-            return sql_struct(log_score=f"{all_unseen} + vec_sum[{first_sum + at}]", label=LABELS[at])
+    def of_first_winner(values: Iterable[object]) -> Column:
+        wins = (f"{score} >= greatest({', '.join(scores)}) - {TIE}" for score in scores)
+        return F.expr(sql_case(zip(wins, values, strict=True)))
 
-        best = f"filter(scores, score -> score.log_score >= array_max(scores).log_score - {TIE})[0]"
-        return F.expr(f"transform(array({sql_array(map(score, self.trained))}), scores -> {best})[0]")
+    verdict = {"label": of_first_winner(LABELS), "log_score": of_first_winner(scores)}
+    return rows.withColumns(scores).withColumns(verdict).drop(*scores)
 
 
 @dataclass(frozen=True)
@@ -146,8 +155,8 @@ class BayesModel:
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add the best ``label`` for each row's ``tokens``, and its ``log_score``."""
         summed = self._lifts.sum_vectors(rows, F.col("tokens"))
-        judged = evaluate_once(summed, "_verdict", self._totals.verdict())
-        return judged.select(*rows.columns, "_verdict.label", "_verdict.log_score")
+        parts = f"{self._totals.baselines()} AS baselines", "size(tokens) AS token_count", "vec_sum AS lifts"
+        return with_best_label(summed.selectExpr("*", *parts)).select(*rows.columns, "label", "log_score")
 
     def table(self) -> DataFrame:
         """One readable row per label and token, with its counts, prior and likelihood."""

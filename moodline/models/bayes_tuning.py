@@ -8,12 +8,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from moodline.functions.polarity import LABELS
-from moodline.functions.sql_text import sql_array
-from moodline.models.bayes import LabelTotals, cell_totals, count_tokens, lift
+from moodline.functions.sql_text import sql_array, sql_double, sql_struct
+from moodline.models.bayes import LabelTotals, cell_totals, count_tokens, lift, with_best_label
 from moodline.operators.word_table import WordTable
 from moodline.sources.scratch import materialize
 
@@ -30,18 +30,22 @@ def cross_validate(examples: DataFrame, folds: int, smoothings: Sequence[float])
     counts = materialize(count_tokens(examples, cells))
     rows, tokens = cell_totals(counts, len(cells))
 
-    def trial(number: int, smoothing: float) -> Column:
-        models = (LabelTotals(_outside(rows, fold), _outside(tokens, fold), smoothing) for fold in range(folds))
-        labels = (model.verdict(first_sum=number * len(LABELS))["label"] for model in models)
-        predicted = F.coalesce(*(F.when(F.col("fold_no") == fold, label) for fold, label in enumerate(labels)))
-        return F.struct(F.lit(float(smoothing)).alias("smoothing"), predicted.alias("predicted"))
+    def trials(fold: int) -> str:
+        others = _outside(rows, fold), _outside(tokens, fold)
+        return sql_array(
+            sql_struct(smoothing=sql_double(smoothing), baselines=LabelTotals(*others, smoothing).baselines())
+            for smoothing in smoothings
+        )
 
     tokens_in_fold = F.expr("transform(tokens, token -> concat(fold_no, token))")
     summed = _lifts_by_fold(counts, folds, smoothings).sum_vectors(examples, tokens_in_fold)
-    trials = F.inline(F.array(*(trial(number, smoothing) for number, smoothing in enumerate(smoothings))))
-    judged = summed.select("fold_no", "polarity", trials).where(F.col("predicted").isNotNull())
-    return judged.groupBy("smoothing", "fold_no").agg(
-        F.count("*").alias("row_count"), F.count_if(F.col("predicted") == F.col("polarity")).alias("hits")
+    tried = summed.selectExpr("*", f"posexplode({sql_array(map(trials, range(folds)))}[fold_no]) AS (number, trial)")
+    lifts = f"slice(vec_sum, number * {len(LABELS)} + 1, {len(LABELS)}) AS lifts"
+    judged = with_best_label(tried.selectExpr("fold_no", "polarity", "trial.*", "size(tokens) AS token_count", lifts))
+    return (
+        judged.where(F.col("label").isNotNull())
+        .groupBy("smoothing", "fold_no")
+        .agg(F.count("*").alias("row_count"), F.count_if(F.col("label") == F.col("polarity")).alias("hits"))
     )
 
 

@@ -6,6 +6,8 @@ import json
 import math
 from dataclasses import asdict, dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
@@ -13,6 +15,7 @@ from pyspark.sql import functions as F
 
 from moodline.functions.numbers import ratio
 from moodline.functions.text import vector_words
+from moodline.operators.arrow import as_matrix
 from moodline.operators.word_table import SEQUENCE_LENGTH, WordTable
 from moodline.sources.files import Location
 from moodline.sources.scratch import materialize
@@ -51,10 +54,15 @@ class PooledModel:
 
     def scorer(self, vectors: WordTable) -> PooledScorer:
         """Prepare for scoring. The model is linear, so each word shrinks to one number beforehand."""
-        weights = F.from_json(F.lit(json.dumps(self.weights)), "array<double>")
-        products = F.zip_with("vec", weights, lambda value, weight: value * weight)
-        word_logit = F.aggregate(products, F.lit(0.0), lambda total, product: total + product)
-        logits = materialize(vectors.entries.select("word", F.array(word_logit).alias("vec")))
+        weights = np.array(self.weights)
+        if len(weights) != vectors.width:
+            raise ValueError(f"the model was trained on vectors of width {len(weights)}, not {vectors.width}")
+
+        @F.arrow_udf("double")
+        def word_logit(lists: pa.Array) -> pa.Array:
+            return pa.array((as_matrix(lists, len(weights)) * weights).sum(axis=1))
+
+        logits = materialize(vectors.entries.select("word", F.array(word_logit("vec")).alias("vec")))
         return PooledScorer(WordTable(logits, width=1), self.intercept)
 
 

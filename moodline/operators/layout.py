@@ -1,34 +1,10 @@
-"""How rows are laid out over tasks, and where in a plan costly expressions run."""
+"""Where in a plan costly expressions run."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# With less input than this per core, row groups of the usual size would leave most cores idle.
-SPREAD_BELOW_BYTES_PER_CORE = 32 << 20
-MIN_BYTES_PER_TASK = 128 << 10
-
-
-def spread(rows: DataFrame, key: str | None = "msg_offset", size: int | None = None) -> DataFrame:
-    """Deal a small input out to all cores before heavy work on each row; leave a large one alone.
-
-    A small Parquet file is a single row group, which only one task can read. Rows are dealt by
-    their unique ``key``; without one they are dealt in turns, for which Spark has to sort them.
-    Spark cannot estimate a stream, so for one the ``size`` of its backlog must be given.
-    """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    size = estimated_bytes(rows) if size is None else size
-    tasks = min(cores, size // MIN_BYTES_PER_TASK)
-    if tasks < 2 or size >= cores * SPREAD_BELOW_BYTES_PER_CORE:
-        return rows
-    return rows.repartition(tasks, key) if key else rows.repartition(tasks)
-
-
-def estimated_bytes(rows: DataFrame) -> int:
-    """The size that ``explain('cost')`` shows. It starts from the size of the files and costs no job."""
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-
 
 def evaluate_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     """Add a costly column so that it is computed once per row, however it is used later.

@@ -11,8 +11,10 @@ from pyspark.sql.types import ArrayType, BinaryType, DataType, NumericType, Stri
 from moodline.session import broadcast_limit
 from moodline.sources.scratch import materialize
 
-# Once this many of the most frequent keys are taken out, no other holds over 1/HOT_KEYS of the rows.
-HOT_KEYS = 10_000
+# A key with more rows than this is split into salted parts of about this size.
+ROWS_PER_SALT = 250_000
+# Once this many of the most frequent keys are salted, no other holds over 1/HOT_KEYS of the rows.
+HOT_KEYS = 100_000
 
 
 def _value_bytes(value: Column, kind: DataType) -> Column:
@@ -42,23 +44,35 @@ def lookup_join(
 ) -> DataFrame:
     """An inner, left, semi or anti join in which no task receives all rows of a hot key.
 
-    A table that is measured to be small is broadcast. Of a larger one, only the entries of the
-    most frequent keys are; the rows of all other keys meet the table in an even shuffle.
-    The table is read more than once, so turn ``checkpoint`` off only if it comes straight from files.
+    A table that is measured to be small is broadcast; a larger one is joined with the hot keys salted.
+    The table is read twice, so turn ``checkpoint`` off only if it comes straight from files or a cache.
     """
     keys = list(keys)
+    if rows.select(keys).dtypes != table.select(keys).dtypes:
+        raise TypeError(f"the keys {keys} must have the same types on both sides")
     if checkpoint:
         table = materialize(table)
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), keys, how)
+    return _salted_join(rows, table, keys, how)
 
-    key = F.struct(*keys)
-    counts = rows.groupBy(key.alias("_hot")).count()
-    hot = F.broadcast(materialize(counts.orderBy(F.desc("count")).limit(HOT_KEYS).select("_hot")))
-    is_hot = key == F.col("_hot")
-    hot_entries = F.broadcast(table.join(hot, is_hot, "left_semi"))
-    hot_rows = rows.join(hot, is_hot, "left_semi").join(hot_entries, keys, how)
-    return hot_rows.unionByName(rows.join(hot, is_hot, "left_anti").join(table.hint("merge"), keys, how))
+
+def _salted_join(rows: DataFrame, table: DataFrame, keys: list[str], how: str) -> DataFrame:
+    """The rows of a hot key get one of its salts, and its entry is repeated for all of them.
+
+    Keys are counted by their hash, so the list that is broadcast takes 16 bytes for each. The salt
+    follows from the task that reads a row, which also splits a flood of identical rows.
+    """
+    key_hash = F.xxhash64(*keys)
+    counts = rows.groupBy(key_hash.alias("_hot")).agg(F.ceil(F.count("*") / ROWS_PER_SALT).alias("_salts"))
+    hot = F.broadcast(materialize(counts.where("_salts > 1").orderBy(F.desc("_salts")).limit(HOT_KEYS)))
+    salts = F.coalesce("_salts", F.lit(1))
+
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
+        return side.join(hot, key_hash == F.col("_hot"), "left").withColumn("_salt", salt).drop("_hot", "_salts")
+
+    copies = salted(table, F.explode(F.sequence(F.lit(0), salts - 1))).hint("merge")
+    return salted(rows, F.spark_partition_id() % salts).join(copies, [*keys, "_salt"], how).drop("_salt")
 
 
 def map_elements(rows: DataFrame, column: str, result: str, compute: Callable[[DataFrame], DataFrame]) -> DataFrame:

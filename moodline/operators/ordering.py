@@ -99,11 +99,9 @@ def expand_range(rows: DataFrame, first: str, last: str, name: str, block_rows:
     return blocks.repartition(*blocks.columns).withColumn(name, F.explode(numbers)).drop("_start")
 
 
-def first_per_key(rows: DataFrame, keys: Sequence[str], order: Column | str = "msg_offset") -> DataFrame:
-    """The first row of each key. As an aggregate it shrinks a hot key before the shuffle."""
-    others = [column for column in rows.columns if column not in keys]
-    first = rows.groupBy(*keys).agg(F.min_by(F.struct(*others), order).alias("_first"))
-    return first.select(*keys, "_first.*")
+def first_per_key(rows: DataFrame, keys: Sequence[str], order: str = "msg_offset") -> DataFrame:
+    """The first row of each key by a unique column. As an aggregate it shrinks a hot key before the shuffle."""
+    return rows.groupBy(*keys).agg(*(F.min_by(name, order).alias(name) for name in rows.columns if name not in keys))
 
 
 def top_per_key(

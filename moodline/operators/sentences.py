@@ -10,8 +10,9 @@ from typing import Protocol
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from moodline.functions.arrays import let
 from moodline.functions.polarity import polarity_of_class
-from moodline.functions.sql_text import sql_word_set
+from moodline.functions.sql_text import sql_case, sql_word_set
 from moodline.functions.text import split_sentences
 from moodline.operators.layout import evaluate_once
 from moodline.operators.lookup import map_elements
@@ -65,8 +66,7 @@ class LexiconScorer:
         words_by_score = defaultdict(list)
         for word, score in self._inline:
             words_by_score[score].append(word)
-        cases = "".join(f"WHEN word IN {sql_word_set(words)} THEN {score} " for score, words in words_by_score.items())
-        word_score = f"CASE {cases}ELSE 0 END" if cases else "0"
+        word_score = sql_case(((f"word IN {sql_word_set(words)}", score) for score, words in words_by_score.items()), 0)
         total = f"aggregate({_SENTENCE_WORDS}, 0L, (total, word) -> total + {word_score})"
         return rows.withColumn("classes", F.expr(f"transform(sentences, sentence -> {_class_of(total)})"))
 
@@ -90,26 +90,35 @@ def with_sentences(rows: DataFrame, text: Column, scorer: SentenceScorer) -> Dat
             sentence.alias("sentence"), F.length(sentence).alias("char_count"), sentence_class.alias("sentence_class")
         ),
     )
-    return classified.withColumn("sentences", described).drop("classes")
+    return evaluate_once(classified, "sentences", described).drop("classes")
+
+
+def mean_class() -> Column:
+    """The length-weighted mean class of ``sentences``; -1 if there are none."""
+    weighted = F.expr("aggregate(sentences, 0L, (total, own) -> total + bigint(own.char_count) * own.sentence_class)")
+    length = F.expr("aggregate(sentences, 0L, (total, own) -> total + own.char_count)")
+    return F.coalesce(F.try_divide(weighted, length), F.lit(-1.0))
+
+
+def longest_sentence() -> Column:
+    """``struct<sentence_no, sentence_class>`` of the longest of ``sentences``, the first on ties."""
+    lengths = F.transform("sentences", lambda own: own["char_count"])
+
+    def described(number: Column) -> Column:
+        sentence_class = F.try_element_at("sentences", number)["sentence_class"]
+        return F.struct(number.alias("sentence_no"), sentence_class.alias("sentence_class"))
+
+    return let(F.array_position(lengths, F.array_max(lengths)).cast("int"), described)
 
 
 def with_weighted_polarity(rows: DataFrame, text: Column, scorer: SentenceScorer, name: str = "polarity") -> DataFrame:
-    """Add ``sentence_count``, the length-weighted ``mean_class`` (-1 without a sentence) and its polarity."""
-    mean_class = F.expr(
-        """coalesce(try_divide(
-            aggregate(sentences, 0L, (total, s) -> total + bigint(s.char_count) * s.sentence_class),
-            aggregate(sentences, 0L, (total, s) -> total + s.char_count)), -1D)"""
-    )
-    scored = evaluate_once(with_sentences(rows, text, scorer), "mean_class", mean_class)
-    verdict = {"sentence_count": F.size("sentences"), name: polarity_of_class(F.col("mean_class"))}
-    return scored.withColumns(verdict).drop("sentences")
+    """Add ``sentence_count``, ``mean_class`` and its polarity."""
+    measures = {"sentence_count": F.size("sentences"), "mean_class": mean_class()}
+    scored = with_sentences(rows, text, scorer).withColumns(measures).drop("sentences")
+    return scored.withColumn(name, polarity_of_class(F.col("mean_class")))
 
 
 def with_longest_polarity(rows: DataFrame, text: Column, scorer: SentenceScorer, name: str = "polarity") -> DataFrame:
-    """Add ``sentence_no``, ``sentence_class`` and the polarity of the longest sentence, the first on ties."""
-    lengths = F.col("sentences.char_count")
-    sentence_no = F.array_position(lengths, F.array_max(lengths)).cast("int")
-    chosen = evaluate_once(with_sentences(rows, text, scorer), "sentence_no", sentence_no)
-    sentence_class = F.try_element_at("sentences", "sentence_no")["sentence_class"]
-    verdict = {"sentence_class": sentence_class, name: polarity_of_class(sentence_class)}
-    return chosen.withColumns(verdict).drop("sentences")
+    """Add ``sentence_no``, ``sentence_class`` and the polarity of the longest sentence."""
+    chosen = with_sentences(rows, text, scorer).withColumn("_longest", longest_sentence())
+    return chosen.select(*rows.columns, "_longest.*").withColumn(name, polarity_of_class(F.col("sentence_class")))

@@ -114,7 +114,7 @@ def stream_statistics_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the statistics job on the raw topic and read back all messages of its three topics."""
     output = work_folder(spark, "statistics")
     geo, lang, fans = (topic_in(output, name) for name in ("geo", "lang", "fans"))
-    StatisticsJob(output, geo, lang, fans).run(stream_table(spark, data_dir, "raw_posts", in_order=True))
+    StatisticsJob(output, geo, lang, fans).run(stream_table(spark, data_dir, "raw_posts", spread=True, in_order=True))
     fields = F.from_csv("payload", "latitude double, longitude double, epoch_ms bigint", {"sep": "|"})
     locations = geo.read().select("topic", "msg_offset", F.inline(F.array(fields)))
     windows = lang.read().unionByName(fans.read()).select("topic", "msg_offset", F.col("payload").alias("counts"))

@@ -10,7 +10,7 @@ from moodline.jobs import training
 from moodline.models.bayes_tuning import cross_validate
 from moodline.models.evaluation import confusion_matrix
 from moodline.operators.ordering import top_per_key
-from moodline.plans.inputs import load_tokenizer, posts_with_text, saved_bayes_model, work_folder
+from moodline.plans.inputs import load_labelled, load_tokenizer, posts_with_text, saved_bayes_model, work_folder
 from moodline.sources.tables import read_table
 
 TELLING_TERMS = 100
@@ -18,14 +18,10 @@ FOLDS = 5
 SMOOTHINGS = (0.01, 0.1, 0.5, 1.0, 2.0)
 
 
-def _labelled(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "labelled_posts")
-
-
 def bayes_train_validate_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the training job: its prediction for every test row, with the overall accuracy."""
     output, tokenizer = work_folder(spark, "bayes-training"), load_tokenizer(spark, data_dir)
-    return training.train_and_validate_bayes(_labelled(spark, data_dir), tokenizer, output / "model", output)
+    return training.train_and_validate_bayes(load_labelled(spark, data_dir), tokenizer, output / "model", output)
 
 
 def bayes_model_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,7 +59,7 @@ def bayes_confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Confusion counts, precision, recall and F1 per label on the test rows."""
     tokenizer = load_tokenizer(spark, data_dir)
     model = saved_bayes_model(spark, data_dir, tokenizer)
-    matrix = confusion_matrix(training.predict_test_set(_labelled(spark, data_dir), tokenizer, model), LABELS)
+    matrix = confusion_matrix(training.predict_test_set(load_labelled(spark, data_dir), tokenizer, model), LABELS)
     counts = (F.col("predicted_counts")[at].alias(f"predicted_{label}") for at, label in enumerate(LABELS))
     return matrix.select("actual", *counts, "label_precision", "label_recall", "label_f1", "accuracy_pct")
 
@@ -71,8 +67,9 @@ def bayes_confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 def bayes_model_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the CSV delivery into the saved model, and show what changed per label and token."""
     output, tokenizer = work_folder(spark, "bayes-merge"), load_tokenizer(spark, data_dir)
-    old = training.train_bayes(_labelled(spark, data_dir), tokenizer, output / "model")
-    new = training.merge_delivery(read_table(spark, data_dir, "label_csv_lines"), tokenizer, output / "model", output)
+    old = training.train_bayes(load_labelled(spark, data_dir), tokenizer, output / "model")
+    lines = read_table(spark, data_dir, "label_csv_lines", spread=True)
+    new = training.merge_delivery(lines, tokenizer, output / "model", output)
 
     old_counts = old.table().select("label", "token", F.col("occurrences").alias("old_count"))
     both = new.table().where("occurrences > 0").join(old_counts, ["label", "token"], "left").fillna({"old_count": 0})
@@ -85,7 +82,7 @@ def bayes_model_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bayes_smoothing_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five-fold cross-validation of the smoothing value. All copies of a post share a fold."""
-    examples = training.bayes_examples(_labelled(spark, data_dir), "train", load_tokenizer(spark, data_dir))
+    examples = training.bayes_examples(load_labelled(spark, data_dir), "train", load_tokenizer(spark, data_dir))
     fold_no = F.pmod(F.zeroifnull("post_id"), F.lit(FOLDS)).cast("int")
     folds = cross_validate(examples.withColumn("fold_no", fold_no), FOLDS, SMOOTHINGS)
     totals = folds.withColumn("all_hits", F.sum("hits").over(Window.partitionBy("smoothing")))

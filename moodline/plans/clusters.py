@@ -10,10 +10,9 @@ from moodline.clustering.kmeans import Clustering, bisecting_kmeans, kmeans
 from moodline.clustering.per_group import kmeans_per_group
 from moodline.clustering.points import PointSet
 from moodline.functions.arrays import is_finite_vector
-from moodline.operators.layout import spread
-from moodline.operators.word_table import VECTOR_WIDTH
+from moodline.operators.word_table import VECTOR_WIDTH, WordTable
 from moodline.plans.audience import post_locations
-from moodline.plans.inputs import load_vectors, work_folder
+from moodline.plans.inputs import work_folder
 from moodline.plans.reviews import review_mean_vectors
 from moodline.plans.series import numeric_rows_clean
 from moodline.sources.stored import Versions
@@ -70,7 +69,8 @@ def kmeans_review_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bisecting_kmeans_steps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The word vectors after each split from one cluster to twelve, with the errors that help choose k."""
-    words = spread(load_vectors(spark, data_dir).entries, "word").withColumnRenamed("vec", "point")
+    vectors = WordTable.of_vectors(read_table(spark, data_dir, "word_vectors", spread=True))
+    words = vectors.entries.withColumnRenamed("vec", "point")
     clustering = bisecting_kmeans(PointSet(words, "word", VECTOR_WIDTH), THEMES, WIDE_TOLERANCE)
     steps = clustering.trace().select("word", "errors", F.posexplode("cluster_path").alias("place", "cluster_no"))
     errors = steps.selectExpr("place + 1 AS step_no", "word", "cluster_no", "errors[place] AS squared_error")

@@ -9,7 +9,6 @@ from moodline.functions.clock import HOUR, interval_start, parse_date_text
 from moodline.functions.messages import DEEP_CHANNEL, DEEP_TAG, SENTIMENT_CHANNEL, untagged_id
 from moodline.functions.polarity import majority
 from moodline.jobs.exports import export_record_details, export_sentiment_map
-from moodline.operators.layout import spread
 from moodline.operators.ordering import share_of_total
 from moodline.operators.statistics import exact_quantiles
 from moodline.plans.inputs import topic_in, work_folder
@@ -36,7 +35,7 @@ def relay_scored_lines_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Relay the result topic: each published document read back as a record, and each invalid line."""
     output = work_folder(spark, "relay")
     channel = topic_in(output, SENTIMENT_CHANNEL)
-    job = RelayJob(output, channel).run(stream_table(spark, data_dir, "scored_lines"))
+    job = RelayJob(output, channel).run(stream_table(spark, data_dir, "scored_lines", spread=True))
     invalid = job.invalid.read().select("msg_offset", F.lit(False).alias("is_valid"))
     valid = feed_records(channel.read()).drop("arrived_at", "channel").withColumn("is_valid", F.lit(True))
     return invalid.unionByName(valid, allowMissingColumns=True)
@@ -87,7 +86,8 @@ def statistics_to_charts_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the raw topic through the statistics job into both charts: every value that they draw, per tick."""
     folder = work_folder(spark, "chart-chain")
     geo, lang, fans = (topic_in(folder, name) for name in ("geo", "lang", "fans"))
-    StatisticsJob(folder / "statistics", geo, lang, fans).run(stream_table(spark, data_dir, "raw_posts", in_order=True))
+    messages = stream_table(spark, data_dir, "raw_posts", spread=True, in_order=True)
+    StatisticsJob(folder / "statistics", geo, lang, fans).run(messages)
 
     def values(chart: str, ticks: DataFrame, series: list[str]) -> DataFrame:
         drawn = ticks.unpivot(["tick_start", "msg_offset"], series, "series_name", "post_count")
@@ -126,7 +126,7 @@ def feed_latency(spark: SparkSession, data_dir: str) -> DataFrame:
     keys = ["channel", "hour_start"]
     hour_start = interval_start("arrived_at", HOUR).alias("hour_start")
     delay = (F.unix_millis("arrived_at") - F.unix_millis(parse_date_text(F.col("posted")))).alias("ms")
-    delays = materialize(spread(read_table(spark, data_dir, "feed_records")).select("channel", hour_start, delay))
+    delays = materialize(read_table(spark, data_dir, "feed_records", spread=True).select("channel", hour_start, delay))
     hours = delays.groupBy(*keys).agg(
         F.count("*").alias("record_count"),
         F.count_if(F.col("ms").isNull()).alias("bad_dates"),

@@ -11,7 +11,6 @@ from moodline.models.interfaces import ProbabilityScorer
 from moodline.models.pooled import PooledModel
 from moodline.models.recurrent import RecurrentModel
 from moodline.models.trees import TreeScorer
-from moodline.operators.layout import spread
 from moodline.operators.parsing import label_reviews
 from moodline.operators.sentences import LexiconScorer, SentenceScorer
 from moodline.operators.tokens import Tokenizer
@@ -34,12 +33,17 @@ def topic_in(folder: Location, name: str) -> FolderTopic:
 
 def posts_with_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """The posts that have a text, laid out for heavy work on each."""
-    return spread(read_table(spark, data_dir, "posts")).where(F.col("text").isNotNull())
+    return read_table(spark, data_dir, "posts", spread=True).where(F.col("text").isNotNull())
+
+
+def load_labelled(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The labelled posts, laid out for heavy work on each."""
+    return read_table(spark, data_dir, "labelled_posts", spread=True)
 
 
 def load_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """The labelled reviews, laid out for heavy work on each."""
-    return label_reviews(spread(read_table(spark, data_dir, "review_files"), "file_path"))
+    return label_reviews(read_table(spark, data_dir, "review_files", spread=True))
 
 
 def load_tokenizer(spark: SparkSession, data_dir: str) -> Tokenizer:
@@ -59,7 +63,7 @@ def load_vectors(spark: SparkSession, data_dir: str) -> WordTable:
 
 def saved_bayes_model(spark: SparkSession, data_dir: str, tokenizer: Tokenizer) -> BayesModel:
     """The Bayes model of the folder's labelled posts: trained, saved and loaded again."""
-    return train_bayes(read_table(spark, data_dir, "labelled_posts"), tokenizer, work_folder(spark, "bayes-model"))
+    return train_bayes(load_labelled(spark, data_dir), tokenizer, work_folder(spark, "bayes-model"))
 
 
 def saved_review_scorer(
@@ -73,6 +77,6 @@ def saved_review_scorer(
 
 def saved_tree_scorer(spark: SparkSession, data_dir: str, teacher: SentenceScorer) -> TreeScorer:
     """The parse-tree model of the folder's labelled posts: trained, saved and loaded again."""
-    labelled, vectors = read_table(spark, data_dir, "labelled_posts"), load_vectors(spark, data_dir)
+    labelled, vectors = load_labelled(spark, data_dir), load_vectors(spark, data_dir)
     model_root = work_folder(spark, "sentence-model")
     return train_tree_model(labelled, teacher, load_tokenizer(spark, data_dir), vectors, model_root).scorer(vectors)

@@ -10,7 +10,7 @@ from moodline.functions.geo import POINT, RINGS, point_location, post_location
 from moodline.functions.text import is_blank, trim_space
 from moodline.jobs.ingest import accept_clean_batches, ingest_labelled_lines, ingest_reviews, quarantine_messages
 from moodline.operators.json_shapes import discover_fields
-from moodline.operators.layout import estimated_bytes, evaluate_once, spread
+from moodline.operators.layout import evaluate_once
 from moodline.operators.parsing import parse_messages, usable_posts
 from moodline.plans.inputs import topic_in, work_folder
 from moodline.sources.tables import LABELLED_COLUMNS, read_table, stream_table
@@ -25,17 +25,20 @@ _FLAT_AUTHOR = (
 )
 
 
+def _raw_posts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "raw_posts", spread=True)
+
+
 def collect_tracked_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the collector: the messages that mention a tracked keyword, with the keywords found."""
     output = work_folder(spark, "collector")
-    job = CollectorJob(output, topic_in(output, "raw")).run(stream_table(spark, data_dir, "raw_posts"))
+    job = CollectorJob(output, topic_in(output, "raw")).run(stream_table(spark, data_dir, "raw_posts", spread=True))
     return job.read().select("msg_offset", "keywords", "payload")
 
 
 def archive_posts_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream all posts into the JSON archive and read them back, flattened."""
-    backlog = estimated_bytes(read_table(spark, data_dir, "posts"))
-    posts = spread(stream_table(spark, data_dir, "posts"), size=backlog)
+    posts = stream_table(spark, data_dir, "posts", spread=True)
     archived = ArchiveJob(work_folder(spark, "archive")).run(posts).read()
     plain = ("msg_offset", "arrived_at", "post_id", "author_id", "created_at", "text", "lang")
     return archived.selectExpr(*plain, *_FLAT_AUTHOR, f"{POINT} AS point_values", f"{RINGS} AS rings")
@@ -44,12 +47,12 @@ def archive_posts_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_first_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the raw topic and keep the first readable delivery of each post."""
     job = FirstDeliveriesJob(work_folder(spark, "first-deliveries"))
-    return job.run(stream_table(spark, data_dir, "raw_posts", in_order=True)).read()
+    return job.run(stream_table(spark, data_dir, "raw_posts", spread=True, in_order=True)).read()
 
 
 def post_parse(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw messages that are posts, as typed columns."""
-    posts = usable_posts(parse_messages(spread(read_table(spark, data_dir, "raw_posts"))))
+    posts = usable_posts(parse_messages(_raw_posts(spark, data_dir)))
     return evaluate_once(posts, "point", point_location()).selectExpr(
         "msg_offset", "post_id", "created_at", "text", "lang", *_FLAT_AUTHOR, "point.longitude", "point.latitude"
     )
@@ -57,17 +60,17 @@ def post_parse(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def post_dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine the raw messages that are not posts, each with its reason."""
-    return quarantine_messages(read_table(spark, data_dir, "raw_posts"), work_folder(spark, "dead-letters"))
+    return quarantine_messages(_raw_posts(spark, data_dir), work_folder(spark, "dead-letters"))
 
 
 def post_parse_strict(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accept only the 15-second batches without a malformed message, and report every batch's fate."""
-    return accept_clean_batches(read_table(spark, data_dir, "raw_posts"), work_folder(spark, "strict-batches"))
+    return accept_clean_batches(_raw_posts(spark, data_dir), work_folder(spark, "strict-batches"))
 
 
 def json_schema_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every field path in the raw messages, with its types and how often it occurs."""
-    return discover_fields(spread(read_table(spark, data_dir, "raw_posts")))
+    return discover_fields(_raw_posts(spark, data_dir))
 
 
 def consumer_filter_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,7 +89,7 @@ def consumer_filter_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
         "has_lang": is_post & F.col("lang").isNotNull(),
         "has_user": is_post & F.col("author").isNotNull(),
     }
-    parsed = parse_messages(spread(read_table(spark, data_dir, "raw_posts")))
+    parsed = parse_messages(_raw_posts(spark, data_dir))
     counts = evaluate_once(parsed, "location", post_location()).agg(
         F.count("*").alias("total"), *(F.count_if(test).alias(name) for name, test in filters.items())
     )
@@ -96,7 +99,8 @@ def consumer_filter_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def label_csv_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load CSV lines of labelled posts: a verdict for each, and typed columns for the good ones."""
-    parsed = ingest_labelled_lines(read_table(spark, data_dir, "label_csv_lines"), work_folder(spark, "labelled-lines"))
+    lines = read_table(spark, data_dir, "label_csv_lines", spread=True)
+    parsed = ingest_labelled_lines(lines, work_folder(spark, "labelled-lines"))
     return parsed.select("line_id", "verdict", *LABELLED_COLUMNS)
 
 

@@ -5,20 +5,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from moodline.functions.arrays import let
 from moodline.functions.messages import DEEP_CHANNEL, SENTIMENT_CHANNEL
 from moodline.functions.phrases import bracketed
-from moodline.functions.polarity import polarity_of_label
+from moodline.functions.polarity import polarity_of_class, polarity_of_label
 from moodline.functions.text import split_sentences
 from moodline.jobs.exports import export_daily_scores, read_daily_scores
 from moodline.models.bayes import is_usable
 from moodline.models.evaluation import polarity_scorecard
 from moodline.models.interfaces import ProbabilityScorer
 from moodline.models.recurrent import RecurrentModel
-from moodline.operators.layout import spread
-from moodline.operators.parsing import label_reviews
-from moodline.operators.sentences import with_longest_polarity, with_weighted_polarity
+from moodline.operators.sentences import longest_sentence, mean_class, with_sentences, with_weighted_polarity
 from moodline.plans.inputs import (
+    load_labelled,
     load_lexicon,
+    load_reviews,
     load_tokenizer,
     posts_with_text,
     saved_bayes_model,
@@ -45,7 +46,7 @@ def _sentiment_job(spark: SparkSession, data_dir: str, folder: Location) -> Sent
 def stream_sentiment_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the main scoring job on the raw topic: the records whose lines it published."""
     job = _sentiment_job(spark, data_dir, work_folder(spark, "sentiment"))
-    records = job.run(stream_table(spark, data_dir, "raw_posts")).read()
+    records = job.run(stream_table(spark, data_dir, "raw_posts", spread=True)).read()
     return records.select("msg_offset", "post_id", *_VERDICTS, *_WHERE_AND_WHEN)
 
 
@@ -60,7 +61,7 @@ def stream_geo_sentiment_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def _deep_records(spark: SparkSession, data_dir: str, scorer: ProbabilityScorer) -> DataFrame:
     output = work_folder(spark, "vector-sentiment")
     job = VectorSentimentJob(output, topic_in(output, DEEP_CHANNEL), scorer)
-    records = job.run(stream_table(spark, data_dir, "raw_posts")).read()
+    records = job.run(stream_table(spark, data_dir, "raw_posts", spread=True)).read()
     return records.select("msg_offset", "record_id", *_VERDICTS, "p_positive", *_WHERE_AND_WHEN)
 
 
@@ -78,7 +79,7 @@ def topic_to_dashboard_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train, score and relay end to end: the dashboard's counters and the lines lost, per minute."""
     folder = work_folder(spark, "chain")
     relay = CountingRelayJob(folder / "relay", topic_in(folder, SENTIMENT_CHANNEL))
-    run_chain(stream_table(spark, data_dir, "raw_posts"), _sentiment_job(spark, data_dir, folder), relay)
+    run_chain(stream_table(spark, data_dir, "raw_posts", spread=True), _sentiment_job(spark, data_dir, folder), relay)
     return relay.read()
 
 
@@ -86,7 +87,7 @@ def three_method_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rescore the stored English posts with all three methods into a table by day."""
     table, tokenizer = work_folder(spark, "daily-scores"), load_tokenizer(spark, data_dir)
     export_daily_scores(
-        read_table(spark, data_dir, "posts"),
+        read_table(spark, data_dir, "posts", spread=True),
         load_lexicon(spark, data_dir),
         tokenizer,
         saved_bayes_model(spark, data_dir, tokenizer),
@@ -99,20 +100,20 @@ def three_method_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def method_accuracy_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both sentence rules and the Bayes model against human labels, on short posts and on long reviews."""
     is_test, text = F.col("data_set") == "test", F.col("text")
-    posts = read_table(spark, data_dir, "labelled_posts").where(is_test & is_usable())
-    reviews = label_reviews(read_table(spark, data_dir, "review_files")).where(is_test)
-    texts = posts.select(F.lit("posts"), polarity_of_label(F.col("polarity")), "status").union(
-        reviews.select(F.lit("reviews"), "label", "body")
-    )
+    posts = load_labelled(spark, data_dir).where(is_test & is_usable())
+    short = posts.select(F.lit("posts"), polarity_of_label(F.col("polarity")), "status")
+    long = load_reviews(spark, data_dir).where(is_test).select(F.lit("reviews"), "label", "body")
+    texts = short.union(long).toDF("corpus", "actual", "text")
 
-    lexicon, tokenizer = load_lexicon(spark, data_dir), load_tokenizer(spark, data_dir)
-    scored = spread(texts.toDF("corpus", "actual", "text"), key=None)
-    scored = with_weighted_polarity(scored, text, lexicon, "weighted")
-    scored = with_longest_polarity(scored, text, lexicon, "longest")
-    scored = saved_bayes_model(spark, data_dir, tokenizer).predict(tokenizer.tokenize(scored, text))
-    verdicts = scored.withColumn("bayes", polarity_of_label(F.col("label"))).unpivot(
-        ["corpus", "actual"], ["weighted", "longest", "bayes"], "method_name", "predicted"
-    )
+    tokenizer = load_tokenizer(spark, data_dir)
+    by_bayes = saved_bayes_model(spark, data_dir, tokenizer).predict(tokenizer.tokenize(texts, text))
+    methods = {
+        "weighted": let(mean_class(), polarity_of_class),
+        "longest": let(longest_sentence()["sentence_class"], polarity_of_class),
+        "bayes": polarity_of_label(F.col("label")),
+    }
+    scored = with_sentences(by_bayes, text, load_lexicon(spark, data_dir)).withColumns(methods)
+    verdicts = scored.unpivot(["corpus", "actual"], list(methods), "method_name", "predicted")
     return verdicts.groupBy("corpus", "method_name").agg(*polarity_scorecard())
 
 
@@ -137,8 +138,7 @@ def parse_tree_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sentence_model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lexicon and the parse-tree model against human labels on the test posts, by the weighted rule."""
-    labelled = spread(read_table(spark, data_dir, "labelled_posts"), key=None)
-    posts = labelled.where((F.col("data_set") == "test") & is_usable())
+    posts = load_labelled(spark, data_dir).where((F.col("data_set") == "test") & is_usable())
     scored = posts.select(polarity_of_label(F.col("polarity")).alias("actual"), "status")
     lexicon = load_lexicon(spark, data_dir)
     scorers = {"lexicon": lexicon, "parse_tree": saved_tree_scorer(spark, data_dir, lexicon)}

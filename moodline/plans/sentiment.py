@@ -11,7 +11,7 @@ from moodline.functions.polarity import MOODS, mood_counts
 from moodline.functions.terms import term_counts
 from moodline.functions.text import keywords_in
 from moodline.jobs.exports import export_term_vectors
-from moodline.operators.layout import evaluate_once, spread
+from moodline.operators.layout import evaluate_once
 from moodline.operators.ordering import first_per_key, running_totals_in_order, top_per_key, with_earlier_value
 from moodline.operators.sentences import with_longest_polarity, with_sentences, with_weighted_polarity
 from moodline.plans.inputs import load_lexicon, load_tokenizer, posts_with_text, work_folder
@@ -34,7 +34,7 @@ def clean_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hashed_term_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write a sparse term vector per post, and show the slot and value behind each of its tokens."""
-    posts = read_table(spark, data_dir, "posts")
+    posts = read_table(spark, data_dir, "posts", spread=True)
     vectors = export_term_vectors(posts, load_tokenizer(spark, data_dir), work_folder(spark, "term-vectors"))
     terms, slot_value = F.inline(term_counts(F.col("tokens"))), F.size("tokens").alias("slot_value")
     return vectors.select("msg_offset", F.inline("slots")).select("msg_offset", terms, "slot_no", slot_value)
@@ -75,7 +75,7 @@ def top_terms_by_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
 def sentiment_by_keyword(spark: SparkSession, data_dir: str) -> DataFrame:
     """Volume and mood of each tracked keyword per five minutes of posting time, each post counted once."""
     english_text = F.when(is_english() & F.col("created_at").isNotNull(), F.col("text"))
-    tagged = evaluate_once(spread(read_table(spark, data_dir, "posts")), "keywords", keywords_in(english_text))
+    tagged = evaluate_once(read_table(spark, data_dir, "posts", spread=True), "keywords", keywords_in(english_text))
     # Only posts with a keyword are scored, and before the shuffle, so that no text is shuffled.
     scored = _with_polarity(tagged.withColumn("text", F.when(F.size("keywords") > 0, F.col("text"))), data_dir)
     firsts = first_per_key(scored.select("post_id", "msg_offset", "created_at", "keywords", "polarity"), ["post_id"])
@@ -88,8 +88,8 @@ def sentiment_by_keyword(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sentiment_by_audience(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mood by language and follower level, plain and weighted by reach, with all subtotals."""
-    followers = F.col("author.followers_count")
-    posts = posts_with_text(spark, data_dir).where(F.col("lang").isNotNull() & followers.isNotNull())
+    posts = posts_with_text(spark, data_dir).select("text", "lang", "author.followers_count").dropna()
+    followers = F.col("followers_count")
     reach = F.greatest(followers, F.lit(0))
     cells = (
         _with_polarity(posts, data_dir)
@@ -106,7 +106,7 @@ def sentiment_by_audience(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def author_sentiment_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every author's running counts and recent mood, post by post; a prolific author spans many tasks."""
-    scored = _with_polarity(spread(read_table(spark, data_dir, "posts")), data_dir)
+    scored = _with_polarity(read_table(spark, data_dir, "posts", spread=True), data_dir)
     polarity = F.when(F.col("text").isNotNull(), F.col("polarity")).alias("polarity")
     firsts = first_per_key(scored.select("post_id", "msg_offset", "author_id", "created_at", polarity), ["post_id"])
     amounts = {
@@ -145,16 +145,16 @@ def sentiment_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_frequent_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream all posts through a fixed-size summary and report the words above a thousandth of all."""
     job = FrequentTermsJob(work_folder(spark, "frequent-terms"), load_tokenizer(spark, data_dir))
-    return job.run(stream_table(spark, data_dir, "posts")).read()
+    return job.run(stream_table(spark, data_dir, "posts", spread=True)).read()
 
 
 def stream_batch_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream all posts and report volume and English mood for every 15 seconds of arrivals."""
     job = IntervalMoodJob(work_folder(spark, "interval-mood"), load_lexicon(spark, data_dir))
-    return job.run(stream_table(spark, data_dir, "posts")).read()
+    return job.run(stream_table(spark, data_dir, "posts", spread=True)).read()
 
 
 def stream_keyed_count_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream all posts and report each language's mood over its last 100 posts, at every 80th."""
     job = LanguageMoodJob(work_folder(spark, "language-mood"), load_lexicon(spark, data_dir))
-    return job.run(stream_table(spark, data_dir, "posts", in_order=True)).read()
+    return job.run(stream_table(spark, data_dir, "posts", spread=True, in_order=True)).read()

@@ -49,6 +49,10 @@ class Location:
         """Whether a single file is here."""
         return self._call("isFile")
 
+    def size(self) -> int:
+        """The bytes in this file, or in all files below this folder."""
+        return self._call("getContentSummary").getLength()
+
     def make_folder(self) -> None:
         """Create this folder and its parents, unless they exist."""
         self._call("mkdirs")

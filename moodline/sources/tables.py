@@ -5,10 +5,12 @@ from __future__ import annotations
 import posixpath
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from moodline.sources.files import Location
 
 BATCH_BYTES_PER_CORE = 512 << 20
+MIN_BYTES_PER_TASK = 128 << 10
 
 LOG_COLUMNS = "msg_offset bigint, arrived_at timestamp"
 MESSAGE_SCHEMA = f"{LOG_COLUMNS}, topic string, payload string"
@@ -44,6 +46,8 @@ SCHEMAS = {
     "word_vectors": "word string, vec array<float>",
     "embeddings": "vec_id bigint, embedding array<float>, label int",
 }
+# The tables in which a value may occur twice in the first column.
+_WITHOUT_KEY = ("labelled_posts", "stop_words")
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -51,19 +55,44 @@ def table_path(data_dir: str, name: str) -> str:
     return posixpath.join(data_dir, f"{name}.parquet")
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A whole table. The declared schema saves the job that would infer it."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = False) -> DataFrame:
+    """A whole table. Ask to ``spread`` it over all cores if heavy work on each row follows."""
+    return read_parquet(Location(spark, table_path(data_dir, name)), name, spread)
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str, in_order: bool = False) -> DataFrame:
+def read_parquet(source: Location, name: str, spread: bool = False) -> DataFrame:
+    """The same for a table at any place. The declared schema saves the job that would infer it."""
+    rows = source.spark.read.schema(SCHEMAS[name]).parquet(source.path)
+    return _spread(rows, source, name) if spread else rows
+
+
+def stream_table(
+    spark: SparkSession, data_dir: str, name: str, spread: bool = False, in_order: bool = False
+) -> DataFrame:
     """A table as a stream. A large backlog comes in batches of bounded size, so a stop loses little work.
 
     Nothing promises that the files lie in offset order. A job that needs its rows ``in_order``
     therefore gets all that has arrived in one batch.
     """
+    source = Location(spark, table_path(data_dir, name))
     batch_bytes = None if in_order else spark.sparkContext.defaultParallelism * BATCH_BYTES_PER_CORE
-    return stream_parquet(Location(spark, table_path(data_dir, name)), SCHEMAS[name], batch_bytes=batch_bytes)
+    rows = stream_parquet(source, SCHEMAS[name], batch_bytes=batch_bytes)
+    return _spread(rows, source, name) if spread else rows
+
+
+def _spread(rows: DataFrame, source: Location, name: str) -> DataFrame:
+    """Shuffle the rows only if most cores would stay idle, as they do for a file of one row group."""
+    cores, stored = source.spark.sparkContext.defaultParallelism, read_parquet(source, name)
+    splits = stored.rdd.getNumPartitions()
+    if splits > cores:
+        return rows
+    # A split in which no row group starts is empty. Finding those reads the footers alone.
+    busy = stored.select(F.spark_partition_id()).distinct().count() if splits > 1 else 1
+    wanted = min(cores, source.size() // MIN_BYTES_PER_TASK)
+    if wanted < 2 * max(busy, 1):
+        return rows
+    # Dealing rows in turns would make Spark sort them first.
+    return rows.repartition(wanted) if name in _WITHOUT_KEY else rows.repartition(wanted, rows.columns[0])
 
 
 def stream_parquet(

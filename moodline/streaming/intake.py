@@ -10,7 +10,8 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from moodline.functions.json_text import parse_object
 from moodline.functions.text import TRACKED_KEYWORDS, keywords_in
-from moodline.operators.layout import evaluate_once, spread
+from moodline.operators.layout import evaluate_once
+from moodline.operators.lookup import lookup_join
 from moodline.operators.ordering import first_per_key, running_totals_in_order
 from moodline.operators.parsing import parse_messages, usable_posts
 from moodline.sources.files import Location
@@ -71,7 +72,7 @@ class CollectorJob(MicroBatchJob):
 
     def process(self, batch: Batch) -> None:
         """Log the matches with their keywords, then publish them."""
-        texts = evaluate_once(spread(batch.rows), "text", parse_object(F.col("payload"), "text string")["text"])
+        texts = evaluate_once(batch.rows, "text", parse_object(F.col("payload"), "text string")["text"])
         tracked = texts.withColumn("keywords", keywords_in(F.col("text"), self.keywords)).where(F.size("keywords") > 0)
         if self.flatten_lines:
             # An even number of backslashes before 'n' or 'r' is a backslash, not a line break.
@@ -114,11 +115,14 @@ class FirstDeliveriesJob(MicroBatchJob):
 
     def process(self, batch: Batch) -> None:
         """Append the posts with a new id and remember those ids."""
-        posts = usable_posts(parse_messages(spread(batch.rows))).where(F.col("post_id").isNotNull())
+        posts = usable_posts(parse_messages(batch.rows)).where(F.col("post_id").isNotNull())
         firsts = first_per_key(posts.select("post_id", "msg_offset", "arrived_at", "created_at", "text"), ["post_id"])
-        with cached(firsts) as candidates:
-            new = self._unseen(candidates, batch.number) if batch.number else candidates
-            self._seen.upsert(self._deliveries.append(new, batch.number), batch.number)
+        if batch.number:
+            with cached(firsts) as candidates:
+                new = self._deliveries.append(self._unseen(candidates, batch.number), batch.number)
+        else:
+            new = self._deliveries.append(firsts, batch.number)
+        self._seen.upsert(new, batch.number)
 
     def read(self) -> DataFrame:
         """The first delivery of every post so far."""
@@ -127,4 +131,6 @@ class FirstDeliveriesJob(MicroBatchJob):
     def _unseen(self, candidates: DataFrame, batch_no: int) -> DataFrame:
         lowest, highest = candidates.agg(F.min("post_id"), F.max("post_id")).first()
         seen = self._seen.read(before=batch_no).where(F.col("post_id").between(F.lit(lowest), F.lit(highest)))
-        return candidates.join(seen, "post_id", "left_anti")
+        # The history is filtered where it lies, so that only the repeats among it are shuffled.
+        repeats = lookup_join(seen, candidates.select("post_id"), ["post_id"], "left_semi", checkpoint=False)
+        return candidates.join(repeats, "post_id", "left_anti")

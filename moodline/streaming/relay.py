@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from moodline.functions.clock import MINUTE
 from moodline.functions.messages import DEEP_CHANNEL, parse_record_document, parse_record_line, record_document
-from moodline.operators.layout import evaluate_once, spread
+from moodline.operators.layout import evaluate_once
 from moodline.sources.files import Location
 from moodline.sources.stored import BatchTable
 from moodline.sources.tables import LOG_COLUMNS
@@ -39,7 +39,7 @@ class RelayJob(MicroBatchJob):
 
     def process(self, batch: Batch) -> None:
         """Parse the batch once for all outputs."""
-        with cached(spread(batch.rows).withColumn("record", parse_record_line(F.col("payload")))) as lines:
+        with cached(batch.rows.withColumn("record", parse_record_line(F.col("payload")))) as lines:
             self.process_lines(lines, batch)
 
     def process_lines(self, lines: DataFrame, batch: Batch) -> None:

@@ -9,13 +9,12 @@ from pyspark.sql import functions as F
 
 from moodline.functions.audience import is_english
 from moodline.functions.clock import STAMP_FORMAT, format_utc
-from moodline.functions.geo import point_location, point_or_unknown
+from moodline.functions.geo import POINT, is_position, point_location, point_or_unknown
 from moodline.functions.messages import DEEP_TAG, RECORD_FIELDS, RECORD_SEPARATOR, delimited_line, record_document
 from moodline.functions.polarity import polarity_of_label, polarity_of_probability
 from moodline.functions.text import without_line_feeds
 from moodline.models.bayes import BayesModel
 from moodline.models.interfaces import ProbabilityScorer
-from moodline.operators.layout import spread
 from moodline.operators.parsing import dead_letters, parse_messages, usable_posts
 from moodline.operators.sentences import SentenceScorer, with_longest_polarity, with_weighted_polarity
 from moodline.operators.tokens import Tokenizer
@@ -48,7 +47,7 @@ class RawTopicJob(MicroBatchJob):
     def process(self, batch: Batch) -> None:
         """Split the batch into posts and dead letters."""
         if_rejected = F.when(F.col("reason").isNotNull(), F.col("payload")).alias("payload")
-        parsed = parse_messages(spread(batch.rows))
+        parsed = parse_messages(batch.rows)
         with cached(parsed.select("msg_offset", "arrived_at", "reason", if_rejected, *self.POST_COLUMNS)) as messages:
             self.unreadable.append(dead_letters(messages), batch.number)
             self.process_posts(usable_posts(messages), batch)
@@ -151,8 +150,8 @@ class GeoSentimentJob(MicroBatchJob):
 
     def narrow(self, stream: DataFrame) -> DataFrame:
         """Located English posts."""
-        posts = stream.where(F.col("text").isNotNull() & is_english()).withColumn("point", point_location())
-        return posts.where(F.col("point").isNotNull()).select(
+        posts = stream.where(F.col("text").isNotNull() & is_english() & is_position(F.col(POINT)))
+        return posts.withColumn("point", point_location()).select(
             "msg_offset", "arrived_at", "post_id", "author.screen_name", "text", "point.latitude", "point.longitude"
         )
 

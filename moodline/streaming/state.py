@@ -81,6 +81,7 @@ class RunningCounters:
         earliest = F.lit(added.agg(F.min("step")).first()[0])
         stored = self._table.read(before=batch_no)
         later = stored.where(F.col("step") >= earliest).select("step", *self._conditions, F.lit(False).alias("is_base"))
-        before = stored.where(F.col("step") < earliest).orderBy(F.desc("step")).limit(1)
+        base_step = stored.where(F.col("step") < earliest).agg(F.max("step")).first()[0]
+        before = stored.where(F.col("step") == F.lit(base_step))
         so_far = (F.col(f"{name}_so_far").alias(name) for name in self._conditions)
         return later.unionByName(before.select("step", *so_far, F.lit(True).alias("is_base")))

@@ -10,7 +10,6 @@ from moodline.functions.clock import MINUTE, interval_start
 from moodline.functions.messages import delimited_line, follower_counts_line, language_counts_json
 from moodline.functions.polarity import MOODS, mood_counts
 from moodline.operators.count_windows import CountWindows, category_no
-from moodline.operators.layout import spread
 from moodline.operators.ordering import share_of_total
 from moodline.operators.parsing import BATCH_SECONDS, locate
 from moodline.operators.sentences import SentenceScorer, with_weighted_polarity
@@ -70,7 +69,7 @@ class LanguageMoodJob(MicroBatchJob):
 
     def process(self, batch: Batch) -> None:
         """Score the posts and count them into their language's windows."""
-        scored = with_weighted_polarity(spread(batch.rows), F.col("text"), self.scorer)
+        scored = with_weighted_polarity(batch.rows, F.col("text"), self.scorer)
         mood_no = category_no(F.col("polarity"), list(MOODS.values()))
         with cached(scored.select("lang_group", "msg_offset", "arrived_at", mood_no)) as moods:
             self._windows.advance(moods, batch.number)
@@ -97,7 +96,7 @@ class IntervalMoodJob(MicroBatchJob):
 
     def process(self, batch: Batch) -> None:
         """Add the batch's counts to their intervals."""
-        scored = with_weighted_polarity(spread(batch.rows), F.col("text"), self.scorer)
+        scored = with_weighted_polarity(batch.rows, F.col("text"), self.scorer)
         verdicts = scored.withColumn("polarity", F.when(F.col("text").isNotNull(), F.col("polarity")))
         counts = verdicts.groupBy("batch_start").agg(F.count("*").alias("received"), *mood_counts())
         self._counts.upsert(counts, batch.number)
@@ -164,7 +163,7 @@ class FrequentTermsJob(MicroBatchJob):
 
     def process(self, batch: Batch) -> None:
         """Merge the batch into the previous summary."""
-        tokens = self.tokenizer.tokenize(spread(batch.rows), F.col("text"))
+        tokens = self.tokenizer.tokenize(batch.rows, F.col("text"))
         uses = tokens.select(F.explode_outer("tokens").alias("token")).dropna()
         counts = uses.groupBy("token").agg(F.count("*").alias("estimate"))
         with_total = counts.select(F.explode(F.array("token", F.lit(None))).alias("token"), "estimate")

@@ -14,6 +14,7 @@ from moodline.operators.ordering import expand_range, running_totals, running_to
 from moodline.operators.sentences import LexiconScorer, ModelScorer, with_longest_polarity, with_sentences
 from moodline.operators.statistics import exact_quantiles
 from moodline.operators.tokens import Tokenizer
+from moodline.session import BROADCAST_LIMIT
 from moodline.sources.tables import read_table
 from tests.support import assert_same_rows, group_rows, rows_of
 
@@ -105,12 +106,23 @@ def test_an_unknown_bin_rule_is_refused(skewed):
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_lookup_too_large_to_broadcast_equals_a_plain_join(cramped_spark, monkeypatch, how):
-    monkeypatch.setattr("moodline.operators.lookup.HOT_KEYS", 3)
+    monkeypatch.setattr("moodline.operators.lookup.ROWS_PER_SALT", 20)
     rows = cramped_spark.range(300).selectExpr("id", "CASE id % 4 WHEN 0 THEN 8 WHEN 1 THEN NULL ELSE id END AS key")
     table = cramped_spark.range(0, 200, 2).selectExpr("id AS key", "-id AS value")
     assert_same_rows(rows_of(lookup_join(rows, table, ["key"], how)), rows_of(rows.join(table, "key", how)))
 
 
+def test_identical_rows_of_a_hot_key_meet_a_large_table_in_many_tasks(spark, monkeypatch):
+    monkeypatch.setattr("moodline.operators.lookup.ROWS_PER_SALT", 20)
+    session = spark.newSession()
+    session.conf.set(BROADCAST_LIMIT, "0")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    copies = session.range(400, numPartitions=20).selectExpr("id DIV 1000 AS key")
+    joined = lookup_join(copies, session.range(5).toDF("key"), ["key"])
+    per_task = [row["count"] for row in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == 400 and max(per_task) <= 400 / 3
+
+
 def test_word_lists_too_long_for_the_plan_give_the_same_result(spark, awkward_dir):
     posts = read_table(spark, awkward_dir, "posts").select("msg_offset", "text")
 
