@@ -43,7 +43,7 @@ def kmeans_per_group(
         state = state.where("settled").unionByName(_settle(remaining, unsettled, group, k, tolerance))
 
     joined = lookup_join(points, state, [group])
-    assigned = evaluate_once(joined, "cluster_no", _nearest("cut"))
+    assigned = evaluate_once(joined, "cluster_no", _nearest("cut", k))
     centre = F.col("means")[F.col("cluster_no")]
     return assigned.select(
         *points.columns,
@@ -59,9 +59,10 @@ def _squared_distance(centre: Column) -> Column:
     return across * across + up * up
 
 
-def _nearest(centres: str) -> Column:
-    ranked = F.transform(centres, lambda centre, at: F.struct(_squared_distance(centre), at.alias("at")))
-    return F.array_min(ranked)["at"]
+def _nearest(centres: str, k: int) -> Column:
+    """The number of the nearest of up to ``k`` centres, the lowest on ties; null without any."""
+    distances = [_squared_distance(F.get(centres, number)) for number in range(k)]
+    return (F.array_position(F.array(*distances), F.array_min(F.array(*distances))) - 1).cast("int")
 
 
 def _start(points: DataFrame, group: str, key: str, k: int, seed: int, sample_size: int) -> DataFrame:
@@ -98,10 +99,10 @@ def _settle(points: DataFrame, state: DataFrame, group: str, k: int, tolerance:
 
 def _lloyd_step(points: DataFrame, state: DataFrame, group: str, k: int, tolerance: float) -> DataFrame:
     """Assign by ``means``. Where few points move, the old state was settled; elsewhere advance it."""
-    assigned = evaluate_once(lookup_join(points, state, [group]), "side", _nearest("means"))
+    assigned = evaluate_once(lookup_join(points, state, [group]), "side", _nearest("means", k))
     clusters = assigned.groupBy(group, "side").agg(
         F.count("*").alias("size"),
-        F.count_if(F.col("side") != _nearest("cut")).alias("moved"),
+        F.count_if(F.col("side") != _nearest("cut", k)).alias("moved"),
         F.array(F.avg("x"), F.avg("y")).alias("mean"),
         F.expr(
             "CASE WHEN min(x) < max(x) THEN array(max(x), avg(y)) WHEN min(y) < max(y) THEN array(avg(x), max(y)) END"

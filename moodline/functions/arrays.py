@@ -14,21 +14,16 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
-def map_segments(opens: Column, describe: Callable[[Column, Column], Column]) -> Column:
-    """``describe(start, length)`` for every segment of an array, given which of its elements open one."""
-    # The array's end is one more opening, and so gives the last segment its length.
-    bounds = F.array_compact(F.transform(F.array_append(opens, True), lambda is_open, at: F.when(is_open, at)))
-
-    def describe_all(edges: Column) -> Column:
-        starts = F.slice(edges, 1, F.size(edges) - 1)
-        return F.transform(starts, lambda start, number: describe(start, edges[number + 1] - start))
-
-    return let(bounds, describe_all)
-
-
 def map_runs(keys: Column, describe: Callable[[Column, Column], Column]) -> Column:
     """``describe(start, length)`` for every run of equal neighbours in ``keys``, counting from 0."""
-    return map_segments(F.transform(keys, lambda key, at: ~key.eqNullSafe(F.get(keys, at - 1))), describe)
+    openings = F.transform(keys, lambda key, at: F.when(~key.eqNullSafe(F.get(keys, at - 1)), at))
+
+    def describe_all(starts: Column) -> Column:
+        return F.transform(
+            starts, lambda start, run: describe(start, F.coalesce(F.get(starts, run + 1), F.size(keys)) - start)
+        )
+
+    return let(F.array_compact(openings), describe_all)
 
 
 def is_finite_vector(vector: Column, width: int) -> Column:

@@ -11,42 +11,30 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from moodline.functions.arrays import let, map_segments
 from moodline.functions.text import vector_words
 
-CLAUSE_BREAK = r"[,;:]+\s|\s[-–—]+\s|[()\n]"
+CLAUSE_BREAK = r"[,;:]\s|\s[-–—]++\s|[()\n]"
 
-# What ends a phrase, a clause and a sentence in a flat list of words. No word holds these marks.
-CLOSING_MARKS = ("|", ",", ".")
+# What ends a phrase, the last phrase of a clause and the last of a sentence. No word holds a bracket.
+CLOSING_MARKS = (")", "))", ")))")
 
 
 def parse_tree(sentence: Column, function_words: Sequence[str]) -> Column:
-    """The sentence as an array of clauses, each an array of phrases, each an array of words."""
+    """The sentence in brackets, like '(((a fine film) (of its kind)) ((but too long)))'."""
 
-    def phrases(words: Column) -> Column:
-        def cut(is_function: Column) -> Column:
-            opens = F.transform(is_function, lambda own, at: (at == 0) | (own & ~F.get(is_function, at - 1)))
-            return map_segments(opens, lambda start, length: F.slice(words, start + 1, length))
+    def phrases(clause: Column) -> Column:
+        # Bars enclose every function word; those that follow another, or lead the clause, open no phrase.
+        barred = F.transform(
+            vector_words(clause),
+            lambda word: F.when(word.isin(*function_words), F.concat(F.lit("|"), word, F.lit("|"))).otherwise(word),
+        )
+        joined = F.replace(F.array_join(barred, " "), F.lit("| |"), F.lit(" "))
+        return F.replace(F.replace(joined, F.lit(" |"), F.lit(") (")), F.lit("|"))
 
-        return let(F.transform(words, lambda word: word.isin(*function_words)), cut)
+    clauses = F.array_remove(F.transform(F.split(sentence, CLAUSE_BREAK), phrases), "")
+    return F.concat(F.lit("((("), F.array_join(clauses, ")) (("), F.lit(")))"))
 
-    clauses = F.transform(F.split(sentence, CLAUSE_BREAK), lambda clause: vector_words(clause))
-    return F.transform(F.filter(clauses, lambda words: F.size(words) > 0), phrases)
 
-
-def flat_trees(trees: Column) -> Column:
-    """The words of an array of parse trees, with a closing mark behind every phrase, clause and sentence."""
-
-    def closed(nodes: Column, depth: int) -> Column:
-        def contents(node: Column) -> Column:
-            return F.array_append(closed(node, depth - 1) if depth else node, CLOSING_MARKS[depth])
-
-        return F.flatten(F.transform(nodes, contents))
-
-    return closed(trees, len(CLOSING_MARKS) - 1)
-
-
-def bracketed(tree: Column, depth: int = len(CLOSING_MARKS) - 1) -> Column:
-    """A parse tree as text, like '(((a fine film) (of its kind)) ((but too long)))'."""
-    parts = F.transform(tree, lambda child: bracketed(child, depth - 1)) if depth else tree
-    return F.concat(F.lit("("), F.array_join(parts, " "), F.lit(")"))
+def tree_tokens(trees: Column) -> Column:
+    """The words and closing marks of an array of parse trees, in order."""
+    return F.regexp_extract_all(F.array_join(trees, " "), F.lit(r"[^ ()]++|\)++"), 0)

@@ -1,4 +1,4 @@
-"""Term frequencies of one text, plain and hashed into a vector of fixed width."""
+"""The term frequencies of one text, hashed into a vector of fixed width."""
 
 from __future__ import annotations
 
@@ -10,17 +10,6 @@ from moodline.functions.arrays import let, map_runs
 FEATURE_WIDTH = 1 << 20
 
 
-def term_counts(tokens: Column) -> Column:
-    """``array<struct<token, occurrences>>`` with one entry per distinct token."""
-
-    def count(ordered: Column) -> Column:
-        return map_runs(
-            ordered, lambda start, length: F.struct(ordered[start].alias("token"), length.alias("occurrences"))
-        )
-
-    return let(F.sort_array(tokens), count)
-
-
 def hashed_terms(tokens: Column, width: int = FEATURE_WIDTH) -> Column:
     """``array<struct<slot_no, tokens>>``: the token uses that fall into each slot, by rising slot.
 

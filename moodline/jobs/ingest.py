@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 from moodline.operators.lookup import lookup_join
 from moodline.operators.parsing import (
     dead_letters,
+    in_batches,
     judge_batches,
     label_reviews,
     parse_labelled_lines,
     parse_messages,
-    stamp_batches,
 )
 from moodline.sources.files import Location
 from moodline.sources.stored import Versions
@@ -27,9 +27,9 @@ def quarantine_messages(messages: DataFrame, output: Location) -> DataFrame:
 
 def accept_clean_batches(messages: DataFrame, output: Location) -> DataFrame:
     """Write each batch's fate to ``batches``, and to ``accepted`` the messages of the flawless ones."""
-    fates = Versions(output / "batches").write(judge_batches(stamp_batches(messages)))
-    rejected = fates.where("NOT accepted").select("batch_stamp")
-    accepted = lookup_join(stamp_batches(messages), rejected, ["batch_stamp"], "left_anti", checkpoint=False)
+    fates = Versions(output / "batches").write(judge_batches(in_batches(messages)))
+    rejected = fates.where("NOT accepted").select("batch_start")
+    accepted = lookup_join(in_batches(messages), rejected, ["batch_start"], "left_anti", checkpoint=False)
     Versions(output / "accepted").write(accepted)
     return fates
 

@@ -39,14 +39,19 @@ class Lstm:
         network.bias[: 2 * units] = np.concatenate([-memory, memory])
         return network
 
-    def probabilities(self, steps: Iterable[np.ndarray], texts: int) -> np.ndarray:
-        """The probability that each text is positive."""
-        return _sigmoid(self._forward(steps, texts) @ self.output + self.output_bias)
+    def read(self, vectors: np.ndarray) -> np.ndarray:
+        """What each word adds to the gates. It does not depend on the state, so all words are read at once."""
+        return vectors @ self.reading + self.bias
+
+    def probabilities(self, readings: Iterable[np.ndarray], texts: int) -> np.ndarray:
+        """The probability that each text is positive, from steps that have been ``read``."""
+        return _sigmoid(self._forward(readings, texts) @ self.output + self.output_bias)
 
     def gradient(self, steps: Sequence[np.ndarray], is_positive: np.ndarray) -> np.ndarray:
         """The gradient of the mean cross-entropy, laid out like ``flat``."""
-        history: list[tuple[np.ndarray, ...]] = []
-        final = self._forward(steps, len(is_positive), history)
+        words, history = np.vstack(steps), []
+        readings = np.split(self.read(words), np.cumsum([len(step) for step in steps[:-1]], dtype=int))
+        final = self._forward(readings, len(is_positive), history)
         miss = ((_sigmoid(final @ self.output + self.output_bias) - is_positive) / len(final)).astype(final.dtype)
         to_hidden, to_cell, to_gates = np.outer(miss, self.output), np.zeros_like(final), []
         for _, cell_before, admit, keep, reveal, candidate, squashed in reversed(history):
@@ -63,16 +68,16 @@ class Lstm:
 
         all_gates = np.vstack(to_gates[::-1])
         slope = Lstm(self.width, self.units, np.empty_like(self.flat))
-        slope.reading[:] = np.vstack(steps).T @ all_gates
+        slope.reading[:] = words.T @ all_gates
         slope.recurrent[:] = np.vstack([hidden_before for hidden_before, *_ in history]).T @ all_gates
         slope.bias[:], slope.output[:], slope.output_bias[:] = all_gates.sum(axis=0), miss @ final, miss.sum()
         return slope.flat
 
-    def _forward(self, steps: Iterable[np.ndarray], texts: int, history: list | None = None) -> np.ndarray:
+    def _forward(self, readings: Iterable[np.ndarray], texts: int, history: list | None = None) -> np.ndarray:
         hidden, cell = np.zeros((2, texts, self.units), self.flat.dtype)
-        for vectors in steps:
-            count = len(vectors)
-            gates = vectors @ self.reading + hidden[:count] @ self.recurrent + self.bias
+        for reading in readings:
+            count = len(reading)
+            gates = reading + hidden[:count] @ self.recurrent
             admit, keep, reveal = np.hsplit(_sigmoid(gates[:, : -self.units]), 3)
             candidate = np.tanh(gates[:, -self.units :])
             new_cell = keep * cell[:count] + admit * candidate

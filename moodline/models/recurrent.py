@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -73,11 +73,12 @@ class RecurrentScorer:
         shared = self._shared
 
         def score(sequences: Sequences) -> pa.Array:
-            network, order = Lstm(*shared.value), sequences.longest_first()
+            network, order, used = Lstm(*shared.value), sequences.longest_first(), sequences.compact()
+            readings = replace(used, vectors=network.read(used.vectors))
             p_positive = np.empty(len(order))
             for start in range(0, len(order), _SCORING_BATCH):
                 texts = order[start : start + _SCORING_BATCH]
-                p_positive[texts] = network.probabilities(sequences.steps(texts), len(texts))
+                p_positive[texts] = network.probabilities(readings.steps(texts), len(texts))
             fields = [pa.array(sequences.lengths, pa.int32()), p_positive]
             return pa.StructArray.from_arrays(fields, ["known_words", "p_positive"])
 

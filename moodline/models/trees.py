@@ -12,10 +12,10 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from moodline.functions.phrases import CLOSING_MARKS, flat_trees, parse_tree
+from moodline.functions.phrases import CLOSING_MARKS, parse_tree, tree_tokens
 from moodline.models.averaging import TrainingPlan, train_by_averaging
 from moodline.models.network_files import load_arrays, save_arrays
 from moodline.models.recursive import Forest, RecursiveNetwork
@@ -39,8 +39,8 @@ class TreeModel:
         cls, sentences: DataFrame, vectors: WordTable, function_words: Sequence[str], plan: TrainingPlan = TREE_PLAN
     ) -> TreeModel:
         """Fit rows with a unique ``example_id``, a ``sentence`` and its ``sentence_class`` from 0 to 4."""
-        table = _with_closing_marks(vectors)
-        words = flat_trees(F.array(parse_tree(F.col("sentence"), function_words)))
+        table = vectors.with_marks(CLOSING_MARKS)
+        words = tree_tokens(F.array(parse_tree(F.col("sentence"), function_words)))
         examples = table.encode(sentences, words, limit=None).select("example_id", "encoded", "sentence_class")
         decode, width = table.decoder(limit=None), table.width
 
@@ -79,8 +79,8 @@ class TreeScorer:
     def __init__(self, model: TreeModel, vectors: WordTable):
         network = model.network
         self._shared = vectors.entries.sparkSession.sparkContext.broadcast((network.width, network.units, network.flat))
-        self._table = _with_closing_marks(vectors)
-        self._trees: Column = F.transform("sentences", lambda sentence: parse_tree(sentence, model.function_words))
+        self._table = vectors.with_marks(CLOSING_MARKS)
+        self._trees = F.transform("sentences", lambda sentence: parse_tree(sentence, model.function_words))
 
     def classify(self, rows: DataFrame) -> DataFrame:
         """Add ``classes`` for ``sentences``."""
@@ -92,36 +92,28 @@ class TreeScorer:
 
         def judge(sequences: Sequences) -> pa.Array:
             probabilities = RecursiveNetwork(*shared.value).probabilities(_forest(sequences))
-            counts = np.bincount(sequences.owners()[_depths(sequences) == len(CLOSING_MARKS)], minlength=len(sequences))
+            ends_sentence = _depths(sequences.compact()) == len(CLOSING_MARKS)
+            counts = np.bincount(sequences.owners()[ends_sentence], minlength=len(sequences))
             classes = ragged_lists(counts, pa.array(probabilities.argmax(axis=1), pa.int32()))
             confidences = ragged_lists(counts, pa.array(probabilities.max(axis=1), pa.float64()))
             return pa.StructArray.from_arrays([classes, confidences], ["classes", "confidences"])
 
         parsed = evaluate_once(rows, "trees", self._trees)
         columns = "classes array<int>, confidences array<double>"
-        return self._table.apply(parsed, flat_trees(F.col("trees")), None, columns, judge)
-
-
-def _with_closing_marks(vectors: WordTable) -> WordTable:
-    """Make the marks known words, so that they stay in a text while its unknown words are dropped."""
-    marks = vectors.entries.sparkSession.tvf.explode(F.lit(list(CLOSING_MARKS))).toDF("word")
-    blank = F.array_repeat(F.lit(0).cast("float"), vectors.width)
-    words = vectors.entries.where(~F.col("word").isin(*CLOSING_MARKS))
-    return WordTable(words.unionByName(marks.withColumn("vec", blank)), vectors.width)
+        return self._table.apply(parsed, tree_tokens(F.col("trees")), None, columns, judge)
 
 
 def _depths(sequences: Sequences) -> np.ndarray:
-    """For every entry: 0 for a word, else the level of the node that it closes."""
-    marks = pc.index_in(sequences.words.take(sequences.ids), value_set=pa.array(CLOSING_MARKS))
-    return marks.fill_null(-1).to_numpy() + 1
+    """For every entry: 0 for a word, else the number of levels that it closes."""
+    marks = pc.index_in(sequences.words, value_set=pa.array(CLOSING_MARKS))
+    return marks.fill_null(-1).to_numpy()[sequences.ids] + 1
 
 
 def _forest(sequences: Sequences) -> Forest:
     """Rebuild the trees: a node's parent is the next one that closes on the level above."""
-    depths = _depths(sequences)
-    levels = [
-        (np.cumsum(depths == level + 1)[depths == level], np.count_nonzero(depths == level + 1))
-        for level in range(len(CLOSING_MARKS))
-    ]
-    used, leaves = np.unique(sequences.ids[depths == 0], return_inverse=True)
-    return Forest(sequences.vectors[used], leaves, levels)
+    sequences = sequences.compact()
+    depths, levels = _depths(sequences), []
+    for level in range(len(CLOSING_MARKS)):
+        nodes, closes_parent = depths >= level if level else depths == 0, depths > level
+        levels.append(((np.cumsum(closes_parent) - closes_parent)[nodes], np.count_nonzero(closes_parent)))
+    return Forest(sequences.vectors, sequences.ids[depths == 0], levels)

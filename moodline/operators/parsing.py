@@ -79,19 +79,19 @@ def locate(posts: DataFrame) -> DataFrame:
     return located.select(*posts.columns, "_location.*", F.unix_millis("created_at").alias("epoch_ms"))
 
 
-def stamp_batches(messages: DataFrame, seconds: int = BATCH_SECONDS) -> DataFrame:
-    """The non-empty messages with the ``batch_stamp`` of the interval in which they arrived."""
-    stamp = format_utc(interval_start("arrived_at", seconds), STAMP_FORMAT)
-    return messages.where(F.col("payload") != "").withColumn("batch_stamp", stamp)
+def in_batches(messages: DataFrame, seconds: int = BATCH_SECONDS) -> DataFrame:
+    """The non-empty messages with the ``batch_start`` of the interval in which they arrived."""
+    return messages.where(F.col("payload") != "").withColumn("batch_start", interval_start("arrived_at", seconds))
 
 
-def judge_batches(stamped: DataFrame) -> DataFrame:
-    """One row per batch: it is ``accepted`` only if every message in it is a JSON object."""
+def judge_batches(batched: DataFrame) -> DataFrame:
+    """One row per batch, with its ``batch_stamp``: it is ``accepted`` only if every message is a JSON object."""
     bad_offset = F.when(~is_object(F.col("payload")), F.col("msg_offset"))
     counts = (
-        evaluate_once(stamped, "bad_offset", bad_offset)
-        .groupBy("batch_stamp")
+        evaluate_once(batched, "bad_offset", bad_offset)
+        .groupBy("batch_start")
         .agg(
+            format_utc(F.col("batch_start"), STAMP_FORMAT).alias("batch_stamp"),
             F.count("*").alias("message_count"),
             F.count("bad_offset").alias("malformed"),
             F.min("bad_offset").alias("first_bad_offset"),

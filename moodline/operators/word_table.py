@@ -49,6 +49,11 @@ class Sequences:
         lengths, skipped = self.lengths[start : start + count], self.lengths[:start].sum()
         return Sequences(lengths, self.ids[skipped : skipped + lengths.sum()], self.words, self.vectors)
 
+    def compact(self) -> Sequences:
+        """The same texts with only the words that they use, so that work per word is done once for each."""
+        used, ids = np.unique(self.ids, return_inverse=True)
+        return Sequences(self.lengths, ids, self.words.take(used), self.vectors[used])
+
     def steps(self, texts: np.ndarray) -> Iterator[np.ndarray]:
         """For texts ordered from long to short: per step, the vectors of those that have not ended."""
         starts = (np.cumsum(self.lengths) - self.lengths)[texts]
@@ -69,12 +74,22 @@ class WordTable:
     def __init__(self, entries: DataFrame, width: int):
         self.entries = entries.select("word", "vec")
         self.width = width
+        self._with_marks: dict[tuple[str, ...], WordTable] = {}
 
     @classmethod
     def of_vectors(cls, word_vectors: DataFrame, width: int = VECTOR_WIDTH) -> WordTable:
         """The words of an embedding table whose vector is complete and finite."""
         return cls(word_vectors.where(is_finite_vector(F.col("vec"), width)), width)
 
+    def with_marks(self, marks: tuple[str, ...]) -> WordTable:
+        """The table with zero vectors for the marks, so that they stay in a text whose unknown words go."""
+        if marks not in self._with_marks:
+            blank = F.array_repeat(F.lit(0), self.width).cast(self.entries.schema["vec"].dataType)
+            added = self.entries.sparkSession.tvf.explode(F.lit(list(marks))).toDF("word").withColumn("vec", blank)
+            words = self.entries.where(~F.col("word").isin(*marks))
+            self._with_marks[marks] = WordTable(words.unionByName(added), self.width)
+        return self._with_marks[marks]
+
     def known_words(self, rows: DataFrame, words: Column, limit: int | None = None) -> DataFrame:
         """Add ``known``: the words that the table holds, or the first ``limit`` of them."""
 

@@ -12,9 +12,8 @@ from moodline.clustering.points import PointSet
 from moodline.functions.arrays import is_finite_vector
 from moodline.operators.word_table import VECTOR_WIDTH, WordTable
 from moodline.plans.audience import post_locations
-from moodline.plans.inputs import work_folder
+from moodline.plans.inputs import load_points, work_folder
 from moodline.plans.reviews import review_mean_vectors
-from moodline.plans.series import numeric_rows_clean
 from moodline.sources.stored import Versions
 from moodline.sources.tables import read_table
 
@@ -80,7 +79,7 @@ def bisecting_kmeans_steps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def kmeans_per_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """The points of every chart series in three clusters of its own."""
-    points = numeric_rows_clean(spark, data_dir)
+    points = load_points(spark, data_dir)
     return kmeans_per_group(points, "series_id", "point_id", CLUSTERS_PER_SERIES).drop("x", "y")
 
 

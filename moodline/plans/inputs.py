@@ -13,6 +13,7 @@ from moodline.models.recurrent import RecurrentModel
 from moodline.models.trees import TreeScorer
 from moodline.operators.parsing import label_reviews
 from moodline.operators.sentences import LexiconScorer, SentenceScorer
+from moodline.operators.statistics import numeric_rows
 from moodline.operators.tokens import Tokenizer
 from moodline.operators.word_table import WordTable
 from moodline.sources.files import Location
@@ -46,6 +47,11 @@ def load_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     return label_reviews(read_table(spark, data_dir, "review_files", spread=True))
 
 
+def load_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The chart points that are pairs of numbers, laid out for heavy work on each."""
+    return numeric_rows(read_table(spark, data_dir, "chart_points", spread=True), ["x", "y"])
+
+
 def load_tokenizer(spark: SparkSession, data_dir: str) -> Tokenizer:
     """A tokenizer with the folder's stop list."""
     return Tokenizer(read_table(spark, data_dir, "stop_words"))

@@ -65,7 +65,7 @@ def post_dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def post_parse_strict(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accept only the 15-second batches without a malformed message, and report every batch's fate."""
-    return accept_clean_batches(_raw_posts(spark, data_dir), work_folder(spark, "strict-batches"))
+    return accept_clean_batches(_raw_posts(spark, data_dir), work_folder(spark, "strict-batches")).drop("batch_start")
 
 
 def json_schema_discovery(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from moodline.functions.arrays import let
 from moodline.functions.messages import DEEP_CHANNEL, SENTIMENT_CHANNEL
-from moodline.functions.phrases import bracketed
 from moodline.functions.polarity import polarity_of_class, polarity_of_label
 from moodline.functions.text import split_sentences
 from moodline.jobs.exports import export_daily_scores, read_daily_scores
@@ -130,7 +129,7 @@ def parse_tree_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
         "msg_offset",
         (F.col("place") + 1).alias("sentence_no"),
         F.col("own.sentences").alias("sentence"),
-        bracketed(F.col("own.trees")).alias("parse_tree"),
+        F.col("own.trees").alias("parse_tree"),
         F.col("own.classes").alias("sentence_class"),
         F.col("own.confidences").alias("confidence"),
     )

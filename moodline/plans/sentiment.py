@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from moodline.functions.audience import follower_level, is_english, language_group
 from moodline.functions.clock import HOUR, MINUTE, interval_no, interval_start
 from moodline.functions.polarity import MOODS, mood_counts
-from moodline.functions.terms import term_counts
 from moodline.functions.text import keywords_in
 from moodline.jobs.exports import export_term_vectors
 from moodline.operators.layout import evaluate_once
@@ -36,8 +35,14 @@ def hashed_term_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write a sparse term vector per post, and show the slot and value behind each of its tokens."""
     posts = read_table(spark, data_dir, "posts", spread=True)
     vectors = export_term_vectors(posts, load_tokenizer(spark, data_dir), work_folder(spark, "term-vectors"))
-    terms, slot_value = F.inline(term_counts(F.col("tokens"))), F.size("tokens").alias("slot_value")
-    return vectors.select("msg_offset", F.inline("slots")).select("msg_offset", terms, "slot_no", slot_value)
+    slots = vectors.select("msg_offset", F.inline("slots"))
+    return slots.withColumn("token", F.explode(F.array_distinct("tokens"))).selectExpr(
+        "msg_offset",
+        "token",
+        "size(tokens) - size(array_remove(tokens, token)) AS occurrences",
+        "slot_no",
+        "size(tokens) AS slot_value",
+    )
 
 
 def sentence_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,9 +69,13 @@ def top_terms_by_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     posts = posts_with_text(spark, data_dir).where(F.col("created_at").isNotNull() & is_english())
     tokens = load_tokenizer(spark, data_dir).tokenize(_with_polarity(posts, data_dir), F.col("text"))
     hour_start = interval_start("created_at", HOUR).alias("hour_start")
-    terms = tokens.select(hour_start, "polarity", F.inline(term_counts(F.col("tokens"))))
+    # A post's distinct tokens follow all its uses, so that one aggregate counts both uses and posts.
+    both = F.concat("tokens", F.array_distinct("tokens")).alias("both")
+    listed = tokens.select(hour_start, "polarity", F.size("tokens").alias("uses"), both)
+    terms = listed.select("*", F.posexplode_outer("both").alias("place", "token")).where(F.col("token").isNotNull())
     counts = terms.groupBy("hour_start", "polarity", "token").agg(
-        F.sum("occurrences").alias("occurrences"), F.count("*").alias("post_count")
+        F.count_if(F.col("place") < F.col("uses")).alias("occurrences"),
+        F.count_if(F.col("place") >= F.col("uses")).alias("post_count"),
     )
     top = top_per_key(counts, ["hour_start", "polarity"], [F.desc("occurrences"), "token"], TOP_TERMS, "rank_no")
     return top.select("hour_start", "polarity", "rank_no", "token", "occurrences", "post_count")

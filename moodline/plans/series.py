@@ -11,6 +11,7 @@ from moodline.operators.histogram import BIN_RULES, choose_bins, histogram
 from moodline.operators.layout import evaluate_once
 from moodline.operators.regression import fit_curves, fitted_points, rank_curves
 from moodline.operators.statistics import exact_quantiles, numeric_rows, summarize
+from moodline.plans.inputs import load_points
 from moodline.sources.tables import read_table
 
 SERIES = ("series_id",)
@@ -76,18 +77,18 @@ def regression_logarithmic(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def regression_polynomial(spark: SparkSession, data_dir: str) -> DataFrame:
     """The least-squares polynomials of order 2 and 3 of each series."""
-    fits = fit_curves(numeric_rows_clean(spark, data_dir), SERIES, [polynomial(2), polynomial(3)])
+    fits = fit_curves(load_points(spark, data_dir), SERIES, [polynomial(2), polynomial(3)])
     coefficients = (f"get(coefficients, {power}) AS c{power}" for power in range(4))
     return fits.selectExpr(*SERIES, "size(coefficients) - 1 AS poly_order", "point_count", *coefficients, "expression")
 
 
 def regression_fitted_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every point's fitted value and residual under each of the five methods."""
-    fitted = fitted_points(numeric_rows_clean(spark, data_dir), SERIES, list(METHODS.values()))
+    fitted = fitted_points(load_points(spark, data_dir), SERIES, list(METHODS.values()))
     return fitted.select("point_id", "method_name", *SERIES, "x", "y", "fitted", "residual")
 
 
 def regression_method_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five methods ranked by error on the points of each series that all of them can use."""
-    points = numeric_rows_clean(spark, data_dir).where("x > 0 AND y > 0")
+    points = load_points(spark, data_dir).where("x > 0 AND y > 0")
     return rank_curves(points, SERIES, list(METHODS.values()), min_distinct_x=5)

@@ -89,7 +89,7 @@ def _spread(rows: DataFrame, source: Location, name: str) -> DataFrame:
     # A split in which no row group starts is empty. Finding those reads the footers alone.
     busy = stored.select(F.spark_partition_id()).distinct().count() if splits > 1 else 1
     wanted = min(cores, source.size() // MIN_BYTES_PER_TASK)
-    if wanted < 2 * max(busy, 1):
+    if wanted <= 2 * max(busy, 1):
         return rows
     # Dealing rows in turns would make Spark sort them first.
     return rows.repartition(wanted) if name in _WITHOUT_KEY else rows.repartition(wanted, rows.columns[0])

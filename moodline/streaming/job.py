@@ -145,9 +145,15 @@ class ArrivalWindowJob(StreamJob):
 
 
 @contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep rows for the several outputs of one batch. Their lineage stays, so a lost block is recomputed."""
+def cached(rows: DataFrame, eager: bool = False) -> Iterator[DataFrame]:
+    """Keep rows for the several outputs of one batch. Their lineage stays, so a lost block is recomputed.
+
+    Be ``eager`` if the first action reads them in several places, which would race to compute them.
+    """
     try:
-        yield rows.persist()
+        rows.persist()
+        if eager:
+            rows.write.format("noop").mode("append").save()
+        yield rows
     finally:
         rows.unpersist()

@@ -57,7 +57,7 @@ class RunningCounters:
         counts = rows.groupBy(interval_no("arrived_at", self._step_seconds).alias("step")).agg(
             *(F.count_if(condition).alias(name) for name, condition in self._conditions.items())
         )
-        with cached(counts) as added:
+        with cached(counts, eager=True) as added:
             steps = added.withColumn("is_base", F.lit(False))
             if batch_no:
                 steps = steps.unionByName(self._affected(added, batch_no))

@@ -71,7 +71,7 @@ class LanguageMoodJob(MicroBatchJob):
         """Score the posts and count them into their language's windows."""
         scored = with_weighted_polarity(batch.rows, F.col("text"), self.scorer)
         mood_no = category_no(F.col("polarity"), list(MOODS.values()))
-        with cached(scored.select("lang_group", "msg_offset", "arrived_at", mood_no)) as moods:
+        with cached(scored.select("lang_group", "msg_offset", "arrived_at", mood_no), eager=True) as moods:
             self._windows.advance(moods, batch.number)
 
     def read(self) -> DataFrame:

@@ -145,8 +145,8 @@ def test_rejected_messages_are_counted_and_only_clean_batches_are_kept(spark, ru
     options = ["--messages", table_path(sample_dir, "raw_posts"), "--output", tmp_path]
     reasons = Counter(row["reason"] for row in sql_rows(sample_dir, intake_sql.POST_DEAD_LETTERS))
     assert dict(run("quarantine", *options).collect()) == reasons
-    clean = run("strict-batches", *options).where("accepted").select("batch_stamp", "message_count")
-    kept = Versions(Location(spark, str(tmp_path / "accepted"))).read().groupBy("batch_stamp").count()
+    clean = run("strict-batches", *options).where("accepted").select("batch_start", "message_count")
+    kept = Versions(Location(spark, str(tmp_path / "accepted"))).read().groupBy("batch_start").count()
     assert dict(kept.collect()) == dict(clean.collect())
 
 

@@ -12,7 +12,7 @@ MOMENT = datetime(2024, 3, 9, 12, 17, 31, tzinfo=UTC)
 
 
 def tree_text(sentence):
-    return phrases.bracketed(phrases.parse_tree(sentence, ["a", "of", "its", "but", "too"]))
+    return phrases.parse_tree(sentence, ["a", "of", "its", "but", "too"])
 
 
 # For each function: the type of its argument, and arguments with their results.
@@ -36,7 +36,11 @@ EXAMPLES = {
     text.preview: ("string", {"😍" * 49: "😍" * 49, "x" * 50: "x" * 50 + "..", "y" * 51: "y" * 50 + ".."}),
     tree_text: (
         "string",
-        {"A fine film of its kind, but too long.": "(((a fine film) (of its kind)) ((but too long)))", "42!": "()"},
+        {
+            "A fine film of its kind, but too long.": "(((a fine film) (of its kind)) ((but too long)))",
+            "Fine (1|2) - dull too": "(((fine)) ((dull) (too)))",
+            "42!": "((()))",
+        },
     ),
     audience.language_group: (
         "string",
@@ -73,11 +77,6 @@ def test_examples(spark, function):
     assert evaluate(spark, function, list(results), kind) == list(results.values())
 
 
-def test_term_counts(spark):
-    counted = evaluate(spark, terms.term_counts, [["b", "a", "b"], []], "array<string>")
-    assert counted == [[{"token": "a", "occurrences": 1}, {"token": "b", "occurrences": 2}], []]
-
-
 def test_tokens_that_share_a_slot_add_up(spark):
     def vector(tokens):
         return terms.sparse_vector(terms.hashed_terms(tokens, width=1), width=1)

@@ -21,7 +21,8 @@ def test_lstm_gradient():
     steps, is_positive = [random.normal(size=(texts, 3)) for texts in (3, 3, 2, 1)], np.array([True, False, True])
 
     def loss(flat):
-        p_positive = Lstm(3, 2, flat).probabilities(steps, 3)
+        network = Lstm(3, 2, flat)
+        p_positive = network.probabilities(map(network.read, steps), 3)
         return -np.log(np.where(is_positive, p_positive, 1 - p_positive)).mean()
 
     assert Lstm(3, 2, weights).gradient(steps, is_positive) == pytest.approx(numeric_gradient(loss, weights), abs=1e-7)
@@ -30,7 +31,7 @@ def test_lstm_gradient():
 def test_lstm_judges_a_text_at_its_own_last_word():
     random = np.random.default_rng(1)
     network = Lstm(3, 2, random.normal(size=len(Lstm(3, 2).flat)))
-    steps = [random.normal(size=(texts, 3)) for texts in (2, 2, 1, 1)]
+    steps = [network.read(random.normal(size=(texts, 3))) for texts in (2, 2, 1, 1)]
     alone = network.probabilities([step[1:] for step in steps[:2]], 1)
     assert network.probabilities(steps, 2)[1] == pytest.approx(alone[0])
 
