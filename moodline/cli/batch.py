@@ -22,6 +22,7 @@ from moodline.cli.inputs import (
     WORD_VECTORS,
 )
 from moodline.cli.settings import Option, SettingsError, command, positive
+from moodline.clustering.kmeans import bisecting_kmeans, kmeans
 from moodline.functions.polarity import LABELS
 from moodline.jobs import exports, ingest, training
 from moodline.models.bayes import BayesModel
@@ -38,7 +39,9 @@ from moodline.sources.stored import Versions
 POSTS = Option("posts", "a Parquet table of stored posts")
 RECORDS = Option("records", "a Parquet table of scored records")
 MESSAGES = Option("messages", "a Parquet table of raw messages")
-SEED = Option("seed", "the seed of a network's first weights and of the order of its examples", 0, int)
+LINES = Option("lines", "a Parquet table of numbered CSV lines of labelled posts")
+REVIEWS = Option("reviews", "the reviews: a .parquet table of files, or a folder with {train,test}/{pos,neg}/ below it")
+SEED = Option("seed", "the seed of all random choices", 0, int)
 
 
 @command("train-bayes", *LABELLED_POSTS, STOP_WORDS, BAYES_MODEL, OUTPUT, show=len(LABELS))
@@ -53,7 +56,7 @@ def train_bayes(spark: SparkSession, settings: Namespace) -> DataFrame:
     return confusion_matrix(predictions, LABELS)
 
 
-@command("merge-bayes", Option("lines", "a Parquet table of numbered CSV lines"), STOP_WORDS, BAYES_MODEL, OUTPUT)
+@command("merge-bayes", LINES, STOP_WORDS, BAYES_MODEL, OUTPUT)
 def merge_bayes(spark: SparkSession, settings: Namespace) -> DataFrame:
     """Add a delivery of labelled posts to the saved Bayes model, and quarantine its bad lines."""
     model = training.merge_delivery(
@@ -67,7 +70,7 @@ def merge_bayes(spark: SparkSession, settings: Namespace) -> DataFrame:
 
 @command(
     "train-reviews",
-    Option("reviews", "the reviews: a .parquet table of files, or a folder with {train,test}/{pos,neg}/ below it"),
+    REVIEWS,
     *WORD_VECTORS,
     REVIEW_MODEL,
     OUTPUT,
@@ -141,6 +144,37 @@ def sentiment_map(spark: SparkSession, settings: Namespace) -> DataFrame:
     return exports.export_sentiment_map(records, Location(spark, settings.output))
 
 
+@command(
+    "hot-spots",
+    POSTS,
+    OUTPUT,
+    Option("clusters", "how many clusters to find", 8, positive(int)),
+    Option("bisecting", "build a hierarchy by splitting one cluster at a time", False, bool),
+    SEED,
+)
+def hot_spots(spark: SparkSession, settings: Namespace) -> DataFrame:
+    """Cluster the located posts, and write the centroids and every post's cluster."""
+    points = exports.located_points(inputs.open_table(spark, settings.posts, "posts"))
+    clustering = (bisecting_kmeans if settings.bisecting else kmeans)(points, settings.clusters, seed=settings.seed)
+    output = Location(spark, settings.output)
+    Versions(output / "posts").write(clustering.assign())
+    return Versions(output / "centroids").write(clustering.centroids())
+
+
+@command("load-labelled", LINES, OUTPUT)
+def load_labelled(spark: SparkSession, settings: Namespace) -> DataFrame:
+    """Write the good CSV lines of a delivery as a training table, and quarantine the others."""
+    lines = inputs.open_table(spark, settings.lines, "label_csv_lines")
+    return ingest.ingest_labelled_lines(lines, Location(spark, settings.output)).groupBy("verdict").count()
+
+
+@command("load-reviews", REVIEWS, OUTPUT)
+def load_reviews(spark: SparkSession, settings: Namespace) -> DataFrame:
+    """Write review files as a labelled table, split by data set."""
+    files = inputs.open_table(spark, settings.reviews, "review_files")
+    return ingest.ingest_reviews(files, Location(spark, settings.output)).groupBy("data_set", "label").count()
+
+
 @command("quarantine", MESSAGES, OUTPUT)
 def quarantine(spark: SparkSession, settings: Namespace) -> DataFrame:
     """Write the raw messages that are not posts to a quarantine table, and count them by reason."""
@@ -184,6 +218,9 @@ COMMANDS = (
     term_vectors,
     record_details,
     sentiment_map,
+    hot_spots,
+    load_labelled,
+    load_reviews,
     quarantine,
     strict_batches,
     query,

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from moodline.clustering.points import PointSet
 from moodline.functions.audience import is_english
 from moodline.functions.clock import utc_date
 from moodline.functions.geo import grid_cell, known_coordinate
@@ -18,6 +19,7 @@ from moodline.models.bayes import BayesModel
 from moodline.models.interfaces import ProbabilityScorer
 from moodline.operators.layout import evaluate_once
 from moodline.operators.ordering import first_per_key
+from moodline.operators.parsing import locate
 from moodline.operators.sentences import SentenceScorer, with_weighted_polarity
 from moodline.operators.tokens import Tokenizer
 from moodline.sources.files import Location
@@ -67,6 +69,12 @@ def export_sentiment_map(records: DataFrame, table: Location) -> DataFrame:
     return Versions(table).write(cells.withColumns(display))
 
 
+def located_points(posts: DataFrame) -> PointSet:
+    """The located posts as points (longitude, latitude) on a flat plane."""
+    places = locate(posts).select("msg_offset", F.array("longitude", "latitude").alias("point"))
+    return PointSet(places, "msg_offset", width=2)
+
+
 def export_term_vectors(posts: DataFrame, tokenizer: Tokenizer, table: Location) -> DataFrame:
     """Write each post's hashed term frequencies as sparse ``features``, and the ``slots`` that explain them."""
     tokens = tokenizer.tokenize(posts.where(F.col("text").isNotNull()), F.col("text"))

@@ -30,9 +30,9 @@ class RecurrentModel:
     @classmethod
     def train(cls, reviews: DataFrame, vectors: WordTable, plan: TrainingPlan = RECURRENT_PLAN) -> RecurrentModel:
         """Fit rows with a unique ``file_path``, a ``body`` and a ``label`` of 1 or -1."""
-        encoded = vectors.encode(reviews, vector_words(F.col("body")), SEQUENCE_LENGTH)
+        encoded, decode = vectors.encode(reviews, vector_words(F.col("body")), SEQUENCE_LENGTH)
         examples = encoded.selectExpr("file_path AS example_id", "encoded", "label = 1 AS is_positive")
-        decode, width = vectors.decoder(SEQUENCE_LENGTH), vectors.width
+        width = vectors.width
 
         def gradients(weights: np.ndarray, batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, int]]:
             network = Lstm(width, plan.units, weights)

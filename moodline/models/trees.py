@@ -39,10 +39,9 @@ class TreeModel:
         cls, sentences: DataFrame, vectors: WordTable, function_words: Sequence[str], plan: TrainingPlan = TREE_PLAN
     ) -> TreeModel:
         """Fit rows with a unique ``example_id``, a ``sentence`` and its ``sentence_class`` from 0 to 4."""
-        table = vectors.with_marks(CLOSING_MARKS)
         words = tree_tokens(F.array(parse_tree(F.col("sentence"), function_words)))
-        examples = table.encode(sentences, words, limit=None).select("example_id", "encoded", "sentence_class")
-        decode, width = table.decoder(limit=None), table.width
+        encoded, decode = vectors.with_marks(CLOSING_MARKS).encode(sentences, words, limit=None)
+        examples, width = encoded.select("example_id", "encoded", "sentence_class"), vectors.width
 
         def gradients(weights: np.ndarray, batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, int]]:
             network = RecursiveNetwork(width, plan.units, weights)

@@ -48,21 +48,21 @@ def lookup_join(
     The table is read twice, so turn ``checkpoint`` off only if it comes straight from files or a cache.
     """
     keys = list(keys)
-    if rows.select(keys).dtypes != table.select(keys).dtypes:
-        raise TypeError(f"the keys {keys} must have the same types on both sides")
     if checkpoint:
         table = materialize(table)
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), keys, how)
-    return _salted_join(rows, table, keys, how)
+    return salted_join(rows, table, keys, how)
 
 
-def _salted_join(rows: DataFrame, table: DataFrame, keys: list[str], how: str) -> DataFrame:
-    """The rows of a hot key get one of its salts, and its entry is repeated for all of them.
+def salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """A shuffled join in which each row of a hot key gets one of several salts, and its entry all of them.
 
     Keys are counted by their hash, so the list that is broadcast takes 16 bytes for each. The salt
     follows from the task that reads a row, which also splits a flood of identical rows.
     """
+    if rows.select(*keys).dtypes != table.select(*keys).dtypes:
+        raise TypeError(f"the keys {keys} must have the same types on both sides")
     key_hash = F.xxhash64(*keys)
     counts = rows.groupBy(key_hash.alias("_hot")).agg(F.ceil(F.count("*") / ROWS_PER_SALT).alias("_salts"))
     hot = F.broadcast(materialize(counts.where("_salts > 1").orderBy(F.desc("_salts")).limit(HOT_KEYS)))

@@ -1,9 +1,9 @@
 """Least-squares curves through the points ``(x, y)`` of many groups at once.
 
 One aggregate finds a centre and a scale for each group, and with them the straight lines. The
-other curves are refined by further aggregates, which sum the normal equations in those units,
-where they are well conditioned. A huge group therefore costs no more than many small ones, and
-several methods share the same passes over the points.
+other curves are refined by further aggregates, which sum the normal equations in those units.
+A huge group therefore costs no more than many small ones, and several methods share the same
+passes over the points.
 """
 
 from __future__ import annotations
@@ -30,7 +30,7 @@ def fit_curves(points: DataFrame, keys: Sequence[str], curves: Sequence[Curve])
     The coefficients belong to rising powers; for the exponential curve the first is a logarithm.
     """
     fits = _fits_of(curves)
-    groups = _fit_groups(points, keys, fits, max(curve.refinements for curve in curves))
+    groups = _fit_groups(points, keys, fits)
     expanded = evaluate_once(groups, "_per_curve", F.expr(sql_array(fit.coefficients() for fit in fits)))
     results = [
         F.struct(
@@ -49,9 +49,7 @@ def fitted_points(
 ) -> DataFrame:
     """Each point once per curve whose fit uses it, with ``method_name``, ``fitted`` and ``residual``."""
     fits = _fits_of(curves)
-    # The values at the points are right after one refinement, even where the coefficients are not.
-    refinements = min(1, max(curve.refinements for curve in curves))
-    groups = _fit_groups(points, keys, fits, refinements, min_distinct_x)
+    groups = _fit_groups(points, keys, fits, min_distinct_x)
     values = sql_array(
         sql_struct(
             method_name=f"'{fit.curve.name}'",
@@ -85,6 +83,7 @@ class _Fit:
     """The SQL that fits one curve. Each group's result so far is the struct column named ``state``.
 
     It stands for ``v = level + sum(terms[i] * t^powers[i])`` with ``t = (u - centre) / scale``.
+    Its ``basis`` holds, in the same form, the polynomials in which the next pass sums the equations.
     """
 
     curve: Curve
@@ -99,19 +98,39 @@ class _Fit:
             scale, level = f"({high} - {low})", over("avg", curve.v)
         else:
             centre, scale, level = "0D", f"greatest(abs({low}), abs({high}))", "0D"
-        terms = sql_array(f"{curve.slope} * {scale}" if curve.slope and power == 1 else "0D" for power in curve.powers)
-        state = sql_struct(point_count=over("count", "*"), centre=centre, scale=scale, level=level, terms=terms)
+        state = sql_struct(
+            point_count=over("count", "*"),
+            centre=centre,
+            scale=scale,
+            level=level,
+            terms=sql_array(f"{curve.slope} * {scale}" if curve.slope and p == 1 else "0D" for p in curve.powers),
+            basis=sql_array(sql_array("1D" if p == q else "0D" for q in curve.powers) for p in curve.powers),
+        )
         determined = f"{scale} > 0" if len(curve.powers) <= 2 else _has_distinct_x(len(curve.powers), curve.usable)
         return f"if({determined}, {state}, NULL) AS {self.state}"
 
     def refine(self) -> str:
-        """The aggregate that fits what the current terms leave unexplained, and adds it to them."""
-        state = self.state
-        current = sql_array(f"max({state}.terms[{at}])" for at in range(len(self.curve.powers)))
-        correction = _solve([self._normal_equation(power) for power in self.curve.powers])
-        terms = f"zip_with({current}, {correction}, (term, change) -> term + change)"
-        kept = {field: f"max({state}.{field})" for field in ("point_count", "centre", "scale", "level")}
-        return f"if(max({state}.point_count) > 0, {sql_struct(**kept, terms=terms)}, NULL) AS {state}"
+        """The aggregate that fits what the current terms leave unexplained, and adds it to them.
+
+        Each equation carries its polynomial along. Elimination makes these orthogonal on the
+        group's points, so each one's share follows by a division, and a further pass in this basis
+        is well conditioned however much the x values crowd together.
+        """
+        places, size = self._places, len(self._places)
+
+        def term(at: int) -> str:
+            shares = (f"zeroifnull(try_divide(system[{row}][{size}], system[{row}][{row}]))" for row in places)
+            parts = (f"{share} * system[{row}][{size + 1 + at}]" for row, share in enumerate(shares))
+            return f"{self._current(f'terms[{at}]')} + ({' + '.join(parts)})"
+
+        basis = f"transform(system, row -> slice(row, {size + 2}, {size}))"
+        refined = self._next_state(sql_array(map(term, places)), basis)
+        return f"{_eliminate([self._equation(row) for row in places], refined)} AS {self.state}"
+
+    def keep(self) -> str:
+        """The aggregate that hands a finished fit on."""
+        terms = sql_array(self._current(f"terms[{at}]") for at in self._places)
+        return f"{self._next_state(terms, basis='array(array(0D))')} AS {self.state}"
 
     def t(self) -> str:
         """A point's ``t``, as the column that ``value`` and ``refine`` read."""
@@ -119,8 +138,7 @@ class _Fit:
 
     def value(self) -> str:
         """The fitted ``v`` of a point."""
-        terms = (f"{self.state}.terms[{at}] * {self._t_to(power)}" for at, power in enumerate(self.curve.powers))
-        return f"({self.state}.level + ({' + '.join(terms)}))"
+        return f"({self.state}.level + {self._at_point('terms', len(self._places))})"
 
     def coefficients(self) -> str:
         """The coefficients of u^0, u^1 and so on, with centre and scale multiplied out."""
@@ -137,31 +155,48 @@ class _Fit:
 
         return sql_array(coefficient(power) for power in range(powers.stop))
 
-    def _normal_equation(self, power: int) -> str:
-        curve = self.curve
-        factors = [self._t_to(power + other) for other in curve.powers]
-        factors.append(f"{self._t_to(power)} * ({curve.v} - {self.value()})")
-        return sql_array(self._over_usable("sum", f"{curve.weight} * {factor}") for factor in factors)
+    @property
+    def _places(self) -> range:
+        return range(len(self.curve.powers))
+
+    def _equation(self, row: int) -> str:
+        """One basis polynomial's products with all others and with the residual, then its own terms."""
+        basis = [self._at_point(f"basis[{at}]", at + 1) for at in self._places]
+        residual = f"({self.curve.v} - {self.state}.level - {self._at_point('terms', len(basis))})"
+        # Equal products are spelled alike, so that Spark sums them once.
+        products = [" * ".join(sorted([basis[row], other])) for other in [*basis, residual]]
+        sums = [self._over_usable("sum", f"{self.curve.weight} * {product}") for product in products]
+        return sql_array([*sums, *(self._current(f"basis[{row}][{at}]") if at <= row else "0D" for at in self._places)])
+
+    def _at_point(self, polynomial: str, length: int) -> str:
+        """The value at a point of the first terms of a polynomial in the state."""
+        powers = self.curve.powers[:length]
+        terms = (f"{self.state}.{polynomial}[{at}]" + f" * {self.state}_t" * power for at, power in enumerate(powers))
+        return f"({' + '.join(terms)})"
+
+    def _next_state(self, terms: str, basis: str) -> str:
+        kept = {field: self._current(field) for field in ("point_count", "centre", "scale", "level")}
+        return f"if({kept['point_count']} > 0, {sql_struct(**kept, terms=terms, basis=basis)}, NULL)"
+
+    def _current(self, field: str) -> str:
+        """All points of a group carry the same state, so any aggregate gives its numbers."""
+        return f"max({self.state}.{field})"
 
     def _over_usable(self, aggregate: str, value: str) -> str:
         return f"{aggregate}({value}) FILTER (WHERE {self.curve.usable})"
 
-    def _t_to(self, power: int) -> str:
-        return " * ".join([f"{self.state}_t"] * power) or "1D"
-
 
 def _fits_of(curves: Sequence[Curve]) -> list[_Fit]:
     return [_Fit(curve, f"fit_{number}") for number, curve in enumerate(curves)]
 
 
-def _fit_groups(
-    points: DataFrame, keys: Sequence[str], fits: list[_Fit], refinements: int, min_distinct_x: int = 0
-) -> DataFrame:
+def _fit_groups(points: DataFrame, keys: Sequence[str], fits: list[_Fit], min_distinct_x: int = 0) -> DataFrame:
     """One row per group with the state of every fit."""
     enough = F.expr(_has_distinct_x(min_distinct_x) if min_distinct_x else "true").alias("_enough")
     groups = points.groupBy(*keys).agg(enough, *(F.expr(fit.start()) for fit in fits)).where("_enough").drop("_enough")
-    for _ in range(refinements):
-        groups = _with_fits(points, groups, keys, fits).groupBy(*keys).agg(*(F.expr(fit.refine()) for fit in fits))
+    for done in range(max(fit.curve.refinements for fit in fits)):
+        steps = (F.expr(fit.refine() if done < fit.curve.refinements else fit.keep()) for fit in fits)
+        groups = _with_fits(points, groups, keys, fits).groupBy(*keys).agg(*steps)
     return groups
 
 
@@ -175,12 +210,11 @@ def _has_distinct_x(count: int, usable: str = "true") -> str:
     return f"theta_sketch_estimate(theta_sketch_agg(x, {log_size}) FILTER (WHERE {usable})) >= {count}"
 
 
-def _solve(equations: Sequence[str]) -> str:
-    """Gauss-Jordan elimination on arrays that end with their right-hand side.
+def _eliminate(equations: Sequence[str], result: str) -> str:
+    """Forward elimination, then ``result`` as an expression over the eliminated ``system``.
 
     Normal equations are positive definite, so the diagonal can serve as pivots.
     """
+    reduced = "zip_with(row, system[p], (own, pivot) -> own - zeroifnull(try_divide(row[p], system[p][p])) * pivot)"
     return f"""aggregate(sequence(0, {len(equations) - 1}), {sql_array(equations)},
-        (system, p) -> transform(system, (row, r) -> zip_with(row, system[p], (own, pivot) ->
-            if(r = p, try_divide(own, system[p][p]), own - try_divide(row[p], system[p][p]) * pivot))),
-        system -> transform(system, row -> row[{len(equations)}]))"""
+        (system, p) -> transform(system, (row, r) -> if(r > p, {reduced}, row)), system -> {result})"""

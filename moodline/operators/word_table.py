@@ -2,7 +2,8 @@
 
 Word embeddings, Bayes log-likelihoods and the per-word weights of a linear model are all such
 tables. A table that is measured to fit is broadcast, and texts are then processed where they lie,
-with no shuffle and no row per word. A larger table is joined. The results are the same.
+with no shuffle and no row per word. Of a larger table only the words that the texts use most are
+broadcast, and each text gets the vectors of its rare words by a join. The results are the same.
 """
 
 from __future__ import annotations
@@ -21,12 +22,16 @@ from pyspark.sql import functions as F
 from moodline.functions.arrays import is_finite_vector
 from moodline.operators.arrow import as_lists, as_matrix, ragged_lists
 from moodline.operators.layout import evaluate_once
-from moodline.operators.lookup import fits_broadcast, lookup_join, map_elements
+from moodline.operators.lookup import HOT_KEYS, fits_broadcast, map_elements, salted_join
+from moodline.session import broadcast_limit
+from moodline.sources.scratch import materialize
 
 VECTOR_WIDTH = 300
 # The word-vector models read this many known words of a text.
 SEQUENCE_LENGTH = 256
 
+_SHORT_WORD_BYTES = 48
+
 
 @dataclass(frozen=True)
 class Sequences:
@@ -68,6 +73,9 @@ class Sequences:
         return texts[np.argsort(-self.lengths[texts], kind="stable")]
 
 
+Decoder = Callable[[pa.Array], Sequences]
+
+
 class WordTable:
     """A ``(word, vec)`` table with one row per word and ``width`` values in every vector."""
 
@@ -122,40 +130,53 @@ class WordTable:
         self, rows: DataFrame, words: Column, limit: int | None, columns: str, kernel: Callable[[Sequences], pa.Array]
     ) -> DataFrame:
         """Add the declared ``columns``, which ``kernel`` computes as a struct array for each batch of texts."""
-        decode = self.decoder(limit)
+        encoded, decode = self.encode(rows, words, limit)
 
         @F.arrow_udf(f"struct<{columns}>")
-        def run(encoded: pa.Array) -> pa.Array:
-            return kernel(decode(encoded))
-
-        computed = evaluate_once(self.encode(rows, words, limit), "_result", run("encoded"))
-        return computed.select(*rows.columns, "_result.*")
-
-    def encode(self, rows: DataFrame, words: Column, limit: int | None) -> DataFrame:
-        """Add ``encoded``: what a task needs to rebuild the text's sequence with ``decoder``."""
-        listed = rows.withColumn("encoded", words)
-        if self._shared is not None:
-            return listed
-        entries = self.entries.select(F.col("word").alias("element"), F.struct("word", "vec").alias("value"))
-        if self.width:
-            listed = self.known_words(rows, words, limit).withColumnRenamed("known", "encoded")
-        joined = map_elements(listed, "encoded", "encoded", lambda found: lookup_join(found, entries, ["element"]))
-        return joined.withColumn("encoded", F.slice("encoded", 1, limit)) if limit else joined
-
-    def decoder(self, limit: int | None) -> Callable[[pa.Array], Sequences]:
-        """The function with which a task reads a batch of the ``encoded`` column."""
-        shared, width = self._shared, self.width
+        def run(texts: pa.Array) -> pa.Array:
+            return kernel(decode(texts))
+
+        return evaluate_once(encoded, "_result", run("encoded")).select(*rows.columns, "_result.*")
+
+    def encode(self, rows: DataFrame, words: Column, limit: int | None) -> tuple[DataFrame, Decoder]:
+        """The rows with a column ``encoded``, and the function with which a task reads a batch of it."""
+        shared = self._shared
         if shared is None:
-            return lambda encoded: _from_joined(encoded, width)
-        return lambda encoded: _look_up(encoded, *shared.value, limit)
+            return self._encode_by_join(rows.withColumn("_words", words), limit)
+        return rows.withColumn("encoded", words), lambda texts: _look_up(texts, *shared.value, limit)
+
+    def _encode_by_join(self, rows: DataFrame, limit: int | None) -> tuple[DataFrame, Decoder]:
+        frequent, width = F.broadcast(self._frequent_words(rows)), self.width
+        shared = self._broadcast(self.entries.join(frequent, "word", "left_semi"))
+
+        def rare_entries(elements: DataFrame) -> DataFrame:
+            rare = elements.withColumnRenamed("element", "word").join(frequent, "word", "left_anti")
+            return salted_join(rare, self.entries, ["word"]).withColumn("value", F.struct("word", "vec"))
+
+        def decode(encoded: pa.Array) -> Sequences:
+            texts, rare = encoded.flatten()
+            (words, vectors), (rare_words, rare_vectors) = shared.value, rare.flatten().flatten()
+            vectors = np.vstack([vectors, as_matrix(rare_vectors, width)])
+            return _look_up(texts, pa.concat_arrays([words, rare_words]), vectors, limit)
+
+        joined = map_elements(rows.withColumn("_rare", F.array_distinct("_words")), "_rare", "_rare", rare_entries)
+        return joined.withColumn("encoded", F.struct("_words", "_rare")).drop("_words", "_rare"), decode
+
+    def _frequent_words(self, rows: DataFrame) -> DataFrame:
+        """The most used short words; so few that their entries are sure to stay within the broadcast limit."""
+        room = broadcast_limit(rows.sparkSession) // (8 * self.width + 2 * _SHORT_WORD_BYTES)
+        uses = rows.select(F.explode_outer("_words").alias("word")).where(F.octet_length("word") <= _SHORT_WORD_BYTES)
+        ranked = uses.groupBy("word").count().orderBy(F.desc("count"), "word")
+        return materialize(ranked.limit(min(room, HOT_KEYS)).select("word"))
+
+    def _broadcast(self, entries: DataFrame) -> Broadcast:
+        table = entries.toArrow()
+        content = (table["word"].combine_chunks(), as_matrix(table["vec"].combine_chunks(), self.width))
+        return entries.sparkSession.sparkContext.broadcast(content)
 
     @cached_property
     def _shared(self) -> Broadcast | None:
-        if not fits_broadcast(self.entries):
-            return None
-        table = self.entries.toArrow()
-        content = (table["word"].combine_chunks(), as_matrix(table["vec"].combine_chunks(), self.width))
-        return self.entries.sparkSession.sparkContext.broadcast(content)
+        return self._broadcast(self.entries) if fits_broadcast(self.entries) else None
 
 
 def _look_up(texts: pa.Array, words: pa.Array, vectors: np.ndarray, limit: int | None) -> Sequences:
@@ -167,8 +188,3 @@ def _look_up(texts: pa.Array, words: pa.Array, vectors: np.ndarray, limit: int |
         places = np.arange(len(ids)) - (np.cumsum(lengths) - lengths)[owners]
         ids, lengths = ids[places < limit], np.minimum(lengths, limit)
     return Sequences(lengths, ids, words, vectors)
-
-
-def _from_joined(texts: pa.Array, width: int) -> Sequences:
-    words, vectors = texts.flatten().flatten()
-    return Sequences(texts.value_lengths().to_numpy(), np.arange(len(words)), words, as_matrix(vectors, width))

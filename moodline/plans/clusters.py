@@ -10,8 +10,8 @@ from moodline.clustering.kmeans import Clustering, bisecting_kmeans, kmeans
 from moodline.clustering.per_group import kmeans_per_group
 from moodline.clustering.points import PointSet
 from moodline.functions.arrays import is_finite_vector
+from moodline.jobs.exports import located_points
 from moodline.operators.word_table import VECTOR_WIDTH, WordTable
-from moodline.plans.audience import post_locations
 from moodline.plans.inputs import load_points, work_folder
 from moodline.plans.reviews import review_mean_vectors
 from moodline.sources.stored import Versions
@@ -26,8 +26,7 @@ WIDE_TOLERANCE = 0.01
 
 
 def _places(spark: SparkSession, data_dir: str) -> PointSet:
-    places = post_locations(spark, data_dir).select("msg_offset", F.array("longitude", "latitude").alias("point"))
-    return PointSet(places, "msg_offset", width=2)
+    return located_points(read_table(spark, data_dir, "posts"))
 
 
 def _assign_and_save(clustering: Clustering) -> DataFrame:

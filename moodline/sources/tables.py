@@ -96,15 +96,15 @@ def _spread(rows: DataFrame, source: Location, name: str) -> DataFrame:
 
 
 def stream_parquet(
-    source: Location, schema: str, batch_files: int | None = None, batch_bytes: int | None = None
+    source: Location, schema: str, batch_files: int | None = None, batch_bytes: int | None = None, nested: bool = False
 ) -> DataFrame:
-    """The Parquet files that lie or appear at any depth below ``source``, oldest first."""
-    options = {"maxFilesPerTrigger": batch_files, "maxBytesPerTrigger": batch_bytes}
-    reader = source.spark.readStream.schema(schema).options(**{key: limit for key, limit in options.items() if limit})
+    """The Parquet files that lie or appear at ``source``, oldest first; with ``nested``, in any subfolder."""
     if source.is_file():
         # The file source watches folders and patterns only, so one file is given as a pattern.
-        return reader.parquet((source.parent / f"{{{source.name}}}").path)
-    return reader.parquet(source.path, recursiveFileLookup=True)
+        source = source.parent / f"{{{source.name}}}"
+    options = {"maxFilesPerTrigger": batch_files, "maxBytesPerTrigger": batch_bytes, "recursiveFileLookup": nested}
+    reader = source.spark.readStream.schema(schema).options(**{key: value for key, value in options.items() if value})
+    return reader.parquet(source.path)
 
 
 def empty_table(spark: SparkSession, schema: str) -> DataFrame:

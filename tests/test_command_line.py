@@ -15,7 +15,7 @@ from moodline.jobs.exports import look_up_record
 from moodline.plans import dashboard_sql, intake_sql, scoring_sql
 from moodline.sources.files import Location
 from moodline.sources.stored import Versions
-from moodline.sources.tables import table_path
+from moodline.sources.tables import SCHEMAS, table_path
 from moodline.sources.topics import open_topic
 from tests.support import assert_same_rows, rows_of, sql_rows, table_rows
 
@@ -158,6 +158,43 @@ def test_the_dashboards_lookup_and_map_tables(spark, run, sample_dir, tmp_path):
     assert cell.point == [cell.longitude, cell.latitude, cell.mood_index]
 
 
+# Commands that work together, with each table named in braces. The last of them must report rows.
+SEQUENCES = {
+    "sentence model": [
+        "train-sentences --sentence-model {out}/model",
+        "interval-mood --stored --source {posts} --sentence-model {out}/model --output {out} --once",
+    ],
+    "recurrent model": [
+        "train-reviews --recurrent --seed 1 --reviews {review_files} --review-model {out}/network --output {out}",
+        "train-bayes --bayes-model {out}/bayes --output {out}/report",
+        "merge-bayes --lines {label_csv_lines} --bayes-model {out}/bayes --output {out}",
+        "rescore --posts {posts} --bayes-model {out}/bayes --review-model {out}/network --output {out}/scores",
+    ],
+    "term-vectors": ["term-vectors --posts {posts} --output {out}"],
+    "hot-spots": ["hot-spots --posts {posts} --bisecting --clusters 3 --output {out}"],
+    "load-labelled": ["load-labelled --lines {label_csv_lines} --output {out}"],
+    "load-reviews": ["load-reviews --reviews {review_files} --output {out}"],
+    **{
+        job: [f"{job} --source {{raw_posts}} --batch-size 2 --output {{out}} --once"]
+        for job in ("first-deliveries", "language-mood", "frequent-terms", "posting-languages", "author-profiles")
+    },
+    **{
+        job: [f"{job} --stored --source {{feed_records}} --output {{out}} --once"]
+        for job in ("rate-cap", "buffer-shedding", "channel-join")
+    },
+}
+
+
+@pytest.mark.parametrize("name", SEQUENCES)
+def test_other_commands_run(run, awkward_dir, tmp_path_factory, ahead, name):
+    def run_sequence(name):
+        paths = {table: table_path(awkward_dir, table) for table in SCHEMAS} | {"out": tmp_path_factory.mktemp("out")}
+        reports = [run(*(word.format(**paths) for word in line.split())) for line in SEQUENCES[name]]
+        return reports[-1].count()
+
+    assert ahead(run_sequence) > 0
+
+
 def test_queries_are_listed_run_and_saved(spark, run, sample_dir, tmp_path, capsys):
     run("query")
     assert "language_totals" in capsys.readouterr().out

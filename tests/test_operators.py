@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from moodline.functions.text import vector_words
 from moodline.operators.count_windows import CountWindows
 from moodline.operators.histogram import histogram
 from moodline.operators.lookup import lookup_join
@@ -14,9 +15,10 @@ from moodline.operators.ordering import expand_range, running_totals, running_to
 from moodline.operators.sentences import LexiconScorer, ModelScorer, with_longest_polarity, with_sentences
 from moodline.operators.statistics import exact_quantiles
 from moodline.operators.tokens import Tokenizer
+from moodline.plans.inputs import load_reviews, load_vectors
 from moodline.session import BROADCAST_LIMIT
 from moodline.sources.tables import read_table
-from tests.support import assert_same_rows, group_rows, rows_of
+from tests.support import assert_same_rows, group_rows, plan_of, rows_of
 
 
 @pytest.fixture(scope="module")
@@ -117,10 +119,12 @@ def test_identical_rows_of_a_hot_key_meet_a_large_table_in_many_tasks(spark, mon
     session = spark.newSession()
     session.conf.set(BROADCAST_LIMIT, "0")
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    # Far more partitions than the 20 salts, so that few salts share one by chance.
+    session.conf.set("spark.sql.shuffle.partitions", "100")
     copies = session.range(400, numPartitions=20).selectExpr("id DIV 1000 AS key")
     joined = lookup_join(copies, session.range(5).toDF("key"), ["key"])
     per_task = [row["count"] for row in joined.groupBy(F.spark_partition_id()).count().collect()]
-    assert sum(per_task) == 400 and max(per_task) <= 400 / 3
+    assert sum(per_task) == 400 and max(per_task) <= 400 / 5
 
 
 def test_word_lists_too_long_for_the_plan_give_the_same_result(spark, awkward_dir):
@@ -134,6 +138,18 @@ def test_word_lists_too_long_for_the_plan_give_the_same_result(spark, awkward_di
     assert_same_rows(analysed(max_inline_words=5), analysed())
 
 
+def test_a_word_table_of_which_only_the_frequent_words_fit_gives_the_same_sums(spark, awkward_dir):
+    def sums(session):
+        vectors, reviews = load_vectors(session, awkward_dir), load_reviews(session, awkward_dir)
+        return vectors.sum_vectors(reviews, vector_words(F.col("body")), limit=100)
+
+    session = spark.newSession()
+    session.conf.set(BROADCAST_LIMIT, "100000")
+    in_parts = sums(session)
+    assert "Join" in plan_of(in_parts)
+    assert_same_rows(rows_of(in_parts), rows_of(sums(spark)), tolerance=0)
+
+
 def test_any_model_can_score_the_sentences(spark):
     by_last_mark = F.when(F.col("sentence").endswith("!"), 4).otherwise(1)
     scorer = ModelScorer(lambda sentences: sentences.withColumn("sentence_class", by_last_mark))
