@@ -17,28 +17,55 @@ _COUNT_OBJECT = rf"\A{_SPACE}\{{(?:{_COUNT_ENTRY}(?:,{_COUNT_ENTRY})*+|{_SPACE})
 def parse_object(text: Column, fields: str) -> Column:
     """A struct of the given fields if the text is one well-formed JSON object, else null.
 
-    ``from_json`` stops at the end of the first value and never sees junk behind it. The text is
-    therefore parsed as the first element of an array whose second element holds the text's own
-    hash: that seal is reached only if exactly one complete value stands before it.
-    A field of the wrong type becomes null and leaves the others alone.
+    A field of the wrong type becomes null and leaves the others alone. Spark recovers from some
+    syntax errors in the same way, so the few texts that caused any trouble are checked once more.
     """
-    seal = F.xxhash64(text)
-    sealed = F.concat(F.lit("["), text, F.lit(',{"_seal":'), seal.cast("string"), F.lit("}]"))
 
-    def first_if_sealed(values: Column) -> Column:
-        return F.when((F.size(values) == 2) & (F.get(values, 1)["_seal"] == seal), F.get(values, 0))
+    def if_sound(read: Column) -> Column:
+        return F.when(_is_sealed(read, text) & (read["_trouble"].isNull() | is_object(text)), read["values"][0])
 
-    return let(F.from_json(sealed, f"array<struct<{fields}, _seal bigint>>", STRICT_JSON), first_if_sealed)
+    return let(_read_sealed(text, f"{fields}, _seal string"), if_sound)
 
 
 def is_object(text: Column) -> Column:
     """True if the text is one well-formed JSON object, with nothing but white space around it."""
-    return parse_object(text, "id string").isNotNull()
+    sound = let(_read_sealed(text, "_seal string"), lambda read: _is_sealed(read, text) & read["_trouble"].isNull())
+    return F.coalesce(sound, F.lit(False))
+
+
+def _read_sealed(text: Column, fields: str) -> Column:
+    """Parse the text as the first of two ``values``, of which the second holds the text's own hash.
+
+    ``from_json`` stops at the end of the first value and never sees junk behind it. The seal is
+    reached only if exactly one complete value stands before it.
+    """
+    sealed = F.concat(F.lit('{"values":['), text, F.lit(',{"_seal":"'), _seal(text), F.lit('"}]}'))
+    schema = f"values array<struct<{fields}>>, _trouble string"
+    return F.from_json(sealed, schema, STRICT_JSON | {"columnNameOfCorruptRecord": "_trouble"})
+
+
+def _is_sealed(read: Column, text: Column) -> Column:
+    values = read["values"]
+    return (F.size(values) == 2) & F.get(values, 0).isNotNull() & (F.get(values, 1)["_seal"] == _seal(text))
+
+
+def _seal(text: Column) -> Column:
+    return F.xxhash64(text).cast("string")
 
 
 def parse_counts(text: Column) -> Column:
-    """``map<string,bigint>`` if the text is one JSON object of integers only, else null."""
-    return F.when(text.rlike(_COUNT_OBJECT), F.from_json(text, "map<string,bigint>", STRICT_JSON))
+    """``map<string,bigint>`` if the text is one JSON object of integers only, else null.
+
+    Of a repeated key the last value counts; ``from_json`` alone would keep all.
+    """
+
+    def without_repeats(counts: Column) -> Column:
+        def is_last(entry: Column, at: Column) -> Column:
+            return F.array_position(F.reverse(F.map_keys(counts)), entry["key"]) == F.size(counts) - at
+
+        return F.map_from_entries(F.filter(F.map_entries(counts), is_last))
+
+    return F.when(text.rlike(_COUNT_OBJECT), let(F.from_json(text, "map<string,bigint>", STRICT_JSON), without_repeats))
 
 
 def numbers_only(values: Column) -> Column:

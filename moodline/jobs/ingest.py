@@ -15,6 +15,7 @@ from moodline.operators.parsing import (
     parse_messages,
 )
 from moodline.sources.files import Location
+from moodline.sources.scratch import materialize
 from moodline.sources.stored import Versions
 
 
@@ -36,7 +37,7 @@ def accept_clean_batches(messages: DataFrame, output: Location) -> DataFrame:
 
 def ingest_labelled_lines(lines: DataFrame, output: Location) -> DataFrame:
     """Write the good CSV lines to ``training`` and the others to ``quarantine``; return all with verdicts."""
-    parsed = parse_labelled_lines(lines)
+    parsed = materialize(parse_labelled_lines(lines))
     is_good = F.col("verdict") == "ok"
     Versions(output / "training").write(parsed.where(is_good).select("polarity", "status"))
     Versions(output / "quarantine").write(parsed.where(~is_good).select("line_id", "csv_line", "verdict"))

@@ -72,9 +72,12 @@ def merge_delivery(lines: DataFrame, tokenizer: Tokenizer, model_root: Location,
     """
     model = BayesModel.load(model_root)
     line_count, digest = lines.agg(F.count("*"), F.sum(F.xxhash64("csv_line").cast("decimal(38)"))).first()
+    fingerprint = f"{line_count}:{digest}"
+    if fingerprint in model.deliveries:
+        return model
     good = ingest_labelled_lines(lines, output).where(F.col("verdict") == "ok")
-    merged = model.merge(count_tokens(tokenizer.tokenize(good, F.col("status"))), f"{line_count}:{digest}")
-    return model if merged is model else merged.save(model_root, replacing=model)
+    added = count_tokens(tokenizer.tokenize(good, F.col("status")))
+    return model.merge(added, fingerprint).save(model_root, replacing=model)
 
 
 def classified_sentences(labelled: DataFrame, teacher: SentenceScorer) -> DataFrame:

@@ -145,9 +145,7 @@ class BayesModel:
         return self.load(root)
 
     def merge(self, added: DataFrame, delivery: str) -> BayesModel:
-        """The model with the ``count_tokens`` of a delivery added, or itself if it has them already."""
-        if delivery in self.deliveries:
-            return self
+        """The model with the ``count_tokens`` of a delivery added, and its fingerprint noted."""
         sums = F.array(*(F.sum(F.col("counts")[at]) for at in range(len(LABELS)))).alias("counts")
         merged = self.counts.unionByName(added).groupBy("token").agg(sums)
         return BayesModel(merged, self.smoothing, (*self.deliveries, delivery))

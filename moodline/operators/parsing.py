@@ -18,7 +18,7 @@ RAW_POST_FIELDS = """
     id string, created_at string, text string, lang string,
     user struct<id string, screen_name string, lang string, followers_count string, profile_image_url string>,
     coordinates struct<coordinates array<variant>>,
-    place struct<bounding_box struct<coordinates array<array<array<variant>>>>>"""
+    place struct<bounding_box struct<coordinates array<variant>>>"""
 
 BATCH_SECONDS = 15
 
@@ -42,7 +42,10 @@ def parse_messages(messages: DataFrame) -> DataFrame:
         user["followers_count"].try_cast("int").alias("followers_count"),
         user["profile_image_url"].alias("profile_image_url"),
     )
-    rings = F.transform("_post.place.bounding_box.coordinates", lambda ring: F.transform(ring, numbers_only))
+    rings = F.transform(
+        "_post.place.bounding_box.coordinates",
+        lambda ring: F.transform(ring.try_cast("array<array<variant>>"), numbers_only),
+    )
     reason = (
         F.when(post.isNull() & is_blank(F.col("payload")), "blank")
         .when(post.isNull(), "malformed")

@@ -9,8 +9,9 @@ import pytest
 from moodline.session import BROADCAST_LIMIT, build_session
 from moodline.sources.files import Location
 from tests.awkward_tables import write_awkward_tables, write_empty_tables
+from tests.support import rows_of
 
-pytest.register_assert_rewrite("tests.support")
+STARTED_WORK = pytest.StashKey()
 
 
 @pytest.fixture(scope="session")
@@ -73,25 +74,35 @@ def cramped_spark(spark):
 
 
 @pytest.fixture(scope="module")
-def started_cases():
-    pool = ThreadPoolExecutor(5)
-    yield pool, {}
-    pool.shutdown(cancel_futures=True)
+def pool():
+    """A small query spends its time waiting for Spark, so the tests run several at once."""
+    threads = ThreadPoolExecutor(5)
+    yield threads
+    threads.shutdown(cancel_futures=True)
 
 
-@pytest.fixture
-def ahead(request, started_cases):
-    """``ahead(work)`` gives ``work(**parameters)`` for this case of a parametrized test.
+@pytest.fixture(scope="module")
+def result(request, spark, folders, pool):
+    """``result(query, data_dir)`` gives the rows of one of the test module's ``QUERIES``."""
+    started = {
+        (query, folders[kind]): pool.submit(lambda query, path: rows_of(query(spark, path)), query, folders[kind])
+        for query in request.module.QUERIES
+        for kind in ("sample", "awkward")
+    }
+    return lambda query, data_dir: started[query, data_dir].result()
 
-    A small query spends its time waiting for Spark, so the first case starts the work of all.
-    """
-    pool, futures = started_cases
+
+@pytest.fixture
+def ahead(request, pool):
+    """``ahead(work)`` gives ``work(**parameters)`` for this case of a test. The first case starts the work of all."""
 
     def result_of(work):
-        if request.node not in futures:
+        if STARTED_WORK not in request.node.stash:
             for case in request.session.items:
                 if case.function is request.function:
-                    futures[case] = pool.submit(work, **case.callspec.params)
-        return futures.pop(request.node).result()
+                    case.stash[STARTED_WORK] = pool.submit(work, **case.callspec.params)
+        started = request.node.stash[STARTED_WORK]
+        del request.node.stash[STARTED_WORK]
+        return started.result()
 
     return result_of

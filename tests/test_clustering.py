@@ -15,6 +15,13 @@ from moodline.plans.series import numeric_rows_clean
 from moodline.plans.series_sql import NUMERIC_ROWS_CLEAN
 from tests.support import assert_same_rows, group_rows, pick, rows_of, sql_rows, table_rows
 
+QUERIES = (
+    clusters.kmeans_locations,
+    clusters.bisecting_kmeans_locations,
+    clusters.kmeans_review_vectors,
+    clusters.kmeans_per_series,
+)
+
 
 def columns(rows, *names):
     return np.array([[row[name] for name in names] for row in rows]).squeeze(axis=1 if len(names) == 1 else ())
@@ -60,8 +67,8 @@ def plane(spark, points):
     return PointSet(spark.createDataFrame(rows, "key int, point array<double>"), "key", width=2)
 
 
-def test_hot_spots(spark, data_dir):
-    rows, place = rows_of(clusters.kmeans_locations(spark, data_dir)), ("msg_offset", "longitude", "latitude")
+def test_hot_spots(result, data_dir):
+    rows, place = result(clusters.kmeans_locations, data_dir), ("msg_offset", "longitude", "latitude")
     assert_same_rows(pick(rows, *place), pick(sql_rows(data_dir, POST_LOCATIONS), *place))
     points, numbers = columns(rows, "longitude", "latitude"), columns(rows, "cluster_no")
     centres = assert_settled(points, numbers, 8, 0.001)[numbers]
@@ -69,8 +76,8 @@ def test_hot_spots(spark, data_dir):
     assert_errors(rows, points, centres)
 
 
-def test_regions(spark, data_dir):
-    rows = rows_of(clusters.bisecting_kmeans_locations(spark, data_dir))
+def test_regions(result, data_dir):
+    rows = result(clusters.bisecting_kmeans_locations, data_dir)
     assert len(rows) == len(sql_rows(data_dir, POST_LOCATIONS))
     points, paths = columns(rows, "longitude", "latitude"), columns(rows, "cluster_path")
     assert paths.shape[1] == 8
@@ -81,9 +88,9 @@ def test_regions(spark, data_dir):
     assert_errors(rows, points, centres)
 
 
-def test_review_themes(spark, data_dir):
+def test_review_themes(result, data_dir):
     means = {row["file_path"]: row["mean_vec"] for row in sql_rows(data_dir, REVIEW_MEAN_VECTORS) if row["mean_vec"]}
-    rows = rows_of(clusters.kmeans_review_vectors(spark, data_dir))
+    rows = result(clusters.kmeans_review_vectors, data_dir)
     assert sorted(row["file_path"] for row in rows) == sorted(means)
     points, numbers = np.array([means[row["file_path"]] for row in rows]), columns(rows, "cluster_no")
     assert_errors(rows, points, assert_settled(points, numbers, 12, 0.01)[numbers])
@@ -117,8 +124,8 @@ def assert_series_settled(rows, data_dir):
         assert_errors(own, points, centres)
 
 
-def test_every_series_on_its_own(spark, data_dir):
-    assert_series_settled(rows_of(clusters.kmeans_per_series(spark, data_dir)), data_dir)
+def test_every_series_on_its_own(result, data_dir):
+    assert_series_settled(result(clusters.kmeans_per_series, data_dir), data_dir)
 
 
 def test_series_larger_than_their_sample_settle_too(spark, data_dir):

@@ -13,12 +13,14 @@ from moodline.streaming.job import Batch
 from moodline.streaming.statistics import FrequentTermsJob
 from tests.support import group_rows, rows_of, sql_rows
 
+QUERIES = (audience.approx_follower_quantiles, audience.approx_distinct_authors, sentiment.approx_frequent_terms)
 
-def test_follower_quantiles_are_within_half_a_percent_of_their_rank(spark, data_dir):
+
+def test_follower_quantiles_are_within_half_a_percent_of_their_rank(result, data_dir):
     sql = f"SELECT {lang_group()} AS code, author.followers_count AS n FROM posts WHERE code NOTNULL AND n NOTNULL"
     posts = sql_rows(data_dir, sql)
     exact = group_rows(posts, "code") | {"all": posts}
-    groups = group_rows(rows_of(audience.approx_follower_quantiles(spark, data_dir)), "lang_group")
+    groups = group_rows(result(audience.approx_follower_quantiles, data_dir), "lang_group")
     assert groups.keys() == exact.keys()
     for code, rows in groups.items():
         values = sorted(post["n"] for post in exact[code])
@@ -31,11 +33,11 @@ def test_follower_quantiles_are_within_half_a_percent_of_their_rank(spark, data_
             assert row["post_count"] == len(values)
 
 
-def test_distinct_authors_are_within_five_percent(spark, data_dir):
+def test_distinct_authors_are_within_five_percent(result, data_dir):
     sql = f"""SELECT {lang_group()} AS code, {floor_time("arrived_at", 3600)} AS hour, author_id
         FROM posts WHERE code NOTNULL AND author_id NOTNULL"""
     exact = group_rows(sql_rows(data_dir, sql), "code", "hour")
-    rows = rows_of(audience.approx_distinct_authors(spark, data_dir))
+    rows = result(audience.approx_distinct_authors, data_dir)
     estimates = {(row["lang_group"], row["hour_start"].replace(tzinfo=None)): row for row in rows}
     assert len(rows) == len(exact)
     so_far = {}
@@ -47,9 +49,9 @@ def test_distinct_authors_are_within_five_percent(spark, data_dir):
         assert row["authors_so_far"] == pytest.approx(len(so_far[code]), rel=0.05, abs=2)
 
 
-def test_frequent_terms_are_all_found_and_rare_ones_are_not(spark, data_dir):
+def test_frequent_terms_are_all_found_and_rare_ones_are_not(result, data_dir):
     exact = Counter(token for row in sql_rows(data_dir, CLEAN_TOKENS) for token in row["tokens"])
-    rows, total = rows_of(sentiment.approx_frequent_terms(spark, data_dir)), exact.total()
+    rows, total = result(sentiment.approx_frequent_terms, data_dir), exact.total()
     assert {token for token, count in exact.items() if count >= 0.002 * total} <= {row["token"] for row in rows}
     for row in rows:
         assert row["total_tokens"] == total

@@ -18,21 +18,33 @@ from moodline.plans.sentiment_sql import SENTENCE_SCORES
 from moodline.sources.tables import read_table
 from tests.support import assert_same_rows, group_rows, pick, rows_of, sql_rows
 
+QUERIES = (
+    reviews.review_model_train_job,
+    reviews.review_model_comparison,
+    reviews.review_threshold_sweep,
+    scoring.stream_vector_sentiment_job,
+    scoring.stream_recurrent_sentiment_job,
+    reviews.recurrent_review_model,
+    scoring.three_method_scores,
+    scoring.parse_tree_sentiment,
+    scoring.sentence_model_comparison,
+)
+
 
 def assert_fixed_columns(rows, data_dir, sql):
     expected = sql_rows(data_dir, sql)
     assert_same_rows(pick(rows, *expected[0]), expected)
 
 
-def test_review_model_scores_every_test_review(spark, data_dir):
-    rows = rows_of(reviews.review_model_train_job(spark, data_dir))
+def test_review_model_scores_every_test_review(result, data_dir):
+    rows = result(reviews.review_model_train_job, data_dir)
     sql = f"SELECT file_path, label AS actual, known_words FROM ({REVIEW_MINIBATCHES}) WHERE data_set = 'test'"
     assert_fixed_columns(rows, data_dir, sql)
     assert all(0 <= row["p_positive"] <= 1 and (row["predicted"] == 1) == (row["p_positive"] > 0.5) for row in rows)
 
 
-def test_both_review_models_are_right_on_most_held_out_reviews(spark, sample_dir):
-    models = group_rows(rows_of(reviews.review_model_comparison(spark, sample_dir)), "model_name")
+def test_both_review_models_are_right_on_most_held_out_reviews(result, sample_dir):
+    models = group_rows(result(reviews.review_model_comparison, sample_dir), "model_name")
     assert sorted(models) == ["pooled", "recurrent"]
     for negative, positive in models.values():
         hits = negative["called_negative"] + positive["called_positive"]
@@ -41,9 +53,9 @@ def test_both_review_models_are_right_on_most_held_out_reviews(spark, sample_dir
         assert negative["accuracy_pct"] >= 83
 
 
-def test_threshold_sweep_counts_the_models_predictions(spark, sample_dir):
-    predictions = rows_of(reviews.review_model_train_job(spark, sample_dir))
-    sweep = rows_of(reviews.review_threshold_sweep(spark, sample_dir))
+def test_threshold_sweep_counts_the_models_predictions(result, sample_dir):
+    predictions = result(reviews.review_model_train_job, sample_dir)
+    sweep = result(reviews.review_threshold_sweep, sample_dir)
     assert [row["threshold_pct"] for row in sweep] == list(range(10, 100, 10))
     for row in sweep:
         outcomes = [(each["actual"], each["p_positive"] > row["threshold_pct"] / 100) for each in predictions]
@@ -67,22 +79,22 @@ def test_a_model_scores_the_same_reloaded_and_with_joined_vectors(spark, cramped
 
 
 @pytest.mark.parametrize("query", [scoring.stream_vector_sentiment_job, scoring.stream_recurrent_sentiment_job])
-def test_deep_records(spark, awkward_dir, query):
-    rows = rows_of(query(spark, awkward_dir))
-    assert_fixed_columns(rows, awkward_dir, VECTOR_SENTIMENT_FIXED_COLUMNS)
+def test_deep_records(result, data_dir, query):
+    rows = result(query, data_dir)
+    assert_fixed_columns(rows, data_dir, VECTOR_SENTIMENT_FIXED_COLUMNS)
     assert all(row["dl_polarity"] == (1 if row["p_positive"] > 0.8 else -1) for row in rows)
     for copies in group_rows(rows, "text").values():
         assert [row["p_positive"] for row in copies] == pytest.approx([copies[0]["p_positive"]] * len(copies))
 
 
-def test_the_recurrent_model_scores_every_post(spark, awkward_dir):
-    rows = rows_of(reviews.recurrent_review_model(spark, awkward_dir))
-    assert_fixed_columns(rows, awkward_dir, "SELECT msg_offset FROM posts WHERE text IS NOT NULL")
+def test_the_recurrent_model_scores_every_post(result, data_dir):
+    rows = result(reviews.recurrent_review_model, data_dir)
+    assert_fixed_columns(rows, data_dir, "SELECT msg_offset FROM posts WHERE text IS NOT NULL")
     assert all(0 <= row["p_positive"] <= 1 and 0 <= row["known_words"] <= 256 for row in rows)
 
 
-def test_three_methods_side_by_side(spark, data_dir):
-    rows = rows_of(scoring.three_method_scores(spark, data_dir))
+def test_three_methods_side_by_side(result, data_dir):
+    rows = result(scoring.three_method_scores, data_dir)
     assert_fixed_columns(rows, data_dir, THREE_METHOD_FIXED_COLUMNS)
     for row in rows:
         verdicts = [row["nlp_polarity"], row["nb_polarity"], row["dl_polarity"]]
@@ -105,8 +117,8 @@ def test_rescoring_replaces_only_the_days_that_it_covers(spark, awkward_dir, fol
     assert_same_rows(after, [row | {"dl_polarity": 1 if row["day"] == "2024-03-10" else -1} for row in before])
 
 
-def test_the_tree_model_parses_and_classifies_every_sentence(spark, data_dir):
-    rows = rows_of(scoring.parse_tree_sentiment(spark, data_dir))
+def test_the_tree_model_parses_and_classifies_every_sentence(result, data_dir):
+    rows = result(scoring.parse_tree_sentiment, data_dir)
     assert_fixed_columns(rows, data_dir, f"SELECT msg_offset, sentence_no, sentence FROM ({SENTENCE_SCORES})")
     assert {row["sentence_class"] for row in rows} == {0, 1, 2, 3, 4}
     for row in rows:
@@ -114,8 +126,8 @@ def test_the_tree_model_parses_and_classifies_every_sentence(spark, data_dir):
         assert re.findall("[a-z]", row["parse_tree"]) == re.findall("[a-z]", row["sentence"].lower())
 
 
-def test_the_tree_model_does_as_well_as_its_teacher_on_held_out_posts(spark, sample_dir):
-    rows = rows_of(scoring.sentence_model_comparison(spark, sample_dir))
+def test_the_tree_model_does_as_well_as_its_teacher_on_held_out_posts(result, sample_dir):
+    rows = result(scoring.sentence_model_comparison, sample_dir)
     accuracy = {row["model_name"]: row["accuracy_pct"] for row in rows}
     assert accuracy["parse_tree"] >= accuracy["lexicon"] > 50
 

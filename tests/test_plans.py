@@ -40,8 +40,10 @@ def test_rows_are_handled_where_they_lie(spark, split_dir, query, shuffles, pyth
     assert [step for step in steps if "Python" in step] == ["ArrowEvalPython"] * python_steps
 
 
-def test_a_message_is_parsed_once_however_often_it_is_tested(spark, split_dir):
-    assert plan_of(intake.post_parse(spark, split_dir).where("lang = 'en'")).count("from_json(") == 1
+def test_a_message_is_parsed_in_one_step_however_often_it_is_tested(spark, split_dir):
+    steps = re.split(r"\n\(\d+\) ", plan_of(intake.post_parse(spark, split_dir).where("lang = 'en'")))
+    (parsing,) = (step for step in steps if "from_json(" in step)
+    assert parsing.startswith("Generate") and parsing.count("StructField(followers_count") == 1
 
 
 def test_filters_and_column_choices_reach_the_scan(spark, split_dir):

@@ -12,6 +12,15 @@ from moodline.plans import series
 from moodline.plans.series_sql import NUMERIC_ROWS_CLEAN
 from tests.support import group_rows, rows_of, sql_rows
 
+QUERIES = (
+    series.regression_linear,
+    series.regression_through_origin,
+    series.regression_exponential,
+    series.regression_logarithmic,
+    series.regression_polynomial,
+    series.regression_method_comparison,
+)
+
 
 def least_squares(samples, powers):
     """The exact coefficients of the powers of u that best fit samples of ``(u, v, weight)``, by power."""
@@ -71,8 +80,8 @@ def assert_spelled(expression, values, decimals):
         (series.regression_logarithmic, "logarithmic", lambda c: {"intercept": c[0], "gradient": c[1]}),
     ],
 )
-def test_curves_with_two_parameters_at_most(spark, data_dir, query, method, parameters):
-    expected, rows = exact_fits(data_dir, method), rows_of(query(spark, data_dir))
+def test_curves_with_two_parameters_at_most(result, data_dir, query, method, parameters):
+    expected, rows = exact_fits(data_dir, method), result(query, data_dir)
     assert sorted(row["series_id"] for row in rows) == sorted(expected)
     for row in rows:
         used, terms, _ = expected[row["series_id"]]
@@ -82,8 +91,8 @@ def test_curves_with_two_parameters_at_most(spark, data_dir, query, method, para
         assert_spelled(row["expression"], wanted.values(), [2] * len(wanted))
 
 
-def test_polynomials(spark, data_dir):
-    by_order = group_rows(rows_of(series.regression_polynomial(spark, data_dir)), "poly_order")
+def test_polynomials(result, data_dir):
+    by_order = group_rows(result(series.regression_polynomial, data_dir), "poly_order")
     assert sorted(by_order) == [2, 3]
     for order, rows in by_order.items():
         expected = exact_fits(data_dir, "polynomial", order)
@@ -111,10 +120,10 @@ def test_fitted_points(request, session, data_dir):
         assert row["residual"] == row["y"] - row["fitted"]
 
 
-def test_method_comparison(spark, data_dir):
+def test_method_comparison(result, data_dir):
     positive = [point for point in sql_rows(data_dir, NUMERIC_ROWS_CLEAN) if point["x"] > 0 and point["y"] > 0]
     usable = {key: own for key, own in group_rows(positive, "series_id").items() if len({p["x"] for p in own}) >= 5}
-    compared = group_rows(rows_of(series.regression_method_comparison(spark, data_dir)), "series_id")
+    compared = group_rows(result(series.regression_method_comparison, data_dir), "series_id")
     assert compared.keys() == usable.keys()
     for key, rows in compared.items():
         points = usable[key]
