@@ -1,7 +1,8 @@
 """Declaring commands, and reading their settings.
 
 An option on the command line wins over the command's own table in the settings file, which wins
-over the file's top-level keys, which win over the option's default.
+over the file's top-level keys, which win over the option's default. In the file, a list stands
+for its comma-separated items.
 """
 
 from __future__ import annotations
@@ -111,5 +112,5 @@ def _add_option(parser: ArgumentParser, option: Option, default: object) -> None
         parser.add_argument(flag, help=option.help, type=option.type, required=default is REQUIRED)
     else:
         # A default that is given as text is converted and checked like a value on the command line.
-        described = f"{option.help} (default: %(default)s)"
-        parser.add_argument(flag, help=described, type=option.type, default=str(default))
+        text = ",".join(map(str, default)) if isinstance(default, list) else str(default)
+        parser.add_argument(flag, help=f"{option.help} (default: %(default)s)", type=option.type, default=text)

@@ -8,6 +8,7 @@ the smoothing only, so there are no hash collisions.
 from __future__ import annotations
 
 import json
+import logging
 import math
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
@@ -23,6 +24,8 @@ from moodline.operators.word_table import WordTable
 from moodline.sources.files import Location
 from moodline.sources.stored import Versions
 
+logger = logging.getLogger(__name__)
+
 # Scores this close to the best one tie with it, and the smallest label wins.
 TIE = 1e-9
 
@@ -151,7 +154,9 @@ class BayesModel:
         return BayesModel(merged, self.smoothing, (*self.deliveries, delivery))
 
     def predict(self, rows: DataFrame) -> DataFrame:
-        """Add the best ``label`` for each row's ``tokens``, and its ``log_score``."""
+        """Add the best ``label`` for each row's ``tokens``, and its ``log_score``; null if nothing was trained."""
+        if not self._totals.trained:
+            logger.warning("the Bayes model has seen no usable training row and gives no labels")
         summed = self._lifts.sum_vectors(rows, F.col("tokens"))
         parts = f"{self._totals.baselines()} AS baselines", "size(tokens) AS token_count", "vec_sum AS lifts"
         return with_best_label(summed.selectExpr("*", *parts)).select(*rows.columns, "label", "log_score")

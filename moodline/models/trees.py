@@ -48,7 +48,7 @@ class TreeModel:
             sequences, classes = decode(batch["encoded"]), batch["sentence_class"].to_numpy()
             for start in range(0, len(classes), plan.batch_size):
                 own = classes[start : start + plan.batch_size]
-                yield network.gradient(_forest(sequences.part(start, len(own))), own), len(own)
+                yield network.gradient(_forest(sequences.part(start, len(own)).compact()), own), len(own)
 
         initial = RecursiveNetwork.initial(width, plan.units, plan.seed)
         trained = train_by_averaging(examples, initial.flat, gradients, plan)
@@ -90,8 +90,9 @@ class TreeScorer:
         shared = self._shared
 
         def judge(sequences: Sequences) -> pa.Array:
+            sequences = sequences.compact()
             probabilities = RecursiveNetwork(*shared.value).probabilities(_forest(sequences))
-            ends_sentence = _depths(sequences.compact()) == len(CLOSING_MARKS)
+            ends_sentence = _depths(sequences) == len(CLOSING_MARKS)
             counts = np.bincount(sequences.owners()[ends_sentence], minlength=len(sequences))
             classes = ragged_lists(counts, pa.array(probabilities.argmax(axis=1), pa.int32()))
             confidences = ragged_lists(counts, pa.array(probabilities.max(axis=1), pa.float64()))
@@ -110,9 +111,11 @@ def _depths(sequences: Sequences) -> np.ndarray:
 
 def _forest(sequences: Sequences) -> Forest:
     """Rebuild the trees: a node's parent is the next one that closes on the level above."""
-    sequences = sequences.compact()
-    depths, levels = _depths(sequences), []
+    depths = _depths(sequences)
+    is_node, levels = depths == 0, []
     for level in range(len(CLOSING_MARKS)):
-        nodes, closes_parent = depths >= level if level else depths == 0, depths > level
-        levels.append(((np.cumsum(closes_parent) - closes_parent)[nodes], np.count_nonzero(closes_parent)))
+        is_parent = depths > level
+        parents_before = np.cumsum(is_parent) - is_parent
+        levels.append((parents_before[is_node], np.count_nonzero(is_parent)))
+        is_node = is_parent
     return Forest(sequences.vectors, sequences.ids[depths == 0], levels)

@@ -1,4 +1,4 @@
-"""Histograms with round bin edges, for any number of groups at once."""
+"""Histograms with round bin edges, for any number of groups whose ``keys`` are never null."""
 
 from __future__ import annotations
 

@@ -52,6 +52,7 @@ def _accumulate_by_position(
 ) -> DataFrame:
     if bits:
         return _accumulate_blocks(rows, keys, F.shiftright(position, bits[0]), [position], names, bits[1:])
+    # Only here is a whole group in one window, as one summary row per span or per range partition.
     ordered = Window.partitionBy(*keys).orderBy(position)
     so_far = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)

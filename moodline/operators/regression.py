@@ -3,7 +3,7 @@
 One aggregate finds a centre and a scale for each group, and with them the straight lines. The
 other curves are refined by further aggregates, which sum the normal equations in those units.
 A huge group therefore costs no more than many small ones, and several methods share the same
-passes over the points.
+passes over the points. Groups are named by one or more ``keys`` that are never null.
 """
 
 from __future__ import annotations
@@ -147,7 +147,7 @@ class _Fit:
         def coefficient(wanted: int) -> str:
             parts = [
                 f"{comb(power, wanted)} * {state}.terms[{at}]"
-                f" * pow(-{state}.centre, {power - wanted}) / pow({state}.scale, {power})"
+                f" * try_divide(pow(-{state}.centre, {power - wanted}), pow({state}.scale, {power}))"
                 for at, power in enumerate(powers)
                 if power >= wanted
             ]

@@ -35,7 +35,7 @@ def alternate_labels(reviews: DataFrame) -> DataFrame:
     opposites = reviews.groupBy("data_set", (-F.col("label")).alias("label")).agg(F.count("*").alias("opposites"))
     turns_before = F.col("rank_no") - (F.col("label") == 1).cast("int")
     example_no = F.col("rank_no") - 1 + F.least(turns_before, F.zeroifnull("opposites"))
-    return ranked.join(opposites, keys, "left").select(*reviews.columns, example_no.alias("example_no"))
+    return lookup_join(ranked, opposites, keys, "left").select(*reviews.columns, example_no.alias("example_no"))
 
 
 def with_minibatches(examples: DataFrame, size: int = MINIBATCH_SIZE) -> DataFrame:

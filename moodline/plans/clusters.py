@@ -72,7 +72,8 @@ def bisecting_kmeans_steps(spark: SparkSession, data_dir: str) -> DataFrame:
     clustering = bisecting_kmeans(PointSet(words, "word", VECTOR_WIDTH), THEMES, WIDE_TOLERANCE)
     steps = clustering.trace().select("word", "errors", F.posexplode("cluster_path").alias("place", "cluster_no"))
     errors = steps.selectExpr("place + 1 AS step_no", "word", "cluster_no", "errors[place] AS squared_error")
-    explained = errors.join(clustering.history(), ["step_no", "cluster_no"])
+    # The history has one row per step and cluster: 78 at most.
+    explained = errors.join(F.broadcast(clustering.history()), ["step_no", "cluster_no"])
     return explained.select(*errors.columns, "total_error", "split_gain")
 
 

@@ -6,6 +6,7 @@ import posixpath
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from moodline.sources.files import Location
 
@@ -102,9 +103,16 @@ def stream_parquet(
     if source.is_file():
         # The file source watches folders and patterns only, so one file is given as a pattern.
         source = source.parent / f"{{{source.name}}}"
-    options = {"maxFilesPerTrigger": batch_files, "maxBytesPerTrigger": batch_bytes, "recursiveFileLookup": nested}
-    reader = source.spark.readStream.schema(schema).options(**{key: value for key, value in options.items() if value})
-    return reader.parquet(source.path)
+    reader = file_stream_reader(source.spark, batch_files, batch_bytes)
+    return reader.schema(schema).parquet(source.path, recursiveFileLookup=nested)
+
+
+def file_stream_reader(
+    spark: SparkSession, batch_files: int | None = None, batch_bytes: int | None = None
+) -> DataStreamReader:
+    """A reader that takes every new file. By default Spark skips those dated a week before the newest."""
+    limits = {"maxFilesPerTrigger": batch_files, "maxBytesPerTrigger": batch_bytes}
+    return spark.readStream.options(maxFileAge="36500d", **{key: limit for key, limit in limits.items() if limit})
 
 
 def empty_table(spark: SparkSession, schema: str) -> DataFrame:

@@ -16,6 +16,8 @@ from moodline.sources.tables import MESSAGE_SCHEMA, empty_table, stream_parquet
 
 # Kafka numbers each partition on its own; the partition goes into this many low bits of an offset.
 PARTITION_BITS = 12
+# Session settings with this prefix are handed to the Kafka client, for instance to log in.
+KAFKA_SETTINGS = "spark.moodline.kafka."
 
 
 @dataclass(frozen=True)
@@ -66,8 +68,7 @@ class KafkaTopic:
 
     def read_options(self, batch_size: int | None = None) -> dict[str, str]:
         """The connector's options. A topic with few partitions is still read by all cores."""
-        options = {
-            "kafka.bootstrap.servers": self.servers,
+        options = self._client_options() | {
             "subscribe": self.kafka_name,
             "startingOffsets": "latest",
             "minPartitions": str(self.spark.sparkContext.defaultParallelism),
@@ -76,9 +77,14 @@ class KafkaTopic:
 
     def publish(self, messages: DataFrame, batch_key: str) -> None:
         """Send the messages, compressed, under keys by which a consumer can recognise a replay."""
-        options = {"kafka.bootstrap.servers": self.servers, "kafka.compression.type": "snappy"}
+        options = {"kafka.compression.type": "snappy"} | self._client_options()
         to_kafka_records(messages, batch_key).write.format("kafka").options(topic=self.kafka_name, **options).save()
 
+    def _client_options(self) -> dict[str, str]:
+        given = {key: value for key, value in self.spark.conf.getAll.items() if key.startswith(KAFKA_SETTINGS)}
+        options = {f"kafka.{key.removeprefix(KAFKA_SETTINGS)}": value for key, value in given.items()}
+        return options | {"kafka.bootstrap.servers": self.servers}
+
 
 Topic = FolderTopic | KafkaTopic
 

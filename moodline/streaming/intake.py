@@ -16,7 +16,7 @@ from moodline.operators.ordering import first_per_key, running_totals_in_order
 from moodline.operators.parsing import parse_messages, usable_posts
 from moodline.sources.files import Location
 from moodline.sources.stored import BatchTable, ServingTable
-from moodline.sources.tables import LOG_COLUMNS, SCHEMAS
+from moodline.sources.tables import LOG_COLUMNS, SCHEMAS, file_stream_reader
 from moodline.sources.topics import Topic
 from moodline.streaming.job import Batch, MicroBatchJob, StreamJob, cached
 
@@ -25,8 +25,7 @@ _ARCHIVE_FORMAT = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZo
 
 def stream_lines(spark: SparkSession, folder: str, batch_size: int | None = None) -> DataFrame:
     """The lines of the text files that appear in a folder, with where each came from."""
-    reader = spark.readStream.option("maxFilesPerTrigger", batch_size) if batch_size else spark.readStream
-    return reader.text(folder).selectExpr(
+    return file_stream_reader(spark, batch_size).text(folder).selectExpr(
         "value AS payload",
         "_metadata.file_modification_time AS arrived_at",
         "_metadata.file_path",

@@ -26,7 +26,7 @@ LABELLED = [
     (4, 2, "", "train"),
     (5, 3, "an unknown label", "train"),
     (6, 0, None, "train"),
-    (7, 4, "fine\t\"new\"\n film", "test"),
+    (7, 4, 'fine\t"new"\n film', "test"),
     (8, 4, "dull dull", "test"),
 ]
 DELIVERY = [(1, '"2","9","","","","a new day"'), (2, "polarity,id,date,query,user,text")]
@@ -79,6 +79,13 @@ def test_a_delivery_is_merged_once_and_equals_retraining(spark, labelled, tokeni
     assert [row.verdict for row in Versions(folder / "quarantine").read().collect()] == ["bad_label"]
 
 
+def test_a_model_without_training_rows_warns_and_gives_no_labels(labelled, tokenizer, folder, caplog):
+    model = train_bayes(labelled.where("data_set = 'test'"), tokenizer, folder)
+    scored = model.predict(tokenizer.tokenize(labelled, F.col("status")))
+    assert [row.label for row in scored.collect()] == [None] * len(LABELLED)
+    assert "no usable training row" in caplog.text
+
+
 def test_a_failed_save_leaves_the_old_model(labelled, tokenizer, folder):
     model = train_bayes(labelled, tokenizer, folder)
     failing = model.counts.where(F.assert_true(F.col("token") != "film").isNull())

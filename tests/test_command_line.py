@@ -32,7 +32,7 @@ def home(sample_dir, tmp_path_factory):
     """A folder with the example settings, and the sample tables as the text files that they name."""
     root = tmp_path_factory.mktemp("home")
     example = EXAMPLE.read_text().replace("material/word_vectors.parquet", table_path(sample_dir, "word_vectors"))
-    write(root / "settings.toml", re.sub(r'(?<=[",])(?=\w+/|drop")', f"{root}/", example))
+    write(root / "settings.toml", re.sub(r'(?<=")(?=\w+/|drop")', f"{root}/", example))
 
     material = root / "material"
     write(material / "stop_words.txt", "".join(f"{row['word']}\n" for row in table_rows(sample_dir, "stop_words")))

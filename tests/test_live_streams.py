@@ -1,12 +1,17 @@
 """Jobs that run on a timer, and what jobs set aside."""
 
+import os
+import time
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from moodline.plans import dashboard_sql
 from moodline.sources.tables import stream_table
+from moodline.sources.topics import FolderTopic
 from moodline.streaming.charts import GeoDensityJob, LanguageChartJob
 from moodline.streaming.feed import LatestScoresJob
+from moodline.streaming.intake import DropFolderJob, stream_lines
 from moodline.streaming.job import MicroBatchJob, Schedule
 from moodline.streaming.statistics import PostingTimeLanguagesJob
 from tests.support import assert_same_rows, rows_of, sql_rows
@@ -36,6 +41,27 @@ def test_a_failing_job_stops_those_that_run_beside_it(spark, sample_dir, folder)
     assert not spark.streams.active
 
 
+def test_a_dropped_file_with_an_old_date_is_still_received(spark, folder, tmp_path):
+    topic = FolderTopic(folder / "topic", "incoming")
+    (tmp_path / "drop").mkdir()
+    for name, age_days in [("recent", 0), ("restored", 400)]:
+        dropped, dated = tmp_path / "drop" / name, time.time() - age_days * 86_400
+        dropped.write_text(f"{name} 1\n{name} 2\n")
+        os.utime(dropped, (dated, dated))
+        DropFolderJob(folder / "job", topic).run(stream_lines(spark, str(tmp_path / "drop")))
+    lines = [row["payload"] for row in rows_of(topic.read().orderBy("msg_offset"))]
+    assert lines == ["recent 1", "recent 2", "restored 1", "restored 2"]
+
+
+def test_two_producers_can_share_a_topic(spark, folder, tmp_path):
+    topic = FolderTopic(folder / "topic", "incoming")
+    for name in ("east", "west"):
+        (tmp_path / name).mkdir()
+        (tmp_path / name / "lines.txt").write_text(name)
+        DropFolderJob(folder / f"job-{name}", topic).run(stream_lines(spark, str(tmp_path / name)))
+    assert sorted(row["payload"] for row in rows_of(topic.read())) == ["east", "west"]
+
+
 def test_late_posts_are_set_aside(spark, awkward_dir, folder):
     job = PostingTimeLanguagesJob(folder).run(stream_table(spark, awkward_dir, "posts"))
     sql = "SELECT msg_offset FROM posts WHERE lang NOTNULL AND epoch_us(arrived_at) - epoch_us(created_at) > 6e8"

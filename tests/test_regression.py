@@ -142,6 +142,12 @@ def test_formulas_round_halves_up(spark):
     assert sorted(row["expression"] for row in rows_of(fits)) == ["y = 0.13x + -0.12", "y = 0x^2 + 0.13x + -0.12"]
 
 
+def test_a_coefficient_beyond_the_range_of_doubles_does_not_stop_the_job(spark):
+    points = spark.createDataFrame([(1, x * 1e-200, float(x * x)) for x in range(5)], "key int, x double, y double")
+    (fit,) = rows_of(fit_curves(points, ["key"], [polynomial(2)]))
+    assert (fit["point_count"], fit["coefficients"][2]) == (5, None)
+
+
 def test_a_polynomial_of_high_order_is_recovered(spark):
     wanted = [3.0, -2.0, 0.5, 0.25, -0.125, 0.01]
     rows = [(1, float(x), sum(c * x**power for power, c in enumerate(wanted))) for x in range(-6, 14)]

@@ -45,9 +45,11 @@ def test_a_cluster_must_name_its_shared_folder(spark):
 
 
 def test_topic_addresses(spark):
-    kafka = topics.open_topic(spark, "lang=kafka://one:9092;two:9092/language-counts")
+    session = spark.newSession()
+    session.conf.set("spark.moodline.kafka.security.protocol", "SSL")
+    kafka = topics.open_topic(session, "lang=kafka://one:9092;two:9092/language-counts")
     options = kafka.read_options(batch_size=500)
-    assert (kafka.name, options["subscribe"]) == ("lang", "language-counts")
+    assert (kafka.name, options["subscribe"], options["kafka.security.protocol"]) == ("lang", "language-counts", "SSL")
     assert (options["kafka.bootstrap.servers"], options["maxOffsetsPerTrigger"]) == ("one:9092,two:9092", "500")
     assert topics.open_topic(spark, "/topics/day=1/raw/").name == "raw"
     with pytest.raises(ValueError, match="kafka://servers/topic"):
