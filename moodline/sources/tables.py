@@ -82,8 +82,13 @@ def stream_table(
 
 
 def _spread(rows: DataFrame, source: Location, name: str) -> DataFrame:
-    """Shuffle the rows only if most cores would stay idle, as they do for a file of one row group."""
-    cores, stored = source.spark.sparkContext.defaultParallelism, read_parquet(source, name)
+    return spread_over_cores(rows, source, None if name in _WITHOUT_KEY else rows.columns[0])
+
+
+def spread_over_cores(rows: DataFrame, source: Location, key: str | None) -> DataFrame:
+    """Shuffle the rows of ``source`` only if most cores would stay idle, as they do for a file of one row group."""
+    cores = source.spark.sparkContext.defaultParallelism
+    stored = source.spark.read.schema(rows.schema).parquet(source.path)
     splits = stored.rdd.getNumPartitions()
     if splits > cores:
         return rows
@@ -93,7 +98,7 @@ def _spread(rows: DataFrame, source: Location, name: str) -> DataFrame:
     if wanted <= 2 * max(busy, 1):
         return rows
     # Dealing rows in turns would make Spark sort them first.
-    return rows.repartition(wanted) if name in _WITHOUT_KEY else rows.repartition(wanted, rows.columns[0])
+    return rows.repartition(wanted, key) if key else rows.repartition(wanted)
 
 
 def stream_parquet(
