@@ -1,13 +1,7 @@
-"""Shallow parse trees: a sentence consists of clauses, a clause of phrases and a phrase of words.
-
-Punctuation separates clauses. A phrase is a run of function words with the content words behind
-them, which is the 'chinks and chunks' rule of Liberman and Church (1992) and needs no grammar.
-"""
+"""What the trained sentence model reads: the words of sentences, with marks where clauses and sentences end."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -15,26 +9,17 @@ from moodline.functions.text import vector_words
 
 CLAUSE_BREAK = r"[,;:]\s|\s[-–—]++\s|[()\n]"
 
-# What ends a phrase, the last phrase of a clause and the last of a sentence. No word holds a bracket.
-CLOSING_MARKS = (")", "))", ")))")
-
+# No word holds these characters.
+CLAUSE_END, SENTENCE_END = ",", "."
 
-def parse_tree(sentence: Column, function_words: Sequence[str]) -> Column:
-    """The sentence in brackets, like '(((a fine film) (of its kind)) ((but too long)))'."""
 
-    def phrases(clause: Column) -> Column:
-        # Bars enclose every function word; those that follow another, or lead the clause, open no phrase.
-        barred = F.transform(
-            vector_words(clause),
-            lambda word: F.when(word.isin(*function_words), F.concat(F.lit("|"), word, F.lit("|"))).otherwise(word),
-        )
-        joined = F.replace(F.array_join(barred, " "), F.lit("| |"), F.lit(" "))
-        return F.replace(F.replace(joined, F.lit(" |"), F.lit(") (")), F.lit("|"))
+def marked_words(sentences: Column) -> Column:
+    """The words of an array of sentences in order, with a mark after every clause and every sentence."""
 
-    clauses = F.array_remove(F.transform(F.split(sentence, CLAUSE_BREAK), phrases), "")
-    return F.concat(F.lit("((("), F.array_join(clauses, ")) (("), F.lit(")))"))
+    def of_clause(clause: Column) -> Column:
+        return F.array_append(vector_words(clause), CLAUSE_END)
 
+    def of_sentence(sentence: Column) -> Column:
+        return F.array_append(F.flatten(F.transform(F.split(sentence, CLAUSE_BREAK), of_clause)), SENTENCE_END)
 
-def tree_tokens(trees: Column) -> Column:
-    """The words and closing marks of an array of parse trees, in order."""
-    return F.regexp_extract_all(F.array_join(trees, " "), F.lit(r"[^ ()]++|\)++"), 0)
+    return F.flatten(F.transform(sentences, of_sentence))

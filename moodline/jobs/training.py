@@ -61,7 +61,7 @@ def train_and_validate_bayes(
 
     accuracy = predictions.agg(accuracy_pct()).first()[0]
     report = {"run_at": datetime.now(UTC).isoformat(timespec="seconds"), "accuracy_pct": accuracy}
-    (output / "accuracy.json").write_bytes(json.dumps(report).encode())
+    (output / "accuracy.json").replace_bytes(json.dumps(report).encode())
     return predictions.withColumn("accuracy_pct", F.lit(accuracy))
 
 
@@ -95,14 +95,14 @@ def classified_sentences(labelled: DataFrame, teacher: SentenceScorer) -> DataFr
 def train_tree_model(
     labelled: DataFrame,
     teacher: SentenceScorer,
-    tokenizer: Tokenizer,
+    function_words: DataFrame,
     vectors: WordTable,
     model_root: Location,
     plan: TrainingPlan = TREE_PLAN,
 ) -> TreeModel:
-    """Train the parse-tree model on the 'train' rows, save it and return the reloaded copy."""
+    """Train the shallow tree model on the 'train' rows, save it and return the reloaded copy."""
     sentences = classified_sentences(labelled, teacher)
-    return TreeModel.train(sentences, vectors, tokenizer.function_words(), plan).save(model_root)
+    return TreeModel.train(sentences, vectors, function_words, plan).save(model_root)
 
 
 def predict_test_reviews(reviews: DataFrame, scorer: ProbabilityScorer) -> DataFrame:

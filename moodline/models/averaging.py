@@ -1,29 +1,30 @@
 """Training a neural network across the cluster by parameter averaging.
 
-Each epoch shuffles the examples into shards. Every task trains a copy of the weights on its shard,
-minibatch by minibatch, and Spark averages the copies, weighted by the examples that each has read.
+Each epoch deals the examples into rounds and shards by a hash of their id. In a round, every task trains
+a copy of the weights on its shard, minibatch by minibatch, and Spark averages the copies, weighted by the
+examples that each has read. The plan alone fixes all this, so every cluster arrives at the same weights.
 Only the weights, whose number is fixed, are broadcast and collected. A task depends on nothing but
 its shard and those weights, so a lost one is simply run again.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from moodline.sources.scratch import materialize, materialize_by
 
-# Yields the gradient and the size of each minibatch in a batch of examples. The weights change in
-# place between two of them.
-Gradients = Callable[[np.ndarray, pa.RecordBatch], Iterator[tuple[np.ndarray, int]]]
+# The gradient of one minibatch under the given weights, and how many of its examples it rests on.
+Gradient = Callable[[np.ndarray, pa.RecordBatch], tuple[np.ndarray | None, int]]
 
 _MOMENTUM_DECAY, _ENERGY_DECAY = 0.9, 0.999
+_COPY_COLUMNS = ["piece", "shard", "read", "weights"]
 
 
 @dataclass(frozen=True)
@@ -34,60 +35,69 @@ class TrainingPlan:
     learning_rate: float = 5e-3
     l2: float = 1e-5
     gradient_limit: float = 1.0
-    batch_size: int = 16
+    batch_size: int = 8
     epochs: int = 1
-    # A task reads at least the first and about the second number of examples between two averagings.
-    min_shard: int = 128
-    max_shard: int = 4_096
+    # The copies that are trained side by side, and how often they are averaged in an epoch. Raise
+    # both with the data, so that a copy reads some thousands of examples between two averagings.
+    shards: int = 4
+    rounds: int = 1
     seed: int = 0
 
 
-def train_by_averaging(
-    examples: DataFrame, weights: np.ndarray, gradients: Gradients, plan: TrainingPlan
-) -> np.ndarray:
+def train_by_averaging(examples: DataFrame, weights: np.ndarray, gradient: Gradient, plan: TrainingPlan) -> np.ndarray:
     """The weights after training on examples that have a unique ``example_id``."""
-    examples = materialize(examples)
-    count = examples.count()
-    tasks = min(examples.sparkSession.sparkContext.defaultParallelism, max(count // plan.min_shard, 1))
-    portions = math.ceil(count / (tasks * plan.max_shard))
+    if plan.epochs > 1:
+        examples = materialize(examples)
     for epoch in range(plan.epochs):
-        shuffled = F.xxhash64("example_id", F.lit(plan.seed), F.lit(epoch))
-        dealt = examples.withColumn("portion", F.pmod(shuffled, F.lit(portions)))
-        if portions > 1:
-            dealt = materialize_by(dealt, "portion")
-        for portion in range(portions):
-            shards = dealt.where(F.col("portion") == portion).repartition(tasks, shuffled)
-            weights = _train_and_average(shards.sortWithinPartitions(shuffled), tasks, weights, gradients, plan)
+        lot = F.xxhash64("example_id", F.lit(plan.seed), F.lit(epoch))
+        dealt = examples.withColumn("round_no", F.pmod(F.shiftright(lot, 16), F.lit(plan.rounds)))
+        if plan.rounds > 1:
+            dealt = materialize_by(dealt, "round_no")
+        shard_no = F.pmod(lot, F.lit(plan.shards)).cast("int")
+        for round_no in range(plan.rounds):
+            shards = dealt.where(F.col("round_no") == round_no).repartitionById(plan.shards, shard_no)
+            weights = _train_and_average(shards.sortWithinPartitions(lot), weights, gradient, plan)
     return weights
 
 
-def _train_and_average(
-    shards: DataFrame, tasks: int, weights: np.ndarray, gradients: Gradients, plan: TrainingPlan
-) -> np.ndarray:
-    """The copies are averaged in as many pieces as there are tasks, so a group is as large as one copy."""
+def _train_and_average(shards: DataFrame, weights: np.ndarray, gradient: Gradient, plan: TrainingPlan) -> np.ndarray:
+    """The copies are averaged in as many pieces as there are shards, so a group is as large as one copy."""
     start = shards.sparkSession.sparkContext.broadcast(weights)
 
     def train_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        copy = start.value.copy()
-        if read := _descend(copy, (step for batch in batches for step in gradients(copy, batch)), plan):
-            pieces = [piece.tobytes() for piece in np.array_split(copy, tasks)]
-            yield pa.record_batch({"piece": range(tasks), "read": [read] * tasks, "weights": pieces})
+        copy, shard = start.value.copy(), TaskContext.get().partitionId()
+        if read := _descend(copy, (gradient(copy, batch) for batch in _minibatches(batches, plan.batch_size)), plan):
+            for number, piece in enumerate(np.array_split(copy, plan.shards)):
+                yield pa.record_batch([[number], [shard], [read], [piece.tobytes()]], _COPY_COLUMNS)
 
     def average(copies: pa.Table) -> pa.Table:
+        copies = copies.sort_by("shard")
         pieces = [np.frombuffer(piece, np.float32) for piece in copies["weights"].to_pylist()]
         mean = np.average(pieces, axis=0, weights=copies["read"].to_numpy()).astype(np.float32)
         return pa.table({"piece": copies["piece"][:1], "weights": [mean.tobytes()]})
 
-    trained = shards.mapInArrow(train_shard, "piece long, read long, weights binary")
+    trained = shards.mapInArrow(train_shard, "piece long, shard long, read long, weights binary")
     means = trained.groupBy("piece").applyInArrow(average, "piece long, weights binary").toArrow().sort_by("piece")
     start.unpersist()
     return np.frombuffer(b"".join(means["weights"].to_pylist()), np.float32) if len(means) else weights
 
 
-def _descend(weights: np.ndarray, steps: Iterator[tuple[np.ndarray, int]], plan: TrainingPlan) -> int:
+def _minibatches(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
+    """Batches of that many rows, the last apart, wherever Spark has cut the shard."""
+    rest = None
+    for batch in batches:
+        rest = pa.concat_batches([rest, batch]) if rest else batch
+        while len(rest) >= size:
+            yield rest.slice(0, size)
+            rest = rest.slice(size)
+    if rest:
+        yield rest
+
+
+def _descend(weights: np.ndarray, steps: Iterator[tuple[np.ndarray | None, int]], plan: TrainingPlan) -> int:
     """One Adam step per minibatch, in place. Returns the number of examples read."""
     momentum, energy, read = np.zeros_like(weights), np.zeros_like(weights), 0
-    for step, (gradient, examples) in enumerate(steps, start=1):
+    for step, (gradient, examples) in enumerate((step for step in steps if step[1]), start=1):
         slope = gradient.clip(-plan.gradient_limit, plan.gradient_limit) + plan.l2 * weights
         momentum += (1 - _MOMENTUM_DECAY) * (slope - momentum)
         energy += (1 - _ENERGY_DECAY) * (slope * slope - energy)

@@ -31,12 +31,14 @@ class Lstm:
 
         This is the chrono initialisation of Tallec and Ollivier (2018). Without it the start of a
         long review is forgotten before its label arrives, and learning takes many more steps.
+        Such units barely move within a short post, so the output weights start large enough to hear them.
         """
         network, random = cls(width, units), np.random.default_rng(seed)
         for weights in (network.reading, network.recurrent):
             weights[:] = random.normal(0, np.sqrt(2 / sum(weights.shape)), weights.shape)
         memory = np.log(random.uniform(1, horizon, units))
         network.bias[: 2 * units] = np.concatenate([-memory, memory])
+        network.output[:] = random.normal(0, horizon / 6 / np.sqrt(units), units)
         return network
 
     def read(self, vectors: np.ndarray) -> np.ndarray:
@@ -47,14 +49,25 @@ class Lstm:
         """The probability that each text is positive, from steps that have been ``read``."""
         return _sigmoid(self._forward(readings, texts) @ self.output + self.output_bias)
 
-    def gradient(self, steps: Sequence[np.ndarray], is_positive: np.ndarray) -> np.ndarray:
-        """The gradient of the mean cross-entropy, laid out like ``flat``."""
+    def gradient(self, steps: Sequence[np.ndarray], is_positive: np.ndarray, pauses: Sequence[int] = ()) -> np.ndarray:
+        """The gradient of the mean cross-entropy, laid out like ``flat``.
+
+        A text that goes on after as many words as one of the ``pauses`` is judged there too, and its losses add up.
+        """
         words, history = np.vstack(steps), []
         readings = np.split(self.read(words), np.cumsum([len(step) for step in steps[:-1]], dtype=int))
-        final = self._forward(readings, len(is_positive), history)
-        miss = ((_sigmoid(final @ self.output + self.output_bias) - is_positive) / len(final)).astype(final.dtype)
-        to_hidden, to_cell, to_gates = np.outer(miss, self.output), np.zeros_like(final), []
-        for _, cell_before, admit, keep, reveal, candidate, squashed in reversed(history):
+        slope = Lstm(self.width, self.units, np.zeros_like(self.flat))
+
+        def judge(hidden: np.ndarray) -> np.ndarray:
+            miss = (_sigmoid(hidden @ self.output + self.output_bias) - is_positive[: len(hidden)]) / len(is_positive)
+            slope.output += miss @ hidden
+            slope.output_bias += miss.sum()
+            return np.outer(miss, self.output)
+
+        to_hidden = judge(self._forward(readings, len(is_positive), history))
+        to_cell, to_gates = np.zeros_like(to_hidden), []
+        for words_read in reversed(range(len(history))):
+            hidden_before, cell_before, admit, keep, reveal, candidate, squashed = history[words_read]
             count = len(squashed)
             cell = to_cell[:count] + to_hidden[:count] * reveal * (1 - squashed**2)
             gates = [
@@ -65,12 +78,13 @@ class Lstm:
             ]
             to_gates.append(np.hstack(gates))
             to_hidden[:count], to_cell[:count] = to_gates[-1] @ self.recurrent.T, cell * keep
+            if words_read in pauses:
+                to_hidden[:count] += judge(hidden_before)
 
         all_gates = np.vstack(to_gates[::-1])
-        slope = Lstm(self.width, self.units, np.empty_like(self.flat))
         slope.reading[:] = words.T @ all_gates
         slope.recurrent[:] = np.vstack([hidden_before for hidden_before, *_ in history]).T @ all_gates
-        slope.bias[:], slope.output[:], slope.output_bias[:] = all_gates.sum(axis=0), miss @ final, miss.sum()
+        slope.bias[:] = all_gates.sum(axis=0)
         return slope.flat
 
     def _forward(self, readings: Iterable[np.ndarray], texts: int, history: list | None = None) -> np.ndarray:

@@ -1,4 +1,4 @@
-"""Saving the weights of a network, whose size is fixed, as versions of one file."""
+"""Saving the weights of a network, whose size is fixed, as one file."""
 
 from __future__ import annotations
 
@@ -9,19 +9,17 @@ import numpy as np
 from numpy.typing import ArrayLike
 
 from moodline.sources.files import Location
-from moodline.sources.stored import Versions
 
 NETWORK_FILE = "network.npz"
 
 
-def save_arrays(root: Location, **arrays: ArrayLike) -> None:
-    """Add a version with the named arrays at ``root``."""
+def write_arrays(version: Location, **arrays: ArrayLike) -> None:
+    """Put the named arrays into the folder of a version."""
     content = io.BytesIO()
     np.savez(content, **arrays)
-    with Versions(root).new() as draft:
-        (draft / NETWORK_FILE).write_bytes(content.getvalue())
+    (version / NETWORK_FILE).write_bytes(content.getvalue())
 
 
-def load_arrays(root: Location) -> Mapping[str, np.ndarray]:
-    """The arrays of the newest version at ``root``."""
-    return np.load(io.BytesIO((Versions(root).latest() / NETWORK_FILE).read_bytes()))
+def read_arrays(version: Location) -> Mapping[str, np.ndarray]:
+    """The arrays in the folder of a version."""
+    return np.load(io.BytesIO((version / NETWORK_FILE).read_bytes()))

@@ -13,11 +13,14 @@ from pyspark.sql import functions as F
 from moodline.functions.text import vector_words
 from moodline.models.averaging import TrainingPlan, train_by_averaging
 from moodline.models.lstm import Lstm
-from moodline.models.network_files import load_arrays, save_arrays
+from moodline.models.network_files import read_arrays, write_arrays
 from moodline.operators.word_table import SEQUENCE_LENGTH, Sequences, WordTable
 from moodline.sources.files import Location
+from moodline.sources.stored import Versions
 
 RECURRENT_PLAN = TrainingPlan()
+# Reviews are long and posts short, so in training the beginnings of these lengths are examples too.
+PAUSES = (8, 16, 32, 64)
 _SCORING_BATCH = 256
 
 
@@ -34,26 +37,27 @@ class RecurrentModel:
         examples = encoded.selectExpr("file_path AS example_id", "encoded", "label = 1 AS is_positive")
         width = vectors.width
 
-        def gradients(weights: np.ndarray, batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, int]]:
-            network = Lstm(width, plan.units, weights)
+        def gradient(weights: np.ndarray, batch: pa.RecordBatch) -> tuple[np.ndarray | None, int]:
             sequences, labels = decode(batch["encoded"]), batch["is_positive"].to_numpy(zero_copy_only=False)
-            readable = np.flatnonzero(sequences.lengths)
-            for start in range(0, len(readable), plan.batch_size):
-                texts = sequences.longest_first(readable[start : start + plan.batch_size])
-                yield network.gradient(list(sequences.steps(texts)), labels[texts]), len(texts)
+            texts = sequences.longest_first(np.flatnonzero(sequences.lengths))
+            if not len(texts):
+                return None, 0
+            network = Lstm(width, plan.units, weights)
+            return network.gradient(list(sequences.steps(texts)), labels[texts], PAUSES), len(texts)
 
         initial = Lstm.initial(width, plan.units, SEQUENCE_LENGTH, plan.seed)
-        return cls(Lstm(width, plan.units, train_by_averaging(examples, initial.flat, gradients, plan)))
+        return cls(Lstm(width, plan.units, train_by_averaging(examples, initial.flat, gradient, plan)))
 
     @classmethod
     def load(cls, root: Location) -> RecurrentModel:
         """The newest version saved at ``root``."""
-        saved = load_arrays(root)
+        saved = read_arrays(Versions(root).latest())
         return cls(Lstm(int(saved["width"]), int(saved["units"]), saved["weights"]))
 
     def save(self, root: Location) -> RecurrentModel:
         """Add a version at ``root`` and return it reloaded."""
-        save_arrays(root, width=self.network.width, units=self.network.units, weights=self.network.flat)
+        with Versions(root).new() as draft:
+            write_arrays(draft, width=self.network.width, units=self.network.units, weights=self.network.flat)
         return self.load(root)
 
     def scorer(self, vectors: WordTable) -> RecurrentScorer:

@@ -1,12 +1,12 @@
-"""The parse-tree sentence model: word vectors are composed up a shallow parse tree into one of five classes.
+"""A sentence model to train on one's own posts: word vectors are composed up a shallow tree into five classes.
 
-Spark parses the sentences, builds the training set and averages the training; a task only
-multiplies the matrices of its batch.
+Punctuation separates clauses. A phrase is a run of function words with the content words behind
+them, which is the 'chinks and chunks' rule of Liberman and Church (1992) and needs no grammar.
+Function words are flagged in the word table, so there may be any number of them.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -15,56 +15,56 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from moodline.functions.phrases import CLOSING_MARKS, parse_tree, tree_tokens
+from moodline.functions.phrases import CLAUSE_END, SENTENCE_END, marked_words
 from moodline.models.averaging import TrainingPlan, train_by_averaging
-from moodline.models.network_files import load_arrays, save_arrays
+from moodline.models.network_files import read_arrays, write_arrays
 from moodline.models.recursive import Forest, RecursiveNetwork
 from moodline.operators.arrow import ragged_lists
-from moodline.operators.layout import evaluate_once
+from moodline.operators.lookup import lookup_join
 from moodline.operators.word_table import Sequences, WordTable
 from moodline.sources.files import Location
+from moodline.sources.stored import Versions
+from moodline.sources.tables import read_parquet
 
-TREE_PLAN = TrainingPlan(units=16, learning_rate=1e-2, batch_size=32, epochs=3, min_shard=4_096, max_shard=262_144)
+TREE_PLAN = TrainingPlan(units=16, learning_rate=1e-2, batch_size=16, epochs=3, shards=2)
 
 
 @dataclass(frozen=True)
 class TreeModel:
-    """A recursive network, and the function words by which its sentences are parsed."""
+    """A recursive network, and the table of function words by which its sentences are parsed."""
 
     network: RecursiveNetwork
-    function_words: Sequence[str]
+    function_words: DataFrame
 
     @classmethod
     def train(
-        cls, sentences: DataFrame, vectors: WordTable, function_words: Sequence[str], plan: TrainingPlan = TREE_PLAN
+        cls, sentences: DataFrame, vectors: WordTable, function_words: DataFrame, plan: TrainingPlan = TREE_PLAN
     ) -> TreeModel:
         """Fit rows with a unique ``example_id``, a ``sentence`` and its ``sentence_class`` from 0 to 4."""
-        words = tree_tokens(F.array(parse_tree(F.col("sentence"), function_words)))
-        encoded, decode = vectors.with_marks(CLOSING_MARKS).encode(sentences, words, limit=None)
+        encoded, decode = _flagged(vectors, function_words).encode(sentences, marked_words(F.array("sentence")), None)
         examples, width = encoded.select("example_id", "encoded", "sentence_class"), vectors.width
 
-        def gradients(weights: np.ndarray, batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, int]]:
-            network = RecursiveNetwork(width, plan.units, weights)
-            sequences, classes = decode(batch["encoded"]), batch["sentence_class"].to_numpy()
-            for start in range(0, len(classes), plan.batch_size):
-                own = classes[start : start + plan.batch_size]
-                yield network.gradient(_forest(sequences.part(start, len(own)).compact()), own), len(own)
+        def gradient(weights: np.ndarray, batch: pa.RecordBatch) -> tuple[np.ndarray, int]:
+            forest, classes = _forest(decode(batch["encoded"]).compact()), batch["sentence_class"].to_numpy()
+            return RecursiveNetwork(width, plan.units, weights).gradient(forest, classes), len(classes)
 
         initial = RecursiveNetwork.initial(width, plan.units, plan.seed)
-        trained = train_by_averaging(examples, initial.flat, gradients, plan)
+        trained = train_by_averaging(examples, initial.flat, gradient, plan)
         return cls(RecursiveNetwork(width, plan.units, trained), function_words)
 
     @classmethod
     def load(cls, root: Location) -> TreeModel:
         """The newest version saved at ``root``."""
-        saved = load_arrays(root)
+        version = Versions(root).latest()
+        saved = read_arrays(version)
         network = RecursiveNetwork(int(saved["width"]), int(saved["units"]), saved["weights"])
-        return cls(network, saved["function_words"].tolist())
+        return cls(network, read_parquet(version / "function_words", "stop_words"))
 
     def save(self, root: Location) -> TreeModel:
         """Add a version at ``root`` and return it reloaded."""
-        network, words = self.network, np.array(self.function_words, str)
-        save_arrays(root, width=network.width, units=network.units, weights=network.flat, function_words=words)
+        with Versions(root).new() as draft:
+            write_arrays(draft, width=self.network.width, units=self.network.units, weights=self.network.flat)
+            self.function_words.write.parquet((draft / "function_words").path)
         return self.load(root)
 
     def scorer(self, vectors: WordTable) -> TreeScorer:
@@ -76,46 +76,42 @@ class TreeScorer:
     """A ``SentenceScorer`` that judges all sentences of a text in the task that holds the text."""
 
     def __init__(self, model: TreeModel, vectors: WordTable):
-        network = model.network
-        self._shared = vectors.entries.sparkSession.sparkContext.broadcast((network.width, network.units, network.flat))
-        self._table = vectors.with_marks(CLOSING_MARKS)
-        self._trees = F.transform("sentences", lambda sentence: parse_tree(sentence, model.function_words))
+        self._network = model.network
+        self._table = _flagged(vectors, model.function_words)
 
     def classify(self, rows: DataFrame) -> DataFrame:
         """Add ``classes`` for ``sentences``."""
-        return self.explain(rows).drop("trees", "confidences")
-
-    def explain(self, rows: DataFrame) -> DataFrame:
-        """Add, for each of the ``sentences``, an entry to ``trees``, ``classes`` and ``confidences``."""
-        shared = self._shared
+        network = self._network
 
         def judge(sequences: Sequences) -> pa.Array:
             sequences = sequences.compact()
-            probabilities = RecursiveNetwork(*shared.value).probabilities(_forest(sequences))
-            ends_sentence = _depths(sequences) == len(CLOSING_MARKS)
-            counts = np.bincount(sequences.owners()[ends_sentence], minlength=len(sequences))
-            classes = ragged_lists(counts, pa.array(probabilities.argmax(axis=1), pa.int32()))
-            confidences = ragged_lists(counts, pa.array(probabilities.max(axis=1), pa.float64()))
-            return pa.StructArray.from_arrays([classes, confidences], ["classes", "confidences"])
+            classes = network.probabilities(_forest(sequences)).argmax(axis=1)
+            counts = np.bincount(sequences.owners()[_is_mark(sequences, SENTENCE_END)], minlength=len(sequences))
+            return pa.StructArray.from_arrays([ragged_lists(counts, pa.array(classes, pa.int32()))], ["classes"])
+
+        return self._table.apply(rows, marked_words(F.col("sentences")), None, "classes array<int>", judge)
+
 
-        parsed = evaluate_once(rows, "trees", self._trees)
-        columns = "classes array<int>, confidences array<double>"
-        return self._table.apply(parsed, tree_tokens(F.col("trees")), None, columns, judge)
+def _flagged(vectors: WordTable, function_words: DataFrame) -> WordTable:
+    """The vectors and the marks with one more value, which is 1 for a function word."""
+    listed = function_words.select("word", F.lit(1).alias("flag")).distinct()
+    vec = F.array_append("vec", F.zeroifnull("flag").cast("float"))
+    entries = lookup_join(vectors.entries, listed, ["word"], "left").withColumn("vec", vec)
+    return WordTable(entries, vectors.width + 1).with_marks((CLAUSE_END, SENTENCE_END))
 
 
-def _depths(sequences: Sequences) -> np.ndarray:
-    """For every entry: 0 for a word, else the number of levels that it closes."""
-    marks = pc.index_in(sequences.words, value_set=pa.array(CLOSING_MARKS))
-    return marks.fill_null(-1).to_numpy()[sequences.ids] + 1
+def _is_mark(sequences: Sequences, mark: str) -> np.ndarray:
+    return pc.equal(sequences.words, mark).to_numpy(zero_copy_only=False)[sequences.ids]
 
 
 def _forest(sequences: Sequences) -> Forest:
-    """Rebuild the trees: a node's parent is the next one that closes on the level above."""
-    depths = _depths(sequences)
-    is_node, levels = depths == 0, []
-    for level in range(len(CLOSING_MARKS)):
-        is_parent = depths > level
-        parents_before = np.cumsum(is_parent) - is_parent
-        levels.append((parents_before[is_node], np.count_nonzero(is_parent)))
-        is_node = is_parent
-    return Forest(sequences.vectors, sequences.ids[depths == 0], levels)
+    """A word's parent is the phrase that opened last; that of a phrase or clause is the next mark above it."""
+    ends_clause, ends_sentence = _is_mark(sequences, CLAUSE_END), _is_mark(sequences, SENTENCE_END)
+    is_word, is_function = ~(ends_clause | ends_sentence), sequences.vectors[sequences.ids, -1] > 0
+    opens_phrase = is_word & (~np.roll(is_word, 1) | (is_function & ~np.roll(is_function, 1)))
+    levels = [
+        (np.cumsum(opens_phrase)[is_word] - 1, opens_phrase.sum()),
+        (np.cumsum(ends_clause)[opens_phrase], ends_clause.sum()),
+        (np.cumsum(ends_sentence)[ends_clause], ends_sentence.sum()),
+    ]
+    return Forest(sequences.vectors[:, :-1], sequences.ids[is_word], levels)

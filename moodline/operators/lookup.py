@@ -6,7 +6,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, DataType, NumericType, StringType, StructType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, FloatType, NumericType, StringType, StructType
 
 from moodline.session import broadcast_limit
 from moodline.sources.scratch import materialize
@@ -21,7 +21,7 @@ def _value_bytes(value: Column, kind: DataType) -> Column:
     if isinstance(kind, StringType | BinaryType):
         size = F.octet_length(value)
     elif isinstance(kind, ArrayType) and isinstance(kind.elementType, NumericType):
-        size = F.array_size(value) * 8
+        size = F.array_size(value) * (4 if isinstance(kind.elementType, FloatType) else 8)
     elif isinstance(kind, ArrayType):
         size = F.aggregate(value, F.lit(0), lambda total, item: total + _value_bytes(item, kind.elementType))
     elif isinstance(kind, StructType):

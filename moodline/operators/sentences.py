@@ -22,7 +22,7 @@ from moodline.operators.word_table import WordTable
 LOWEST_CLASS, NEUTRAL_CLASS, HIGHEST_CLASS = 0, 2, 4
 
 # Letters are picked before they are lower-cased, because some other characters lower-case to a-z.
-_SENTENCE_WORDS = "transform(regexp_extract_all(sentence, '[A-Za-z]+', 0), letters -> lower(letters))"
+SENTENCE_WORDS = "transform(regexp_extract_all(sentence, '[A-Za-z]+', 0), letters -> lower(letters))"
 
 
 class SentenceScorer(Protocol):
@@ -67,12 +67,12 @@ class LexiconScorer:
         for word, score in self._inline:
             words_by_score[score].append(word)
         word_score = sql_case(((f"word IN {sql_word_set(words)}", score) for score, words in words_by_score.items()), 0)
-        total = f"aggregate({_SENTENCE_WORDS}, 0L, (total, word) -> total + {word_score})"
+        total = f"aggregate({SENTENCE_WORDS}, 0L, (total, word) -> total + {word_score})"
         return rows.withColumn("classes", F.expr(f"transform(sentences, sentence -> {_class_of(total)})"))
 
     def _score_by_table(self, sentences: DataFrame) -> DataFrame:
         table = WordTable(self._lexicon.select("word", F.array(F.col("score").cast("double")).alias("vec")), width=1)
-        summed = table.sum_vectors(sentences, F.expr(_SENTENCE_WORDS))
+        summed = table.sum_vectors(sentences, F.expr(SENTENCE_WORDS))
         return summed.withColumn("sentence_class", F.expr(_class_of("vec_sum[0]")))
 
 

@@ -31,12 +31,6 @@ class Tokenizer:
         self._stop_words = plain_entries(stop_words).select("word")
         self._inline = inline_entries(self._stop_words, max_inline_words)
 
-    def function_words(self) -> list[str]:
-        """The stop list, provided that it is short enough to become part of a plan or a model."""
-        if self._inline is None:
-            raise ValueError("the stop list is too long to serve as a list of function words")
-        return sorted({entry.word for entry in self._inline})
-
     def tokenize(self, rows: DataFrame, text: Column) -> DataFrame:
         """Add ``tokens``, in text order and with repeats."""
         words = rows.withColumn("tokens", plain_words(F.coalesce(text, F.lit(""))))

@@ -2,20 +2,19 @@
 
 Word embeddings, Bayes log-likelihoods and the per-word weights of a linear model are all such
 tables. A table that is measured to fit is broadcast, and texts are then processed where they lie,
-with no shuffle and no row per word. Of a larger table only the words that the texts use most are
-broadcast, and each text gets the vectors of its rare words by a join. The results are the same.
+with no shuffle and no row per word. Of a larger table only the words that the first texts use most
+are broadcast, once, and each text gets the vectors of the rare words that it needs by a join. The
+results are the same.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -23,6 +22,7 @@ from moodline.functions.arrays import is_finite_vector
 from moodline.operators.arrow import as_lists, as_matrix, ragged_lists
 from moodline.operators.layout import evaluate_once
 from moodline.operators.lookup import HOT_KEYS, fits_broadcast, map_elements, salted_join
+from moodline.operators.per_worker import PerWorker
 from moodline.session import broadcast_limit
 from moodline.sources.scratch import materialize
 
@@ -35,10 +35,14 @@ _SHORT_WORD_BYTES = 48
 
 @dataclass(frozen=True)
 class Sequences:
-    """The known words of a batch of texts: ``ids`` index ``words`` and ``vectors``, text after text."""
+    """The known words of a batch of texts: ``ids`` index ``words`` and ``vectors``, text after text.
+
+    ``places`` tells where each stands among all words of the batch, the unknown ones included.
+    """
 
     lengths: np.ndarray
     ids: np.ndarray
+    places: np.ndarray
     words: pa.Array
     vectors: np.ndarray
 
@@ -49,15 +53,10 @@ class Sequences:
         """For each of the ``ids``, the text that it belongs to."""
         return np.repeat(np.arange(len(self)), self.lengths)
 
-    def part(self, start: int, count: int) -> Sequences:
-        """That many consecutive texts."""
-        lengths, skipped = self.lengths[start : start + count], self.lengths[:start].sum()
-        return Sequences(lengths, self.ids[skipped : skipped + lengths.sum()], self.words, self.vectors)
-
     def compact(self) -> Sequences:
         """The same texts with only the words that they use, so that work per word is done once for each."""
         used, ids = np.unique(self.ids, return_inverse=True)
-        return Sequences(self.lengths, ids, self.words.take(used), self.vectors[used])
+        return replace(self, ids=ids, words=self.words.take(used), vectors=self.vectors[used])
 
     def steps(self, texts: np.ndarray) -> Iterator[np.ndarray]:
         """For texts ordered from long to short: per step, the vectors of those that have not ended."""
@@ -83,6 +82,7 @@ class WordTable:
         self.entries = entries.select("word", "vec")
         self.width = width
         self._with_marks: dict[tuple[str, ...], WordTable] = {}
+        self._frequent: tuple[DataFrame, PerWorker] | None = None
 
     @classmethod
     def of_vectors(cls, word_vectors: DataFrame, width: int = VECTOR_WIDTH) -> WordTable:
@@ -105,8 +105,7 @@ class WordTable:
             known = ragged_lists(sequences.lengths, sequences.words.take(sequences.ids))
             return pa.StructArray.from_arrays([known], ["known"])
 
-        vocabulary = WordTable(self.entries.withColumn("vec", F.array().cast("array<float>")), width=0)
-        return vocabulary.apply(rows, words, limit, "known array<string>", spell)
+        return self._vocabulary.apply(rows, words, limit, "known array<string>", spell)
 
     def sum_vectors(self, rows: DataFrame, words: Column, limit: int | None = None) -> DataFrame:
         """Add ``known_words`` and ``vec_sum``. Summing in text order gives equal texts equal bits."""
@@ -140,14 +139,18 @@ class WordTable:
 
     def encode(self, rows: DataFrame, words: Column, limit: int | None) -> tuple[DataFrame, Decoder]:
         """The rows with a column ``encoded``, and the function with which a task reads a batch of it."""
-        shared = self._shared
-        if shared is None:
-            return self._encode_by_join(rows.withColumn("_words", words), limit)
-        return rows.withColumn("encoded", words), lambda texts: _look_up(texts, *shared.value, limit)
+        if shared := self._shared:
+            return rows.withColumn("encoded", words), lambda texts: shared.value.look_up(texts, limit)
+        if limit and self.width:
+            # The words alone tell which are known, so no vector is fetched for one beyond the limit.
+            return self._encode_by_join(self.known_words(rows, words, limit).withColumnRenamed("known", "_words"), None)
+        return self._encode_by_join(rows.withColumn("_words", words), limit)
 
     def _encode_by_join(self, rows: DataFrame, limit: int | None) -> tuple[DataFrame, Decoder]:
-        frequent, width = F.broadcast(self._frequent_words(rows)), self.width
-        shared = self._broadcast(self.entries.join(frequent, "word", "left_semi"))
+        if self._frequent is None:
+            chosen = F.broadcast(self._frequent_words(rows))
+            self._frequent = chosen, self._broadcast(self.entries.join(chosen, "word", "left_semi"))
+        (frequent, shared), width = self._frequent, self.width
 
         def rare_entries(elements: DataFrame) -> DataFrame:
             rare = elements.withColumnRenamed("element", "word").join(frequent, "word", "left_anti")
@@ -155,36 +158,52 @@ class WordTable:
 
         def decode(encoded: pa.Array) -> Sequences:
             texts, rare = encoded.flatten()
-            (words, vectors), (rare_words, rare_vectors) = shared.value, rare.flatten().flatten()
-            vectors = np.vstack([vectors, as_matrix(rare_vectors, width)])
-            return _look_up(texts, pa.concat_arrays([words, rare_words]), vectors, limit)
+            used, (rare_words, rare_vectors) = shared.value.look_up(texts, None).compact(), rare.flatten().flatten()
+            vectors = np.vstack([used.vectors, as_matrix(rare_vectors, width)])
+            return _Index(pa.concat_arrays([used.words, rare_words]), vectors).look_up(texts, limit)
 
         joined = map_elements(rows.withColumn("_rare", F.array_distinct("_words")), "_rare", "_rare", rare_entries)
         return joined.withColumn("encoded", F.struct("_words", "_rare")).drop("_words", "_rare"), decode
 
     def _frequent_words(self, rows: DataFrame) -> DataFrame:
-        """The most used short words; so few that their entries are sure to stay within the broadcast limit."""
-        room = broadcast_limit(rows.sparkSession) // (8 * self.width + 2 * _SHORT_WORD_BYTES)
-        uses = rows.select(F.explode_outer("_words").alias("word")).where(F.octet_length("word") <= _SHORT_WORD_BYTES)
-        ranked = uses.groupBy("word").count().orderBy(F.desc("count"), "word")
+        """The most used words, then the shortest; so few that their entries are sure to fit the broadcast limit."""
+        value_bytes = 4 if dict(self.entries.dtypes)["vec"] == "array<float>" else 8
+        room = broadcast_limit(rows.sparkSession) // (value_bytes * self.width + 2 * _SHORT_WORD_BYTES)
+        uses = rows.select(F.explode_outer("_words").alias("word")).groupBy("word").count()
+        short = self.entries.select("word").where(F.octet_length("word") <= _SHORT_WORD_BYTES)
+        ranked = short.join(uses, "word", "left").orderBy(F.desc("count"), F.length("word"), "word")
         return materialize(ranked.limit(min(room, HOT_KEYS)).select("word"))
 
-    def _broadcast(self, entries: DataFrame) -> Broadcast:
-        table = entries.toArrow()
-        content = (table["word"].combine_chunks(), as_matrix(table["vec"].combine_chunks(), self.width))
-        return entries.sparkSession.sparkContext.broadcast(content)
+    def _broadcast(self, entries: DataFrame) -> PerWorker:
+        words, vectors = (column.combine_chunks() for column in entries.toArrow().columns)
+        return PerWorker(entries.sparkSession, _Index, words, as_matrix(vectors, self.width))
 
     @cached_property
-    def _shared(self) -> Broadcast | None:
+    def _shared(self) -> PerWorker | None:
         return self._broadcast(self.entries) if fits_broadcast(self.entries) else None
 
-
-def _look_up(texts: pa.Array, words: pa.Array, vectors: np.ndarray, limit: int | None) -> Sequences:
-    ids = pc.index_in(texts.flatten(), value_set=words).fill_null(-1).to_numpy()
-    owners = np.repeat(np.arange(len(texts)), texts.value_lengths().fill_null(0).to_numpy())
-    owners, ids = owners[ids >= 0], ids[ids >= 0]
-    lengths = np.bincount(owners, minlength=len(texts))
-    if limit:
-        places = np.arange(len(ids)) - (np.cumsum(lengths) - lengths)[owners]
-        ids, lengths = ids[places < limit], np.minimum(lengths, limit)
-    return Sequences(lengths, ids, words, vectors)
+    @cached_property
+    def _vocabulary(self) -> WordTable:
+        """The words without their vectors. They are set apart once, so that no later batch reads the vectors."""
+        words = materialize(self.entries.select("word"))
+        return WordTable(words.withColumn("vec", F.array().cast("array<float>")), width=0)
+
+
+class _Index:
+    """Words and their vectors inside a worker. A look-up costs the same however many there are."""
+
+    def __init__(self, words: pa.Array, vectors: np.ndarray):
+        self._words, self._vectors = words, vectors
+        self._numbers = {word: number for number, word in enumerate(words.to_numpy(zero_copy_only=False))}
+
+    def look_up(self, texts: pa.Array, limit: int | None) -> Sequences:
+        used = texts.flatten().dictionary_encode(null_encoding="encode")
+        numbers = [self._numbers.get(word, -1) for word in used.dictionary.to_numpy(zero_copy_only=False)]
+        ids = np.array(numbers, np.int64)[used.indices.to_numpy()]
+        places = np.flatnonzero(ids >= 0)
+        owners = np.repeat(np.arange(len(texts)), texts.value_lengths().fill_null(0).to_numpy())[places]
+        lengths = np.bincount(owners, minlength=len(texts))
+        if limit:
+            steps = np.arange(len(places)) - (np.cumsum(lengths) - lengths)[owners]
+            places, lengths = places[steps < limit], np.minimum(lengths, limit)
+        return Sequences(lengths, ids[places], places, self._words, self._vectors)

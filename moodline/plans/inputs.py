@@ -82,7 +82,7 @@ def saved_review_scorer(
 
 
 def saved_tree_scorer(spark: SparkSession, data_dir: str, teacher: SentenceScorer) -> TreeScorer:
-    """The parse-tree model of the folder's labelled posts: trained, saved and loaded again."""
+    """The shallow tree model of the folder's labelled posts: trained, saved and loaded again."""
     labelled, vectors = load_labelled(spark, data_dir), load_vectors(spark, data_dir)
-    model_root = work_folder(spark, "sentence-model")
-    return train_tree_model(labelled, teacher, load_tokenizer(spark, data_dir), vectors, model_root).scorer(vectors)
+    stop_words, model_root = read_table(spark, data_dir, "stop_words"), work_folder(spark, "sentence-model")
+    return train_tree_model(labelled, teacher, stop_words, vectors, model_root).scorer(vectors)

@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 from moodline.functions.arrays import let
 from moodline.functions.messages import DEEP_CHANNEL, SENTIMENT_CHANNEL
 from moodline.functions.polarity import polarity_of_class, polarity_of_label
-from moodline.functions.text import split_sentences
 from moodline.jobs.exports import export_daily_scores, read_daily_scores
 from moodline.models.bayes import is_usable
 from moodline.models.evaluation import polarity_scorecard
 from moodline.models.interfaces import ProbabilityScorer
 from moodline.models.recurrent import RecurrentModel
+from moodline.models.tensor_trees import TensorTreeScorer
 from moodline.operators.sentences import longest_sentence, mean_class, with_sentences, with_weighted_polarity
 from moodline.plans.inputs import (
     load_labelled,
@@ -117,30 +117,20 @@ def method_accuracy_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def parse_tree_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every sentence of every post with its parse tree, and the saved tree model's class from 0 to 4.
-
-    No model comes with the tables, so one is trained on the labelled posts first.
-    """
-    scorer = saved_tree_scorer(spark, data_dir, load_lexicon(spark, data_dir))
-    posts = posts_with_text(spark, data_dir).select("msg_offset", split_sentences(F.col("text")).alias("sentences"))
-    judged = F.posexplode_outer(F.arrays_zip("sentences", "trees", "classes", "confidences")).alias("place", "own")
-    sentences = scorer.explain(posts).select("msg_offset", judged).where(F.col("place").isNotNull())
-    return sentences.select(
-        "msg_offset",
-        (F.col("place") + 1).alias("sentence_no"),
-        F.col("own.sentences").alias("sentence"),
-        F.col("own.trees").alias("parse_tree"),
-        F.col("own.classes").alias("sentence_class"),
-        F.col("own.confidences").alias("confidence"),
-    )
+    """Every sentence of every post with its class from 0 to 4 under the folder's pre-trained parse-tree model."""
+    return TensorTreeScorer(spark, data_dir).score_sentences(posts_with_text(spark, data_dir))
 
 
 def sentence_model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The lexicon and the parse-tree model against human labels on the test posts, by the weighted rule."""
+    """The lexicon, a tree model that it teaches and the pre-trained one against human labels on the test posts."""
     posts = load_labelled(spark, data_dir).where((F.col("data_set") == "test") & is_usable())
     scored = posts.select(polarity_of_label(F.col("polarity")).alias("actual"), "status")
     lexicon = load_lexicon(spark, data_dir)
-    scorers = {"lexicon": lexicon, "parse_tree": saved_tree_scorer(spark, data_dir, lexicon)}
+    scorers = {
+        "lexicon": lexicon,
+        "parse_tree": saved_tree_scorer(spark, data_dir, lexicon),
+        "pretrained_tree": TensorTreeScorer(spark, data_dir),
+    }
     for name, scorer in scorers.items():
         scored = with_weighted_polarity(scored, F.col("status"), scorer, name)
     verdicts = scored.unpivot("actual", list(scorers), "model_name", "predicted")

@@ -68,6 +68,18 @@ class Location:
         with closing(self._call("create", True)) as stream:
             stream.write(content)
 
+    def replace_bytes(self, content: bytes) -> None:
+        """The same by renaming a finished draft, so that a stop never leaves the file cut off."""
+        draft, hadoop = self.parent / f"_draft-{uuid.uuid4().hex}", self.spark._jvm.org.apache.hadoop.fs
+        options = self.spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+        options[0] = hadoop.Options.Rename.OVERWRITE
+        try:
+            draft.write_bytes(content)
+            context = hadoop.FileContext.getFileContext(self.spark._jsc.hadoopConfiguration())
+            context.rename(draft._hadoop_path, self._hadoop_path, options)
+        finally:
+            draft._call("delete", False)
+
     def read_bytes(self) -> bytes:
         """The content of this small file."""
         with closing(self._call("open")) as stream:

@@ -45,10 +45,14 @@ SCHEMAS = {
     "stop_words": "word string",
     "word_scores": "word string, score int",
     "word_vectors": "word string, vec array<float>",
+    "tree_words": "word string, split_rank int, vec array<float>",
+    "tree_units": "unit_no bigint, bias float, weights array<float>, pair_weights array<array<float>>",
+    "tree_classes": "class_no bigint, bias float, weights array<float>",
+    "lineitem": "l_quantity double, l_extendedprice double",
     "embeddings": "vec_id bigint, embedding array<float>, label int",
 }
 # The tables in which a value may occur twice in the first column.
-_WITHOUT_KEY = ("labelled_posts", "stop_words")
+_WITHOUT_KEY = ("labelled_posts", "stop_words", "lineitem")
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -72,8 +76,8 @@ def stream_table(
 ) -> DataFrame:
     """A table as a stream. A large backlog comes in batches of bounded size, so a stop loses little work.
 
-    Nothing promises that the files lie in offset order. A job that needs its rows ``in_order``
-    therefore gets all that has arrived in one batch.
+    Nothing promises that the files lie in offset order. An ``OrderedJob`` therefore asks for them
+    ``in_order``: it is shown all that have arrived, and cuts them into bounded steps by offset itself.
     """
     source = Location(spark, table_path(data_dir, name))
     batch_bytes = None if in_order else spark.sparkContext.defaultParallelism * BATCH_BYTES_PER_CORE

@@ -229,6 +229,11 @@ def _awkward_rows(name, rows, dice):
     if name == "word_vectors":
         broken = [{"word": f"broken{'x' * n}", "vec": vector} for n, vector in enumerate(_broken_vectors(300))]
         return [*rows, *broken, {"word": "été", "vec": rows[0]["vec"]}]
+    if name.startswith("tree_"):
+        return rows
+    if name == "lineitem":
+        cells = [(None, 7.0), (7.0, None), (float("nan"), 250_000.0), (99.0, float("inf")), (-0.5, -3.0)]
+        return rows[:500] * 2 + [rows[0] | {"l_quantity": x, "l_extendedprice": y} for x, y in cells]
     if name == "stop_words":
         return [*rows, {"word": "it's"}, {"word": "BART"}, {"word": "bald\n"}]
     return [*rows, {"word": "o'x", "score": 2}, {"word": "elvin", "score": 2**31 - 1}, {"word": "now", "score": 0}]

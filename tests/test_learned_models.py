@@ -1,7 +1,5 @@
 """What the word-vector and parse-tree models learn is judged on held-out rows; all else is exact."""
 
-import re
-
 import pytest
 from pyspark.sql import functions as F
 
@@ -14,7 +12,6 @@ from moodline.operators.sentences import with_sentences
 from moodline.plans import inputs, reviews, scoring
 from moodline.plans.reviews_sql import REVIEW_MINIBATCHES
 from moodline.plans.scoring_sql import THREE_METHOD_FIXED_COLUMNS, VECTOR_SENTIMENT_FIXED_COLUMNS
-from moodline.plans.sentiment_sql import SENTENCE_SCORES
 from moodline.sources.tables import read_table
 from tests.support import assert_same_rows, group_rows, pick, rows_of, sql_rows
 
@@ -26,7 +23,6 @@ QUERIES = (
     scoring.stream_recurrent_sentiment_job,
     reviews.recurrent_review_model,
     scoring.three_method_scores,
-    scoring.parse_tree_sentiment,
     scoring.sentence_model_comparison,
 )
 
@@ -87,6 +83,13 @@ def test_deep_records(result, data_dir, query):
         assert [row["p_positive"] for row in copies] == pytest.approx([copies[0]["p_positive"]] * len(copies))
 
 
+def test_the_recurrent_models_served_verdicts_beat_the_majority_on_held_out_posts(spark, sample_dir):
+    posts = inputs.load_labelled(spark, sample_dir).where("data_set = 'test' AND polarity IN (0, 4)").dropna()
+    scored = rows_of(inputs.saved_review_scorer(spark, sample_dir, RecurrentModel).predict(posts, F.col("status")))
+    hits = sum((row["p_positive"] > 0.8) == (row["polarity"] == 4) for row in scored)
+    assert hits >= max(map(len, group_rows(scored, "polarity").values())) + 0.1 * len(scored)
+
+
 def test_the_recurrent_model_scores_every_post(result, data_dir):
     rows = result(reviews.recurrent_review_model, data_dir)
     assert_fixed_columns(rows, data_dir, "SELECT msg_offset FROM posts WHERE text IS NOT NULL")
@@ -117,15 +120,6 @@ def test_rescoring_replaces_only_the_days_that_it_covers(spark, awkward_dir, fol
     assert_same_rows(after, [row | {"dl_polarity": 1 if row["day"] == "2024-03-10" else -1} for row in before])
 
 
-def test_the_tree_model_parses_and_classifies_every_sentence(result, data_dir):
-    rows = result(scoring.parse_tree_sentiment, data_dir)
-    assert_fixed_columns(rows, data_dir, f"SELECT msg_offset, sentence_no, sentence FROM ({SENTENCE_SCORES})")
-    assert {row["sentence_class"] for row in rows} == {0, 1, 2, 3, 4}
-    for row in rows:
-        assert 0.2 <= row["confidence"] <= 1
-        assert re.findall("[a-z]", row["parse_tree"]) == re.findall("[a-z]", row["sentence"].lower())
-
-
 def test_the_tree_model_does_as_well_as_its_teacher_on_held_out_posts(result, sample_dir):
     rows = result(scoring.sentence_model_comparison, sample_dir)
     accuracy = {row["model_name"]: row["accuracy_pct"] for row in rows}
@@ -136,7 +130,9 @@ def test_a_sentence_gets_the_same_class_alone_and_within_its_text(spark, cramped
     posts = read_table(spark, awkward_dir, "posts")
     lexicon, vectors = inputs.load_lexicon(spark, awkward_dir), inputs.load_vectors(spark, awkward_dir)
     examples = with_sentences(posts, F.col("text"), lexicon).select(F.inline("sentences")).distinct()
-    model = TreeModel.train(examples.withColumn("example_id", F.col("sentence")), vectors, function_words=[])
+    made_up = spark.range(25_000).select(F.translate(F.col("id").cast("string"), "0123456789", "abcdefghij"))
+    long_stop_list = read_table(spark, awkward_dir, "stop_words").union(made_up)
+    model = TreeModel.train(examples.withColumn("example_id", F.col("sentence")), vectors, long_stop_list)
 
     within = with_sentences(posts, F.col("text"), model.scorer(vectors)).select(F.inline("sentences"))
     expected = rows_of(within.select("sentence", "sentence_class").distinct())

@@ -15,17 +15,23 @@ def numeric_gradient(loss, weights):
     return [(loss(weights + step) - loss(weights - step)) / 2e-6 for step in steps]
 
 
-def test_lstm_gradient():
+@pytest.mark.parametrize("pauses", [(), (1, 3)])
+def test_lstm_gradient(pauses):
     random = np.random.default_rng(0)
     weights = random.normal(size=len(Lstm(3, 2).flat))
     steps, is_positive = [random.normal(size=(texts, 3)) for texts in (3, 3, 2, 1)], np.array([True, False, True])
 
+    def losses(network, read):
+        p_positive = network.probabilities(map(network.read, read), 3)
+        return -np.log(np.where(is_positive, p_positive, 1 - p_positive))
+
     def loss(flat):
         network = Lstm(3, 2, flat)
-        p_positive = network.probabilities(map(network.read, steps), 3)
-        return -np.log(np.where(is_positive, p_positive, 1 - p_positive)).mean()
+        early = (losses(network, steps[:pause])[: len(steps[pause])].sum() for pause in pauses)
+        return (losses(network, steps).sum() + sum(early)) / 3
 
-    assert Lstm(3, 2, weights).gradient(steps, is_positive) == pytest.approx(numeric_gradient(loss, weights), abs=1e-7)
+    found = Lstm(3, 2, weights).gradient(steps, is_positive, pauses)
+    assert found == pytest.approx(numeric_gradient(loss, weights), abs=1e-7)
 
 
 def test_lstm_judges_a_text_at_its_own_last_word():
@@ -50,15 +56,19 @@ def test_recursive_gradient():
     assert found == pytest.approx(numeric_gradient(loss, weights), abs=1e-7)
 
 
-def test_averaging_over_several_portions_finds_the_minimum_and_repeats_exactly(spark):
+def test_averaging_finds_the_minimum_and_gives_the_same_weights_on_any_cluster(spark, monkeypatch):
     def towards_values(weights, batch):
-        return ((weights - value, 1) for value in batch["value"].to_numpy().astype(np.float32))
-
-    examples = spark.range(600).selectExpr("id AS example_id", "1.9D + id % 3 / 10 AS value")
-    plan = TrainingPlan(learning_rate=0.02, min_shard=300, max_shard=100)
-    results = [
-        train_by_averaging(rows, np.zeros(3, np.float32), towards_values, own)
-        for rows, own in [(examples, plan), (examples.repartition(3), plan), (examples, replace(plan, seed=1))]
-    ]
-    assert results[0] == pytest.approx([2, 2, 2], abs=0.1)
-    assert (results[0] == results[1]).all() and (results[0] != results[2]).all()
+        return weights - np.float32(batch["value"].to_numpy().mean()), len(batch)
+
+    def train(cores, plan):
+        monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", cores)
+        session = spark.newSession()
+        session.conf.set("spark.sql.shuffle.partitions", cores)
+        session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", cores + 1)
+        examples = session.range(4_800, numPartitions=cores).selectExpr("id example_id", "1.9D + id % 3 / 10 AS value")
+        return train_by_averaging(examples, np.zeros(3, np.float32), towards_values, plan)
+
+    plan = TrainingPlan(learning_rate=0.02, batch_size=2, shards=4, rounds=3)
+    small, large, reseeded = train(2, plan), train(64, plan), train(2, replace(plan, seed=1))
+    assert small == pytest.approx([2, 2, 2], abs=0.1)
+    assert (small == large).all() and (small != reseeded).all()
