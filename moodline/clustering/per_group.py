@@ -1,8 +1,8 @@
 """K-means on the plane for every group on its own, from countless tiny groups to a few huge ones.
 
-The centres are a table with one row per group, so their number is not limited. A group that fits
-into a bounded sample is finished by the task that holds it. A larger one only starts from its
-sample and is then settled by aggregates over all its points, together with the other large groups.
+The centres are a table with one row per group, so their number is not limited. Every group starts from
+the clusters of a small sample and takes Lloyd's steps over all its points until few of them would move.
+Its size decides only where the steps run: in the task that holds it, or as aggregates over the cluster.
 """
 
 from __future__ import annotations
@@ -13,13 +13,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from moodline.clustering.kmeans import MAX_PASSES
-from moodline.clustering.small_groups import settle_groups
+from moodline.clustering.small_groups import settle_groups, start_centres
 from moodline.operators.arrow import as_lists, ragged_lists
 from moodline.operators.layout import evaluate_once
 from moodline.operators.lookup import lookup_join
 from moodline.sources.scratch import materialize
 
-GROUP_SAMPLE_SIZE = 50_000
+GROUP_SAMPLE_SIZE = 1_000
+GROUP_TASK_SIZE = 50_000
 
 
 def kmeans_per_group(
@@ -30,13 +31,15 @@ def kmeans_per_group(
     tolerance: float = 0.001,
     seed: int = 0,
     sample_size: int = GROUP_SAMPLE_SIZE,
+    task_size: int = GROUP_TASK_SIZE,
 ) -> DataFrame:
     """Add ``cluster_no``, ``centre_x``, ``centre_y`` and ``squared_error`` to rows with ``x`` and ``y``.
 
     A group's state is ``cut``, the centres by which its points are assigned, and ``means``, the
     means of the resulting clusters.
     """
-    state = materialize(_start(points, group, key, k, seed, sample_size))
+    gathered = _gather(points, group, F.xxhash64(key, F.lit(seed)), sample_size, task_size)
+    state = materialize(_start(gathered, k, seed, tolerance))
     if not state.where("NOT settled").isEmpty():
         unsettled = state.where("NOT settled")
         remaining = materialize(lookup_join(points.select(group, "x", "y"), unsettled.select(group), [group]))
@@ -65,27 +68,48 @@ def _nearest(centres: str, k: int) -> Column:
     return (F.array_position(F.array(*distances), F.array_min(F.array(*distances))) - 1).cast("int")
 
 
-def _start(points: DataFrame, group: str, key: str, k: int, seed: int, sample_size: int) -> DataFrame:
-    """Every group's first state, from all its points or, if they are more, from about ``sample_size``."""
+def _gather(points: DataFrame, group: str, lot: Column, sample_size: int, task_size: int) -> DataFrame:
+    """One row per group, with the ``sample`` that the lots draw and, if it ``is_whole``, all ``its_points``."""
 
-    @F.arrow_udf("struct<means array<array<double>>, at_rest boolean>")
-    def cluster(samples: pa.Array) -> pa.Array:
-        plane = np.column_stack([axis.to_numpy() for axis in samples.flatten().flatten()])
-        centres, at_rest = settle_groups(plane, samples.value_lengths().to_numpy(), k, seed)
-        exists = ~np.isnan(centres[:, :, 0])
-        means = ragged_lists(exists.sum(axis=1), as_lists(centres[exists]))
-        return pa.StructArray.from_arrays([means, at_rest], ["means", "at_rest"])
+    def is_drawn(own: Column, size: Column, lowest: Column) -> Column:
+        return (F.pmod(own, size) < sample_size) | (own == lowest)
 
-    lot = F.xxhash64(key, F.lit(seed))
     sizes = points.groupBy(group).agg(F.count("*").alias("large_size"), F.min(lot).alias("lowest_lot"))
-    sized = lookup_join(points, sizes.where(F.col("large_size") > sample_size), [group], "left")
+    sized = lookup_join(points, sizes.where(F.col("large_size") > task_size), [group], "left")
     is_whole = F.col("large_size").isNull()
-    drawn = sized.where(is_whole | (F.pmod(lot, "large_size") < sample_size) | (lot == F.col("lowest_lot")))
-    samples = drawn.groupBy(group, "large_size").agg(F.sort_array(F.collect_list(F.struct("x", "y"))).alias("sample"))
-    settled = is_whole & F.col("found.at_rest")
-    return samples.withColumn("found", cluster("sample")).select(
-        group, F.when(settled, F.col("found.means")).alias("cut"), "found.means", settled.alias("settled")
+    wanted = sized.where(is_whole | is_drawn(lot, F.col("large_size"), F.col("lowest_lot")))
+    groups = wanted.groupBy(group, "large_size").agg(
+        F.sort_array(F.collect_list(F.struct("x", "y", lot.alias("lot")))).alias("its_points"),
+        F.coalesce("large_size", F.count("*")).alias("size"),
+        F.min(lot).alias("lowest_lot"),
     )
+    sample = F.filter("its_points", lambda point: is_drawn(point["lot"], F.col("size"), F.col("lowest_lot")))
+    return groups.select(group, is_whole.alias("is_whole"), "its_points", sample.alias("sample"))
+
+
+def _start(gathered: DataFrame, k: int, seed: int, tolerance: float) -> DataFrame:
+    """Every group's state after the work that its own task can do."""
+
+    def plane(lists: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        x, y, _ = lists.flatten().flatten()
+        return np.column_stack([x.to_numpy(), y.to_numpy()]), lists.value_lengths().to_numpy()
+
+    def listed(centres: np.ndarray) -> pa.Array:
+        exists = ~np.isnan(centres[:, :, 0])
+        return ragged_lists(exists.sum(axis=1), as_lists(centres[exists]))
+
+    @F.arrow_udf("struct<cut array<array<double>>, means array<array<double>>, settled boolean>")
+    def cluster(is_whole: pa.Array, its_points: pa.Array, sample: pa.Array) -> pa.Array:
+        means = start_centres(*plane(sample), k, seed)
+        cut, settled = np.full_like(means, np.nan), np.zeros(len(means), bool)
+        if (whole := is_whole.to_numpy(zero_copy_only=False)).any():
+            state = settle_groups(*plane(its_points.filter(whole)), means[whole], tolerance)
+            cut[whole], means[whole], settled[whole] = state
+        return pa.StructArray.from_arrays([listed(cut), listed(means), settled], ["cut", "means", "settled"])
+
+    group, *described = gathered.columns
+    started = gathered.select(group, cluster(*described).alias("found")).select(group, "found.*")
+    return started.withColumn("cut", F.when(F.size("cut") > 0, F.col("cut")))
 
 
 def _settle(points: DataFrame, state: DataFrame, group: str, k: int, tolerance: float) -> DataFrame:

@@ -7,16 +7,14 @@ import numpy as np
 _MAX_LLOYD_STEPS = 1_000
 
 
-def settle_groups(points: np.ndarray, sizes: np.ndarray, k: int, seed: int) -> tuple[np.ndarray, np.ndarray]:
-    """Each group's ``k`` centres, and whether they came to rest. A centre that cannot exist is NaN.
+def start_centres(points: np.ndarray, sizes: np.ndarray, k: int, seed: int) -> np.ndarray:
+    """Each group's ``k`` centres by k-means++ and Lloyd's steps. A centre that cannot exist is NaN.
 
     The points come group after group, sorted within each. A group's result does not depend on
     which other groups share its batch.
     """
     starts = np.cumsum(sizes) - sizes
-    is_new = np.r_[True, (points[1:] != points[:-1]).any(axis=1)]
-    is_new[starts] = True
-    wanted = np.arange(k) < np.add.reduceat(is_new, starts)[:, None]
+    wanted = _possible_clusters(points, sizes, k)
     luck = np.random.default_rng(seed).exponential(size=sizes.max())[np.arange(len(points)) - np.repeat(starts, sizes)]
 
     centres = np.full((len(sizes), k, points.shape[1]), np.nan)
@@ -29,7 +27,40 @@ def settle_groups(points: np.ndarray, sizes: np.ndarray, k: int, seed: int) -> t
         points, luck, moving = points[stays], luck[stays], moving[moved]
         if not len(moving):
             break
-    return centres, ~np.isin(np.arange(len(sizes)), moving)
+    return centres
+
+
+def settle_groups(
+    points: np.ndarray, sizes: np.ndarray, means: np.ndarray, tolerance: float
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Lloyd's steps from the given centres until at most the tolerated share of a group's points would move.
+
+    Returns the centres that cut each group, the means of the resulting clusters, and whether it has
+    settled. A group that comes to lack a cluster is left as it stands, unsettled.
+    """
+    means, cut, settled = means.copy(), np.full_like(means, np.nan), np.zeros(len(sizes), bool)
+    wanted, moving = _possible_clusters(points, sizes, means.shape[1]), np.arange(len(sizes))
+    old_sides = np.full(len(points), -1)
+    for _ in range(_MAX_LLOYD_STEPS):
+        own_sizes = sizes[moving]
+        sides = _squared_distances(means[moving], points, own_sizes).argmin(axis=1)
+        settled[moving] = np.add.reduceat(sides != old_sides, np.cumsum(own_sizes) - own_sizes) <= own_sizes * tolerance
+        new_means = _cluster_means(means[moving], points, own_sizes)
+        goes_on = ~settled[moving] & (np.isnan(new_means[:, :, 0]) != wanted[moving]).all(axis=1)
+        stays = np.repeat(goes_on, own_sizes)
+        points, old_sides, moving = points[stays], sides[stays], moving[goes_on]
+        if not len(moving):
+            break
+        cut[moving], means[moving] = means[moving], new_means[goes_on]
+    return cut, means, settled
+
+
+def _possible_clusters(points: np.ndarray, sizes: np.ndarray, k: int) -> np.ndarray:
+    """For each group and cluster number, whether the group has that many distinct points."""
+    starts = np.cumsum(sizes) - sizes
+    is_new = np.r_[True, (points[1:] != points[:-1]).any(axis=1)]
+    is_new[starts] = True
+    return np.arange(k) < np.add.reduceat(is_new, starts)[:, None]
 
 
 def _squared_distances(centres: np.ndarray, points: np.ndarray, sizes: np.ndarray) -> np.ndarray:

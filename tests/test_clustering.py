@@ -128,9 +128,14 @@ def test_every_series_on_its_own(result, data_dir):
     assert_series_settled(result(clusters.kmeans_per_series, data_dir), data_dir)
 
 
-def test_series_larger_than_their_sample_settle_too(spark, data_dir):
-    clustered = kmeans_per_group(numeric_rows_clean(spark, data_dir), "series_id", "point_id", 3, sample_size=60)
-    assert_series_settled(rows_of(clustered), data_dir)
+def test_series_get_the_same_clusters_in_one_task_and_across_the_cluster(spark, data_dir):
+    points = numeric_rows_clean(spark, data_dir)
+    in_tasks, spread = (
+        rows_of(kmeans_per_group(points, "series_id", "point_id", 3, sample_size=60, task_size=size))
+        for size in (50_000, 60)
+    )
+    assert_series_settled(spread, data_dir)
+    assert_same_rows(spread, in_tasks, tolerance=1e-6)
 
 
 def test_rare_points_that_a_series_sample_misses_get_their_clusters(spark):
