@@ -34,17 +34,6 @@ class Curve:
         """Only then may u and v be shifted without changing the fit."""
         return 0 in self.powers
 
-    @property
-    def refinements(self) -> int:
-        """How many passes over the points must follow the first to get every coefficient right.
-
-        A polynomial takes a second one, on its residuals, which restores the digits that normal
-        equations lose when the x values crowd together.
-        """
-        if self.slope:
-            return 0
-        return 1 if len(self.powers) <= 2 else 2
-
 
 def _formula(template: str, *numbers: Column) -> Column:
     return F.format_string(template, *(spell_rounded(number, 2) for number in numbers))
@@ -78,8 +67,8 @@ LOGARITHMIC = Curve(
 
 def polynomial(order: int = 2) -> Curve:
     """The polynomial of the given order. Higher powers are spelled with more decimals."""
-    if order < 1:
-        raise ValueError("a polynomial needs an order of at least 1")
+    if order < 0:
+        raise ValueError("the order of a polynomial cannot be negative")
 
     def spell(coefficients: Column) -> Column:
         powers = range(order, -1, -1)
@@ -91,3 +80,10 @@ def polynomial(order: int = 2) -> Curve:
 
 
 METHODS = {curve.name: curve for curve in (LINEAR, THROUGH_ORIGIN, EXPONENTIAL, LOGARITHMIC, polynomial())}
+
+
+def curve_named(method: str, order: int = 2) -> Curve:
+    """One of the five methods. Only the polynomial heeds the order."""
+    if method not in METHODS:
+        raise ValueError(f"unknown regression method {method!r}; choose from {list(METHODS)}")
+    return polynomial(order) if method == "polynomial" else METHODS[method]

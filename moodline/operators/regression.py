@@ -1,7 +1,7 @@
 """Least-squares curves through the points ``(x, y)`` of many groups at once.
 
 One aggregate finds a centre and a scale for each group, and with them the straight lines. The
-other curves are refined by further aggregates, which sum the normal equations in those units.
+other curves come from a second aggregate, which sums the normal equations in those units.
 A huge group therefore costs no more than many small ones, and several methods share the same
 passes over the points. Groups are named by one or more ``keys`` that are never null.
 """
@@ -19,9 +19,12 @@ from moodline.functions.sql_text import sql_array, sql_struct
 from moodline.operators.curves import Curve
 from moodline.operators.layout import evaluate_once
 from moodline.operators.lookup import lookup_join
+from moodline.sources.scratch import materialize
 
 # Errors that differ by less than this share of the largest y are equally good.
 RANK_TOLERANCE = 1e-9
+# Normal equations lose digits when the x values crowd together. Elimination then leaves less than this of a pivot.
+SHAKY_PIVOT = 1e-4
 
 
 def fit_curves(points: DataFrame, keys: Sequence[str], curves: Sequence[Curve]) -> DataFrame:
@@ -30,7 +33,20 @@ def fit_curves(points: DataFrame, keys: Sequence[str], curves: Sequence[Curve])
     The coefficients belong to rising powers; for the exponential curve the first is a logarithm.
     """
     fits = _fits_of(curves)
-    groups = _fit_groups(points, keys, fits)
+    return _described(_fit_groups(points, keys, fits), keys, fits)
+
+
+def trend_lines(points: DataFrame, keys: Sequence[str], curve: Curve) -> tuple[DataFrame, DataFrame]:
+    """The result of ``fit_curves``, and each distinct ``x`` that it uses with its ``row_count`` and ``fitted`` y."""
+    (fit,) = fits = _fits_of([curve])
+    groups = materialize(_fit_groups(points, keys, fits))
+    places = points.where(curve.usable).groupBy(*keys, "x").agg(F.count("*").alias("row_count"))
+    determined = _with_fits(places, groups, keys, fits).where(f"{fit.state} IS NOT NULL")
+    line = determined.selectExpr(*places.columns, f"{curve.y_from_v.format(fit.value())} AS fitted")
+    return _described(groups, keys, fits), line
+
+
+def _described(groups: DataFrame, keys: Sequence[str], fits: list[_Fit]) -> DataFrame:
     expanded = evaluate_once(groups, "_per_curve", F.expr(sql_array(fit.coefficients() for fit in fits)))
     results = [
         F.struct(
@@ -83,7 +99,8 @@ class _Fit:
     """The SQL that fits one curve. Each group's result so far is the struct column named ``state``.
 
     It stands for ``v = level + sum(terms[i] * t^powers[i])`` with ``t = (u - centre) / scale``.
-    Its ``basis`` holds, in the same form, the polynomials in which the next pass sums the equations.
+    Its ``basis`` holds, in the same form, the polynomials in which the next pass sums the equations,
+    and ``shaky`` tells whether it needs that pass.
     """
 
     curve: Curve
@@ -95,7 +112,7 @@ class _Fit:
         low, high = over("min", curve.u), over("max", curve.u)
         if curve.has_intercept:
             centre = f"try_divide({over('sum', f'{curve.weight} * {curve.u}')}, {over('sum', curve.weight)})"
-            scale, level = f"({high} - {low})", over("avg", curve.v)
+            scale, level = f"({high} - {low})" if 1 in curve.powers else "1D", over("avg", curve.v)
         else:
             centre, scale, level = "0D", f"greatest(abs({low}), abs({high}))", "0D"
         state = sql_struct(
@@ -105,6 +122,7 @@ class _Fit:
             level=level,
             terms=sql_array(f"{curve.slope} * {scale}" if curve.slope and p == 1 else "0D" for p in curve.powers),
             basis=sql_array(sql_array("1D" if p == q else "0D" for q in curve.powers) for p in curve.powers),
+            shaky="false",
         )
         determined = f"{scale} > 0" if len(curve.powers) <= 2 else _has_distinct_x(len(curve.powers), curve.usable)
         return f"if({determined}, {state}, NULL) AS {self.state}"
@@ -124,13 +142,15 @@ class _Fit:
             return f"{self._current(f'terms[{at}]')} + ({' + '.join(parts)})"
 
         basis = f"transform(system, row -> slice(row, {size + 2}, {size}))"
-        refined = self._next_state(sql_array(map(term, places)), basis)
-        return f"{_eliminate([self._equation(row) for row in places], refined)} AS {self.state}"
+        equations = [self._equation(row) for row in places]
+        shaky = " OR ".join(f"system[{row}][{row}] < {SHAKY_PIVOT} * {equations[row][row]}" for row in places)
+        refined = self._next_state(sql_array(map(term, places)), basis, shaky)
+        return f"{_eliminate(list(map(sql_array, equations)), refined)} AS {self.state}"
 
     def keep(self) -> str:
         """The aggregate that hands a finished fit on."""
         terms = sql_array(self._current(f"terms[{at}]") for at in self._places)
-        return f"{self._next_state(terms, basis='array(array(0D))')} AS {self.state}"
+        return f"{self._next_state(terms, basis='array(array(0D))', shaky='false')} AS {self.state}"
 
     def t(self) -> str:
         """A point's ``t``, as the column that ``value`` and ``refine`` read."""
@@ -159,14 +179,14 @@ class _Fit:
     def _places(self) -> range:
         return range(len(self.curve.powers))
 
-    def _equation(self, row: int) -> str:
+    def _equation(self, row: int) -> list[str]:
         """One basis polynomial's products with all others and with the residual, then its own terms."""
         basis = [self._at_point(f"basis[{at}]", at + 1) for at in self._places]
         residual = f"({self.curve.v} - {self.state}.level - {self._at_point('terms', len(basis))})"
         # Equal products are spelled alike, so that Spark sums them once.
         products = [" * ".join(sorted([basis[row], other])) for other in [*basis, residual]]
         sums = [self._over_usable("sum", f"{self.curve.weight} * {product}") for product in products]
-        return sql_array([*sums, *(self._current(f"basis[{row}][{at}]") if at <= row else "0D" for at in self._places)])
+        return [*sums, *(self._current(f"basis[{row}][{at}]") if at <= row else "0D" for at in self._places)]
 
     def _at_point(self, polynomial: str, length: int) -> str:
         """The value at a point of the first terms of a polynomial in the state."""
@@ -174,9 +194,9 @@ class _Fit:
         terms = (f"{self.state}.{polynomial}[{at}]" + f" * {self.state}_t" * power for at, power in enumerate(powers))
         return f"({' + '.join(terms)})"
 
-    def _next_state(self, terms: str, basis: str) -> str:
+    def _next_state(self, terms: str, basis: str, shaky: str) -> str:
         kept = {field: self._current(field) for field in ("point_count", "centre", "scale", "level")}
-        return f"if({kept['point_count']} > 0, {sql_struct(**kept, terms=terms, basis=basis)}, NULL)"
+        return f"if({kept['point_count']} > 0, {sql_struct(**kept, terms=terms, basis=basis, shaky=shaky)}, NULL)"
 
     def _current(self, field: str) -> str:
         """All points of a group carry the same state, so any aggregate gives its numbers."""
@@ -194,14 +214,26 @@ def _fit_groups(points: DataFrame, keys: Sequence[str], fits: list[_Fit], min_di
     """One row per group with the state of every fit."""
     enough = F.expr(_has_distinct_x(min_distinct_x) if min_distinct_x else "true").alias("_enough")
     groups = points.groupBy(*keys).agg(enough, *(F.expr(fit.start()) for fit in fits)).where("_enough").drop("_enough")
-    for done in range(max(fit.curve.refinements for fit in fits)):
-        steps = (F.expr(fit.refine() if done < fit.curve.refinements else fit.keep()) for fit in fits)
-        groups = _with_fits(points, groups, keys, fits).groupBy(*keys).agg(*steps)
-    return groups
 
+    def refined(chosen: DataFrame, checkpoint: bool = True) -> DataFrame:
+        steps = (F.expr(fit.keep() if fit.curve.slope else fit.refine()) for fit in fits)
+        return _with_fits(points, chosen, keys, fits, checkpoint).groupBy(*keys).agg(*steps)
 
-def _with_fits(points: DataFrame, groups: DataFrame, keys: Sequence[str], fits: list[_Fit]) -> DataFrame:
-    return lookup_join(points, groups, keys).selectExpr("*", *(fit.t() for fit in fits))
+    if not all(fit.curve.slope for fit in fits):
+        groups = refined(groups)
+    if all(len(fit.curve.powers) <= 2 for fit in fits):
+        return groups
+    # Only groups that lost digits read their points a third time, to fit the residuals.
+    groups, is_shaky = materialize(groups), F.expr(" OR ".join(f"{fit.state}.shaky IS TRUE" for fit in fits))
+    if groups.where(is_shaky).isEmpty():
+        return groups
+    return groups.where(~is_shaky).union(refined(groups.where(is_shaky), checkpoint=False))
+
+
+def _with_fits(
+    points: DataFrame, groups: DataFrame, keys: Sequence[str], fits: list[_Fit], checkpoint: bool = True
+) -> DataFrame:
+    return lookup_join(points, groups, keys, checkpoint=checkpoint).selectExpr("*", *(fit.t() for fit in fits))
 
 
 def _has_distinct_x(count: int, usable: str = "true") -> str:

@@ -6,12 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moodline.functions.numbers import cell_number
+from moodline.jobs.charts import chart_table
 from moodline.operators.curves import METHODS, polynomial
 from moodline.operators.histogram import BIN_RULES, choose_bins, histogram
 from moodline.operators.layout import evaluate_once
 from moodline.operators.regression import fit_curves, fitted_points, rank_curves
 from moodline.operators.statistics import exact_quantiles, numeric_rows, summarize
-from moodline.plans.inputs import load_points
+from moodline.plans.inputs import load_points, work_folder
 from moodline.sources.tables import read_table
 
 SERIES = ("series_id",)
@@ -92,3 +93,9 @@ def regression_method_comparison(spark: SparkSession, data_dir: str) -> DataFram
     """The five methods ranked by error on the points of each series that all of them can use."""
     points = load_points(spark, data_dir).where("x > 0 AND y > 0")
     return rank_curves(points, SERIES, list(METHODS.values()), min_distinct_x=5)
+
+
+def table_chart_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Chart the price of all line items: a polynomial of order 4 over their quantity, and a histogram."""
+    items, target = read_table(spark, data_dir, "lineitem"), work_folder(spark, "table-chart")
+    return chart_table(items, "l_quantity", "l_extendedprice", polynomial(4), target, "sturges")

@@ -153,3 +153,16 @@ def test_a_polynomial_of_high_order_is_recovered(spark):
     rows = [(1, float(x), sum(c * x**power for power, c in enumerate(wanted))) for x in range(-6, 14)]
     points = spark.createDataFrame(rows, "key int, x double, y double")
     assert rows_of(fit_curves(points, ["key"], [polynomial(5)]))[0]["coefficients"] == close(wanted)
+
+
+@pytest.mark.parametrize(("x", "scans"), [("double(id)", 2), ("if(id = 0, 1e4, id / 50)", 3)])
+def test_only_crowded_points_are_read_a_third_time(spark, x, scans):
+    reads = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        reads.add(1)
+        return batches
+
+    points = spark.range(50, numPartitions=1).selectExpr("1 AS key", f"{x} AS x", "sin(id) AS y")
+    assert len(fit_curves(points.mapInArrow(counted, points.schema), ["key"], [polynomial(3)]).collect()) == 1
+    assert reads.value == scans
