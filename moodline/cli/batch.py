@@ -18,23 +18,29 @@ from moodline.cli.inputs import (
     SENTENCE_MODEL,
     SENTENCE_SCORER,
     STOP_WORDS,
+    TREE_MODEL,
     WORD_SCORES,
     WORD_VECTORS,
 )
-from moodline.cli.settings import Option, SettingsError, command, positive
+from moodline.cli.settings import Option, SettingsError, command, one_of, positive
 from moodline.clustering.kmeans import bisecting_kmeans, kmeans
 from moodline.functions.polarity import LABELS
-from moodline.jobs import exports, ingest, training
+from moodline.jobs import charts, exports, ingest, training
+from moodline.models.averaging import TrainingPlan
 from moodline.models.bayes import BayesModel
 from moodline.models.evaluation import confusion_matrix
 from moodline.models.pooled import PooledModel
 from moodline.models.recurrent import RECURRENT_PLAN, RecurrentModel
+from moodline.models.tensor_trees import TensorTreeScorer
 from moodline.models.trees import TREE_PLAN
+from moodline.operators.curves import METHODS, curve_named
+from moodline.operators.histogram import BIN_RULES
 from moodline.operators.parsing import label_reviews
 from moodline.operators.sentences import LexiconScorer
 from moodline.plans.catalog import all_queries
 from moodline.sources.files import Location
 from moodline.sources.stored import Versions
+from moodline.streaming.intake import RawArchiveJob
 
 POSTS = Option("posts", "a Parquet table of stored posts")
 RECORDS = Option("records", "a Parquet table of scored records")
@@ -44,6 +50,19 @@ REVIEWS = Option("reviews", "the reviews: a .parquet table of files, or a folder
 SEED = Option("seed", "the seed of all random choices", 0, int)
 
 
+def _plan_options(plan: TrainingPlan) -> tuple[Option, ...]:
+    return (
+        Option("epochs", "how often the network reads the examples", plan.epochs, positive(int)),
+        Option("shards", "how many copies of the network are trained side by side", plan.shards, positive(int)),
+        Option("rounds", "how often the copies are averaged in an epoch", plan.rounds, positive(int)),
+        SEED,
+    )
+
+
+def _chosen_plan(plan: TrainingPlan, settings: Namespace) -> TrainingPlan:
+    return replace(plan, **{option.name: getattr(settings, option.name) for option in _plan_options(plan)})
+
+
 @command("train-bayes", *LABELLED_POSTS, STOP_WORDS, BAYES_MODEL, OUTPUT, show=len(LABELS))
 def train_bayes(spark: SparkSession, settings: Namespace) -> DataFrame:
     """Train and save the Naive Bayes model, and report how the reloaded copy does on the test posts."""
@@ -75,8 +94,7 @@ def merge_bayes(spark: SparkSession, settings: Namespace) -> DataFrame:
     REVIEW_MODEL,
     OUTPUT,
     Option("recurrent", "train the recurrent network instead of the pooled linear model", False, bool),
-    Option("epochs", "how often the recurrent network reads the reviews", RECURRENT_PLAN.epochs, positive(int)),
-    SEED,
+    *_plan_options(RECURRENT_PLAN),
     show=2,
 )
 def train_reviews(spark: SparkSession, settings: Namespace) -> DataFrame:
@@ -84,8 +102,7 @@ def train_reviews(spark: SparkSession, settings: Namespace) -> DataFrame:
     reviews = label_reviews(inputs.open_table(spark, settings.reviews, "review_files"))
     examples, vectors = reviews.where(F.col("data_set") == "train"), inputs.open_vectors(spark, settings)
     if settings.recurrent:
-        plan = replace(RECURRENT_PLAN, epochs=settings.epochs, seed=settings.seed)
-        model = RecurrentModel.train(examples, vectors, plan)
+        model = RecurrentModel.train(examples, vectors, _chosen_plan(RECURRENT_PLAN, settings))
     else:
         model = PooledModel.train(examples, vectors)
     scorer = model.save(Location(spark, settings.review_model)).scorer(vectors)
@@ -94,19 +111,34 @@ def train_reviews(spark: SparkSession, settings: Namespace) -> DataFrame:
     return Versions(output / "evaluation").read()
 
 
-@command("train-sentences", *LABELLED_POSTS, STOP_WORDS, WORD_SCORES, *WORD_VECTORS, SENTENCE_MODEL, SEED)
+@command(
+    "train-sentences",
+    *LABELLED_POSTS,
+    STOP_WORDS,
+    WORD_SCORES,
+    *WORD_VECTORS,
+    SENTENCE_MODEL,
+    *_plan_options(TREE_PLAN),
+)
 def train_sentences(spark: SparkSession, settings: Namespace) -> None:
-    """Train and save the parse-tree model, which the scoring jobs can use in place of the lexicon."""
+    """Train and save a shallow tree model, which the scoring jobs can use in place of the lexicon."""
     training.train_tree_model(
         inputs.open_labelled_posts(spark, settings),
         LexiconScorer(inputs.open_table(spark, settings.word_scores, "word_scores")),
-        inputs.open_tokenizer(spark, settings),
+        inputs.open_table(spark, settings.stop_words, "stop_words"),
         inputs.open_vectors(spark, settings),
         Location(spark, settings.sentence_model),
-        replace(TREE_PLAN, seed=settings.seed),
+        _chosen_plan(TREE_PLAN, settings),
     )
 
 
+@command("score-sentences", POSTS, TREE_MODEL, OUTPUT)
+def score_sentences(spark: SparkSession, settings: Namespace) -> DataFrame:
+    """Write the class of every sentence of every stored post under a pre-trained parse-tree model."""
+    posts, scorer = inputs.open_table(spark, settings.posts, "posts"), TensorTreeScorer(spark, settings.tree_model)
+    return Versions(Location(spark, settings.output)).write(scorer.score_sentences(posts))
+
+
 @command("rescore", POSTS, BAYES_MODEL, STOP_WORDS, *SENTENCE_SCORER, REVIEW_MODEL, *WORD_VECTORS, OUTPUT)
 def rescore(spark: SparkSession, settings: Namespace) -> DataFrame:
     """Score stored English posts by all three methods into a table by day, replacing the days covered."""
@@ -161,6 +193,39 @@ def hot_spots(spark: SparkSession, settings: Namespace) -> DataFrame:
     return Versions(output / "centroids").write(clustering.centroids())
 
 
+@command(
+    "chart-table",
+    Option("table", "any Parquet table"),
+    Option("x", "the column along the horizontal axis; numbers or text"),
+    Option("y", "the column to fit and to count; numbers or text"),
+    OUTPUT,
+    Option("method", f"the regression method: {', '.join(METHODS)}", "linear", one_of(*METHODS)),
+    Option("order", "the order of a polynomial", 2, int),
+    Option("bin-rule", f"the rule for the number of bins: {', '.join(BIN_RULES)}", "squareRoot", one_of(*BIN_RULES)),
+)
+def chart_table(spark: SparkSession, settings: Namespace) -> DataFrame:
+    """Write a trend line and a histogram of two columns, and the parameters and formula of the curve."""
+    rows, curve = spark.read.parquet(settings.table), curve_named(settings.method, settings.order)
+    return charts.chart_table(rows, settings.x, settings.y, curve, Location(spark, settings.output), settings.bin_rule)
+
+
+def _fields(text: str) -> dict[str, tuple[str, str]]:
+    named = dict(field.strip().split("=") for field in text.split(","))
+    return {name: (*place.split(":"), "string")[:2] for name, place in named.items()}
+
+
+@command(
+    "read-archive",
+    Option("archive-folder", "the output folder of the archive command"),
+    Option("fields", "comma-separated NAME=PATH or NAME=PATH:TYPE, like tags=entities.hashtags[].text", type=_fields),
+    OUTPUT,
+)
+def read_archive(spark: SparkSession, settings: Namespace) -> DataFrame:
+    """Write the archived raw messages as a table, with any of their fields as columns."""
+    messages = RawArchiveJob(Location(spark, settings.archive_folder)).read_fields(settings.fields)
+    return Versions(Location(spark, settings.output)).write(messages)
+
+
 @command("load-labelled", LINES, OUTPUT)
 def load_labelled(spark: SparkSession, settings: Namespace) -> DataFrame:
     """Write the good CSV lines of a delivery as a training table, and quarantine the others."""
@@ -214,11 +279,14 @@ COMMANDS = (
     merge_bayes,
     train_reviews,
     train_sentences,
+    score_sentences,
     rescore,
     term_vectors,
     record_details,
     sentiment_map,
     hot_spots,
+    chart_table,
+    read_archive,
     load_labelled,
     load_reviews,
     quarantine,

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from moodline.cli.settings import Option, SettingsError, positive
 from moodline.models.interfaces import ProbabilityScorer
 from moodline.models.saved import load_review_model
+from moodline.models.tensor_trees import TensorTreeScorer
 from moodline.models.trees import TreeModel
 from moodline.operators.sentences import LexiconScorer, SentenceScorer
 from moodline.operators.tokens import Tokenizer
@@ -26,9 +27,10 @@ WORD_VECTORS = (
     Option("word-vectors", "the word vectors: a .parquet table, or text with a word and its values per line"),
     Option("vector-width", "the number of values in a word vector", VECTOR_WIDTH, positive(int)),
 )
-SENTENCE_MODEL = Option("sentence-model", "the folder of the parse-tree sentence model")
-# Sentences are scored by the parse-tree model if one is named, else by the lexicon.
-SENTENCE_SCORER = tuple(option.optional() for option in (WORD_SCORES, SENTENCE_MODEL, *WORD_VECTORS))
+SENTENCE_MODEL = Option("sentence-model", "the folder of a sentence model that train-sentences has saved")
+TREE_MODEL = Option("tree-model", "the folder with the tables tree_words, tree_units and tree_classes")
+# Sentences are scored by the first of these that is named: the pre-trained model, the trained one, the lexicon.
+SENTENCE_SCORER = tuple(option.optional() for option in (TREE_MODEL, SENTENCE_MODEL, *WORD_VECTORS, WORD_SCORES))
 LABELLED_POSTS = (
     Option("labelled", "a Parquet table of labelled posts that names each row's data set", None),
     Option("train-csv", "training posts as headerless six-column CSV, in place of the table", None),
@@ -69,9 +71,11 @@ def open_tokenizer(spark: SparkSession, settings: Namespace) -> Tokenizer:
 
 
 def open_sentence_scorer(spark: SparkSession, settings: Namespace) -> SentenceScorer:
-    """The saved parse-tree model with its vectors, or else the lexicon."""
+    """The pre-trained parse-tree model, the trained model with its vectors, or else the lexicon."""
+    if settings.tree_model:
+        return TensorTreeScorer(spark, settings.tree_model)
     if not (settings.word_vectors if settings.sentence_model else settings.word_scores):
-        raise SettingsError("either --word-scores, or --sentence-model with --word-vectors, is required")
+        raise SettingsError("--word-scores, --tree-model, or --sentence-model with --word-vectors is required")
     if settings.sentence_model:
         return TreeModel.load(Location(spark, settings.sentence_model)).scorer(open_vectors(spark, settings))
     return LexiconScorer(open_table(spark, settings.word_scores, "word_scores"))

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import inspect
 import tomllib
-from argparse import ArgumentParser, BooleanOptionalAction, Namespace
+from argparse import ArgumentParser, ArgumentTypeError, BooleanOptionalAction, Namespace
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from pathlib import Path
@@ -69,6 +69,17 @@ def positive(kind: Callable[[str], float]) -> Callable[[str], float]:
     return positive_number
 
 
+def one_of(*names: str) -> Callable[[str], str]:
+    """An option type for a choice among names."""
+
+    def listed_name(text: str) -> str:
+        if text not in names:
+            raise ArgumentTypeError(f"choose from {', '.join(names)}")
+        return text
+
+    return listed_name
+
+
 def parse_settings(commands: Mapping[str, Command], arguments: Sequence[str] | None) -> Namespace:
     """The chosen ``command`` and its settings. Exits with a usage message if any is missing or wrong."""
     file_parser = ArgumentParser(prog="moodline", add_help=False, allow_abbrev=False)

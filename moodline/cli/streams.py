@@ -21,12 +21,13 @@ from moodline.cli.settings import Command, Option, command, positive
 from moodline.functions.text import TRACKED_KEYWORDS
 from moodline.jobs.training import train_bayes
 from moodline.models.bayes import BayesModel
-from moodline.operators.parsing import parse_messages, usable_posts
 from moodline.sources.files import Location
 from moodline.sources.tables import SCHEMAS, stream_parquet
-from moodline.sources.topics import open_topic, subscribe
+from moodline.sources.topics import FolderTopic, open_topic, open_topics, subscribe
 from moodline.streaming import charts, feed, intake, relay, scoring, statistics
-from moodline.streaming.job import Schedule, StreamJob
+from moodline.streaming.job import MicroBatchJob, Schedule, StreamJob
+from moodline.streaming.merge import MergeJob
+from moodline.streaming.ordered import STEP_ROWS, OrderedJob
 
 _SCHEDULE = (
     Option("batch-size", "the most files, or Kafka messages, in one batch", None, positive(int)),
@@ -41,28 +42,61 @@ STREAM = (
 )
 TARGET = Option("target", "the topic to publish to: a FOLDER or kafka://SERVERS/NAME")
 STORED = Option("stored", "the source is a Parquet table of typed rows, not topics of JSON messages", False, bool)
+STEPS = Option("step-rows", "how many rows of a backlog are handled and committed at a time", STEP_ROWS, positive(int))
+ORDER = (STEPS, Option("merge-first", "merge the source first, because several jobs publish to it", False, bool))
 
-Reader = Callable[[SparkSession, Namespace], DataFrame]
+Runner = Callable[[StreamJob, Namespace], None]
 
 
-def _messages(spark: SparkSession, settings: Namespace) -> DataFrame:
-    return subscribe(spark, settings.source, settings.batch_size)
+def _messages(spark: SparkSession, settings: Namespace, in_order: bool = False) -> DataFrame:
+    return subscribe(spark, settings.source, settings.batch_size, in_order)
 
 
-def _posts(spark: SparkSession, settings: Namespace) -> DataFrame:
-    if settings.stored:
-        return stream_parquet(Location(spark, settings.source), SCHEMAS["posts"], settings.batch_size)
-    return usable_posts(parse_messages(_messages(spark, settings)))
+def _schedule(settings: Namespace) -> Schedule:
+    return Schedule(not settings.once, settings.batch_seconds, settings.run_minutes)
+
+
+def _run(settings: Namespace, *links: tuple[StreamJob, DataFrame]) -> None:
+    for job, _ in links:
+        if isinstance(job, OrderedJob):
+            job.step_rows = settings.step_rows
+    _schedule(settings).run(*links)
+
+
+def _on_messages(job: StreamJob, settings: Namespace) -> None:
+    """Run a job on the source topics. If it needs one order and they have several senders, merge them first."""
+    spark, in_order = job.output.spark, isinstance(job, OrderedJob)
+    first, *others = open_topics(spark, settings.source)
+    if in_order and (settings.merge_first or others or not isinstance(first, FolderTopic)):
+        _on_merged(job, settings, lambda messages: messages)
+    else:
+        _run(settings, (job, _messages(spark, settings, in_order)))
 
 
-def _feed(spark: SparkSession, settings: Namespace) -> DataFrame:
+def _on_merged(job: StreamJob, settings: Namespace, shape: Callable[[DataFrame], DataFrame]) -> None:
+    """Run a job behind a merge of its own, which passes on all that has arrived without waiting."""
+    merged = FolderTopic(job.output / "merged", "merged")
+    first = MergeJob(job.output / "merge", merged, max_wait_seconds=0)
+    _run(settings, (first, _messages(job.output.spark, settings, in_order=True)), (job, shape(merged.stream())))
+
+
+def _on_table(job: StreamJob, settings: Namespace, table: str) -> None:
+    batch_files = None if isinstance(job, OrderedJob) else settings.batch_size
+    _run(settings, (job, stream_parquet(Location(job.output.spark, settings.source), SCHEMAS[table], batch_files)))
+
+
+def _on_posts(job: MicroBatchJob, settings: Namespace) -> None:
     if settings.stored:
-        return stream_parquet(Location(spark, settings.source), SCHEMAS["feed_records"], settings.batch_size)
-    return relay.merge_channels(_messages(spark, settings))
+        _on_table(job, settings, "posts")
+    else:
+        _on_messages(scoring.from_raw_topic(job), settings)
 
 
-def _schedule(settings: Namespace) -> Schedule:
-    return Schedule(not settings.once, settings.batch_seconds, settings.run_minutes)
+def _on_feed(job: StreamJob, settings: Namespace) -> None:
+    if settings.stored:
+        _on_table(job, settings, "feed_records")
+    else:
+        _on_merged(job, settings, relay.feed_records)
 
 
 @command("receive", Option("source", "the folder into which a receiver drops text files"), OUTPUT, TARGET, *_SCHEDULE)
@@ -79,12 +113,43 @@ def receive(spark: SparkSession, settings: Namespace) -> None:
     Option("keywords", "comma-separated keywords to follow", ",".join(TRACKED_KEYWORDS)),
     Option("flatten-lines", "replace escaped line breaks in the forwarded JSON by spaces", False, bool),
 )
-def collect(spark: SparkSession, settings: Namespace) -> DataFrame:
+def collect(spark: SparkSession, settings: Namespace) -> DataFrame | None:
     """Forward the messages that mention a tracked keyword to the raw topic."""
     keywords = [keyword.strip() for keyword in settings.keywords.split(",") if keyword.strip()]
     output, target = Location(spark, settings.output), open_topic(spark, settings.target)
     job = intake.CollectorJob(output, target, keywords, settings.flatten_lines)
-    return job.run(_messages(spark, settings), _schedule(settings)).read()
+    _on_messages(job, settings)
+    return job.read() if isinstance(target, FolderTopic) else None
+
+
+@command("archive", *STREAM, STORED)
+def archive(spark: SparkSession, settings: Namespace) -> DataFrame:
+    """Append every raw message, unparsed, or every stored post to an archive of gzip JSON lines."""
+    output = Location(spark, settings.output)
+    if settings.stored:
+        _on_table(job := intake.ArchiveJob(output), settings, "posts")
+    else:
+        _on_messages(job := intake.RawArchiveJob(output), settings)
+    return job.read()
+
+
+@command(
+    "merge",
+    *STREAM,
+    STEPS,
+    Option("target", "the folder that gets the feed"),
+    Option("expect", "comma-separated topics to wait for from the start, if not those named in the source", None),
+    Option("max-wait-seconds", "how long a message waits for idle topics; without it, until they speak", None, float),
+)
+def merge(spark: SparkSession, settings: Namespace) -> DataFrame:
+    """Merge topics, partitions and producers into one feed in arrival order, which any other job can read."""
+    target, named = open_topic(spark, settings.target), [topic.name for topic in open_topics(spark, settings.source)]
+    if not isinstance(target, FolderTopic):
+        raise SettingsError("the target must be a folder, because Kafka would number the messages anew")
+    expected = [name.strip() for name in settings.expect.split(",")] if settings.expect else named
+    job = MergeJob(Location(spark, settings.output), target, expected, settings.max_wait_seconds)
+    _run(settings, (job, _messages(spark, settings, in_order=True)))
+    return job.read()
 
 
 @command("score", *STREAM, TARGET, BAYES_MODEL, STOP_WORDS, *SENTENCE_SCORER)
@@ -105,7 +170,8 @@ def score_located(spark: SparkSession, settings: Namespace) -> DataFrame:
     """Score located English posts by their longest sentence, and save each batch as tab-separated files."""
     output, target = Location(spark, settings.output), open_topic(spark, settings.target)
     job = scoring.GeoSentimentJob(output, target, inputs.open_sentence_scorer(spark, settings))
-    return job.run(_posts(spark, settings), _schedule(settings)).read()
+    _on_posts(job, settings)
+    return job.read()
 
 
 @command("score-deep", *STREAM, TARGET, REVIEW_MODEL, *WORD_VECTORS)
@@ -119,6 +185,7 @@ def score_deep(spark: SparkSession, settings: Namespace) -> DataFrame:
 @command(
     "statistics",
     *STREAM,
+    *ORDER,
     Option("geo-topic", "the topic for locations"),
     Option("lang-topic", "the topic for language counts"),
     Option("fans-topic", "the topic for follower-level counts"),
@@ -127,7 +194,7 @@ def publish_statistics(spark: SparkSession, settings: Namespace) -> None:
     """Turn the raw topic into topics of locations, language counts and follower-level counts."""
     topics = (open_topic(spark, address) for address in (settings.geo_topic, settings.lang_topic, settings.fans_topic))
     job = statistics.StatisticsJob(Location(spark, settings.output), *topics)
-    job.run(_messages(spark, settings), _schedule(settings))
+    _on_messages(job, settings)
 
 
 @command("relay", *STREAM, TARGET)
@@ -162,39 +229,46 @@ def chain(spark: SparkSession, settings: Namespace) -> DataFrame:
 def interval_mood(spark: SparkSession, settings: Namespace) -> DataFrame:
     """Keep the number of posts and the mood of the English ones for every 15 seconds."""
     job = statistics.IntervalMoodJob(Location(spark, settings.output), inputs.open_sentence_scorer(spark, settings))
-    return job.run(_posts(spark, settings), _schedule(settings)).read()
+    _on_posts(job, settings)
+    return job.read()
 
 
-@command("language-mood", *STREAM, STORED, *SENTENCE_SCORER)
+@command("language-mood", *STREAM, *ORDER, STORED, TARGET, *SENTENCE_SCORER)
 def language_mood(spark: SparkSession, settings: Namespace) -> DataFrame:
-    """Keep the mood of each language over its last 100 posts, at every 80th of them."""
-    job = statistics.LanguageMoodJob(Location(spark, settings.output), inputs.open_sentence_scorer(spark, settings))
-    return job.run(_posts(spark, settings), _schedule(settings)).read()
+    """Publish the mood of each language over its last 100 posts, at every 80th of them."""
+    output, target = Location(spark, settings.output), open_topic(spark, settings.target)
+    job = statistics.LanguageMoodJob(output, target, inputs.open_sentence_scorer(spark, settings))
+    _on_posts(job, settings)
+    return job.read()
 
 
 @command("frequent-terms", *STREAM, STORED, STOP_WORDS)
 def frequent_terms(spark: SparkSession, settings: Namespace) -> DataFrame:
     """Keep the most frequent words of the whole stream."""
     job = statistics.FrequentTermsJob(Location(spark, settings.output), inputs.open_tokenizer(spark, settings))
-    return job.run(_posts(spark, settings), _schedule(settings)).read()
+    _on_posts(job, settings)
+    return job.read()
 
 
-def _table_command(name: str, job_type: type[StreamJob], read_source: Reader) -> Command:
+def _table_command(name: str, job_type: type[StreamJob], run: Runner) -> Command:
     """The command for a job that needs nothing but a source and a folder for the table that it keeps."""
 
     def keep_table(spark: SparkSession, settings: Namespace) -> DataFrame:
-        return job_type(Location(spark, settings.output)).run(read_source(spark, settings), _schedule(settings)).read()
+        run(job := job_type(Location(spark, settings.output)), settings)
+        return job.read()
 
     keep_table.__doc__ = job_type.__doc__
-    options = STREAM if read_source is _messages else (*STREAM, STORED)
-    return command(name, *options)(keep_table)
+    for_messages = ORDER if issubclass(job_type, OrderedJob) else ()
+    options = {_on_messages: for_messages, _on_posts: (STORED,), _on_feed: (STORED, STEPS)}[run]
+    return command(name, *STREAM, *options)(keep_table)
 
 
 COMMANDS = (
     receive,
     collect,
-    _table_command("archive", intake.ArchiveJob, _posts),
-    _table_command("first-deliveries", intake.FirstDeliveriesJob, _messages),
+    archive,
+    merge,
+    _table_command("first-deliveries", intake.FirstDeliveriesJob, _on_messages),
     score,
     score_located,
     score_deep,
@@ -204,16 +278,16 @@ COMMANDS = (
     interval_mood,
     language_mood,
     frequent_terms,
-    _table_command("posting-languages", statistics.PostingTimeLanguagesJob, _posts),
-    _table_command("author-profiles", statistics.AuthorProfilesJob, _posts),
-    _table_command("language-chart", charts.LanguageChartJob, _messages),
-    _table_command("follower-chart", charts.FollowerChartJob, _messages),
-    _table_command("geo-density", charts.GeoDensityJob, _messages),
-    _table_command("topic-monitor", charts.TopicMonitorJob, _messages),
-    _table_command("comment-wall", feed.CommentWallJob, _feed),
-    _table_command("trend", feed.TrendJob, _feed),
-    _table_command("rate-cap", feed.RateCapJob, _feed),
-    _table_command("buffer-shedding", feed.BufferSheddingJob, _feed),
-    _table_command("channel-join", feed.ChannelJoinJob, _feed),
-    _table_command("latest-scores", feed.LatestScoresJob, _feed),
+    _table_command("posting-languages", statistics.PostingTimeLanguagesJob, _on_posts),
+    _table_command("author-profiles", statistics.AuthorProfilesJob, _on_posts),
+    _table_command("language-chart", charts.LanguageChartJob, _on_messages),
+    _table_command("follower-chart", charts.FollowerChartJob, _on_messages),
+    _table_command("geo-density", charts.GeoDensityJob, _on_messages),
+    _table_command("topic-monitor", charts.TopicMonitorJob, _on_messages),
+    _table_command("comment-wall", feed.CommentWallJob, _on_feed),
+    _table_command("trend", feed.TrendJob, _on_feed),
+    _table_command("rate-cap", feed.RateCapJob, _on_feed),
+    _table_command("buffer-shedding", feed.BufferSheddingJob, _on_feed),
+    _table_command("channel-join", feed.ChannelJoinJob, _on_feed),
+    _table_command("latest-scores", feed.LatestScoresJob, _on_feed),
 )

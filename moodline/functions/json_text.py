@@ -2,6 +2,11 @@
 
 from __future__ import annotations
 
+import uuid
+from collections import defaultdict
+from collections.abc import Mapping
+from functools import reduce
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -9,6 +14,8 @@ from moodline.functions.arrays import let
 
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
+# No message can guess this value, and no result depends on it.
+_SEAL = uuid.uuid4().hex
 _SPACE = r"[ \t\n\r]*+"
 _COUNT_ENTRY = rf'{_SPACE}"(?:[^"\\]++|\\.)*+"{_SPACE}:{_SPACE}-?\d++{_SPACE}'
 _COUNT_OBJECT = rf"\A{_SPACE}\{{(?:{_COUNT_ENTRY}(?:,{_COUNT_ENTRY})*+|{_SPACE})\}}{_SPACE}\z"
@@ -22,35 +29,56 @@ def parse_object(text: Column, fields: str) -> Column:
     """
 
     def if_sound(read: Column) -> Column:
-        return F.when(_is_sealed(read, text) & (read["_trouble"].isNull() | is_object(text)), read["values"][0])
+        return F.when(_is_sealed(read) & (read["_trouble"].isNull() | is_object(text)), read["values"][0])
 
     return let(_read_sealed(text, f"{fields}, _seal string"), if_sound)
 
 
+def parse_paths(text: Column, fields: Mapping[str, tuple[str, str]]) -> Column:
+    """A struct of the named fields of a JSON object, each given by its dotted path and its type.
+
+    ``[]`` after a step goes into every element of a list, as in ``entities.hashtags[].text``. A field
+    that is absent or does not fit its type is null.
+    """
+
+    def declare(types: list[tuple[list[str], str]]) -> str:
+        below = defaultdict(list)
+        for steps, kind in types:
+            if not steps:
+                return kind
+            below[steps[0]].append((steps[1:], kind))
+        shapes = {step: "`{}` array<{}>" if step.endswith("[]") else "`{}` {}" for step in below}
+        parts = (shapes[step].format(step.removesuffix("[]"), declare(own)) for step, own in below.items())
+        return f"struct<{', '.join(parts)}>"
+
+    def pick(document: Column) -> Column:
+        steps = {name: path.replace("[]", "").split(".") for name, (path, _) in fields.items()}
+        return F.struct(*(reduce(lambda value, step: value[step], steps[name], document).alias(name) for name in steps))
+
+    schema = declare([(path.split("."), kind) for path, kind in fields.values()])
+    return let(F.from_json(text, schema, STRICT_JSON), pick)
+
+
 def is_object(text: Column) -> Column:
     """True if the text is one well-formed JSON object, with nothing but white space around it."""
-    sound = let(_read_sealed(text, "_seal string"), lambda read: _is_sealed(read, text) & read["_trouble"].isNull())
+    sound = let(_read_sealed(text, "_seal string"), lambda read: _is_sealed(read) & read["_trouble"].isNull())
     return F.coalesce(sound, F.lit(False))
 
 
 def _read_sealed(text: Column, fields: str) -> Column:
-    """Parse the text as the first of two ``values``, of which the second holds the text's own hash.
+    """Parse the text as the first of two ``values``, of which the second holds the seal.
 
     ``from_json`` stops at the end of the first value and never sees junk behind it. The seal is
     reached only if exactly one complete value stands before it.
     """
-    sealed = F.concat(F.lit('{"values":['), text, F.lit(',{"_seal":"'), _seal(text), F.lit('"}]}'))
+    sealed = F.concat(F.lit('{"values":['), text, F.lit(f',{{"_seal":"{_SEAL}"}}]}}'))
     schema = f"values array<struct<{fields}>>, _trouble string"
     return F.from_json(sealed, schema, STRICT_JSON | {"columnNameOfCorruptRecord": "_trouble"})
 
 
-def _is_sealed(read: Column, text: Column) -> Column:
+def _is_sealed(read: Column) -> Column:
     values = read["values"]
-    return (F.size(values) == 2) & F.get(values, 0).isNotNull() & (F.get(values, 1)["_seal"] == _seal(text))
-
-
-def _seal(text: Column) -> Column:
-    return F.xxhash64(text).cast("string")
+    return (F.size(values) == 2) & F.get(values, 0).isNotNull() & (F.get(values, 1)["_seal"] == _SEAL)
 
 
 def parse_counts(text: Column) -> Column:

@@ -61,8 +61,9 @@ def parse_record_line(line: Column) -> Column:
 
 
 def record_document() -> Column:
-    """The record columns of a row as the JSON document that subscribers get. Nulls are left out."""
-    return F.to_json(F.struct(*(F.col(name).alias(key) for name, _, key in RECORD_FIELDS)))
+    """The record columns of a row as the JSON document that subscribers get. It always has all ten keys."""
+    fields = F.struct(*(F.col(name).alias(key) for name, _, key in RECORD_FIELDS))
+    return F.to_json(fields, {"ignoreNullFields": "false"})
 
 
 def parse_record_document(document: Column) -> Column:

@@ -92,6 +92,34 @@ def with_earlier_value(
     return lent.withColumn(name, earlier).where(F.col("_block") == home).drop("_block")
 
 
+def with_earlier_maximum(
+    rows: DataFrame, keys: Sequence[str], position: str, value: str, name: str, bits: Sequence[int] = POSITION_BITS
+) -> DataFrame:
+    """Add the greatest ``value`` among the earlier rows of each group, by a position as in ``running_totals``."""
+
+    def earlier_maximum(*block: str) -> Column:
+        in_order = Window.partitionBy(*keys, *block).orderBy(F.asc_nulls_first(position))
+        return F.max(value).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+
+    if not bits:
+        return rows.withColumn(name, earlier_maximum())
+    block = f"_block_{len(bits)}"
+    blocked = rows.withColumn(block, F.shiftright(position, bits[0]))
+    peaks = blocked.groupBy(*keys, block).agg(F.max(value).alias(value))
+    before = with_earlier_maximum(peaks, keys, block, value, name, bits[1:])
+    opened = blocked.unionByName(before.select(*keys, block, F.col(name).alias(value)), allowMissingColumns=True)
+    return opened.withColumn(name, earlier_maximum(block)).where(F.col(position).isNotNull()).drop(block)
+
+
+def with_range_no(rows: DataFrame, value: str, cuts: Column, ranges: int, name: str) -> DataFrame:
+    """Add how many of the sorted ``cuts``, which part at most so many ranges, lie below the value, by bisection."""
+    rows = rows.withColumn(name, F.lit(0))
+    for stride in (1 << bit for bit in reversed(range((ranges - 1).bit_length()))):
+        is_beyond = F.get(cuts, F.col(name) + (stride - 1)) < F.col(value)
+        rows = rows.withColumn(name, F.col(name) + F.when(is_beyond, stride).otherwise(0))
+    return rows
+
+
 def expand_range(rows: DataFrame, first: str, last: str, name: str, block_rows: int = 65_536) -> DataFrame:
     """Repeat each row for every integer from ``first`` to ``last``, sharing long ranges among tasks."""
     starts = F.explode(F.sequence(first, last, F.lit(block_rows).cast("bigint")))

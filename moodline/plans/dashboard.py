@@ -16,11 +16,13 @@ from moodline.sources.scratch import materialize
 from moodline.sources.tables import read_table, stream_table, table_path
 from moodline.sources.topics import subscribe
 from moodline.streaming import charts, feed
+from moodline.streaming.merge import MergeJob
 from moodline.streaming.relay import RelayJob, feed_records
 from moodline.streaming.statistics import StatisticsJob
 
 # The tables that hold the monitored topics. Statistics messages name their topic themselves.
 MONITORED_TABLES = {"raw": "raw_posts", "result": "scored_lines", "statistics": "stat_messages"}
+MERGED_TOPICS = ("raw", "result", "geo", "lang", "fans")
 
 
 def _records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,6 +33,11 @@ def _statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     return stream_table(spark, data_dir, "stat_messages")
 
 
+def _all_topics(spark: SparkSession, data_dir: str) -> DataFrame:
+    addresses = (f"{topic}={table_path(data_dir, table)}" for topic, table in MONITORED_TABLES.items())
+    return subscribe(spark, ",".join(addresses))
+
+
 def relay_scored_lines_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Relay the result topic: each published document read back as a record, and each invalid line."""
     output = work_folder(spark, "relay")
@@ -107,8 +114,13 @@ def geo_topic_density(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_topic_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Subscribe to all topics at once and report traffic, heartbeats and silences per minute."""
-    topics = ",".join(f"{topic}={table_path(data_dir, table)}" for topic, table in MONITORED_TABLES.items())
-    return charts.TopicMonitorJob(work_folder(spark, "monitor")).run(subscribe(spark, topics)).read()
+    return charts.TopicMonitorJob(work_folder(spark, "monitor")).run(_all_topics(spark, data_dir)).read()
+
+
+def merge_topics_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge all topics into one feed in arrival order, in which every message has a number of its own."""
+    output = work_folder(spark, "merge")
+    return MergeJob(output, topic_in(output, "feed"), MERGED_TOPICS).run(_all_topics(spark, data_dir)).read()
 
 
 def record_detail_job(spark: SparkSession, data_dir: str) -> DataFrame:

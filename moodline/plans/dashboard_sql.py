@@ -1,7 +1,7 @@
 """The results of the dashboard queries, as DuckDB SQL."""
 
 from moodline.plans.audience_sql import STREAM_STATISTICS_JOB
-from moodline.plans.common_sql import SPACE, date_text, floor_time, is_json_object, majority, number
+from moodline.plans.common_sql import SPACE, date_text, floor_time, is_json_object, majority, number, utc
 
 
 def _mood(polarity: str, zero: str = "neutral") -> str:
@@ -126,6 +126,16 @@ FROM (
 WHERE len(parts) = 3 AND abs(lat) <= 90 AND abs(lon) <= 180 AND regexp_full_match(parts[3], '[0-9]{{1,13}}')
 GROUP BY ALL"""
 
+_ALL_TOPICS = """(
+    SELECT *, 'raw' AS topic, 1 AS sender FROM raw_posts
+    UNION ALL BY NAME SELECT *, 'result' AS topic, 2 AS sender FROM scored_lines
+    UNION ALL BY NAME SELECT *, 3 AS sender FROM stat_messages)"""
+
+MERGE_TOPICS_JOB = f"""
+SELECT row_number() OVER (ORDER BY clock, topic, sender, msg_offset) AS feed_no, topic, msg_offset,
+    {utc("arrived_at")} AS arrived_at, {utc("clock")} AS ordered_at, payload
+FROM (SELECT *, max(arrived_at) OVER (PARTITION BY topic, sender ORDER BY msg_offset) AS clock FROM {_ALL_TOPICS})"""
+
 STREAM_TOPIC_MONITOR = f"""
 SELECT topic, {floor_time("arrived_at", 60)} AS minute_start, count(*) AS message_count,
     count(*) FILTER (payload = 'ping-alive') AS heartbeats,
@@ -133,10 +143,7 @@ SELECT topic, {floor_time("arrived_at", 60)} AS minute_start, count(*) AS messag
     sum(strlen(coalesce(payload, '')))::BIGINT AS byte_count, max(msg_offset) AS last_offset,
     date_diff('minute', lag(minute_start) OVER (PARTITION BY topic ORDER BY minute_start), minute_start) - 1
         AS silent_minutes
-FROM (
-    SELECT *, 'raw' AS topic FROM raw_posts UNION ALL BY NAME SELECT *, 'result' AS topic FROM scored_lines
-    UNION ALL BY NAME SELECT * FROM stat_messages)
-GROUP BY 1, 2"""
+FROM {_ALL_TOPICS} GROUP BY 1, 2"""
 
 RECORD_DETAIL_JOB = f"""
 SELECT record_id, msg_offset, screen_name, text,

@@ -14,7 +14,7 @@ from moodline.operators.layout import evaluate_once
 from moodline.operators.parsing import parse_messages, usable_posts
 from moodline.plans.inputs import topic_in, work_folder
 from moodline.sources.tables import LABELLED_COLUMNS, read_table, stream_table
-from moodline.streaming.intake import ArchiveJob, CollectorJob, FirstDeliveriesJob
+from moodline.streaming.intake import ArchiveJob, CollectorJob, FirstDeliveriesJob, RawArchiveJob
 from moodline.streaming.scoring import MIN_DEEP_TEXT_LENGTH
 
 _FLAT_AUTHOR = (
@@ -44,6 +44,21 @@ def archive_posts_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return archived.selectExpr(*plain, *_FLAT_AUTHOR, f"{POINT} AS point_values", f"{RINGS} AS rings")
 
 
+def archive_raw_topic_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive the raw topic whole, and read back every message with fields that no other job keeps."""
+    job = RawArchiveJob(work_folder(spark, "raw-archive")).run(stream_table(spark, data_dir, "raw_posts", spread=True))
+    return job.read_fields(
+        {
+            "client": ("source", "string"),
+            "verified": ("user.verified", "boolean"),
+            "place_name": ("place.name", "string"),
+            "repost_text": ("reposted_status.text", "string"),
+            "repost_author": ("reposted_status.user.screen_name", "string"),
+            "hashtags": ("entities.hashtags[].text", "string"),
+        }
+    )
+
+
 def stream_first_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the raw topic and keep the first readable delivery of each post."""
     job = FirstDeliveriesJob(work_folder(spark, "first-deliveries"))

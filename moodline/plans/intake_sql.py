@@ -21,6 +21,16 @@ SELECT msg_offset, {utc("arrived_at")} AS arrived_at, post_id, author_id, {utc("
     coordinates.coordinates AS point_values, place.bounding_box.coordinates AS rings
 FROM posts"""
 
+ARCHIVE_RAW_TOPIC_JOB = f"""
+WITH {PARSED_CTES}
+SELECT msg_offset, {utc("raw_posts.arrived_at")} AS arrived_at, raw_posts.payload, doc IS NOT NULL AS is_post, post_id,
+    doc->>'$.source' AS client, TRY_CAST(doc->>'$.user.verified' AS BOOLEAN) AS verified,
+    doc->>'$.place.name' AS place_name, doc->>'$.reposted_status.text' AS repost_text,
+    doc->>'$.reposted_status.user.screen_name' AS repost_author,
+    CASE WHEN json_type(doc, '$.entities.hashtags') = 'ARRAY'
+        THEN list_transform(json_extract(doc, '$.entities.hashtags[*]'), lambda tag: tag->>'$.text') END AS hashtags
+FROM raw_posts LEFT JOIN parsed USING (msg_offset)"""
+
 STREAM_FIRST_DELIVERIES = f"""
 WITH {PARSED_CTES}
 SELECT post_id, msg_offset, {utc("arrived_at")} AS arrived_at, {utc("created_at")} AS created_at, text

@@ -13,7 +13,7 @@ from moodline.jobs.exports import export_term_vectors
 from moodline.operators.layout import evaluate_once
 from moodline.operators.ordering import first_per_key, running_totals_in_order, top_per_key, with_earlier_value
 from moodline.operators.sentences import with_longest_polarity, with_sentences, with_weighted_polarity
-from moodline.plans.inputs import load_lexicon, load_tokenizer, posts_with_text, work_folder
+from moodline.plans.inputs import load_lexicon, load_tokenizer, posts_with_text, topic_in, work_folder
 from moodline.sources.tables import read_table, stream_table
 from moodline.streaming.statistics import FrequentTermsJob, IntervalMoodJob, LanguageMoodJob
 
@@ -164,6 +164,9 @@ def stream_batch_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_keyed_count_windows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream all posts and report each language's mood over its last 100 posts, at every 80th."""
-    job = LanguageMoodJob(work_folder(spark, "language-mood"), load_lexicon(spark, data_dir))
-    return job.run(stream_table(spark, data_dir, "posts", spread=True, in_order=True)).read()
+    """Stream all posts and read back each language's published mood over its last 100 posts, at every 80th."""
+    output = work_folder(spark, "language-mood")
+    moods = topic_in(output, "moods")
+    job = LanguageMoodJob(output, moods, load_lexicon(spark, data_dir))
+    job.run(stream_table(spark, data_dir, "posts", spread=True, in_order=True))
+    return moods.read().select(F.inline(F.array(F.from_json("payload", job.DOCUMENT))))

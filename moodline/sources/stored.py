@@ -9,7 +9,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from contextlib import AbstractContextManager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from moodline.sources.files import Location
@@ -109,6 +109,29 @@ class ServingTable(_BatchFolders):
         return folders
 
 
+class SlottedTable(BatchTable):
+    """A batch table that notes which batches hold which slots, such as ranges of ids or of time.
+
+    A look-up opens only those batches, so its cost does not grow with the history, which is never rewritten.
+    """
+
+    def __init__(self, root: Location, schema: str, slot: Column):
+        super().__init__(root, schema)
+        self.slot = slot.alias("slot")
+        self._holders = ServingTable(root / "slots", "slot bigint, batch_no bigint")
+
+    def append(self, rows: DataFrame, batch_no: int) -> DataFrame:
+        """Store the rows and note their slots."""
+        stored = super().append(rows, batch_no)
+        self._holders.upsert(stored.select(self.slot, F.lit(batch_no).alias("batch_no")).distinct(), batch_no)
+        return stored
+
+    def read_near(self, slots: DataFrame, before: int) -> DataFrame:
+        """The batches before the given one that have a row in any ``slot`` of these."""
+        holders = self._holders.read(before).join(slots.distinct(), "slot", "left_semi").select("batch_no").distinct()
+        return self._load([self._folder(holder.batch_no) for holder in holders.collect()])
+
+
 def summed_by(*keys: str) -> Merge:
     """The merge of a table in which every column but the keys is a counter."""
 

@@ -1,10 +1,13 @@
 """Topics of text messages, kept in a folder or in Kafka.
 
 A message has a ``msg_offset``, an ``arrived_at`` time, the name of its ``topic`` and a ``payload``.
+Every partition and producer counts offsets on its own, so a message's position is its offset together with
+its ``sender``. Offsets of different senders say nothing about order; ``MergeJob`` gives them a common one.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
 
@@ -19,6 +22,19 @@ PARTITION_BITS = 12
 # Session settings with this prefix are handed to the Kafka client, for instance to log in.
 KAFKA_SETTINGS = "spark.moodline.kafka."
 
+TOPIC_SCHEMA = f"{MESSAGE_SCHEMA}, sender string"
+
+
+@dataclass(frozen=True)
+class BatchKey:
+    """Names one batch of one producer. A replay has the same key."""
+
+    number: int
+    producer: str
+
+    def __str__(self) -> str:
+        return f"batch-{self.number:010d}-{self.producer}"
+
 
 @dataclass(frozen=True)
 class FolderTopic:
@@ -34,22 +50,27 @@ class FolderTopic:
         """
         if not self.root.exists():
             self.root.make_folder()
-        return self._named(stream_parquet(self.root, MESSAGE_SCHEMA, batch_size, nested=True))
+        return self._named(stream_parquet(self.root, TOPIC_SCHEMA, batch_size, nested=True))
 
-    def read(self) -> DataFrame:
-        """The messages published so far."""
+    def read(self, extras: Sequence[str] = ()) -> DataFrame:
+        """The messages published so far, and the further columns that ``extras`` declares."""
+        schema = ", ".join([TOPIC_SCHEMA, *extras])
         if not self.root.exists():
-            return empty_table(self.root.spark, MESSAGE_SCHEMA)
-        reader = self.root.spark.read.schema(MESSAGE_SCHEMA)
-        return self._named(reader.parquet(self.root.path, recursiveFileLookup=True))
+            return empty_table(self.root.spark, schema)
+        return self._named(self.root.spark.read.schema(schema).parquet(self.root.path, recursiveFileLookup=True))
+
+    def publish(self, messages: DataFrame, batch_key: BatchKey, extras: Sequence[str] = ()) -> None:
+        """Add the messages, compressed, unless a batch with this key has been added before.
 
-    def publish(self, messages: DataFrame, batch_key: str) -> None:
-        """Add the messages, compressed, unless a batch with this key has been added before."""
-        with (self.root / batch_key).committed(may_exist=True) as draft:
-            messages.select("msg_offset", "arrived_at", "payload").write.parquet(draft.path, compression="snappy")
+        Messages that are passed on keep their offsets, so their earlier sender stays part of the new one.
+        """
+        sender = F.concat_ws("/", F.lit(batch_key.producer), "sender").alias("sender")
+        stored = with_sender(messages).select("msg_offset", "arrived_at", "payload", sender, *extras)
+        with (self.root / str(batch_key)).committed(may_exist=True) as draft:
+            stored.write.parquet(draft.path, compression="snappy")
 
     def _named(self, messages: DataFrame) -> DataFrame:
-        return messages.withColumn("topic", F.coalesce("topic", F.lit(self.name)))
+        return messages.fillna({"topic": self.name, "sender": self.root.path})
 
 
 @dataclass(frozen=True)
@@ -75,8 +96,8 @@ class KafkaTopic:
         }
         return options | ({"maxOffsetsPerTrigger": str(batch_size)} if batch_size else {})
 
-    def publish(self, messages: DataFrame, batch_key: str) -> None:
-        """Send the messages, compressed, under keys by which a consumer can recognise a replay."""
+    def publish(self, messages: DataFrame, batch_key: BatchKey, extras: Sequence[str] = ()) -> None:
+        """Send the payloads alone, compressed, under keys by which a consumer can recognise a replay."""
         options = {"kafka.compression.type": "snappy"} | self._client_options()
         to_kafka_records(messages, batch_key).write.format("kafka").options(topic=self.kafka_name, **options).save()
 
@@ -90,19 +111,25 @@ Topic = FolderTopic | KafkaTopic
 
 
 def from_kafka_records(records: DataFrame, topic: str) -> DataFrame:
-    """The connector's records as messages, with offsets that are unique across partitions."""
+    """The connector's records as messages. Their offsets are unique, but in order only within a partition."""
     return records.select(
         (F.shiftleft("offset", PARTITION_BITS) + F.col("partition")).alias("msg_offset"),
         F.col("timestamp").alias("arrived_at"),
         F.lit(topic).alias("topic"),
         F.col("value").cast("string").alias("payload"),
+        F.concat_ws("/", F.lit(topic), "partition").alias("sender"),
     )
 
 
-def to_kafka_records(messages: DataFrame, batch_key: str) -> DataFrame:
+def with_sender(rows: DataFrame) -> DataFrame:
+    """The rows with a ``sender``, which is null for a table that is a single log."""
+    return rows if "sender" in rows.columns else rows.withColumn("sender", F.lit(None).cast("string"))
+
+
+def to_kafka_records(messages: DataFrame, batch_key: BatchKey) -> DataFrame:
     """Messages as the key and value that the connector sends."""
-    key = F.concat_ws("/", F.lit(batch_key), F.col("msg_offset").cast("string"))
-    return messages.select(key.alias("key"), F.col("payload").alias("value"))
+    key = F.concat_ws("/", F.lit(str(batch_key)), "sender", "msg_offset")
+    return with_sender(messages).select(key.alias("key"), F.col("payload").alias("value"))
 
 
 def open_topic(spark: SparkSession, address: str) -> Topic:
@@ -121,7 +148,18 @@ def open_topic(spark: SparkSession, address: str) -> Topic:
     return FolderTopic(root, name or root.name)
 
 
-def subscribe(spark: SparkSession, addresses: str, batch_size: int | None = None) -> DataFrame:
-    """One stream of the messages of all topics in a comma-separated list of addresses."""
-    streams = [open_topic(spark, address.strip()).stream(batch_size) for address in addresses.split(",")]
+def open_topics(spark: SparkSession, addresses: str) -> list[Topic]:
+    """The topics in a comma-separated list of addresses."""
+    return [open_topic(spark, address.strip()) for address in addresses.split(",")]
+
+
+def subscribe(spark: SparkSession, addresses: str, batch_size: int | None = None, in_order: bool = False) -> DataFrame:
+    """One stream of the messages of all these topics.
+
+    The files of a folder may hold its offsets in any order, so ``in_order`` leaves them without a batch size.
+    """
+    streams = [
+        topic.stream(None if in_order and isinstance(topic, FolderTopic) else batch_size)
+        for topic in open_topics(spark, addresses)
+    ]
     return reduce(DataFrame.unionByName, streams)

@@ -14,9 +14,9 @@ from moodline.operators.layout import evaluate_once
 from moodline.sources.files import Location
 from moodline.sources.stored import BatchTable, ServingTable, summed_by
 from moodline.sources.tables import LOG_COLUMNS
-from moodline.streaming.job import ArrivalWindowJob, Batch, MicroBatchJob, cached
+from moodline.streaming.job import Batch, MicroBatchJob, cached
 
-TICK = "3 seconds"
+TICK_SECONDS = 3
 CHART_SLOTS = 6
 HEARTBEAT = "ping-alive"
 
@@ -26,34 +26,58 @@ LANGUAGE_SERIES = (*CHART_LANGUAGES, "other_langs")
 FOLLOWER_SLICES = {"upto_800": (0, 1), "upto_2k": (2,), "upto_5k": (3,), "upto_20k": (4,), "over_20k": (5, 6, 7)}
 
 
-def _newest_per_tick(messages: DataFrame, topic: str, counts: Column, series: dict[str, Column]) -> DataFrame:
-    """The series of the newest readable message in every tick, and how many others were ``skipped``."""
-    parsed = evaluate_once(messages.where(F.col("topic") == topic), "counts", counts)
-    readable = parsed.where(F.col("counts").isNotNull())
-    ticks = readable.groupBy(F.window("arrived_at", TICK)).agg(
-        F.max("msg_offset").alias("msg_offset"),
-        (F.count("*") - 1).alias("skipped"),
-        *(F.max_by(value, "msg_offset").alias(name) for name, value in series.items()),
-    )
-    return ticks.withColumn("tick_start", F.col("window.start"))
+class _TickChartJob(MicroBatchJob):
+    """Keeps the series of the newest readable message in every tick, however late or old a message is.
 
+    Within one sender the newest has the highest offset. Among senders it is the one that arrived last.
+    """
 
-class LanguageChartJob(ArrivalWindowJob):
+    def __init__(self, output: Location, topic: str, counts: Column, series: dict[str, Column]):
+        super().__init__(output)
+        self.topic = topic
+        self._counts = counts
+        self._series = series
+        newest = ", ".join([LOG_COLUMNS, *(f"{name} bigint" for name in series)])
+        schema = f"tick_start timestamp, sender string, messages bigint, newest struct<{newest}>"
+        self._ticks = ServingTable(output / "ticks", schema, self._merge)
+
+    def narrow(self, stream: DataFrame) -> DataFrame:
+        """Each readable message of the topic as the tick that it alone would give."""
+        parsed = evaluate_once(stream.where(F.col("topic") == self.topic), "counts", self._counts)
+        series = (value.alias(name) for name, value in self._series.items())
+        return parsed.where(F.col("counts").isNotNull()).select(
+            interval_start("arrived_at", TICK_SECONDS).alias("tick_start"),
+            "sender",
+            F.lit(1).alias("messages"),
+            F.struct("msg_offset", "arrived_at", *series).alias("newest"),
+        )
+
+    def process(self, batch: Batch) -> None:
+        """Upsert the batch."""
+        self._ticks.upsert(batch.rows, batch.number)
+
+    def read(self) -> DataFrame:
+        """One row per tick, with the number of its other messages as ``skipped``."""
+        newest = F.max_by("newest", F.struct("newest.arrived_at", "sender")).alias("newest")
+        ticks = self._ticks.read().groupBy("tick_start").agg((F.sum("messages") - 1).alias("skipped"), newest)
+        return ticks.select("tick_start", "newest.msg_offset", "skipped", *(f"newest.{name}" for name in self._series))
+
+    @staticmethod
+    def _merge(rows: DataFrame) -> DataFrame:
+        totals = F.sum("messages").alias("messages"), F.max("newest").alias("newest")
+        return rows.groupBy("tick_start", "sender").agg(*totals)
+
+
+class LanguageChartJob(_TickChartJob):
     """Five language series per tick, from the newest message of the ``lang`` topic."""
 
     def __init__(self, output: Location, topic: str = "lang"):
-        series = ", ".join(f"{name} bigint" for name in LANGUAGE_SERIES)
-        super().__init__(output, ["tick_start"], f"tick_start timestamp, msg_offset bigint, skipped bigint, {series}")
-        self.topic = topic
-
-    def aggregate(self, messages: DataFrame) -> DataFrame:
-        """One row per tick."""
         series = {language: F.zeroifnull(F.col("counts")[language]) for language in CHART_LANGUAGES}
         others = F.filter(F.map_entries("counts"), lambda entry: ~entry["key"].isin(*CHART_LANGUAGES))
         series["other_langs"] = F.aggregate(
             others, F.lit(0).cast("bigint"), lambda total, entry: F.try_add(total, entry["value"])
         )
-        return _newest_per_tick(messages, self.topic, parse_counts(F.col("payload")), series)
+        super().__init__(output, topic, parse_counts(F.col("payload")), series)
 
     def read(self) -> DataFrame:
         """All ticks. The latest six have a ``chart_slot``, from 1 for the oldest of them."""
@@ -63,44 +87,53 @@ class LanguageChartJob(ArrivalWindowJob):
         return ticks.withColumn("chart_slot", F.nullifzero(slot).cast("int"))
 
 
-class FollowerChartJob(ArrivalWindowJob):
+class FollowerChartJob(_TickChartJob):
     """Five follower slices per tick, from the newest message of the ``fans`` topic."""
 
     def __init__(self, output: Location, topic: str = "fans"):
-        slices = ", ".join(f"{name} bigint" for name in FOLLOWER_SLICES)
-        super().__init__(output, ["tick_start"], f"tick_start timestamp, msg_offset bigint, {slices}")
-        self.topic = topic
+        slices = {name: sum(F.col("counts")[level] for level in levels) for name, levels in FOLLOWER_SLICES.items()}
+        super().__init__(output, topic, parse_follower_counts(F.col("payload")), slices)
 
-    def aggregate(self, messages: DataFrame) -> DataFrame:
+    def read(self) -> DataFrame:
         """One row per tick."""
-        slices = {name: sum(F.col("counts")[level] for level in levels) for name, levels in FOLLOWER_SLICES.items()}
-        return _newest_per_tick(messages, self.topic, parse_follower_counts(F.col("payload")), slices)
+        return super().read().drop("skipped")
 
 
-class TopicMonitorJob(ArrivalWindowJob):
+class TopicMonitorJob(MicroBatchJob):
     """Traffic, heartbeats and silences of every subscribed topic, per minute."""
 
     def __init__(self, output: Location):
+        super().__init__(output)
         schema = """topic string, minute_start timestamp, message_count bigint, heartbeats bigint,
             blanks bigint, byte_count bigint, last_offset bigint"""
-        super().__init__(output, ["topic", "minute_start"], schema)
-
-    def aggregate(self, messages: DataFrame) -> DataFrame:
-        """One row per topic and minute."""
-        minutes = messages.groupBy("topic", F.window("arrived_at", "1 minute")).agg(
-            F.count("*").alias("message_count"),
-            F.count_if(F.col("payload") == HEARTBEAT).alias("heartbeats"),
-            F.count_if(is_blank(F.col("payload"))).alias("blanks"),
-            F.zeroifnull(F.sum(F.octet_length("payload"))).alias("byte_count"),
-            F.max("msg_offset").alias("last_offset"),
+        self._minutes = ServingTable(output / "minutes", schema, self._merge)
+
+    def narrow(self, stream: DataFrame) -> DataFrame:
+        """Each message as the minute that it alone would give."""
+        return stream.select(
+            "topic",
+            interval_start("arrived_at", MINUTE).alias("minute_start"),
+            F.lit(1).alias("message_count"),
+            F.col("payload").eqNullSafe(HEARTBEAT).cast("int").alias("heartbeats"),
+            is_blank(F.col("payload")).cast("int").alias("blanks"),
+            F.zeroifnull(F.octet_length("payload")).alias("byte_count"),
+            F.col("msg_offset").alias("last_offset"),
         )
-        return minutes.withColumn("minute_start", F.col("window.start"))
+
+    def process(self, batch: Batch) -> None:
+        """Upsert the batch."""
+        self._minutes.upsert(batch.rows, batch.number)
 
     def read(self) -> DataFrame:
         """The minutes with traffic, each with the number of ``silent_minutes`` before it."""
         minute = interval_no("minute_start", MINUTE)
         previous = F.lag(minute).over(Window.partitionBy("topic").orderBy("minute_start"))
-        return super().read().withColumn("silent_minutes", minute - previous - 1)
+        return self._minutes.read().withColumn("silent_minutes", minute - previous - 1)
+
+    @staticmethod
+    def _merge(rows: DataFrame) -> DataFrame:
+        sums = (F.sum(name).alias(name) for name in ("message_count", "heartbeats", "blanks", "byte_count"))
+        return rows.groupBy("topic", "minute_start").agg(*sums, F.max("last_offset").alias("last_offset"))
 
 
 class GeoDensityJob(MicroBatchJob):

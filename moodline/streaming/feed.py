@@ -10,11 +10,14 @@ from moodline.functions.clock import interval_start
 from moodline.functions.messages import DEEP_CHANNEL, DEEP_TAG, SENTIMENT_CHANNEL, untagged_id
 from moodline.functions.polarity import face, mood
 from moodline.functions.text import preview
+from moodline.operators.lookup import lookup_join
 from moodline.operators.ordering import running_totals, top_per_key
 from moodline.sources.files import Location
-from moodline.sources.stored import BatchTable, ServingTable
+from moodline.sources.scratch import materialize
+from moodline.sources.stored import BatchTable, ServingTable, SlottedTable
 from moodline.sources.tables import SCHEMAS
 from moodline.streaming.job import Batch, MicroBatchJob, StreamJob
+from moodline.streaming.ordered import OrderedJob
 from moodline.streaming.state import RunningCounters
 
 _VERDICTS = ("nlp_polarity", "nb_polarity", "dl_polarity")
@@ -118,7 +121,7 @@ class RateCapJob(MicroBatchJob):
         return rows.groupBy("window_start").agg(F.sum("received").alias("received"), kept.alias("kept"))
 
 
-class BufferSheddingJob(MicroBatchJob):
+class BufferSheddingJob(OrderedJob):
     """Bounds each channel's backlog: on overflow, a run of records after the oldest few is shed.
 
     No buffer is replayed. Once the records of a channel are numbered, arithmetic tells which
@@ -136,8 +139,8 @@ class BufferSheddingJob(MicroBatchJob):
         self._fates = BatchTable(output / "fates", schema)
 
     def narrow(self, stream: DataFrame) -> DataFrame:
-        """Each record's channel and offset."""
-        return stream.select("channel", "msg_offset")
+        """Each record's channel and position."""
+        return stream.select("channel", "msg_offset", "sender")
 
     def process(self, batch: Batch) -> None:
         """Store the records that this batch sheds, and the buffers as it leaves them.
@@ -145,7 +148,7 @@ class BufferSheddingJob(MicroBatchJob):
         What the buffers hold is numbered as if it had just arrived; that gives the same overflows.
         """
         held = self._fates.batch(batch.number - 1).where(F.col("buffer_place").isNotNull())
-        queue = held.select("channel", "msg_offset").unionByName(batch.rows)
+        queue = held.select("channel", "msg_offset").unionByName(batch.rows.drop("sender"))
         numbered = running_totals(queue, ["channel"], "msg_offset", {"record_no": F.lit(1)})
 
         record_no = F.col("record_no")
@@ -178,12 +181,15 @@ class ChannelJoinJob(MicroBatchJob):
 
     # A slot is this many time limits long. Longer slots copy fewer records but compare more pairs.
     SLOT_GAPS = 4
+    # An id that floods a slot is split into parts with about this many pairs to compare.
+    PAIRS_PER_PART = 1_000_000
 
     def __init__(self, output: Location, max_gap_seconds: int = 60):
         super().__init__(output)
         self._max_gap = max_gap_seconds * 1_000_000
         record = "record_id string, nlp_polarity int, nb_polarity int, dl_polarity int"
-        self._history = ServingTable(output / "history", f"msg_offset bigint, micros bigint, channel string, {record}")
+        history = f"msg_offset bigint, micros bigint, channel string, {record}"
+        self._history = SlottedTable(output / "history", history, self._slot())
         pair = f"sentiment_offset bigint, deep_offset bigint, {record}, found_later boolean"
         self._pairs = BatchTable(output / "pairs", pair)
 
@@ -196,11 +202,15 @@ class ChannelJoinJob(MicroBatchJob):
 
     def process(self, batch: Batch) -> None:
         """Write the pairs in which at least one side is new."""
-        new, old = batch.rows, self._within_reach(batch)
-        at_once = self._match(new, new.unionByName(old), "left").withColumn("found_later", F.lit(False))
-        later = self._match(old, new, "inner").withColumn("found_later", F.lit(True))
-        self._pairs.append(at_once.unionByName(later), batch.number)
-        self._history.upsert(new.where(F.col("record_id").isNotNull()), batch.number)
+        new = self._history.append(batch.rows, batch.number)
+        records = new.withColumn("is_new", F.lit(True))
+        if batch.number:
+            old = self._history.read_near(new.select(self._slots_in_reach()), batch.number)
+            earliest, latest = new.agg(F.min("micros") - self._max_gap, F.max("micros") + self._max_gap).first()
+            in_reach = old.where(F.col("micros").between(F.lit(earliest), F.lit(latest)))
+            records = records.unionByName(in_reach.withColumn("is_new", F.lit(False)))
+        pairs = self._match(records).where("is_new OR deep_offset IS NOT NULL")
+        self._pairs.append(pairs.withColumn("found_later", ~F.col("is_new")), batch.number)
 
     def read(self) -> DataFrame:
         """All pairs, and the sentiment records that have no partner so far."""
@@ -209,30 +219,51 @@ class ChannelJoinJob(MicroBatchJob):
         alone = pairs.where(F.col("deep_offset").isNull()).join(partnered_later, "sentiment_offset", "left_anti")
         return pairs.where(F.col("deep_offset").isNotNull()).unionByName(alone).drop("found_later")
 
-    def _within_reach(self, batch: Batch) -> DataFrame:
-        """The records of earlier batches that arrived near enough to match one of this batch."""
-        history = self._history.read(before=batch.number)
-        if not batch.number:
-            return history
-        earliest, latest = batch.rows.agg(F.min("micros") - self._max_gap, F.max("micros") + self._max_gap).first()
-        return history.where(F.col("micros").between(F.lit(earliest), F.lit(latest)))
+    def _slot(self, shift: int = 0) -> Column:
+        return F.floor((F.col("micros") + shift) / (self.SLOT_GAPS * self._max_gap))
 
-    def _match(self, for_sentiment: DataFrame, for_deep: DataFrame, how: str) -> DataFrame:
+    def _slots_in_reach(self) -> Column:
+        return F.explode(F.sequence(self._slot(-self._max_gap), self._slot(self._max_gap))).alias("slot")
+
+    def _match(self, records: DataFrame) -> DataFrame:
         """Join on id and time slot, so that the copies of a much repeated id meet only their neighbours."""
+        keys = ["record_id", "slot"]
+        sentiment = records.where(_on(SENTIMENT_CHANNEL)).withColumn("slot", self._slot()).drop("dl_polarity")
+        deep = records.where(_on(DEEP_CHANNEL)).select("*", self._slots_in_reach())
+        n_sentiment, n_deep = F.count_if(_on(SENTIMENT_CHANNEL)), F.count_if(_on(DEEP_CHANNEL))
+        parts = F.least(F.ceil(n_sentiment / self.PAIRS_PER_PART * (n_deep + 1)), n_sentiment).alias("parts")
+        sized = sentiment.unionByName(deep, allowMissingColumns=True).groupBy(*keys).agg(parts)
+        floods = materialize(sized.where("parts > 1"))
+        if not floods.isEmpty():
+            sentiment, deep = _split_floods(sentiment, deep, floods, keys)
+            keys.append("part")
+
+        renamed = {name: f"deep_{name}" for name in (*keys, "micros", "is_new")} | {"msg_offset": "deep_offset"}
+        partners = [
+            *(F.col(key) == F.col(renamed[key]) for key in keys),
+            F.abs(F.col("micros") - F.col("deep_micros")) <= self._max_gap,
+            F.col("is_new") | F.col("deep_is_new"),
+        ]
+        verdicts = deep.select(*renamed, "dl_polarity").withColumnsRenamed(renamed)
+        return sentiment.withColumnRenamed("msg_offset", "sentiment_offset").join(verdicts, partners, "left")
+
+
+def _split_floods(
+    sentiment: DataFrame, deep: DataFrame, floods: DataFrame, keys: list[str]
+) -> tuple[DataFrame, DataFrame]:
+    """Give each sentiment record of a flood one ``part``, and each deep record all of them.
+
+    A flood has few bytes and many pairs. The number of tasks is therefore fixed, or Spark would fold them into one.
+    """
+    tasks, parts = int(floods.sparkSession.conf.get("spark.sql.shuffle.partitions")), F.coalesce("parts", F.lit(1))
 
-        def slot(shift: int = 0) -> Column:
-            return F.floor((F.col("micros") + shift) / (self.SLOT_GAPS * self._max_gap))
+    def dealt(side: DataFrame, part: Column) -> DataFrame:
+        sized = lookup_join(side, floods, keys, "left", checkpoint=False)
+        return sized.withColumn("part", part).drop("parts").repartition(tasks, *keys, "part")
 
-        sentiment = for_sentiment.where(_on(SENTIMENT_CHANNEL)).withColumn("slot", slot()).drop("dl_polarity")
-        deep = for_deep.where(_on(DEEP_CHANNEL)).select(
-            F.col("msg_offset").alias("deep_offset"),
-            F.col("record_id").alias("deep_id"),
-            F.col("micros").alias("deep_micros"),
-            F.explode(F.sequence(slot(-self._max_gap), slot(self._max_gap))).alias("deep_slot"),
-            "dl_polarity",
-        )
-        partners = F.expr(f"record_id = deep_id AND slot = deep_slot AND abs(micros - deep_micros) <= {self._max_gap}")
-        return sentiment.withColumnRenamed("msg_offset", "sentiment_offset").join(deep, partners, how)
+    lot = F.xxhash64("msg_offset")
+    own_part = F.when(F.col("record_id").isNull(), lot).otherwise(F.pmod(lot, parts))
+    return dealt(sentiment, own_part), dealt(deep, F.explode(F.sequence(F.lit(0), parts - 1)))
 
 
 class LatestScoresJob(MicroBatchJob):

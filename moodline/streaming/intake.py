@@ -2,23 +2,24 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from moodline.functions.json_text import parse_object
+from moodline.functions.json_text import parse_object, parse_paths
 from moodline.functions.text import TRACKED_KEYWORDS, keywords_in
 from moodline.operators.layout import evaluate_once
 from moodline.operators.lookup import lookup_join
 from moodline.operators.ordering import first_per_key, running_totals_in_order
 from moodline.operators.parsing import parse_messages, usable_posts
 from moodline.sources.files import Location
-from moodline.sources.stored import BatchTable, ServingTable
+from moodline.sources.stored import SlottedTable
 from moodline.sources.tables import LOG_COLUMNS, SCHEMAS, file_stream_reader
-from moodline.sources.topics import Topic
+from moodline.sources.topics import TOPIC_SCHEMA, Topic
 from moodline.streaming.job import Batch, MicroBatchJob, StreamJob, cached
+from moodline.streaming.ordered import OrderedJob
 
 _ARCHIVE_FORMAT = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
 
@@ -67,25 +68,26 @@ class CollectorJob(MicroBatchJob):
         self.target = target
         self.keywords = keywords
         self.flatten_lines = flatten_lines
-        self._collected = BatchTable(output / "collected", f"{LOG_COLUMNS}, keywords array<string>, payload string")
 
     def process(self, batch: Batch) -> None:
-        """Log the matches with their keywords, then publish them."""
+        """Publish the matches. A folder keeps their keywords beside them."""
         texts = evaluate_once(batch.rows, "text", parse_object(F.col("payload"), "text string")["text"])
         tracked = texts.withColumn("keywords", keywords_in(F.col("text"), self.keywords)).where(F.size("keywords") > 0)
         if self.flatten_lines:
             # An even number of backslashes before 'n' or 'r' is a backslash, not a line break.
             tracked = tracked.withColumn("payload", F.regexp_replace("payload", r"(?<!\\)((?:\\\\)*+)\\[rn]", "$1 "))
-        self.target.publish(self._collected.append(tracked, batch.number), batch.key)
+        self.target.publish(tracked, batch.key, extras=["keywords"])
 
     def read(self) -> DataFrame:
-        """The messages forwarded so far, with the ``keywords`` found in each."""
-        return self._collected.read()
+        """The messages forwarded to a folder so far, with the ``keywords`` found in each."""
+        return self.target.read(extras=["keywords array<string>"])
 
 
 class ArchiveJob(StreamJob):
     """Appends every post, exactly once and without loss, to an archive of gzip JSON lines."""
 
+    SCHEMA = SCHEMAS["posts"]
+
     def __init__(self, output: Location):
         super().__init__(output)
         self.folder = output / "archive"
@@ -95,41 +97,55 @@ class ArchiveJob(StreamJob):
         return stream.writeStream.format("json").options(path=self.folder.path, compression="gzip", **_ARCHIVE_FORMAT)
 
     def read(self) -> DataFrame:
-        """The archive as a ``posts`` table."""
-        return self.output.spark.read.schema(SCHEMAS["posts"]).options(**_ARCHIVE_FORMAT).json(self.folder.path)
+        """The archived rows as they came."""
+        return self.output.spark.read.schema(self.SCHEMA).options(**_ARCHIVE_FORMAT).json(self.folder.path)
+
+
+class RawArchiveJob(ArchiveJob):
+    """Archives every message of the raw topic unparsed, so that any of its fields can be read later."""
 
+    SCHEMA = TOPIC_SCHEMA
 
-class FirstDeliveriesJob(MicroBatchJob):
+    def read_fields(self, fields: Mapping[str, tuple[str, str]]) -> DataFrame:
+        """Every message with ``is_post``, and for posts their ``post_id`` and the fields that ``parse_paths`` finds."""
+        is_post = F.col("reason").isNull()
+        found = F.when(is_post, parse_paths(F.col("payload"), fields))
+        messages = evaluate_once(parse_messages(self.read()), "_fields", found)
+        post_id = F.when(is_post, F.col("post_id")).alias("post_id")
+        return messages.select("msg_offset", "arrived_at", "payload", is_post.alias("is_post"), post_id, "_fields.*")
+
+
+class FirstDeliveriesJob(OrderedJob):
     """Passes each post on once, however often and however late the topic delivers it again.
 
-    ``dropDuplicates`` would keep an arbitrary copy within a batch, and would hold every id in
-    the state store for ever. The ids seen are a table instead, of which a batch reads its own id range.
+    ``dropDuplicates`` would keep an arbitrary copy within a batch, and would hold every id in the
+    state store for ever. A batch instead opens the earlier ones that delivered ids near its own.
     """
 
+    # Ids that differ only in this many low bits share a slot.
+    SLOT_BITS = 28
+
     def __init__(self, output: Location):
         super().__init__(output)
         schema = f"post_id bigint, {LOG_COLUMNS}, created_at timestamp, text string"
-        self._deliveries = BatchTable(output / "deliveries", schema)
-        self._seen = ServingTable(output / "seen", "post_id bigint")
+        self._deliveries = SlottedTable(output / "deliveries", schema, F.shiftright("post_id", self.SLOT_BITS))
 
     def process(self, batch: Batch) -> None:
-        """Append the posts with a new id and remember those ids."""
+        """Append the posts with a new id."""
         posts = usable_posts(parse_messages(batch.rows)).where(F.col("post_id").isNotNull())
         firsts = first_per_key(posts.select("post_id", "msg_offset", "arrived_at", "created_at", "text"), ["post_id"])
         if batch.number:
             with cached(firsts) as candidates:
-                new = self._deliveries.append(self._unseen(candidates, batch.number), batch.number)
+                self._deliveries.append(self._unseen(candidates, batch.number), batch.number)
         else:
-            new = self._deliveries.append(firsts, batch.number)
-        self._seen.upsert(new, batch.number)
+            self._deliveries.append(firsts, batch.number)
 
     def read(self) -> DataFrame:
         """The first delivery of every post so far."""
         return self._deliveries.read()
 
     def _unseen(self, candidates: DataFrame, batch_no: int) -> DataFrame:
-        lowest, highest = candidates.agg(F.min("post_id"), F.max("post_id")).first()
-        seen = self._seen.read(before=batch_no).where(F.col("post_id").between(F.lit(lowest), F.lit(highest)))
+        seen = self._deliveries.read_near(candidates.select(self._deliveries.slot), batch_no).select("post_id")
         # The history is filtered where it lies, so that only the repeats among it are shuffled.
         repeats = lookup_join(seen, candidates.select("post_id"), ["post_id"], "left_semi", checkpoint=False)
         return candidates.join(repeats, "post_id", "left_anti")

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import logging
-import threading
 import time
 from abc import ABC, abstractmethod
 from collections.abc import Iterator, Sequence
@@ -12,17 +11,13 @@ from dataclasses import dataclass
 from typing import Self
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from moodline.sources.files import Location
-from moodline.sources.stored import ServingTable, newest_by
+from moodline.sources.topics import BatchKey, with_sender
 
 logger = logging.getLogger(__name__)
 
-_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
-_STARTING = threading.Lock()
-
 
 @dataclass(frozen=True)
 class Schedule:
@@ -43,17 +38,27 @@ class Schedule:
             for query in running:
                 query.stop()
 
+    def run(self, *links: tuple[StreamJob, DataFrame]) -> None:
+        """Run jobs that each read what the one before publishes: side by side when live, else in turn."""
+        for group in [links] if self.live else ([link] for link in links):
+            self.wait([job.start(stream, self) for job, stream in group])
+
 
 DRAIN = Schedule()
 
 
 @dataclass(frozen=True)
 class Batch:
-    """A micro-batch. A replay has the same ``number``, and the same ``key``, which no other stream uses."""
+    """A micro-batch, or one step of it. It ``has_backlog`` if further steps are already waiting."""
 
     rows: DataFrame
-    number: int
-    key: str
+    key: BatchKey
+    has_backlog: bool = False
+
+    @property
+    def number(self) -> int:
+        """Batches count from 0 without gaps, and a replay has the same number."""
+        return self.key.number
 
 
 class StreamJob(ABC):
@@ -89,59 +94,20 @@ class MicroBatchJob(StreamJob):
     def process(self, batch: Batch) -> None:
         """Write the batch to every table of the job. A second call for it must change nothing."""
 
+    def take(self, batch: Batch) -> None:
+        """Handle a micro-batch as Spark delivers it."""
+        self.process(batch)
+
     def writer(self, stream: DataFrame) -> DataStreamWriter:
-        """Hand every micro-batch to ``process``."""
+        """Hand every micro-batch to ``take``."""
 
         def handle(rows: DataFrame, number: int) -> None:
             stream_id = rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
             started = time.monotonic()
-            self.process(Batch(rows, number, f"batch-{number:010d}-{stream_id}"))
+            self.take(Batch(rows, BatchKey(number, stream_id)))
             logger.info("%s wrote batch %d in %.1f s", type(self).__name__, number, time.monotonic() - started)
 
-        return self.narrow(stream).writeStream.foreachBatch(handle)
-
-
-class ArrivalWindowJob(StreamJob):
-    """An aggregate over windows of ``arrived_at``, kept in Spark's state store and upserted into a table.
-
-    A live run forgets a window once arrivals are a day past it; arrival times step back by seconds
-    at most. A run over a backlog forgets nothing, so its files may come in any order.
-    """
-
-    FORGET_AFTER = "1 day"
-
-    def __init__(self, output: Location, keys: Sequence[str], schema: str):
-        super().__init__(output)
-        self._table = ServingTable(output / "windows", f"{schema}, batch_no bigint", newest_by(*keys))
-
-    @abstractmethod
-    def aggregate(self, messages: DataFrame) -> DataFrame:
-        """One row per key, from a stream or from a whole table."""
-
-    def read(self) -> DataFrame:
-        """The newest row of every window."""
-        return self._table.read().drop("batch_no")
-
-    def writer(self, stream: DataFrame) -> DataStreamWriter:
-        """Upsert the windows that each micro-batch changes."""
-
-        def upsert(changed: DataFrame, number: int) -> None:
-            self._table.upsert(changed.withColumn("batch_no", F.lit(number)), number)
-
-        return self.aggregate(stream).writeStream.outputMode("update").foreachBatch(upsert)
-
-    def start(self, stream: DataFrame, schedule: Schedule = DRAIN) -> StreamingQuery:
-        """Start with few state partitions: each costs files in every batch, and the state is tiny."""
-        spark = stream.sparkSession
-        if schedule.live:
-            stream = stream.withWatermark("arrived_at", self.FORGET_AFTER)
-        with _STARTING:
-            usual = spark.conf.get(_SHUFFLE_PARTITIONS)
-            spark.conf.set(_SHUFFLE_PARTITIONS, max(2, spark.sparkContext.defaultParallelism // 16))
-            try:
-                return super().start(stream, schedule)
-            finally:
-                spark.conf.set(_SHUFFLE_PARTITIONS, usual)
+        return self.narrow(with_sender(stream)).writeStream.foreachBatch(handle)
 
 
 @contextmanager

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from moodline.functions.clock import MINUTE
-from moodline.functions.messages import DEEP_CHANNEL, parse_record_document, parse_record_line, record_document
+from moodline.functions.messages import parse_record_document, parse_record_line, record_document
 from moodline.operators.layout import evaluate_once
 from moodline.sources.files import Location
 from moodline.sources.stored import BatchTable
@@ -23,12 +23,6 @@ def feed_records(documents: DataFrame) -> DataFrame:
     return parsed.select("msg_offset", "arrived_at", F.col("topic").alias("channel"), "record.*")
 
 
-def merge_channels(documents: DataFrame) -> DataFrame:
-    """The ``feed_records`` of both channels' topics. Each counts on its own, so their offsets are interleaved."""
-    offset = F.col("msg_offset") * 2 + (F.col("channel") == DEEP_CHANNEL).cast("int")
-    return feed_records(documents).withColumn("msg_offset", offset)
-
-
 class RelayJob(MicroBatchJob):
     """Publishes every valid line as a JSON document and sets the others aside."""
 
@@ -45,7 +39,7 @@ class RelayJob(MicroBatchJob):
     def process_lines(self, lines: DataFrame, batch: Batch) -> None:
         """Write lines that carry their ``record``, or null if they are invalid."""
         self.invalid.append(lines.where(F.col("record").isNull()), batch.number)
-        records = lines.where(F.col("record").isNotNull()).select("msg_offset", "arrived_at", "record.*")
+        records = lines.where(F.col("record").isNotNull()).select("msg_offset", "arrived_at", "sender", "record.*")
         self.target.publish(records.withColumn("payload", record_document()), batch.key)
 
 
@@ -76,9 +70,4 @@ class CountingRelayJob(RelayJob):
 
 def run_chain(raw: DataFrame, scoring: SentimentJob, relay: RelayJob, schedule: Schedule = DRAIN) -> None:
     """Run scoring and relay: side by side when live, else in turn. They meet only in the result topic."""
-    results = scoring.target
-    if schedule.live:
-        schedule.wait([relay.start(results.stream(), schedule), scoring.start(raw, schedule)])
-    else:
-        scoring.run(raw)
-        relay.run(results.stream())
+    schedule.run((scoring, raw), (relay, scoring.target.stream()))

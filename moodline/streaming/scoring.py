@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from abc import abstractmethod
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,6 +25,7 @@ from moodline.sources.tables import LOG_COLUMNS, empty_table
 from moodline.sources.text_files import read_tab_separated, write_tab_separated
 from moodline.sources.topics import Topic
 from moodline.streaming.job import Batch, MicroBatchJob, cached
+from moodline.streaming.ordered import OrderedJob
 
 MIN_DEEP_TEXT_LENGTH = 5
 
@@ -48,11 +50,32 @@ class RawTopicJob(MicroBatchJob):
         """Split the batch into posts and dead letters."""
         if_rejected = F.when(F.col("reason").isNotNull(), F.col("payload")).alias("payload")
         parsed = parse_messages(batch.rows)
-        with cached(parsed.select("msg_offset", "arrived_at", "reason", if_rejected, *self.POST_COLUMNS)) as messages:
+        wanted = parsed.select("msg_offset", "arrived_at", "sender", "reason", if_rejected, *self.POST_COLUMNS)
+        with cached(wanted) as messages:
             self.unreadable.append(dead_letters(messages), batch.number)
             self.process_posts(usable_posts(messages), batch)
 
 
+class _ParsingJob(RawTopicJob):
+    POST_COLUMNS = ("post_id", "author_id", "created_at", "text", "lang", "author", "coordinates")
+
+    def __init__(self, job: MicroBatchJob):
+        super().__init__(job.output)
+        self._job = job
+
+    def process_posts(self, posts: DataFrame, batch: Batch) -> None:
+        self._job.process(replace(batch, rows=self._job.narrow(posts)))
+
+
+class _OrderedParsingJob(_ParsingJob, OrderedJob):
+    """Cuts a backlog into steps before anything is parsed."""
+
+
+def from_raw_topic(job: MicroBatchJob) -> RawTopicJob:
+    """Feed a job that expects typed posts from the raw topic. What is not a post goes to ``unreadable``."""
+    return _OrderedParsingJob(job) if isinstance(job, OrderedJob) else _ParsingJob(job)
+
+
 class _RecordJob(RawTopicJob):
     """Scores posts into ten-field records, keeps them in a table and publishes them."""
 
@@ -61,7 +84,8 @@ class _RecordJob(RawTopicJob):
     def __init__(self, output: Location, target: Topic, extra_columns: str, payload: Column):
         super().__init__(output)
         self.target = target
-        self._records = BatchTable(output / "records", f"{LOG_COLUMNS}, {_RECORD_COLUMNS}, {extra_columns}")
+        schema = f"{LOG_COLUMNS}, sender string, {_RECORD_COLUMNS}, {extra_columns}"
+        self._records = BatchTable(output / "records", schema)
         self._payload = payload
 
     @abstractmethod
@@ -151,9 +175,8 @@ class GeoSentimentJob(MicroBatchJob):
     def narrow(self, stream: DataFrame) -> DataFrame:
         """Located English posts."""
         posts = stream.where(F.col("text").isNotNull() & is_english() & is_position(F.col(POINT)))
-        return posts.withColumn("point", point_location()).select(
-            "msg_offset", "arrived_at", "post_id", "author.screen_name", "text", "point.latitude", "point.longitude"
-        )
+        described = ("post_id", "author.screen_name", "text", "point.latitude", "point.longitude")
+        return posts.withColumn("point", point_location()).select("msg_offset", "arrived_at", "sender", *described)
 
     def process(self, batch: Batch) -> None:
         """Save a non-empty batch in a folder stamped with its last arrival, and publish its lines."""

@@ -19,11 +19,12 @@ from moodline.sources.stored import BatchTable, ServingTable, summed_by
 from moodline.sources.tables import LOG_COLUMNS
 from moodline.sources.topics import Topic
 from moodline.streaming.job import Batch, MicroBatchJob, cached
+from moodline.streaming.ordered import OrderedJob
 from moodline.streaming.scoring import RawTopicJob
 from moodline.streaming.state import StreamedCountWindows
 
 
-class StatisticsJob(RawTopicJob):
+class StatisticsJob(RawTopicJob, OrderedJob):
     """Turns the raw topic into a topic of locations, one of language counts and one of follower counts."""
 
     POST_COLUMNS = ("created_at", "lang", "author.followers_count", "coordinates", "place")
@@ -54,30 +55,41 @@ class StatisticsJob(RawTopicJob):
         self.fans.publish(levels, batch.key)
 
 
-class LanguageMoodJob(MicroBatchJob):
-    """The mood of each language over its own last 100 posts, at every 80th of them."""
+class LanguageMoodJob(OrderedJob):
+    """Publishes the mood of each language over its own last 100 posts, at every 80th of them."""
 
-    def __init__(self, output: Location, scorer: SentenceScorer):
+    # The keys of a published JSON document.
+    DOCUMENT = "lang_group string, window_no bigint, last_offset bigint, positive int, neutral int, negative int"
+
+    def __init__(self, output: Location, target: Topic, scorer: SentenceScorer):
         super().__init__(output)
+        self.target = target
         self.scorer = scorer
         self._windows = StreamedCountWindows(output / "windows", CountWindows(len(MOODS), keys=("lang_group",)))
 
     def narrow(self, stream: DataFrame) -> DataFrame:
         """Posts with a text and a language."""
         lang_group = language_group(F.col("lang")).alias("lang_group")
-        return stream.select("msg_offset", "arrived_at", "text", lang_group).dropna()
+        return stream.dropna(subset=["text", "lang"]).select("msg_offset", "arrived_at", "sender", "text", lang_group)
 
     def process(self, batch: Batch) -> None:
-        """Score the posts and count them into their language's windows."""
+        """Score the posts and publish the windows that they complete."""
         scored = with_weighted_polarity(batch.rows, F.col("text"), self.scorer)
         mood_no = category_no(F.col("polarity"), list(MOODS.values()))
         with cached(scored.select("lang_group", "msg_offset", "arrived_at", mood_no), eager=True) as moods:
-            self._windows.advance(moods, batch.number)
+            completed = self._windows.advance(moods, batch.number)
+        position = F.col("last_offset").alias("msg_offset"), F.col("last_arrival").alias("arrived_at")
+        document = F.to_json(F.struct(*self._fields())).alias("payload")
+        self.target.publish(completed.select(*position, document), batch.key)
 
     def read(self) -> DataFrame:
-        """Every completed window."""
+        """Every window that has been published."""
+        return self._windows.completed().select(*self._fields())
+
+    @staticmethod
+    def _fields() -> list[Column | str]:
         counts = (F.col("counts")[at].alias(word) for at, word in enumerate(MOODS))
-        return self._windows.completed().select("lang_group", "window_no", "last_offset", *counts)
+        return ["lang_group", "window_no", "last_offset", *counts]
 
 
 class IntervalMoodJob(MicroBatchJob):

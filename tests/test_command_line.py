@@ -87,8 +87,9 @@ def test_the_models_learn_from_text_files(reports):
 def test_both_channels_carry_documents_with_the_same_keys(payloads):
     keys = ["id", "name", "text", "nlpPolarity", "nbPolarity", "dlPolarity", "latitude", "longitude", "image", "date"]
     for channel, id_form in {"sentiment": r"\d+", "deep": r"dl4j\d+"}.items():
-        document = max(map(json.loads, payloads(channel)), key=len)
-        assert list(document) == keys and re.fullmatch(id_form, document["id"])
+        documents = list(map(json.loads, payloads(channel)))
+        assert {tuple(document) for document in documents} == {tuple(keys)}
+        assert any(re.fullmatch(id_form, document["id"] or "") for document in documents)
 
 
 def test_the_topics_hold_lines_of_their_own_form(payloads):
@@ -170,13 +171,22 @@ SEQUENCES = {
         "merge-bayes --lines {label_csv_lines} --bayes-model {out}/bayes --output {out}",
         "rescore --posts {posts} --bayes-model {out}/bayes --review-model {out}/network --output {out}/scores",
     ],
+    "pre-trained model": [
+        "score-sentences --posts {posts} --tree-model {tables} --output {out}/sentences",
+        "interval-mood --stored --source {posts} --tree-model {tables} --output {out} --once",
+    ],
+    "raw archive": [
+        "archive --source {raw_posts} --output {out}/job --once",
+        "read-archive --archive-folder {out}/job --fields fans=user.followers_count:int,client=source --output {out}",
+    ],
+    "chart-table": ["chart-table --table {chart_points} --x x --y y --method logarithmic --output {out}"],
     "term-vectors": ["term-vectors --posts {posts} --output {out}"],
     "hot-spots": ["hot-spots --posts {posts} --bisecting --clusters 3 --output {out}"],
     "load-labelled": ["load-labelled --lines {label_csv_lines} --output {out}"],
     "load-reviews": ["load-reviews --reviews {review_files} --output {out}"],
     **{
         job: [f"{job} --source {{raw_posts}} --batch-size 2 --output {{out}} --once"]
-        for job in ("first-deliveries", "language-mood", "frequent-terms", "posting-languages", "author-profiles")
+        for job in ("first-deliveries", "frequent-terms")
     },
     **{
         job: [f"{job} --stored --source {{feed_records}} --output {{out}} --once"]
@@ -188,13 +198,32 @@ SEQUENCES = {
 @pytest.mark.parametrize("name", SEQUENCES)
 def test_other_commands_run(run, awkward_dir, tmp_path_factory, ahead, name):
     def run_sequence(name):
-        paths = {table: table_path(awkward_dir, table) for table in SCHEMAS} | {"out": tmp_path_factory.mktemp("out")}
+        paths = {table: table_path(awkward_dir, table) for table in SCHEMAS}
+        paths |= {"tables": awkward_dir, "out": tmp_path_factory.mktemp("out")}
         reports = [run(*(word.format(**paths) for word in line.split())) for line in SEQUENCES[name]]
         return reports[-1].count()
 
     assert ahead(run_sequence) > 0
 
 
+@pytest.mark.parametrize(
+    "name",
+    ["score-located", "interval-mood", "language-mood", "frequent-terms", "posting-languages", "author-profiles"],
+)
+def test_jobs_on_posts_set_aside_every_message_that_is_none(spark, run, sample_dir, tmp_path_factory, ahead, name):
+    def set_aside(name):
+        output = tmp_path_factory.mktemp("out")
+        target = ["--target", output / "target"] if name in ("score-located", "language-mood") else []
+        assert run(name, "--source", table_path(sample_dir, "raw_posts"), *target, "--output", output, "--once").count()
+        return rows_of(spark.read.parquet(str(output / "unreadable"), recursiveFileLookup=True))
+
+    assert_same_rows(ahead(set_aside), sql_rows(sample_dir, intake_sql.POST_DEAD_LETTERS))
+
+
+def test_the_archive_holds_every_raw_message_as_it_came(reports, payloads):
+    assert [row.payload for row in reports["archive"].orderBy("msg_offset").collect()] == payloads("raw")
+
+
 def test_queries_are_listed_run_and_saved(spark, run, sample_dir, tmp_path, capsys):
     run("query")
     assert "language_totals" in capsys.readouterr().out

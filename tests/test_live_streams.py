@@ -5,11 +5,11 @@ import time
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
-from moodline.plans import dashboard_sql
-from moodline.sources.tables import stream_table
-from moodline.sources.topics import FolderTopic
-from moodline.streaming.charts import GeoDensityJob, LanguageChartJob
+from moodline.sources.tables import read_table, stream_table
+from moodline.sources.topics import BatchKey, FolderTopic
+from moodline.streaming.charts import FollowerChartJob, GeoDensityJob, LanguageChartJob, TopicMonitorJob
 from moodline.streaming.feed import LatestScoresJob
 from moodline.streaming.intake import DropFolderJob, stream_lines
 from moodline.streaming.job import MicroBatchJob, Schedule
@@ -19,15 +19,19 @@ from tests.support import assert_same_rows, rows_of, sql_rows
 LIVE = Schedule(live=True, batch_seconds=0.5)
 
 
-def test_a_live_chart_keeps_a_watermark_and_loses_no_message(spark, sample_dir, folder):
-    job = LanguageChartJob(folder)
-    query = job.start(stream_table(spark, sample_dir, "stat_messages"), LIVE)
+@pytest.mark.parametrize("job_type", [LanguageChartJob, FollowerChartJob, TopicMonitorJob])
+def test_a_live_run_takes_messages_that_are_days_old_just_as_a_single_run_does(spark, sample_dir, folder, job_type):
+    fresh = read_table(spark, sample_dir, "stat_messages")
+    old = fresh.withColumn("arrived_at", F.expr("arrived_at - INTERVAL 2 DAYS"))
+    topic, live = FolderTopic(folder / "topic", "statistics"), job_type(folder / "live")
+    query = live.start(topic.stream(), LIVE)
     try:
-        query.processAllAvailable()
-        assert "watermark" in query.lastProgress.eventTime
+        for number, messages in enumerate([fresh, fresh.limit(0), old]):
+            topic.publish(messages, BatchKey(number, "test"), extras=["topic"])
+            query.processAllAvailable()
     finally:
         query.stop()
-    assert_same_rows(rows_of(job.read()), sql_rows(sample_dir, dashboard_sql.LANGUAGE_CHART_JOB))
+    assert_same_rows(rows_of(live.read()), rows_of(job_type(folder / "once").run(topic.stream()).read()))
 
 
 def test_a_failing_job_stops_those_that_run_beside_it(spark, sample_dir, folder):
@@ -53,15 +57,6 @@ def test_a_dropped_file_with_an_old_date_is_still_received(spark, folder, tmp_pa
     assert lines == ["recent 1", "recent 2", "restored 1", "restored 2"]
 
 
-def test_two_producers_can_share_a_topic(spark, folder, tmp_path):
-    topic = FolderTopic(folder / "topic", "incoming")
-    for name in ("east", "west"):
-        (tmp_path / name).mkdir()
-        (tmp_path / name / "lines.txt").write_text(name)
-        DropFolderJob(folder / f"job-{name}", topic).run(stream_lines(spark, str(tmp_path / name)))
-    assert sorted(row["payload"] for row in rows_of(topic.read())) == ["east", "west"]
-
-
 def test_late_posts_are_set_aside(spark, awkward_dir, folder):
     job = PostingTimeLanguagesJob(folder).run(stream_table(spark, awkward_dir, "posts"))
     sql = "SELECT msg_offset FROM posts WHERE lang NOTNULL AND epoch_us(arrived_at) - epoch_us(created_at) > 6e8"

@@ -1,6 +1,9 @@
 """The building blocks against plain Python, with blocks so small that every boundary is crossed."""
 
+import os
 import random
+import uuid
+from bisect import bisect_left
 from itertools import accumulate
 
 import numpy as np
@@ -11,7 +14,15 @@ from moodline.functions.text import vector_words
 from moodline.operators.count_windows import CountWindows
 from moodline.operators.histogram import histogram
 from moodline.operators.lookup import lookup_join
-from moodline.operators.ordering import expand_range, running_totals, running_totals_in_order, with_earlier_value
+from moodline.operators.ordering import (
+    expand_range,
+    running_totals,
+    running_totals_in_order,
+    with_earlier_maximum,
+    with_earlier_value,
+    with_range_no,
+)
+from moodline.operators.per_worker import PerWorker
 from moodline.operators.sentences import LexiconScorer, ModelScorer, with_longest_polarity, with_sentences
 from moodline.operators.statistics import exact_quantiles
 from moodline.operators.tokens import Tokenizer
@@ -150,6 +161,34 @@ def test_a_word_table_of_which_only_the_frequent_words_fit_gives_the_same_sums(s
     assert_same_rows(rows_of(in_parts), rows_of(sums(spark)), tolerance=0)
 
 
+def test_a_large_word_table_broadcasts_once_and_fetches_no_vector_beyond_the_limit(spark, awkward_dir, monkeypatch):
+    session = spark.newSession()
+    session.conf.set(BROADCAST_LIMIT, "1000000")
+    vectors, reviews = load_vectors(session, awkward_dir), load_reviews(session, awkward_dir)
+    vectors.encode(reviews.limit(1), vector_words(F.col("body")), limit=5)
+    monkeypatch.delattr(type(spark.sparkContext), "broadcast")
+    encoded, _ = vectors.encode(reviews, vector_words(F.col("body")), limit=5)
+    assert 0 < encoded.agg(F.max(F.size("encoded._rare"))).first()[0] <= 5
+
+
+def test_an_index_is_built_once_in_each_worker(spark):
+    index = PerWorker(spark, lambda: f"{os.getpid()} {uuid.uuid4()}")
+    built = spark.range(200, numPartitions=20).select(F.udf(lambda _: index.value)("id")).distinct().collect()
+    assert len(built) == len({row[0].split()[0] for row in built})
+
+
+def test_earlier_maximum_and_range_numbers(spark):
+    dice, cuts = random.Random(5), [-90, 0, 0, 17, 250]
+    rows = [(position % 2, position, dice.randrange(999) + position) for position in dice.sample(range(-300, 300), 200)]
+    frame = spark.createDataFrame(rows, "key int, position int, value int")
+    peaked = with_earlier_maximum(frame, ["key"], "position", "value", "peak", bits=(3, 2))
+    found = with_range_no(peaked, "position", F.lit(cuts), len(cuts) + 1, "range_no").collect()
+    for key, position, _, peak, range_no in found:
+        assert peak == max((row[2] for row in rows if row[0] == key and row[1] < position), default=None)
+        assert range_no == bisect_left(cuts, position)
+    assert len(found) == len(rows)
+
+
 def test_any_model_can_score_the_sentences(spark):
     by_last_mark = F.when(F.col("sentence").endswith("!"), 4).otherwise(1)
     scorer = ModelScorer(lambda sentences: sentences.withColumn("sentence_class", by_last_mark))

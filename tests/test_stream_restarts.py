@@ -1,5 +1,6 @@
 """However a stream is cut into batches, stopped and replayed, its job ends with the same result."""
 
+import os
 import random
 import shutil
 from contextvars import ContextVar
@@ -9,7 +10,8 @@ import pytest
 
 from moodline.plans import inputs
 from moodline.plans.catalog import all_queries
-from moodline.sources.tables import SCHEMAS, table_path
+from moodline.sources.tables import SCHEMAS, stream_table, table_path
+from moodline.streaming.feed import BufferSheddingJob
 from tests.support import assert_same_rows, rows_of, sql_of, sql_rows, table_rows, write_rows
 
 QUERIES = all_queries()
@@ -18,6 +20,7 @@ QUERIES = all_queries()
 STREAMS = {
     "collect_tracked_posts": ["raw_posts"],
     "stream_first_deliveries": ["raw_posts"],
+    "archive_raw_topic_job": ["raw_posts"],
     "stream_sentiment_job": ["raw_posts"],
     "stream_vector_sentiment_job": ["raw_posts"],
     "stream_statistics_job": ["raw_posts"],
@@ -40,6 +43,7 @@ STREAMS = {
     "follower_chart_job": ["stat_messages"],
     "geo_topic_density": ["stat_messages"],
     "stream_topic_monitor": ["raw_posts", "scored_lines", "stat_messages"],
+    "merge_topics_job": ["raw_posts", "scored_lines", "stat_messages"],
 }
 # These count rows in the order of arrival, and need the larger sample to fill their windows and
 # buffers. All others get awkward rows in random order.
@@ -49,6 +53,7 @@ ORDERED = {
     "statistics_to_charts_job",
     "stream_keyed_count_windows",
     "feed_buffer_shedding",
+    "merge_topics_job",
 }
 
 work_root = ContextVar("work_root")
@@ -70,16 +75,20 @@ def lose_last_commits(root):
         (log / f".{last}.crc").unlink(missing_ok=True)
 
 
-def run_in_instalments(spark, name, source, root):
-    """Deliver the logs in four parts, one of them empty, and run the query after each."""
+def set_up(name, source, root):
+    """A folder with all tables but the query's logs, and the rows of those in offset order."""
     work_root.set(root / "work")
     growing = root / "tables"
     growing.mkdir()
     for table in SCHEMAS.keys() - STREAMS[name]:
         whole = Path(table_path(source, table))
         (shutil.copytree if whole.is_dir() else shutil.copyfile)(whole, growing / whole.name)
+    return growing, {log: sorted(table_rows(source, log), key=lambda row: row["msg_offset"]) for log in STREAMS[name]}
+
 
-    logs = {table: sorted(table_rows(source, table), key=lambda row: row["msg_offset"]) for table in STREAMS[name]}
+def run_in_instalments(spark, name, source, root):
+    """Deliver the logs in four parts, one of them empty, and run the query after each."""
+    growing, logs = set_up(name, source, root)
     if name not in ORDERED:
         for rows in logs.values():
             random.Random(3).shuffle(rows)
@@ -104,3 +113,48 @@ def test_batches_restarts_and_replays_do_not_change_the_result(spark, folders, t
     else:
         work_root.set(tmp_path_factory.mktemp("in-one-go"))
         assert_same_rows(result, rows_of(QUERIES[name](spark, source_of(name))), tolerance=1e-6)
+
+
+def test_files_dated_against_their_offsets_are_taken_in_steps(spark, sample_dir, tmp_path, pool, monkeypatch):
+    monkeypatch.setattr("moodline.streaming.ordered.STEP_ROWS", 1_800)
+
+    def check(name):
+        (root := tmp_path / name).mkdir()
+        backlog, logs = set_up(name, sample_dir, root)
+        for table, rows in logs.items():
+            for part in range(3):
+                path = backlog / f"{table}.parquet" / f"{part}.parquet"
+                third = rows[part * len(rows) // 3 : (part + 1) * len(rows) // 3]
+                write_rows(path, third, like=table_path(sample_dir, table))
+                os.utime(path, (0, 1_700_000_000 - part))
+        assert_same_rows(rows_of(QUERIES[name](spark, str(backlog))), sql_rows(sample_dir, sql_of(QUERIES[name])))
+        return len(list(root.rglob("done-*")))
+
+    assert min(pool.map(check, ORDERED)) > 1
+
+
+def test_a_stop_loses_one_step_and_a_row_that_steps_back_is_set_aside(spark, sample_dir, folder, tmp_path):
+    started = []
+
+    class StoppingJob(BufferSheddingJob):
+        step_rows = 1_500
+
+        def process(self, batch):
+            started.append(batch.number)
+            if started == [0, 1]:
+                raise OSError("the disk is full")
+            super().process(batch)
+
+    def deliver(name, rows):
+        write_rows(tmp_path / "feed_records.parquet" / name, rows, like=table_path(sample_dir, "feed_records"))
+
+    job, records = StoppingJob(folder / "job"), table_rows(sample_dir, "feed_records")
+    deliver("backlog", records)
+    stream = stream_table(spark, str(tmp_path), "feed_records", in_order=True)
+    with pytest.raises(Exception, match="the disk is full"):
+        job.run(stream)
+    job.run(stream)
+    deliver("straggler", [records[0] | {"msg_offset": -1}])
+    job.run(stream)
+    assert started == [0, 1, 1, 2, 3] and [row.msg_offset for row in job.out_of_order().collect()] == [-1]
+    assert_same_rows(rows_of(job.read()), sql_rows(sample_dir, sql_of(QUERIES["feed_buffer_shedding"])))
