@@ -1,6 +1,7 @@
 """Operators that turn a raw corpus into training data for language models.
 
 Every operator takes DataFrames with the columns ``doc_id`` and ``text`` (pages: ``page_id``, ``url``
-and ``html``), reads whole texts, and treats a null text as an empty one. Further columns may have
-any name: reports ignore them and filters pass them on. Nothing else in the library imports this package.
+and ``html``), reads texts of any length whole, and treats a null text as an empty one. No rows give
+no rows. Further columns may have any name: reports ignore them and filters pass them on. Nothing else
+in the library imports this package.
 """

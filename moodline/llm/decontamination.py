@@ -46,7 +46,8 @@ class Decontaminator:
 
     Null and empty texts, and items shorter than a seed, match nothing. Repeated rows of either table
     count once, rows that share only their id are judged separately, and null ids are reported as
-    they are. Other columns are ignored. Without items no document leaks.
+    they are. Texts of any length are read whole, and other columns are ignored. Without items no
+    document leaks, and no documents give no rows.
     """
 
     items: DataFrame

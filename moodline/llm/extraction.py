@@ -34,7 +34,8 @@ def extract_main_text(pages: DataFrame, paths: DataFrame | None = None) -> DataF
     ``paths`` may be a stored result of ``host_paths``. A page without a host, or without any of its
     host's paths, is read at its own best container, the first on a tie. Null or empty HTML, or HTML
     with nothing but boilerplate, gives an empty text. Repeated rows vote and are answered each on
-    their own; other columns are ignored. The HTML is shuffled only if the paths are too many to broadcast.
+    their own, pages of any length are read whole, other columns are ignored, and no rows give no rows.
+    The HTML is shuffled only if the paths are too many to broadcast.
     """
     paths = host_paths(pages) if paths is None else paths
     guided = lookup_join(pages.select("page_id", "url", "html", _host().alias("host")), paths, ["host"], "left")

@@ -51,7 +51,10 @@ def likeness(left: Column | str, right: Column | str) -> Column:
 
 
 def fingerprint_documents(documents: DataFrame) -> DataFrame:
-    """``doc_id`` and ``fingerprint`` for each row, repeated rows and null ids too. Nothing is shuffled."""
+    """``doc_id`` and ``fingerprint`` for each row, repeated rows and null ids too. Nothing is shuffled.
+
+    A text of any length is parsed whole, in linear time. Other columns are ignored, and no rows give no rows.
+    """
     return documents.select("doc_id", fingerprint("text").alias("fingerprint"))
 
 

@@ -32,7 +32,8 @@ class JaccardJoin:
     Words are parted by white space and compared in lower case. A text with fewer words than that is
     one n-gram, so it links only to its copies; null, empty and blank texts are copies of each other.
     Rows that share an id are one document, for which the text with the smallest hash stands. Rows
-    with a null id are no documents. Other columns are ignored, and no rows give no rows.
+    with a null id are no documents. Texts of any length are read whole, other columns are ignored,
+    and no rows give no rows.
     """
 
     words: int = 5

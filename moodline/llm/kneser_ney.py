@@ -8,6 +8,7 @@ probability there, and one in an unseen context is equally likely in both.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -51,12 +52,17 @@ class ClassModels:
     n_symbols: int
 
     @classmethod
-    def of(cls, trigrams: np.ndarray, counts: tuple[np.ndarray, np.ndarray], n_symbols: int) -> ClassModels:
+    def of(cls, trigrams: np.ndarray, counts: Sequence[np.ndarray], n_symbols: int) -> ClassModels:
         """From distinct trigrams in rising order and their counts in each class."""
         bigrams = Order.of(*np.unique(_last(trigrams, 2), return_counts=True))
         unigrams = Order.of(*np.unique(_last(bigrams.grams, 1), return_counts=True))
         return cls(tuple(Order.of(trigrams[own > 0], own[own > 0]) for own in counts), bigrams, unigrams, n_symbols)
 
+    def counts(self) -> tuple[np.ndarray, list[np.ndarray]]:
+        """The trigrams and counts from which the models were made."""
+        trigrams = np.union1d(*(own.grams for own in self.trigrams))
+        return trigrams, [look_up(own.grams, trigrams, own.counts)[0] for own in self.trigrams]
+
     def probabilities(self, trigrams: np.ndarray) -> list[np.ndarray]:
         """For each class, the probability of each trigram's last symbol after its first two."""
         shared = self.unigrams.interpolate(_last(trigrams, 1), np.full(len(trigrams), 1 / self.n_symbols))

@@ -84,8 +84,8 @@ class LicenceModel:
     def scan(self, documents: DataFrame) -> DataFrame:
         """For each row: ``doc_id``, the confirmed ``licences`` in name order, and all its ``findings``.
 
-        Null and empty texts have none. Repeated rows and null ids each get their own result, and
-        other columns are ignored.
+        Texts of any length are read whole; null and empty ones have none. Repeated rows and null ids
+        each get their own result, other columns are ignored, and no rows give no rows.
         """
         rows = keyed(documents)
         finding = F.struct("paragraph_no", "family", "probability", "template_share", "confirmed")

@@ -33,7 +33,8 @@ def dedup_lines(documents: DataFrame, min_chars: int = MIN_CHARS, min_documents:
 
     A null or empty text is one empty line and stays as it is; a text that loses all its lines is
     empty. Rows that share an id count as one document, and each gets its own result. A row with a
-    null id counts as none and never keeps a shared line. Other columns are ignored.
+    null id counts as none and never keeps a shared line. A text may have any number of lines.
+    Other columns are ignored, and no rows give no rows.
     """
     return _deduplicated(documents, min_chars, min_documents).drop("row")
 

@@ -19,8 +19,11 @@ from pyspark.sql import functions as F
 from moodline.llm.batches import map_texts
 from moodline.llm.labelled import Calibration, labelled_sample
 from moodline.llm.rows import hash_sample
+from moodline.models.network_files import read_arrays, write_arrays
 from moodline.operators.arrow import as_lists, as_matrix
+from moodline.sources.files import Location
 from moodline.sources.scratch import materialize
+from moodline.sources.stored import Versions
 
 LEVEL = 3
 DICTIONARY_BYTES = 110 << 10
@@ -60,6 +63,18 @@ class QualityModel:
         table = table[np.lexsort(table.T)]
         return cls(dictionaries, Calibration.fit(table[:, 1:], table[:, 0]))
 
+    @classmethod
+    def load(cls, root: Location) -> QualityModel:
+        """The newest version saved at ``root``."""
+        saved = read_arrays(Versions(root).latest())
+        return cls((saved["bad"].tobytes(), saved["good"].tobytes()), Calibration(saved["calibration"]))
+
+    def save(self, root: Location) -> None:
+        """Add a version at ``root``."""
+        bad, good = (np.frombuffer(dictionary, np.uint8) for dictionary in self.dictionaries)
+        with Versions(root).new() as draft:
+            write_arrays(draft, bad=bad, good=good, calibration=self.calibration.weights)
+
     def probability(self, text: Column | str) -> Column:
         """How likely the whole text is good, from 0 to 1. Null counts as empty, and equal texts score alike."""
 
@@ -69,7 +84,10 @@ class QualityModel:
         return map_texts(text, score, "double", _CHUNK_BYTES)
 
     def score(self, documents: DataFrame) -> DataFrame:
-        """``doc_id`` and ``score`` for each row, repeated rows and null ids too. Nothing is shuffled."""
+        """``doc_id`` and ``score`` for each row, repeated rows and null ids too. Nothing is shuffled.
+
+        Other columns are ignored, and no rows give no rows.
+        """
         return documents.select("doc_id", self.probability("text").alias("score"))
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from moodline.llm.batches import or_empty
 from moodline.llm.decontamination import Decontaminator
 from moodline.llm.extraction import extract_main_text
+from moodline.llm.fingerprints import fingerprint_documents
 from moodline.llm.jaccard import JaccardJoin
 from moodline.llm.licences import LicenceModel
 from moodline.llm.lines import dedup_lines
@@ -20,6 +21,11 @@ from moodline.llm.toxicity import ToxicityModel
 CONTEXT_TOKENS = 1_024
 
 
+def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fingerprint of every document."""
+    return fingerprint_documents(_documents(spark, data_dir))
+
+
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of every page, and its length in code points."""
     texts = extract_main_text(read_corpus_table(spark, data_dir, "pages", spread=True))

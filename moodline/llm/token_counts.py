@@ -35,7 +35,7 @@ def count_tokens(documents: DataFrame, tokenizer_path: str) -> DataFrame:
     The counts are those of that library without added tokens, truncation or padding: a special
     string inside a text is one token. Of two equal pairs the left one merges first. A null or empty
     text counts 0, and a word of any length takes n log n steps. Repeated rows and null ids each get
-    their own result; other columns are ignored. Nothing is shuffled.
+    their own result; other columns are ignored, and no rows give no rows. Nothing is shuffled.
     """
     spark = documents.sparkSession
     counter = PerWorker(spark, TokenCounter, Location(spark, tokenizer_path).read_bytes())

@@ -19,8 +19,11 @@ from moodline.llm.batches import distinct_in_rows, map_texts, offsets_of, places
 from moodline.llm.kneser_ney import SYMBOL_BITS, ClassModels, look_up, trigrams_of
 from moodline.llm.labelled import Calibration, labelled_sample
 from moodline.llm.words import WordSplitter
+from moodline.models.network_files import read_arrays, write_arrays
 from moodline.operators.arrow import ragged_lists
+from moodline.sources.files import Location
 from moodline.sources.scratch import materialize
+from moodline.sources.stored import Versions
 
 # A word enters the vocabulary if it is this many times as common in toxic texts, and if the G-test
 # puts the chance of that at under one in ten thousand.
@@ -65,6 +68,19 @@ class ToxicityModel:
         scored = examples.select("label", ratio.alias("ratio")).toArrow().sort_by("ratio")
         return cls(vocabulary, models, Calibration.fit(scored["ratio"].to_numpy(), scored["label"].to_numpy()))
 
+    @classmethod
+    def load(cls, root: Location) -> ToxicityModel:
+        """The newest version saved at ``root``."""
+        saved = read_arrays(Versions(root).latest())
+        models = ClassModels.of(saved["trigrams"], saved["counts"], len(saved["vocabulary"]) + 1)
+        return cls(saved["vocabulary"], models, Calibration(saved["calibration"]))
+
+    def save(self, root: Location) -> None:
+        """Add a version at ``root``."""
+        (trigrams, counts), calibration = self.models.counts(), self.calibration.weights
+        with Versions(root).new() as draft:
+            write_arrays(draft, vocabulary=self.vocabulary, trigrams=trigrams, counts=counts, calibration=calibration)
+
     def probability(self, text: Column | str) -> Column:
         """How likely the whole text is toxic, from 0 to 1. Null, empty and wordless texts have a ratio of zero."""
         splitter = WordSplitter()
@@ -75,7 +91,10 @@ class ToxicityModel:
         return map_texts(text, score, "double")
 
     def score(self, documents: DataFrame) -> DataFrame:
-        """``doc_id`` and ``score`` for each row, repeated rows and null ids too. Nothing is shuffled."""
+        """``doc_id`` and ``score`` for each row, repeated rows and null ids too. Nothing is shuffled.
+
+        Equal texts score alike, other columns are ignored, and no rows give no rows.
+        """
         return documents.select("doc_id", self.probability("text").alias("score"))
 
     def drop_toxic(self, documents: DataFrame, threshold: float = 0.5) -> DataFrame:

@@ -53,6 +53,12 @@ def test_the_model_does_not_depend_on_the_partitioning(taught):
     assert by_id(again.score(texts), "score") == pytest.approx(by_id(model.score(texts), "score"))
 
 
+def test_a_saved_model_scores_the_same(taught, folder):
+    model, texts, _ = taught
+    model.save(folder)
+    assert by_id(type(model).load(folder).score(texts), "score") == by_id(model.score(texts), "score")
+
+
 def test_awkward_rows_get_a_probability_that_depends_on_the_text_alone(spark, taught):
     model, rows = taught[0], awkward_rows("some text")
     alone = dict(table(spark, rows[::-1]).select("text", model.probability("text")).collect())
