@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import uuid
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -67,11 +66,17 @@ def read_review_folder(spark: SparkSession, folder: str) -> DataFrame:
 
     texts = files.select(corpus_path("_metadata.file_path"), F.col("value").alias("body"))
     # The reader skips files of zero bytes, which only its listing shows.
-    listed = spark.createDataFrame(pa.table({"uri": pa.array(files.inputFiles(), pa.string())}))
-    empty = listed.select(corpus_path("uri")).join(texts, "file_path", "left_anti")
+    empty = _listed_files(files).select(corpus_path("value")).join(texts, "file_path", "left_anti")
     return texts.unionByName(empty.withColumn("body", F.lit("")))
 
 
+def _listed_files(files: DataFrame) -> DataFrame:
+    """The listing that Spark holds for a scan, as a table. Unlike ``inputFiles``, this copies no path to Python."""
+    spark, jvm = files.sparkSession, files.sparkSession._jvm
+    paths, as_strings = jvm.java.util.Arrays.asList(files._jdf.inputFiles()), jvm.org.apache.spark.sql.Encoders.STRING()
+    return DataFrame(spark._jsparkSession.createDataset(paths, as_strings).toDF(), spark)
+
+
 def write_tab_separated(rows: DataFrame, path: str, compression: str = "none") -> None:
     """Add the rows to a folder as tab-separated files with a header, one file per task."""
     rows.write.options(**TAB_SEPARATED).csv(path, mode="append", compression=compression)

@@ -13,13 +13,14 @@ from moodline.functions.text import TRACKED_KEYWORDS, keywords_in
 from moodline.operators.layout import evaluate_once
 from moodline.operators.lookup import lookup_join
 from moodline.operators.ordering import first_per_key, running_totals_in_order
-from moodline.operators.parsing import parse_messages, usable_posts
+from moodline.operators.parsing import parse_messages
 from moodline.sources.files import Location
 from moodline.sources.stored import SlottedTable
 from moodline.sources.tables import LOG_COLUMNS, SCHEMAS, file_stream_reader
 from moodline.sources.topics import TOPIC_SCHEMA, Topic
 from moodline.streaming.job import Batch, MicroBatchJob, StreamJob, cached
 from moodline.streaming.ordered import OrderedJob
+from moodline.streaming.scoring import RawTopicJob
 
 _ARCHIVE_FORMAT = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
 
@@ -115,13 +116,14 @@ class RawArchiveJob(ArchiveJob):
         return messages.select("msg_offset", "arrived_at", "payload", is_post.alias("is_post"), post_id, "_fields.*")
 
 
-class FirstDeliveriesJob(OrderedJob):
+class FirstDeliveriesJob(RawTopicJob, OrderedJob):
     """Passes each post on once, however often and however late the topic delivers it again.
 
     ``dropDuplicates`` would keep an arbitrary copy within a batch, and would hold every id in the
     state store for ever. A batch instead opens the earlier ones that delivered ids near its own.
     """
 
+    POST_COLUMNS = ("post_id", "created_at", "text")
     # Ids that differ only in this many low bits share a slot.
     SLOT_BITS = 28
 
@@ -130,10 +132,9 @@ class FirstDeliveriesJob(OrderedJob):
         schema = f"post_id bigint, {LOG_COLUMNS}, created_at timestamp, text string"
         self._deliveries = SlottedTable(output / "deliveries", schema, F.shiftright("post_id", self.SLOT_BITS))
 
-    def process(self, batch: Batch) -> None:
+    def process_posts(self, posts: DataFrame, batch: Batch) -> None:
         """Append the posts with a new id."""
-        posts = usable_posts(parse_messages(batch.rows)).where(F.col("post_id").isNotNull())
-        firsts = first_per_key(posts.select("post_id", "msg_offset", "arrived_at", "created_at", "text"), ["post_id"])
+        firsts = first_per_key(posts.where(F.col("post_id").isNotNull()).drop("sender"), ["post_id"])
         if batch.number:
             with cached(firsts) as candidates:
                 self._deliveries.append(self._unseen(candidates, batch.number), batch.number)

@@ -206,14 +206,15 @@ def test_other_commands_run(run, awkward_dir, tmp_path_factory, ahead, name):
     assert ahead(run_sequence) > 0
 
 
-@pytest.mark.parametrize(
-    "name",
-    ["score-located", "interval-mood", "language-mood", "frequent-terms", "posting-languages", "author-profiles"],
-)
+PUBLISHING = ["score-located", "language-mood"]
+TABLE_KEEPING = ["interval-mood", "frequent-terms", "posting-languages", "author-profiles", "first-deliveries"]
+
+
+@pytest.mark.parametrize("name", PUBLISHING + TABLE_KEEPING)
 def test_jobs_on_posts_set_aside_every_message_that_is_none(spark, run, sample_dir, tmp_path_factory, ahead, name):
     def set_aside(name):
         output = tmp_path_factory.mktemp("out")
-        target = ["--target", output / "target"] if name in ("score-located", "language-mood") else []
+        target = ["--target", output / "target"] if name in PUBLISHING else []
         assert run(name, "--source", table_path(sample_dir, "raw_posts"), *target, "--output", output, "--once").count()
         return rows_of(spark.read.parquet(str(output / "unreadable"), recursiveFileLookup=True))
 
