@@ -22,10 +22,10 @@ def chunk_bounds(sizes: np.ndarray, limit: int) -> Iterator[tuple[int, int]]:
     return pairwise([*run_starts((np.cumsum(sizes) - sizes) // limit).tolist(), len(sizes)])
 
 
-def text_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The same rows in batches with about ``CHUNK_BYTES`` of ``text``. No text is ever cut."""
+def text_chunks(batches: Iterator[pa.RecordBatch], chunk_bytes: int = CHUNK_BYTES) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches with about that many bytes of ``text``. No text is ever cut."""
     for batch in batches:
-        for start, stop in chunk_bounds(_text_bytes(batch["text"]), CHUNK_BYTES):
+        for start, stop in chunk_bounds(_text_bytes(batch["text"]), chunk_bytes):
             yield batch.slice(start, stop - start)
 
 

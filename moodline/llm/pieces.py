@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
 from functools import cached_property
 
 import numpy as np
@@ -12,9 +13,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from moodline.llm.batches import CHUNK_BYTES, chunk_bounds, map_texts, offsets_of, or_empty
+from moodline.llm.batches import CHUNK_BYTES, chunk_bounds, map_texts, offsets_of, text_chunks
 from moodline.llm.piece_model import SPACE_MARK, Kind, PieceModel
-from moodline.llm.segments import SEGMENT_CHUNK_BYTES, cut_at_words
+from moodline.llm.segments import cut_at_words
 from moodline.llm.viterbi import LockstepSearch, Search
 from moodline.operators.per_worker import PerWorker
 from moodline.sources.files import Location
@@ -22,6 +23,7 @@ from moodline.sources.files import Location
 # What the unknown piece decodes to.
 UNKNOWN_TEXT = " ⁇ "
 
+_CHUNK_BYTES = 3 << 20
 _STRAY_BYTE = re.compile("[\udc80-\udcff]")
 
 
@@ -35,7 +37,7 @@ class PieceTokenizer:
     def encode(self, text: Column | str) -> Column:
         """The ids of a whole text, without begin and end marks. A null or empty text has none."""
         codec = self._codec
-        return map_texts(text, lambda texts: codec.value.encode(texts), "array<int>", SEGMENT_CHUNK_BYTES)
+        return map_texts(text, lambda texts: codec.value.encode(texts), "array<int>", _CHUNK_BYTES)
 
     def decode(self, ids: Column | str) -> Column:
         """The text of the ids; null if they are null or any of them is null or outside the vocabulary.
@@ -56,9 +58,18 @@ class PieceTokenizer:
 
         Repeated rows and null ids each get their own result; other columns are ignored.
         """
-        encoded = documents.select("doc_id", "text", self.encode("text").alias("ids"))
-        n_tokens, round_trip = F.array_size("ids").cast("bigint"), self.decode("ids") == or_empty("text")
-        return encoded.select("doc_id", "ids", n_tokens.alias("n_tokens"), round_trip.alias("round_trip"))
+        codec = self._codec
+
+        def there_and_back(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for chunk in text_chunks(batches, _CHUNK_BYTES):
+                texts = chunk["text"].fill_null("")
+                ids = codec.value.encode(texts)
+                round_trip = pc.equal(codec.value.decode(ids), texts)
+                columns = [chunk["doc_id"], ids, ids.value_lengths().cast(pa.int64()), round_trip]
+                yield pa.record_batch(columns, ["doc_id", "ids", "n_tokens", "round_trip"])
+
+        schema = "doc_id bigint, ids array<int>, n_tokens bigint, round_trip boolean"
+        return documents.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(there_and_back, schema)
 
 
 class PieceCodec:
