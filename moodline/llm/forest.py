@@ -22,6 +22,8 @@ from moodline.operators.lookup import lookup_join
 from moodline.sources.scratch import materialize
 
 _LABEL = np.dtype("<u2")
+# Among so few texts, checking all pairs costs less than sending each text to several nodes.
+_SMALL_NEIGHBOURHOOD = 100
 
 
 @dataclass(frozen=True)
@@ -55,16 +57,22 @@ class Forest:
 
         Texts that share a node share a neighbourhood. Near copies share nodes in most trees, so nodes
         that overlap are merged, within two steps of their smallest id, to have each text checked about once.
+        Nodes that overlap only a little, as those of texts with a common passage do, stay apart: a
+        large neighbourhood never has more pairs than its nodes have together.
         """
         if self.recall_at(threshold, 1) < self.recall:
             raise ValueError(f"{self.trees} trees cannot reach a recall of {self.recall} at {threshold}")
         nodes = materialize(self._nodes(signed, threshold))
         anchors = nodes.groupBy("node").agg(F.min("doc_id").alias("neighbourhood"), F.count("*").alias("texts"))
-        labelled = lookup_join(nodes, anchors.where("texts > 1").drop("texts"), ["node"])
+        labelled = lookup_join(nodes, anchors.where("texts > 1"), ["node"])
         for key in ("doc_id", "node"):
             smallest = labelled.groupBy(key).agg(F.min("neighbourhood").alias("neighbourhood"))
             labelled = lookup_join(labelled.drop("neighbourhood"), smallest, [key])
-        return labelled.select("neighbourhood", "doc_id").distinct()
+        merged = F.count_distinct("doc_id")
+        is_loose = (merged > _SMALL_NEIGHBOURHOOD) & (merged > F.sum(F.col("texts").cast("double")) / merged)
+        loose = labelled.groupBy("neighbourhood").agg(is_loose.alias("is_loose")).where("is_loose")
+        chosen = F.when(F.col("is_loose"), F.col("node")).otherwise(F.col("neighbourhood")).alias("neighbourhood")
+        return lookup_join(labelled, loose, ["neighbourhood"], "left").select(chosen, "doc_id").distinct()
 
     def _nodes(self, signed: DataFrame, threshold: float) -> DataFrame:
         """The ``node`` at which each text ends up in each tree, unless it is alone there."""

@@ -89,6 +89,16 @@ def test_prefixes_match_as_often_as_the_recall_formula_says():
     assert matched[:, :, 5].any(axis=1).all()
 
 
+def test_texts_that_only_share_a_passage_are_not_all_compared(spark):
+    forest, dice = Forest(), np.random.default_rng(1)
+    sets = dice.integers(0, 2**63, (3_000, 100), np.uint64)
+    sets[:, :50] = sets[0, :50]
+    signatures = forest.signatures(sets.ravel(), np.full(len(sets), 100)).to_pylist()
+    signed = table(spark, list(enumerate(signatures)), "doc_id bigint, signature binary")
+    sizes = forest.neighbourhoods(signed, 0.8).groupBy("neighbourhood").count()
+    assert sizes.selectExpr("sum(count * count)").first()[0] < 0.03 * len(sets) ** 2
+
+
 def test_a_recall_that_the_forest_cannot_reach_is_refused(spark):
     with pytest.raises(ValueError, match="cannot reach"):
         Forest(trees=2).neighbourhoods(table(spark, [], "doc_id bigint, signature binary"), 0.5)
