@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from moodline.functions.sql_text import sql_array, sql_struct
 from moodline.operators.lookup import lookup_join
-from moodline.operators.ordering import expand_range
-from moodline.operators.statistics import exact_quantiles
+from moodline.operators.ordering import expand_range, running_totals_in_order
+from moodline.operators.statistics import ranked_quantiles
 from moodline.sources.scratch import materialize
 
 # How many bins each rule aims at. A ratio within 1e-9 above a whole number counts as that number.
@@ -41,16 +41,31 @@ def choose_bins(rows: DataFrame, keys: Sequence[str], value: str, rules: Sequenc
 
     A group needs two distinct values, and for 'freedmanDiaconis' two distinct quartiles.
     """
+    return _widths(_measure(rows, keys, value, rules)[1], keys, rules)
+
+
+def _measure(rows: DataFrame, keys: Sequence[str], value: str, rules: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """Rows of ``value`` and ``copies`` to count into bins, and what the rules need to know of each group.
+
+    Quartiles need a table of value counts. Everything else then comes from it too, so the rows are read once.
+    """
     if unknown := set(rules) - set(BIN_RULES):
         raise ValueError(f"unknown bin rules {sorted(unknown)}; choose from {list(BIN_RULES)}")
-    extents = rows.groupBy(*keys).agg(
-        F.count(value).alias("n"),
-        F.min(value).cast("double").alias("low"),
-        F.max(value).cast("double").alias("high"),
-        F.stddev_samp(value).alias("deviation"),
-    )
-    if "freedmanDiaconis" in rules:
-        extents = extents.join(exact_quantiles(rows, keys, value, (25, 75)), list(keys))
+    numbers = rows.where(F.col(value).isNotNull()).select(*keys, F.col(value).cast("double").alias("value"))
+    number, copies = F.col("value"), F.col("copies")
+    extent = F.sum(copies).alias("n"), F.min(number).alias("low"), F.max(number).alias("high")
+    if "freedmanDiaconis" not in rules:
+        values = numbers.withColumn("copies", F.lit(1))
+        return values, values.groupBy(*keys).agg(*extent, F.stddev_samp(number).alias("deviation"))
+
+    values = materialize(numbers.groupBy(*keys, number).agg(F.count("*").alias("copies")))
+    ranked = running_totals_in_order(values, keys, ["value"], {"through": copies, "mass": number * copies})
+    offset = number - F.col("group_total.mass") / F.col("group_total.through")
+    deviation = F.sqrt(F.try_divide(F.sum(copies * offset * offset), F.sum(copies) - 1)).alias("deviation")
+    return values, ranked.groupBy(*keys).agg(*extent, deviation, ranked_quantiles((25, 75)))
+
+
+def _widths(extents: DataFrame, keys: Sequence[str], rules: Sequence[str]) -> DataFrame:
     targets = sql_array(sql_struct(rule_name=f"'{rule}'", bin_target=f"bigint({BIN_RULES[rule]})") for rule in rules)
     aimed = extents.where("low < high").selectExpr(*keys, "low", "high", f"inline({targets})").where("bin_target > 0")
 
@@ -84,12 +99,13 @@ def histogram(rows: DataFrame, keys: Sequence[str], value: str, rules: Sequence[
         "first_bin": nearest_edge(low) - (low <= _edge(nearest_edge(low))).cast("int"),
         "last_bin": bin_of(F.col("high")),
     }
-    layouts = materialize(choose_bins(rows, keys, value, rules).withColumns(extent))
+    values, extents = _measure(rows, keys, value, rules)
+    layouts = materialize(_widths(extents, keys, rules).withColumns(extent))
 
     widths = F.collect_list(F.struct("rule_name", "digit", "exponent", "bin_width")).alias("one_per_rule")
-    values = rows.select(*keys, value).where(F.col(value).isNotNull())
-    ruled = lookup_join(values, layouts.groupBy(*keys).agg(widths), keys).select(*keys, value, F.inline("one_per_rule"))
-    counts = ruled.groupBy(*keys, "rule_name", bin_of(F.col(value)).alias("bin")).count()
+    per_group = layouts.groupBy(*keys).agg(widths)
+    ruled = lookup_join(values, per_group, keys).select(*values.columns, F.inline("one_per_rule"))
+    counts = ruled.groupBy(*keys, "rule_name", bin_of(F.col("value")).alias("bin")).agg(F.sum("copies").alias("count"))
 
     bins = expand_range(layouts, "first_bin", "last_bin", "bin").join(counts, [*keys, "rule_name", "bin"], "left")
     number = F.col("bin")

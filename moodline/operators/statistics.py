@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from moodline.functions.numbers import cell_number, ratio
@@ -66,6 +66,11 @@ def exact_quantiles(rows: DataFrame, keys: Sequence[str], value: str, percents:
     """
     copies = rows.groupBy(*keys, F.col(value).alias("value")).agg(F.count(value).alias("copies"))
     ranked = running_totals_in_order(copies, keys, ["value"], {"through": F.col("copies")})
+    return ranked.groupBy(*keys).agg(F.sum("copies").alias("number_count"), ranked_quantiles(percents))
+
+
+def ranked_quantiles(percents: Sequence[int]) -> Column:
+    """The aggregate ``quantiles`` over each distinct ``value`` with the running total ``through`` of its copies."""
 
     def quantile(percent: int) -> str:
         hundredths = f"(group_total.through - 1) * {int(percent)}"
@@ -73,8 +78,7 @@ def exact_quantiles(rows: DataFrame, keys: Sequence[str], value: str, percents:
         above = f"double(min(value) FILTER (WHERE through > ({hundredths} + 99) DIV 100))"
         return f"{below} + ({above} - {below}) * (max({hundredths} % 100) / 100)"
 
-    quantiles = F.array(*(F.expr(quantile(percent)) for percent in percents))
-    return ranked.groupBy(*keys).agg(F.sum("copies").alias("number_count"), quantiles.alias("quantiles"))
+    return F.array(*(F.expr(quantile(percent)) for percent in percents)).alias("quantiles")
 
 
 def column_statistics(vectors: DataFrame, vector: str) -> DataFrame:
