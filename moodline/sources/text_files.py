@@ -73,8 +73,8 @@ def read_review_folder(spark: SparkSession, folder: str) -> DataFrame:
 def _listed_files(files: DataFrame) -> DataFrame:
     """The listing that Spark holds for a scan, as a table. Unlike ``inputFiles``, this copies no path to Python."""
     spark, jvm = files.sparkSession, files.sparkSession._jvm
-    paths, as_strings = jvm.java.util.Arrays.asList(files._jdf.inputFiles()), jvm.org.apache.spark.sql.Encoders.STRING()
-    return DataFrame(spark._jsparkSession.createDataset(paths, as_strings).toDF(), spark)
+    paths = jvm.scala.Predef.genericWrapArray(files._jdf.inputFiles()).toSeq()
+    return DataFrame(spark._jsparkSession.createDataset(paths, jvm.org.apache.spark.sql.Encoders.STRING()), spark)
 
 
 def write_tab_separated(rows: DataFrame, path: str, compression: str = "none") -> None:
