@@ -45,7 +45,7 @@ class TreeModel:
         examples, width = encoded.select("example_id", "encoded", "sentence_class"), vectors.width
 
         def gradient(weights: np.ndarray, batch: pa.RecordBatch) -> tuple[np.ndarray, int]:
-            forest, classes = _forest(decode(batch["encoded"]).compact()), batch["sentence_class"].to_numpy()
+            forest, classes = shallow_trees(decode(batch["encoded"]).compact()), batch["sentence_class"].to_numpy()
             return RecursiveNetwork(width, plan.units, weights).gradient(forest, classes), len(classes)
 
         initial = RecursiveNetwork.initial(width, plan.units, plan.seed)
@@ -85,7 +85,7 @@ class TreeScorer:
 
         def judge(sequences: Sequences) -> pa.Array:
             sequences = sequences.compact()
-            classes = network.probabilities(_forest(sequences)).argmax(axis=1)
+            classes = network.probabilities(shallow_trees(sequences)).argmax(axis=1)
             counts = np.bincount(sequences.owners()[_is_mark(sequences, SENTENCE_END)], minlength=len(sequences))
             return pa.StructArray.from_arrays([ragged_lists(counts, pa.array(classes, pa.int32()))], ["classes"])
 
@@ -104,8 +104,11 @@ def _is_mark(sequences: Sequences, mark: str) -> np.ndarray:
     return pc.equal(sequences.words, mark).to_numpy(zero_copy_only=False)[sequences.ids]
 
 
-def _forest(sequences: Sequences) -> Forest:
-    """A word's parent is the phrase that opened last; that of a phrase or clause is the next mark above it."""
+def shallow_trees(sequences: Sequences) -> Forest:
+    """The trees of marked words whose vectors end in the function-word flag.
+
+    A word's parent is the phrase that opened last; that of a phrase or clause is the next mark above it.
+    """
     ends_clause, ends_sentence = _is_mark(sequences, CLAUSE_END), _is_mark(sequences, SENTENCE_END)
     is_word, is_function = ~(ends_clause | ends_sentence), sequences.vectors[sequences.ids, -1] > 0
     opens_phrase = is_word & (~np.roll(is_word, 1) | (is_function & ~np.roll(is_function, 1)))

@@ -2,19 +2,18 @@
 
 from datetime import UTC, datetime
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from moodline.functions import audience, clock, json_text, messages, numbers, phrases, polarity, terms, text
+from moodline.models.trees import shallow_trees
+from moodline.operators.word_table import Sequences
 from tests.support import evaluate
 
 MOMENT = datetime(2024, 3, 9, 12, 17, 31, tzinfo=UTC)
 
-
-def tree_text(sentence):
-    return phrases.parse_tree(sentence, ["a", "of", "its", "but", "too"])
-
-
 # For each function: the type of its argument, and arguments with their results.
 EXAMPLES = {
     text.plain_words: (
@@ -34,14 +33,6 @@ EXAMPLES = {
     ),
     text.keywords_in: ("string", {"#OSCARs and footBall, football": ["football", "oscar"], "o\u017fcar": []}),
     text.preview: ("string", {"😍" * 49: "😍" * 49, "x" * 50: "x" * 50 + "..", "y" * 51: "y" * 50 + ".."}),
-    tree_text: (
-        "string",
-        {
-            "A fine film of its kind, but too long.": "(((a fine film) (of its kind)) ((but too long)))",
-            "Fine (1|2) - dull too": "(((fine)) ((dull) (too)))",
-            "42!": "((()))",
-        },
-    ),
     audience.language_group: (
         "string",
         {"en-gb": "en", "jp": "ja", "spa": "es", "po": "pt", "EN": "ot", "e": "ot", "": "ot", None: None},
@@ -90,3 +81,22 @@ def test_a_record_survives_its_line_and_its_document(spark):
     record = spark.range(1).select(messages.parse_record_line(F.lit(line)).alias("record")).select("record.*")
     again = record.select(messages.parse_record_document(messages.record_document()).alias("record")).select("record.*")
     assert again.select(messages.delimited_line(again.columns, messages.RECORD_SEPARATOR)).first()[0] == line
+
+
+def test_shallow_trees(spark):
+    def in_brackets(nodes):
+        flags = np.isin(nodes, ["a", "of", "its", "but", "too"])[:, None]
+        places = np.arange(len(nodes))
+        forest = shallow_trees(Sequences(np.array([len(nodes)]), places, places, pa.array(nodes), flags))
+        nodes = np.array(nodes)[forest.leaves]
+        for parents, count in forest.levels:
+            nodes = np.array([f"({' '.join(nodes[parents == parent])})" for parent in range(count)])
+        return nodes.item()
+
+    trees = {
+        "A fine film of its kind, but too long.": "(((a fine film) (of its kind)) ((but too long)))",
+        "Fine (1|2) - dull too": "(((fine)) () () ((dull) (too)))",
+        "42!": "(())",
+    }
+    marked = evaluate(spark, lambda sentence: phrases.marked_words(F.array(sentence)), list(trees))
+    assert list(map(in_brackets, marked)) == list(trees.values())
