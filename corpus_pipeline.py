@@ -6,7 +6,8 @@ DATA_DIR holds the tables ``documents``, ``labels`` and ``benchmark``. Every sta
 the next one reads, so a run that is started again with the same OUTPUT_DIR skips the finished stages.
 
 All stages but the last return the columns that they get, whatever further ones there are. No rows
-give no rows, and texts of any length are read whole.
+give no rows, and texts of any length are read whole. The stages that run Python lower the session's
+Arrow batch size, unless it has been chosen.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ import argparse
 
 from pyspark.sql import DataFrame, SparkSession
 
+from moodline.llm.batches import prefer_small_batches
 from moodline.llm.decontamination import Decontaminator
 from moodline.llm.jaccard import JaccardJoin
 from moodline.llm.lines import drop_repeated_lines
@@ -31,6 +33,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     Null and empty texts give no evidence, equal texts share their fate, and without labels all stay.
     """
+    prefer_small_batches(spark)
     return ToxicityModel.fit(docs, read_labels(spark, sf_dir, "toxic")).drop_toxic(docs)
 
 
@@ -47,16 +50,19 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
     Null, empty and blank texts form one group. Rows with a null id stay.
     """
+    prefer_small_batches(spark)
     return JaccardJoin().drop_near_duplicates(docs)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop every row that holds a copy of a benchmark item. Null and empty texts stay."""
+    prefer_small_batches(spark)
     return Decontaminator(read_corpus_table(spark, sf_dir, "benchmark")).drop_contaminated(docs)
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Turn every row into SentencePiece ids, and decode them again as a check. Null and empty texts get no ids."""
+    prefer_small_batches(spark)
     return PieceTokenizer(spark, tokenizer_path(SENTENCEPIECE_FILE)).encode_documents(docs)
 
 

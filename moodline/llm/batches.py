@@ -8,15 +8,26 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 # A kernel needs some tens of bytes for each byte of text. This much keeps its arrays in the processor's cache.
 CHUNK_BYTES = 256 << 10
 
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 TextKernel = Callable[[pa.Array], pa.Array]
 
 
+def prefer_small_batches(spark: SparkSession) -> None:
+    """Have Spark send 2 MiB at a time to Python, unless the session names a size. No result depends on it.
+
+    Its usual 64 MiB are held several times over, outside the heap, on both sides of every running task.
+    """
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, "2m")
+
+
 def chunk_bounds(sizes: np.ndarray, limit: int) -> Iterator[tuple[int, int]]:
     """Cut a sequence into ranges whose items, the last apart, add up to less than ``limit``."""
     return pairwise([*run_starts((np.cumsum(sizes) - sizes) // limit).tolist(), len(sizes)])

@@ -42,22 +42,22 @@ class PieceModel:
     @classmethod
     def parse(cls, content: bytes) -> PieceModel:
         """Read a unigram or BPE model."""
-        fields = list(_fields(content))
-        entries = [dict(_fields(value)) for number, value in fields if number == _PIECES]
-        trainer, normalizer = (dict(_fields(dict(fields).get(part, b""))) for part in (_TRAINER, _NORMALIZER))
+        pieces, scores, kinds, settings = [], [], [], {_TRAINER: {}, _NORMALIZER: {}}
+        for number, value in _fields(content):
+            if number == _PIECES:
+                entry = dict(_fields(value))
+                pieces.append(entry[_PIECE_TEXT].decode().replace(SPACE_MARK, " "))
+                scores.append(struct.unpack("<f", entry.get(_PIECE_SCORE, bytes(4)))[0])
+                kinds.append(entry.get(_PIECE_KIND, Kind.NORMAL.value))
+            elif number in settings:
+                settings[number] = dict(_fields(value))
+        trainer, normalizer = settings.values()
         model_type = trainer.get(_TRAINER_MODEL_TYPE, _UNIGRAM)
-        kinds = [entry.get(_PIECE_KIND, Kind.NORMAL.value) for entry in entries]
         if model_type not in (_UNIGRAM, _BPE) or trainer.get(_TRAINER_SPACE_AS_SUFFIX):
             raise ValueError("only unigram and BPE models whose pieces begin with their space are supported")
         if Kind.USER_DEFINED in kinds or Kind.UNUSED in kinds:
             raise ValueError("models with user-defined or unused pieces are not supported")
-        return cls(
-            pieces=[entry[_PIECE_TEXT].decode().replace(SPACE_MARK, " ") for entry in entries],
-            scores=[struct.unpack("<f", entry.get(_PIECE_SCORE, bytes(4)))[0] for entry in entries],
-            kinds=kinds,
-            is_bpe=model_type == _BPE,
-            adds_space=bool(normalizer.get(_NORMALIZER_DUMMY_PREFIX, True)),
-        )
+        return cls(pieces, scores, kinds, model_type == _BPE, bool(normalizer.get(_NORMALIZER_DUMMY_PREFIX, True)))
 
     @property
     def unknown_id(self) -> int:

@@ -23,7 +23,7 @@ from moodline.sources.files import Location
 # What the unknown piece decodes to.
 UNKNOWN_TEXT = " ⁇ "
 
-_CHUNK_BYTES = 3 << 20
+_CHUNK_BYTES = 1 << 20
 _STRAY_BYTE = re.compile("[\udc80-\udcff]")
 
 

@@ -12,6 +12,7 @@ merging the whole text gives, because a merge across a boundary would also happe
 
 from __future__ import annotations
 
+import marshal
 import math
 from array import array
 from collections.abc import Iterable, Iterator
@@ -27,7 +28,7 @@ from moodline.llm.words import code_points
 
 # A character outside the vocabulary scores this much below the rarest piece.
 UNKNOWN_PENALTY = 10.0
-REMEMBERED_PAIRS = 200_000
+REMEMBERED_PAIRS = 80_000
 REMEMBERED_STEPS = 500_000
 # Few texts are longer, so moving them in step would gain nothing.
 LONGEST_IN_STEP = 1_024
@@ -62,7 +63,7 @@ class Search:
             if beginning and piece not in self._scores:
                 continue
             total = score if self._is_bpe else score + self._scores.get(piece, self._unknown_score)
-            if total > best_score and (not self._is_bpe or self._may_follow[path[-1] if path else "", piece]):
+            if total > best_score and (not self._is_bpe or self._may_follow[SPACE_MARK.join((*path[-1:], piece))]):
                 best_score, best_path = total, (*path, piece)
         shared = len(best_path)
         for _, _, path in survivors:
@@ -88,8 +89,10 @@ class Search:
             else:
                 yield from (self._byte_ids[f"<0x{byte:02X}>"] for byte in piece.replace(" ", SPACE_MARK).encode())
 
-    def _survives_merging(self, pair: tuple[str, str]) -> bool:
-        symbols, score_of = list("".join(pair)), self._scores.get
+    def _survives_merging(self, pair: str) -> bool:
+        """For two pieces parted by the space mark, which no piece holds any more, or for a first piece alone."""
+        previous, _, piece = pair.rpartition(SPACE_MARK)
+        symbols, score_of = list(previous + piece), self._scores.get
         scores = [score_of(left + right, -math.inf) for left, right in pairwise(symbols)]
         while scores and (best := max(scores)) > -math.inf:
             at = scores.index(best)
@@ -99,7 +102,7 @@ class Search:
                 scores[at - 1] = score_of(symbols[at - 1] + symbols[at], -math.inf)
             if at < len(scores):
                 scores[at] = score_of(symbols[at] + symbols[at + 1], -math.inf)
-        return symbols[-1] == pair[1]
+        return symbols[-1] == piece
 
 
 def final_path(window: Window) -> Path:
@@ -134,7 +137,7 @@ class LockstepSearch:
         return pa.concat_arrays([short, long]).take(places)
 
     def _encode_in_step(self, texts: list[str]) -> pa.LargeListArray:
-        if len(self._step_numbers) > REMEMBERED_STEPS:
+        if len(self._moves) > REMEMBERED_STEPS:
             self._forget()
         offsets = offsets_of(np.fromiter(map(len, texts), np.int64) + 1)
         symbols = code_points("\0".join([*texts, ""])).astype(np.int64)
@@ -142,28 +145,36 @@ class LockstepSearch:
         steps, places, windows = np.empty(len(symbols), np.int32), offsets[:-1], np.zeros(len(texts), np.int64)
         while len(places):
             moves = pa.array(windows << _SYMBOL_BITS | symbols[places]).dictionary_encode()
-            known = self._step_numbers.get
-            numbers = np.array([known(move) or self._add_step(move) for move in moves.dictionary.to_numpy().tolist()])
-            steps[places] = numbers[moves.indices.to_numpy()]
+            steps[places] = self._steps_of(moves.dictionary.to_numpy())[moves.indices.to_numpy()]
             places = places[symbols[places] != _END]
             windows, places = np.frombuffer(self._targets, np.int64)[steps[places]], places + 1
         emitted = pa.LargeListArray.from_arrays(np.array(self._id_offsets), np.array(self._ids)).take(steps)
         return pa.LargeListArray.from_arrays(emitted.offsets.to_numpy()[offsets], emitted.values)
 
+    def _steps_of(self, moves: np.ndarray) -> np.ndarray:
+        """The step numbers of distinct moves, each a window's number and a symbol."""
+        is_new = self._moves[np.searchsorted(self._moves, moves)] != moves
+        if len(new := np.sort(moves[is_new])):
+            places = np.searchsorted(self._moves, new)
+            self._step_numbers = np.insert(self._step_numbers, places, list(map(self._add_step, new.tolist())))
+            self._moves = np.insert(self._moves, places, new)
+        return self._step_numbers[np.searchsorted(self._moves, moves)]
+
     def _add_step(self, move: int) -> int:
-        window, symbol = self._windows[move >> _SYMBOL_BITS], move & _END
+        window, symbol = marshal.loads(self._windows[move >> _SYMBOL_BITS]), move & _END
         committed, window = (final_path(window), START) if symbol == _END else self._search.advance(window, chr(symbol))
         target = self._window_numbers.setdefault("".join(final_path(window)), len(self._windows))
         if target == len(self._windows):
-            self._windows.append(window)
-        self._step_numbers[move] = len(self._targets)
+            self._windows.append(marshal.dumps(window))
         self._targets.append(target)
         self._ids.extend(self._search.ids_of(committed))
         self._id_offsets.append(len(self._ids))
-        return self._step_numbers[move]
+        return len(self._targets) - 1
 
     def _forget(self) -> None:
-        self._windows, self._window_numbers = [START], {"": 0}
-        # Steps count from 1. Each has the window that it leads to and the ids that it commits.
-        self._step_numbers: dict[int, int] = {}
-        self._targets, self._id_offsets, self._ids = array("q", [0]), array("q", [0, 0]), array("i")
+        # As bytes, a window takes a fifth of the memory that its tuples do.
+        self._windows, self._window_numbers = [marshal.dumps(START)], {"": 0}
+        # The known moves in rising order, closed by one that never occurs.
+        self._moves, self._step_numbers = np.array([np.iinfo(np.int64).max]), np.array([-1], np.int32)
+        # For each step, the window that it leads to and the ids that it commits.
+        self._targets, self._id_offsets, self._ids = array("q"), array("q", [0]), array("i")
