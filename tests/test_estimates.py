@@ -9,6 +9,7 @@ from moodline.operators.tokens import Tokenizer
 from moodline.plans import audience, sentiment
 from moodline.plans.common_sql import floor_time, lang_group
 from moodline.plans.sentiment_sql import CLEAN_TOKENS
+from moodline.sources.topics import BatchKey
 from moodline.streaming.job import Batch
 from moodline.streaming.statistics import FrequentTermsJob
 from tests.support import group_rows, rows_of, sql_rows
@@ -63,7 +64,8 @@ def test_a_small_summary_keeps_its_bound_across_batches_and_replays(spark, folde
     job = FrequentTermsJob(folder, Tokenizer(spark.createDataFrame([], "word string")), counters=4)
     batches = ["a a a a b c d e f g", "", "h h h h h h a a i j k", "a a a b l m n o h h"]
     for number in (0, 1, 2, 2, 3):
-        job.process(Batch(spark.createDataFrame([(1, batches[number])], "msg_offset long, text string"), number, ""))
+        rows = spark.createDataFrame([(1, batches[number])], "msg_offset long, text string")
+        job.process(Batch(rows, BatchKey(number, "test")))
     exact = Counter(" ".join(batches).split())
     rows = rows_of(job.read(min_share=0))
     estimates = {row["token"]: row["estimate"] for row in rows}
