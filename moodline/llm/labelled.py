@@ -5,13 +5,16 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from moodline.llm.batches import or_empty
+from moodline.llm.batches import distinct_in_rows, map_texts, offsets_of, or_empty
 from moodline.llm.rows import hash_sample, join_by_id
+from moodline.llm.words import WordSplitter
 from moodline.sources.scratch import materialize
 
+_SHINGLE_WORDS = 5
 _NEWTON_STEPS = 200
 _RIDGE = 1e-6
 
@@ -29,6 +32,24 @@ def labelled_sample(documents: DataFrame, labels: DataFrame, max_examples: int)
     return join_by_id(documents.select("doc_id", or_empty("text").alias("text")), chosen, ["doc_id"]).drop("doc_id")
 
 
+def without_copies(examples: DataFrame) -> DataFrame:
+    """One of the texts that share their label and their smallest shingle, with its number of word ``kinds``.
+
+    Exact and near copies would make the accidents of one text look typical of its class.
+    """
+    splitter = WordSplitter()
+
+    def describe(texts: pa.Array) -> pa.Array:
+        words = splitter.split(texts)
+        shingles, counts = splitter.grams(words, _SHINGLE_WORDS, whole_if_short=True)
+        smallest = np.minimum.reduceat(shingles, offsets_of(counts)[:-1]).view(np.int64)
+        return pa.StructArray.from_arrays([smallest, distinct_in_rows(words.hashes, words.counts)[1]], ["key", "kinds"])
+
+    described = examples.withColumn("about", map_texts("text", describe, "struct<key bigint, kinds bigint>"))
+    chosen = described.groupBy("label", "about.key").agg(F.max(F.struct("about.kinds", "text")).alias("example"))
+    return chosen.select("label", "example.*")
+
+
 @dataclass(frozen=True)
 class Calibration:
     """A logistic curve over a few measures of a text (Platt, 1999). The first weight is the intercept."""

@@ -3,7 +3,7 @@
 One dictionary is built from good text and one from bad. The bytes that the good one saves over the bad
 one, per byte of text, are the text's margin, and a curve fitted on other labelled texts turns that into
 a probability. A text that only repeats itself compresses well under both, so the curve also takes the
-overall compression ratio into account.
+compression ratio without a dictionary into account.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from moodline.llm.batches import map_texts
-from moodline.llm.labelled import Calibration, labelled_sample
+from moodline.llm.labelled import Calibration, labelled_sample, without_copies
 from moodline.llm.rows import hash_sample
 from moodline.models.network_files import read_arrays, write_arrays
 from moodline.operators.arrow import as_lists, as_matrix
@@ -34,6 +34,8 @@ _TEXT_PER_DICTIONARY_BYTE = 4
 _MIN_DICTIONARY_BYTES = 256
 # Added to a text's length, so that a single byte cannot decide about a very short one.
 _PADDING_BYTES = 16
+# Margins beyond about this are damped, so that the clearest cases do not flatten the curve for all others.
+_CLEAR_MARGIN = 0.02
 _CHUNK_BYTES = 4 << 20
 
 
@@ -54,7 +56,7 @@ class QualityModel:
         others are cut into blocks, and at most ``max_blocks`` of each class build its dictionary.
         Without labelled documents every score is 0.5; with one class, every score leans to that class.
         """
-        examples = materialize(labelled_sample(documents, labels, max_examples).distinct())
+        examples = materialize(without_copies(labelled_sample(documents, labels, max_examples)))
         calibrates = F.pmod(F.xxhash64("text"), F.lit(3)) == 0
         dictionaries = _train_dictionaries(examples.where(~calibrates), max_blocks)
         measures = map_texts("text", lambda texts: as_lists(_measure(texts, dictionaries)), "array<double>")
@@ -114,9 +116,9 @@ def _train_dictionary(blocks: list[bytes], size: int) -> bytes:
 def _measure(texts: pa.Array, dictionaries: tuple[bytes, bytes]) -> np.ndarray:
     """The margin and the compression ratio of each text."""
     contents = texts.cast(pa.large_binary()).to_pylist()
-    bad, good = (_compressed_sizes(contents, dictionary) for dictionary in dictionaries)
+    bad, good, plain = (_compressed_sizes(contents, dictionary) for dictionary in (*dictionaries, b""))
     lengths = np.array([len(content) for content in contents]) + _PADDING_BYTES
-    return np.column_stack([(bad - good) / lengths, good / lengths])
+    return np.column_stack([np.arcsinh((bad - good) / lengths / _CLEAR_MARGIN), plain / lengths])
 
 
 def _compressed_sizes(contents: list[bytes], dictionary: bytes) -> np.ndarray:

@@ -15,9 +15,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from moodline.llm.batches import distinct_in_rows, map_texts, offsets_of, places_in_rows, row_numbers, text_chunks
+from moodline.llm.batches import distinct_in_rows, map_texts, places_in_rows, row_numbers, text_chunks
 from moodline.llm.kneser_ney import SYMBOL_BITS, ClassModels, look_up, trigrams_of
-from moodline.llm.labelled import Calibration, labelled_sample
+from moodline.llm.labelled import Calibration, labelled_sample, without_copies
 from moodline.llm.words import WordSplitter
 from moodline.models.network_files import read_arrays, write_arrays
 from moodline.operators.arrow import ragged_lists
@@ -32,8 +32,6 @@ MIN_G = 15.1
 # Added to a text's length, so that a single doubtful word cannot decide about a very short one.
 PADDING_WORDS = 50
 
-_SHINGLE_WORDS = 5
-
 
 @dataclass(frozen=True)
 class ToxicityModel:
@@ -60,7 +58,7 @@ class ToxicityModel:
         """
         if max_words >= 1 << SYMBOL_BITS:
             raise ValueError(f"max_words must be below {1 << SYMBOL_BITS}")
-        examples = materialize(_without_copies(labelled_sample(documents, labels, max_examples)))
+        examples = materialize(without_copies(labelled_sample(documents, labels, max_examples)))
         vocabulary = _telling_words(examples, max_words)
         models = _count_trigrams(examples, vocabulary, max_trigrams)
         splitter = WordSplitter()
@@ -102,21 +100,6 @@ class ToxicityModel:
         return documents.where(self.probability("text") <= threshold)
 
 
-def _without_copies(examples: DataFrame) -> DataFrame:
-    """One of the texts that share their smallest shingle. Copies would make their rare words look telling."""
-    splitter = WordSplitter()
-
-    def describe(texts: pa.Array) -> pa.Array:
-        words = splitter.split(texts)
-        shingles, counts = splitter.grams(words, _SHINGLE_WORDS, whole_if_short=True)
-        smallest = np.minimum.reduceat(shingles, offsets_of(counts)[:-1]).view(np.int64)
-        return pa.StructArray.from_arrays([smallest, distinct_in_rows(words.hashes, words.counts)[1]], ["key", "kinds"])
-
-    described = examples.withColumn("about", map_texts("text", describe, "struct<key bigint, kinds bigint>"))
-    chosen = described.groupBy("label", "about.key").agg(F.max(F.struct("about.kinds", "text")).alias("example"))
-    return chosen.select("label", "example.*")
-
-
 def _telling_words(examples: DataFrame, max_words: int) -> np.ndarray:
     splitter, is_toxic = WordSplitter(), F.col("label") == 1
 
