@@ -15,6 +15,8 @@ import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tokenizers import Regex
+from tokenizers.pre_tokenizers import Split
 
 from moodline.llm.batches import map_texts, offsets_of, or_empty
 from moodline.llm.segments import SEGMENT_CHUNK_BYTES, Memo, cut_at_words
@@ -25,6 +27,8 @@ from moodline.sources.files import Location
 WORD_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 REMEMBERED_WORDS = 600_000
 
+# Up to here lie the Latin letters, on which all versions of Unicode agree.
+_LATIN_END = "\u0250"
 _PLACE_BITS = 32
 _PLACE_MASK = (1 << _PLACE_BITS) - 1
 
@@ -58,7 +62,8 @@ class TokenCounter:
             self._ranks[symbols[left]][symbols[right]] = rank
         specials = sorted((token["content"] for token in definition["added_tokens"]), key=len, reverse=True)
         self._specials = regex.compile("|".join(map(regex.escape, specials)).encode() or b"(?!)")
-        self._words = regex.compile(WORD_PATTERN)
+        self._latin_words = regex.compile(WORD_PATTERN).findall
+        self._any_words = Split(Regex(WORD_PATTERN), "isolated").pre_tokenize_str
         self._word_counts = Memo(self._count_word, REMEMBERED_WORDS)
 
     def count(self, texts: pa.Array) -> pa.Array:
@@ -66,11 +71,17 @@ class TokenCounter:
         parts = [self._specials.split(text.encode()) for text in texts.to_pylist()]
         n_parts = np.array([len(own) for own in parts])
         segments, part_starts = cut_at_words([part for own in parts for part in own])
-        words_in, count_of = self._words.findall, self._word_counts.__getitem__
+        words_in, count_of = self._words_in, self._word_counts.__getitem__
         counts = np.array([sum(map(count_of, words_in(segment))) for segment in segments.dictionary.to_pylist()])
         totals = offsets_of(counts[segments.indices.to_numpy()])
         return pa.array(np.diff(totals[part_starts[offsets_of(n_parts)]]) + n_parts - 1)
 
+    def _words_in(self, segment: str) -> list[str]:
+        """What counts as a letter depends on the Unicode version, so other scripts take the format's own engine."""
+        if segment.isascii() or max(segment) < _LATIN_END:
+            return self._latin_words(segment)
+        return [word for word, _ in self._any_words(segment)]
+
     def _count_word(self, word: str) -> int:
         ranks, results = self._ranks, self._results
         symbols = list(word.encode())

@@ -29,6 +29,12 @@ def test_any_text_has_the_count_of_the_library(texts):
     assert COUNTER.count(pa.array(texts)).to_pylist() == list(map(expected_count, texts))
 
 
+def test_letters_of_every_unicode_version_split_as_in_the_library():
+    points = [*range(0x300), *range(0x300, 0xD800, 7), *range(0xE000, 0x40000, 7)]
+    texts = [f"{chr(point)}'s 1{chr(point)}'re" for point in points]
+    assert COUNTER.count(pa.array(texts)).to_pylist() == list(map(expected_count, texts))
+
+
 def test_awkward_rows_and_empty_tables(spark):
     rows = [*awkward_rows("some text"), (7, "é" * 100_000)]
     expected = [(doc_id, len((text or "").encode()), expected_count(text)) for doc_id, text in rows]
