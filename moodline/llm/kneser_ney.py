@@ -81,7 +81,7 @@ def trigrams_of(symbols: np.ndarray, places: np.ndarray) -> np.ndarray:
 def look_up(keys: np.ndarray, wanted: np.ndarray, *columns: np.ndarray) -> list[np.ndarray]:
     """The values that the columns hold for the wanted keys, or 0 for a key that is not among the sorted ones."""
     if not len(keys):
-        return [np.zeros(len(wanted), np.int64) for _ in columns]
+        return [np.zeros(wanted.shape, np.int64) for _ in columns]
     places = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
     found = keys[places] == wanted
     return [np.where(found, column[places], 0) for column in columns]

@@ -1,8 +1,10 @@
 """Scoring toxicity by comparing a Kneser-Ney model of toxic text with one of ordinary text.
 
 Toxic texts consist mostly of ordinary words, and there are few of them, so two models over all words
-would differ mainly by chance. Their vocabulary is therefore the words that are clearly more common in
-toxic texts; every other word is one shared symbol. The log-likelihood ratio per word becomes the score.
+would differ mainly by chance. Their vocabulary is therefore the words and word stems that are clearly
+more common in toxic texts. A word that is too rare to be in it backs off to its longest stem that is, so
+the forms of an insult share their counts; every other word is one shared symbol. The log-likelihood
+ratio per word becomes the score.
 """
 
 from __future__ import annotations
@@ -18,17 +20,18 @@ from pyspark.sql import functions as F
 from moodline.llm.batches import distinct_in_rows, map_texts, places_in_rows, row_numbers, text_chunks
 from moodline.llm.kneser_ney import SYMBOL_BITS, ClassModels, look_up, trigrams_of
 from moodline.llm.labelled import Calibration, labelled_sample, without_copies
-from moodline.llm.words import WordSplitter
+from moodline.llm.words import NO_STEM, WordSplitter
 from moodline.models.network_files import read_arrays, write_arrays
-from moodline.operators.arrow import ragged_lists
 from moodline.sources.files import Location
 from moodline.sources.scratch import materialize
 from moodline.sources.stored import Versions
 
-# A word enters the vocabulary if it is this many times as common in toxic texts, and if the G-test
-# puts the chance of that at under one in ten thousand.
+# A word or stem enters the vocabulary if it is this many times as common in toxic texts, and if the
+# G-test puts the chance of that at under one in ten thousand.
 MIN_RATIO = 4.0
 MIN_G = 15.1
+# The stems of a word are its first so many letters, in the order in which it backs off to them.
+STEM_LETTERS = (8, 7, 6, 5, 4)
 # Added to a text's length, so that a single doubtful word cannot decide about a very short one.
 PADDING_WORDS = 50
 
@@ -53,8 +56,8 @@ class ToxicityModel:
         """Learn from ``labels`` (``doc_id``, ``label``; 1 is toxic) as ``labelled_sample`` reads them.
 
         Spark counts the whole texts of at most ``max_examples`` documents, exact and near copies
-        once. The model keeps the ``max_words`` most telling words and ``max_trigrams`` most frequent
-        trigrams. Without labelled documents every score is 0.5; with one class, all lean to that class.
+        once. The model keeps the ``max_words`` most telling words and stems, and the ``max_trigrams``
+        most frequent trigrams. Without labelled documents every score is 0.5; with one class, all lean to it.
         """
         if max_words >= 1 << SYMBOL_BITS:
             raise ValueError(f"max_words must be below {1 << SYMBOL_BITS}")
@@ -101,19 +104,23 @@ class ToxicityModel:
 
 
 def _telling_words(examples: DataFrame, max_words: int) -> np.ndarray:
-    splitter, is_toxic = WordSplitter(), F.col("label") == 1
+    """Each word counts once per text, for itself and for each of its stems."""
+    is_toxic = F.col("label") == 1
 
-    def distinct_words(texts: pa.Array) -> pa.Array:
-        words = splitter.split(texts)
-        hashes, counts = distinct_in_rows(words.hashes, words.counts)
-        return ragged_lists(counts, pa.array(hashes.view(np.int64)))
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        splitter = WordSplitter()
+        for chunk in text_chunks(batches):
+            forms, places, counts = _forms(chunk["text"], splitter)
+            places, counts = distinct_in_rows(places, counts)
+            ordinary, toxic = _count_by_label(chunk["label"], places, counts, forms.shape[1])
+            levels, words = np.nonzero(forms != NO_STEM)
+            hashes = forms[levels, words].view(np.int64)
+            yield pa.record_batch({"word": hashes, "ordinary": ordinary[words], "toxic": toxic[words]})
 
     (toxic_share,) = examples.agg(F.try_divide(F.sum(F.when(is_toxic, F.col("kinds"))), F.sum("kinds"))).first()
     if not toxic_share or toxic_share == 1:
         return np.empty(0, np.uint64)
-    listed = examples.select("label", map_texts("text", distinct_words, "array<bigint>").alias("words"))
-    uses = listed.select("label", F.explode("words").alias("word"))
-    counts = uses.groupBy("word").agg(F.count_if(is_toxic).alias("toxic"), F.count_if(~is_toxic).alias("ordinary"))
+    counts = _totals(examples.mapInArrow(count, "word bigint, ordinary bigint, toxic bigint"), "word")
     toxic, ordinary = F.col("toxic"), F.col("ordinary")
     toxic_lift = toxic / ((toxic + ordinary) * toxic_share)
     ordinary_lift = ordinary / ((toxic + ordinary) * (1 - toxic_share))
@@ -127,23 +134,41 @@ def _count_trigrams(examples: DataFrame, vocabulary: np.ndarray, max_trigrams: i
         splitter = WordSplitter()
         for chunk in text_chunks(batches):
             trigrams, places, counts = _trigrams(chunk["text"], splitter, vocabulary)
-            labels = np.repeat(chunk["label"].to_numpy(), counts)
-            ordinary, toxic = (np.bincount(places[labels == label], minlength=len(trigrams)) for label in (0, 1))
+            ordinary, toxic = _count_by_label(chunk["label"], places, counts, len(trigrams))
             yield pa.record_batch({"trigram": trigrams, "ordinary": ordinary, "toxic": toxic})
 
-    partial = examples.mapInArrow(count, "trigram bigint, ordinary bigint, toxic bigint")
-    totals = partial.groupBy("trigram").agg(F.sum("ordinary").alias("ordinary"), F.sum("toxic").alias("toxic"))
+    totals = _totals(examples.mapInArrow(count, "trigram bigint, ordinary bigint, toxic bigint"), "trigram")
     frequent = totals.orderBy(F.desc(F.col("ordinary") + F.col("toxic")), "trigram").limit(max_trigrams)
     trigrams, ordinary, toxic = (column.to_numpy() for column in frequent.toArrow().sort_by("trigram").columns)
     return ClassModels.of(trigrams, (ordinary, toxic), len(vocabulary) + 1)
 
 
+def _count_by_label(labels: pa.Array, places: np.ndarray, counts: np.ndarray, size: int) -> list[np.ndarray]:
+    """How often the ordinary and the toxic texts name each of ``size`` places; each text names ``counts`` of them."""
+    repeated = np.repeat(labels.to_numpy(), counts)
+    return [np.bincount(places[repeated == label], minlength=size) for label in (0, 1)]
+
+
+def _totals(partial: DataFrame, key: str) -> DataFrame:
+    return partial.groupBy(key).agg(F.sum("ordinary").alias("ordinary"), F.sum("toxic").alias("toxic"))
+
+
+def _forms(texts: pa.Array, splitter: WordSplitter) -> tuple[np.ndarray, ...]:
+    """A column for each distinct word with its stems below, the column of each word, and the words in each text."""
+    words = splitter.split(texts)
+    encoded = pa.array(words.hashes).dictionary_encode()
+    places, chosen = encoded.indices.to_numpy(), np.empty(len(encoded.dictionary), np.int64)
+    chosen[places] = np.arange(len(places))
+    return np.vstack([words.hashes[chosen], splitter.stems(words, chosen, STEM_LETTERS)]), places, words.counts
+
+
 def _trigrams(texts: pa.Array, splitter: WordSplitter, vocabulary: np.ndarray) -> tuple[np.ndarray, ...]:
     """The distinct trigrams, which of them ends in each word, and the number of words in each text."""
-    words = splitter.split(texts)
-    (symbols,) = look_up(vocabulary, words.hashes, np.arange(1, len(vocabulary) + 1))
-    encoded = pa.array(trigrams_of(symbols, places_in_rows(words.counts))).dictionary_encode()
-    return encoded.dictionary.to_numpy(), encoded.indices.to_numpy(), words.counts
+    forms, places, counts = _forms(texts, splitter)
+    (known,) = look_up(vocabulary, forms, np.arange(1, len(vocabulary) + 1))
+    symbols = np.choose((known > 0).argmax(axis=0), known)
+    encoded = pa.array(trigrams_of(symbols[places], places_in_rows(counts))).dictionary_encode()
+    return encoded.dictionary.to_numpy(), encoded.indices.to_numpy(), counts
 
 
 def _log_ratios(texts: pa.Array, splitter: WordSplitter, vocabulary: np.ndarray, models: ClassModels) -> np.ndarray:

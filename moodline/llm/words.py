@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import sys
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -13,6 +14,8 @@ import pyarrow.compute as pc
 from moodline.llm.batches import offsets_of, places_in_rows
 from moodline.llm.hashing import SpanHasher
 
+NO_STEM = 0
+
 # No code point beyond the first two planes has a lower-case form.
 _CASED_CODE_POINTS = 0x20000
 _SURROGATES = slice(0xD800, 0xE000)
@@ -27,6 +30,7 @@ class Words:
     stops: np.ndarray
     counts: np.ndarray
     text_starts: np.ndarray
+    letters: np.ndarray
 
 
 class WordSplitter:
@@ -45,7 +49,16 @@ class WordSplitter:
         starts, stops = edges[::2], edges[1::2]
         text_starts = offsets_of(np.array([len(string) + 1 for string in strings])) + 1
         counts = np.diff(np.searchsorted(starts, text_starts))
-        return Words(self._hash(letters, starts, stops), starts, stops, counts, text_starts[:-1])
+        return Words(self._hash(letters, starts, stops), starts, stops, counts, text_starts[:-1], letters)
+
+    def stems(self, words: Words, chosen: np.ndarray, sizes: Sequence[int]) -> np.ndarray:
+        """For each size, a row with the hashes of that many first letters of the chosen words.
+
+        A word has ``NO_STEM`` unless it is longer. A stem hashes unlike the whole word of the same letters.
+        """
+        starts, stops = words.starts[chosen], words.stops[chosen]
+        cuts = starts + np.array(sizes)[:, None]
+        return np.where(cuts < stops, ~self._hash(words.letters, starts, np.minimum(cuts, stops)), NO_STEM)
 
     def grams(self, words: Words, size: int, whole_if_short: bool = False) -> tuple[np.ndarray, np.ndarray]:
         """The hashes of all runs of ``size`` words within a text, and how many each text has.

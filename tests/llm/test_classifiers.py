@@ -78,6 +78,17 @@ def test_without_labels_or_with_one_class(spark, kind):
     assert max(by_id(one_sided.score(texts), "score").values()) < 0.5
 
 
+def test_unseen_forms_of_an_insult_are_toxic_but_the_bare_stem_is_not(spark):
+    def text(number, is_toxic):
+        forms = [f"grub{prose(1, seed=3 * number + at)}{number}" for at in range(3)]
+        return " ".join([prose(50, number), *(forms if is_toxic else ["grub"] * 3), prose(50, -number)])
+
+    texts = documents(spark, [text(number, number % 4 == 0) for number in range(300)])
+    model = ToxicityModel.fit(texts, table(spark, [(number, int(number % 4 == 0)) for number in range(200)], LABELS))
+    kept = model.drop_toxic(texts.where("doc_id >= 200"))
+    assert tuples(kept, "doc_id") == [(number,) for number in range(200, 300) if number % 4]
+
+
 def test_the_sample_is_bounded_and_skips_unusable_labels(spark):
     texts = documents(spark, [None, "b", "c", "d", "e"])
     labels = table(spark, [(0, 1), (1, 0), (1, 0), (2, 0), (2, 1), (3, None), (4, 7), (None, 1), (9, 1)], LABELS)
