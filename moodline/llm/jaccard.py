@@ -2,11 +2,11 @@
 
 Texts with equal sets of n-grams are first folded into one. An LSH forest proposes neighbourhoods among
 the rest, and every pair within a neighbourhood is verified exactly, so no reported link is false.
+Where only the classes are wanted, pairs in a crowd that other links have already connected are skipped.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -19,7 +19,7 @@ from moodline.llm.batches import distinct_in_rows, map_texts
 from moodline.llm.components import connected_components
 from moodline.llm.forest import Forest
 from moodline.llm.rows import ROW_KEY, join_by_id, keyed
-from moodline.llm.tiles import Links, Shingler, verify
+from moodline.llm.tiles import Links, Shingler, adjacent_tiles, all_tiles, deal, tiles_beyond_core, verify
 from moodline.llm.words import WordSplitter
 from moodline.operators.lookup import lookup_join
 from moodline.sources.scratch import materialize
@@ -46,7 +46,21 @@ class JaccardJoin:
         ``class_id`` is the smallest id that a chain of links reaches. ``n_links`` counts the other
         documents that are similar to this one, copies included.
         """
-        return self._classes(self._index(documents)).select("doc_id", "class_id", "n_links")
+        index = self._index(documents)
+        summaries = materialize(self._summaries(index, all_tiles(self._candidates(index))))
+        components = connected_components(summaries, "original", "root").toDF("original", "class_id")
+        linked = summaries.groupBy("original").agg(F.sum("n_links").alias("n_links"))
+        classes = _with_classes(index, linked.join(components, "original", "left"))
+        return classes.select("doc_id", "class_id", (F.zeroifnull("n_links") + F.col("copies") - 1).alias("n_links"))
+
+    def class_ids(self, documents: DataFrame) -> DataFrame:
+        """The same ``doc_id`` and ``class_id`` as in ``classes``.
+
+        Counting the links in a crowd of near copies takes all its pairs. Connecting it takes work in
+        proportion to its size, plus the pairs of those candidates that its first links leave out.
+        """
+        index = self._index(documents)
+        return _with_classes(index, self._components(index)).select("doc_id", "class_id")
 
     def pairs(self, documents: DataFrame) -> tuple[DataFrame, DataFrame]:
         """The links between different texts, and which document stands for which.
@@ -55,13 +69,14 @@ class JaccardJoin:
         every ``doc_id`` with its ``original``, the smallest id among its copies.
         """
         index = self._index(documents)
-        links = self._verify(index, _list_pairs, "doc_id bigint, other_id bigint, jaccard double")
+        schedule, schema = all_tiles(self._candidates(index)), "doc_id bigint, other_id bigint, jaccard double"
+        links = verify(schedule, index.rows, self._shingler(), self.threshold, _list_pairs, schema)
         return links, _with_originals(index).select("doc_id", "original")
 
     def drop_near_duplicates(self, documents: DataFrame) -> DataFrame:
         """One row of each class, that of the smallest id, with all its columns. Rows with a null id stay."""
         index = self._index(documents)
-        classes = self._classes(index).withColumn("stays", F.col("doc_id") == F.col("class_id"))
+        classes = _with_classes(index, self._components(index)).withColumn("stays", F.expr("doc_id = class_id"))
         doubtful = materialize(classes.where("NOT stays OR n_rows > 1").select("doc_id", *ROW_KEY, "stays"))
         kept = join_by_id(index.rows, doubtful.select("doc_id"), ["doc_id"], "left_anti").select("row")
         repeated = doubtful.where("stays").select(*ROW_KEY)
@@ -94,19 +109,26 @@ class JaccardJoin:
         by_text = ids.groupBy("digest").agg(first_id, F.count("*").alias("copies"))
         return _Index(rows, signed, ids, materialize(by_text.select("digest", "original.*", "copies")))
 
-    def _verify(self, index: _Index, report: Callable[[Links], pa.Table], schema: str) -> DataFrame:
+    def _candidates(self, index: _Index) -> DataFrame:
         signatures = index.signed.select("digest", "signature").dropDuplicates(["digest"])
         distinct = signatures.join(index.originals, "digest").select("doc_id", "signature")
-        members = self.forest.neighbourhoods(distinct, self.threshold).join(index.originals.drop("digest"), "doc_id")
-        return verify(members, index.rows, self._shingler(), self.threshold, report, schema)
+        return deal(self.forest.neighbourhoods(distinct, self.threshold).join(index.originals.drop("digest"), "doc_id"))
 
-    def _classes(self, index: _Index) -> DataFrame:
-        summaries = materialize(self._verify(index, _summarize, "original bigint, root bigint, n_links bigint"))
-        components = connected_components(summaries, "original", "root").toDF("original", "class_id")
-        linked = summaries.groupBy("original").agg(F.sum("n_links").alias("n_links"))
-        joined = lookup_join(_with_originals(index), linked.join(components, "original", "left"), ["original"], "left")
-        n_links = F.zeroifnull("n_links") + F.col("copies") - 1
-        return joined.withColumns({"class_id": F.coalesce("class_id", "original"), "n_links": n_links})
+    def _summaries(self, index: _Index, schedule: DataFrame) -> DataFrame:
+        schema = "original bigint, root bigint, n_links bigint"
+        return verify(schedule, index.rows, self._shingler(), self.threshold, _summarize, schema)
+
+    def _components(self, index: _Index) -> DataFrame:
+        """Each ``original`` that links lead to a smaller one, with its ``class_id``."""
+        dealt = self._candidates(index)
+        found = connected_components(self._summaries(index, adjacent_tiles(dealt)), "original", "root")
+        unfinished = dealt.where("blocks > 2")
+        if unfinished.count():
+            labelled = unfinished.join(found.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+            schedule = tiles_beyond_core(labelled.withColumn("component", F.coalesce("component", "doc_id")))
+            further = self._summaries(index, schedule).select("original", "root")
+            found = connected_components(further.union(found), "original", "root")
+        return found.toDF("original", "class_id")
 
 
 @dataclass(frozen=True)
@@ -125,6 +147,11 @@ def _with_originals(index: _Index) -> DataFrame:
     return joined.withColumn("original", F.coalesce("original", "doc_id")).fillna(1, "copies")
 
 
+def _with_classes(index: _Index, by_original: DataFrame) -> DataFrame:
+    joined = lookup_join(_with_originals(index), by_original, ["original"], "left")
+    return joined.withColumn("class_id", F.coalesce("class_id", "original"))
+
+
 def _list_pairs(links: Links) -> pa.Table:
     smaller, larger = links.doc_ids[np.sort([links.left, links.right], axis=0)]
     return pa.table({"doc_id": smaller, "other_id": larger, "jaccard": links.similarities})

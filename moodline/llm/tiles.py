@@ -3,6 +3,8 @@
 A neighbourhood is dealt into blocks of bounded weight, and each pair of blocks is a tile: one call in
 one task. Nearly all neighbourhoods are a single tile, and a crowded one spreads over the cluster. A tile
 gets all its intersections from one matrix product, so candidate pairs never become rows.
+
+A schedule says which tiles are run: it gives each member the ``first`` and ``last`` block that it meets.
 """
 
 from __future__ import annotations
@@ -12,7 +14,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from moodline.llm.batches import row_numbers, text_chunks
@@ -40,25 +42,68 @@ class Links:
     similarities: np.ndarray
 
 
+def deal(members: DataFrame) -> DataFrame:
+    """Add each member's ``block``, and the number of ``blocks`` in its neighbourhood.
+
+    ``members`` has ``neighbourhood``, ``doc_id``, the ``ROW_KEY``, ``size`` and ``copies``.
+    """
+    members = materialize(members)
+    crowded = members.groupBy("neighbourhood").agg(_blocks_for(F.lit(True)).alias("blocks")).where("blocks > 1")
+    counted = lookup_join(members, crowded, ["neighbourhood"], "left").fillna(1, "blocks")
+    return counted.withColumn("block", _block_among("blocks"))
+
+
+def all_tiles(dealt: DataFrame) -> DataFrame:
+    """The schedule in which all pairs of a neighbourhood meet."""
+    return dealt.withColumns({"first": F.lit(0), "last": F.col("blocks") - 1})
+
+
+def adjacent_tiles(dealt: DataFrame) -> DataFrame:
+    """A schedule of linear size: each block meets itself and the two beside it. Up to two blocks, that is all."""
+    block = F.col("block")
+    return dealt.withColumns({"first": F.greatest(block, F.lit(1)) - 1, "last": F.least(block + 2, "blocks") - 1})
+
+
+def tiles_beyond_core(dealt: DataFrame) -> DataFrame:
+    """The schedule of all pairs but those within a neighbourhood's core, its most frequent ``component``.
+
+    The members are dealt anew, those of the core into blocks with negative numbers.
+    """
+    labelled, in_core = materialize(dealt.drop("block", "blocks")), F.col("component") == F.col("core")
+    sizes = labelled.groupBy("neighbourhood", "component").count()
+    cores = sizes.groupBy("neighbourhood").agg(F.max(F.struct("count", "component"))["component"].alias("core"))
+    marked = lookup_join(labelled, cores, ["neighbourhood"])
+    needed = _blocks_for(in_core).alias("core_blocks"), _blocks_for(~in_core).alias("blocks")
+    counted = lookup_join(marked, marked.groupBy("neighbourhood").agg(*needed).where("blocks > 0"), ["neighbourhood"])
+    return counted.withColumns(
+        {
+            "block": F.when(in_core, -1 - _block_among("core_blocks")).otherwise(_block_among("blocks")),
+            "first": F.when(in_core, 0).otherwise(-F.col("core_blocks")),
+            "last": F.col("blocks") - 1,
+        }
+    )
+
+
+def _blocks_for(chosen: Column) -> Column:
+    return F.ceil(F.sum(F.when(chosen, F.col("size"))) / BLOCK_SHINGLES + F.count_if(chosen) / BLOCK_TEXTS)
+
+
+def _block_among(blocks: str) -> Column:
+    return F.pmod(F.xxhash64("doc_id"), blocks)
+
+
 def verify(
-    members: DataFrame,
+    schedule: DataFrame,
     rows: DataFrame,
     shingler: Shingler,
     threshold: float,
     report: Callable[[Links], pa.Table],
     schema: str,
 ) -> DataFrame:
-    """What ``report`` makes of the links in every tile. Each link is in exactly one tile.
-
-    ``members`` has ``neighbourhood``, the ``ROW_KEY``, ``size`` and ``copies``; ``rows`` has the texts.
-    """
-    members = materialize(members)
-    weight = F.col("size") / BLOCK_SHINGLES + 1 / BLOCK_TEXTS
-    crowded = members.groupBy("neighbourhood").agg(F.ceil(F.sum(weight)).alias("blocks")).where("blocks > 1")
-    counted = lookup_join(members, crowded, ["neighbourhood"], "left").fillna(1, "blocks")
+    """What ``report`` makes of the links in each tile of the schedule. No link is in two; ``rows`` has the texts."""
     # A text is in at most one neighbourhood per tree.
-    homes = F.sort_array(F.collect_list(F.struct("neighbourhood", "blocks")))
-    wanted = counted.groupBy(*ROW_KEY, "copies").agg(homes.alias("homes"))
+    homes = F.sort_array(F.collect_list(F.struct("neighbourhood", "block", "first", "last")))
+    wanted = schedule.groupBy(*ROW_KEY, "copies").agg(homes.alias("homes"))
     texts = join_by_id(rows.select("doc_id", "text", *ROW_KEY), wanted, ROW_KEY).dropDuplicates(list(ROW_KEY))
 
     at_home = texts.select("*", F.posexplode("homes").alias("home_no", "home"))
@@ -68,8 +113,8 @@ def verify(
         "copies",
         "home.neighbourhood",
         F.slice("homes.neighbourhood", 1, "home_no").alias("earlier"),
-        F.pmod(F.xxhash64("doc_id"), "home.blocks").alias("block"),
-        F.explode(F.sequence(F.lit(0), F.col("home.blocks") - 1)).alias("other"),
+        "home.block",
+        F.explode(F.sequence("home.first", "home.last")).alias("other"),
     )
     tiled = dealt.withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
 

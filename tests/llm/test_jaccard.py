@@ -9,6 +9,7 @@ import pytest
 from moodline.llm.components import connected_components
 from moodline.llm.forest import Forest
 from moodline.llm.jaccard import JaccardJoin
+from moodline.llm.tiles import verify
 from tests.llm.corpus import ODD_TEXTS, awkward_rows, documents, edited, prose, table, tuples, with_clashing_columns
 
 
@@ -59,6 +60,27 @@ def test_the_same_in_small_tiles_and_short_stretches_when_nothing_can_be_broadca
         cramped_spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
 
 
+def test_skipping_connected_pairs_changes_no_class(spark, texts, monkeypatch):
+    monkeypatch.setattr("moodline.llm.tiles.BLOCK_TEXTS", 4)
+    expected = [(doc_id, class_id) for doc_id, class_id, _ in expected_classes(texts)]
+    assert tuples(JaccardJoin().class_ids(documents(spark, texts))) == tuples(expected)
+
+
+def test_a_crowd_of_near_copies_is_dropped_with_work_in_proportion_to_its_size(spark, monkeypatch):
+    sent = []
+
+    def counting(schedule, *arguments):
+        sent.append(schedule.selectExpr("sum(last - first + 1)").first()[0])
+        return verify(schedule, *arguments)
+
+    monkeypatch.setattr("moodline.llm.jaccard.verify", counting)
+    monkeypatch.setattr("moodline.llm.tiles.BLOCK_TEXTS", 20)
+    template = prose(100, seed=1)
+    texts = [*(f"{template} serial{number}" for number in range(2_000)), f"{template} {prose(26, seed=2)}"]
+    assert tuples(JaccardJoin().drop_near_duplicates(documents(spark, texts)), "doc_id") == [(0,), (2_000,)]
+    assert len(sent) == 2 and sum(sent) < 5 * len(texts)
+
+
 def test_pairs_link_the_originals_with_their_exact_similarity(spark, texts):
     sets = list(map(shingles, texts))
     originals = [sets.index(own) for own in sets]
