@@ -1,11 +1,11 @@
 """Finding copies of benchmark items in training documents, also reworded or partial ones.
 
-The rare word n-grams of the items are seeds. A scan cuts out the passages in which a seed may occur,
-a join on the seeds pairs them with items, and a local alignment scores each pair. Only those
-passages are shuffled, never whole documents.
+The word n-grams of the items are seeds. A scan cuts out the passages in which a seed may occur,
+a join on the seeds pairs them with items, and a local alignment scores each pair that has enough
+words in common to be a leak. Only those passages are shuffled, not the text around them.
 
-A seed is rare if its words, at their frequencies in the corpus, are unlikely to meet by chance. Counting
-the n-gram itself instead would hide just those items that have leaked most often.
+Every n-gram is a seed, however common its words. An edited or partial copy may keep any one of them,
+and the more often an item has leaked, the more common its words are.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from moodline.llm.alignment import MATCH, align
@@ -27,9 +27,6 @@ from moodline.operators.arrow import ragged_lists
 from moodline.operators.lookup import lookup_join
 from moodline.sources.scratch import materialize
 
-# Words are counted in this many hashed slots. A collision only makes a word look a little less rare.
-WORD_SLOTS = 1 << 16
-
 _PASSAGE_SCHEMA = """doc_id bigint, row_id bigint, row_hash bigint, words array<bigint>, starts array<int>,
     stops array<int>, hits array<struct<seed bigint, place int>>"""
 
@@ -38,11 +35,10 @@ _PASSAGE_SCHEMA = """doc_id bigint, row_id bigint, row_hash bigint, words array<
 class Decontaminator:
     """Compares documents with ``items``, which have ``item_id`` and ``text``.
 
-    Words are runs of letters and digits in lower case. A seed has ``seed_words`` of them and a
-    chance of at most one in 2^``seed_bits``; an item without such an n-gram uses its rarest. An
-    alignment scores 2 for each matching word and -1 for each changed, added or missing one. It
-    marks a leak if it is worth ``long_match`` matching words, or ``min_share`` of the item and
-    ``short_match`` words, or the whole item.
+    Words are runs of letters and digits in lower case. A copy must keep a seed: any ``seed_words``
+    adjacent words of the item. An alignment scores 2 for each matching word and -1 for each changed,
+    added or missing one. It marks a leak if it is worth ``long_match`` matching words, or ``min_share``
+    of the item and ``short_match`` words, or the whole item. Other documents have no bearing on that.
 
     Null and empty texts, and items shorter than a seed, match nothing. Repeated rows of either table
     count once, rows that share only their id are judged separately, and null ids are reported as
@@ -52,7 +48,6 @@ class Decontaminator:
 
     items: DataFrame
     seed_words: int = 3
-    seed_bits: float = 30.0
     min_share: float = 0.5
     short_match: int = 8
     long_match: int = 13
@@ -83,8 +78,8 @@ class Decontaminator:
         return join_by_id(rows, self._leaks(rows).select(*ROW_KEY), ROW_KEY, "left_anti").select("row.*")
 
     def _leaks(self, rows: DataFrame) -> DataFrame:
-        items = materialize(self._split_items(_word_bits(rows)))
-        seeds = materialize(self._rare_seeds(items))
+        items = materialize(self._split_items())
+        seeds = materialize(items.select("item_no", "n_words", F.posexplode("grams").alias("offset", "seed")))
         (longest,) = items.agg(F.zeroifnull(F.max("n_words"))).first()
         passages = materialize(self._passages(rows, seeds, _reach(longest)))
 
@@ -97,45 +92,38 @@ class Decontaminator:
         candidates = passages.drop("hits").join(windows, "passage_no").withColumns(cut)
         paired = lookup_join(candidates, items.drop("grams"), ["item_no"], checkpoint=False)
 
-        aligned = paired.withColumn("found", _alignment(F.col("item_words"), F.col("words")))
-        needed = F.least(F.greatest(F.col("n_words") * self.min_share, F.lit(self.short_match)), "n_words")
+        enough = F.greatest(F.col("n_words") * self.min_share, F.lit(self.short_match))
+        needed = F.least(enough, "n_words", F.lit(self.long_match))
+        # A word that the passage lacks cannot match, which rules out most chance meetings and no leak.
+        most_matches = F.col("n_words") - F.array_size(F.array_except("item_words", "words"))
+        possible = paired.where(most_matches >= needed)
+        aligned = possible.withColumn("found", _alignment(F.col("item_words"), F.col("words")))
         leak = F.struct(
             "found.score",
             (F.col("found.score") / (MATCH * F.col("n_words"))).alias("share"),
             F.get("starts", "found.start").alias("start"),
             F.get("stops", F.col("found.stop") - 1).alias("stop"),
         )
-        leaks = aligned.where(F.col("found.score") >= MATCH * F.least(needed, F.lit(self.long_match)))
+        leaks = aligned.where(F.col("found.score") >= MATCH * needed)
         best = leaks.groupBy("doc_id", *ROW_KEY, "item_id").agg(F.max(leak).alias("leak"))
         return best.select("doc_id", *ROW_KEY, "item_id", "leak.*")
 
-    def _split_items(self, word_bits: np.ndarray) -> DataFrame:
-        """Each distinct item with its words, and with each n-gram's hash and bits of surprise."""
+    def _split_items(self) -> DataFrame:
+        """Each distinct item with the hashes of its words and of its n-grams."""
         splitter, size = WordSplitter(), self.seed_words
 
         def split(texts: pa.Array) -> pa.Array:
             words = splitter.split(texts)
             hashes, counts = splitter.grams(words, size)
-            starts = np.repeat(offsets_of(words.counts)[:-1], counts) + places_in_rows(counts)
-            bits = sum(word_bits[words.hashes[starts + offset] % WORD_SLOTS] for offset in range(size))
-            grams = pa.StructArray.from_arrays([hashes.view(np.int64), bits], ["seed", "bits"])
+            grams = pa.array(hashes.view(np.int64))
             fields = [ragged_lists(words.counts, pa.array(words.hashes.view(np.int64))), ragged_lists(counts, grams)]
             return pa.StructArray.from_arrays(fields, ["item_words", "grams"])
 
-        schema = "struct<item_words array<bigint>, grams array<struct<seed bigint, bits double>>>"
+        schema = "struct<item_words array<bigint>, grams array<bigint>>"
         items = self.items.select("item_id", "text").distinct().withColumn("split", map_texts("text", split, schema))
         numbered = items.select("item_id", F.xxhash64("item_id", "text").alias("item_no"), "split.*")
         return numbered.withColumn("n_words", F.array_size("item_words"))
 
-    def _rare_seeds(self, items: DataFrame) -> DataFrame:
-        """An n-gram that many items share, such as a standard question, counts as that much less rare."""
-        grams = items.select("item_no", "n_words", F.posexplode("grams").alias("offset", "gram")).select("*", "gram.*")
-        holders = grams.groupBy("seed").agg(F.count_distinct("item_no").alias("holders")).where("holders > 1")
-        counted = lookup_join(grams, holders, ["seed"], "left")
-        rated = counted.withColumn("bits", F.col("bits") - F.zeroifnull(F.log2("holders")))
-        enough = F.least(F.max("bits").over(Window.partitionBy("item_no")), F.lit(self.seed_bits))
-        return rated.withColumn("enough", enough).where("bits >= enough").select("seed", "item_no", "offset", "n_words")
-
     def _passages(self, rows: DataFrame, seeds: DataFrame, reach: int) -> DataFrame:
         shared, size = rows.sparkSession.sparkContext.broadcast(build_filter(seeds, "seed")), self.seed_words
 
@@ -152,22 +140,6 @@ def _reach(words: Column | int) -> Column | int:
     return 2 * words
 
 
-def _word_bits(rows: DataFrame) -> np.ndarray:
-    """For each slot, the bits of surprise in meeting one of its words in the corpus."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        splitter, counts = WordSplitter(), np.zeros(WORD_SLOTS, np.int64)
-        for chunk in text_chunks(batches):
-            counts += np.bincount((splitter.split(chunk["text"]).hashes % WORD_SLOTS).view(np.int64), None, WORD_SLOTS)
-        yield pa.record_batch({"slot": np.flatnonzero(counts), "uses": counts[counts > 0]})
-
-    partial = rows.select("text").mapInArrow(count, "slot bigint, uses bigint")
-    totals = partial.groupBy("slot").agg(F.sum("uses").alias("uses")).toArrow()
-    uses = np.ones(WORD_SLOTS)
-    uses[totals["slot"].to_numpy()] += totals["uses"].to_numpy()
-    return np.log2(uses.sum() / uses)
-
-
 def _cut_passages(
     chunk: pa.RecordBatch, splitter: WordSplitter, seeds: np.ndarray, size: int, reach: int
 ) -> pa.RecordBatch:

@@ -76,6 +76,24 @@ def test_an_item_that_is_in_most_documents_is_still_found(spark, decontaminator)
     assert found == {number: number % 10 > 0 for number in range(3_000)}
 
 
+def test_edited_and_partial_copies_are_found_of_an_item_that_a_third_of_the_rows_hold(spark):
+    item, words = ITEMS[3], ITEMS[3].split()
+    # Made up for the test: copies with one word replaced, copies with every fourth replaced, and parts.
+    copies = [
+        *(" ".join([*words[:at], "other", *words[at + 1 :]]) for at in range(40)),
+        *(edited(item, every=4, seed=seed) for seed in range(8)),
+        *(" ".join(words[at : at + 13]) for at in range(28)),
+    ]
+    crowd = [f"{item} {prose(3, seed)}" for seed in range(300)]
+    texts = [*copies, *crowd, *(prose(20, seed) for seed in range(600 - len(copies)))]
+
+    scores = [(doc_id, best_score(words, text.split())) for doc_id, text in enumerate(texts)]
+    expected = [(doc_id, score) for doc_id, score in scores if score >= MATCH * 13]
+    leaks = Decontaminator(table(spark, [(0, item)], ITEM_SCHEMA)).leaks(documents(spark, texts))
+    assert tuples(leaks, "doc_id", "score") == tuples(expected)
+    assert len(expected) == len(copies) + len(crowd)
+
+
 def test_awkward_rows_in_both_tables(spark):
     items = [(1, None), (2, ""), (3, "a"), (None, ITEMS[2]), (4, ITEMS[2]), (4, ITEMS[2]), (4, ITEMS[3])]
     decontaminator, rows = Decontaminator(table(spark, items, ITEM_SCHEMA)), awkward_rows(ITEMS[2])
