@@ -6,6 +6,7 @@ the cuts by looking at a few neighbours only. Equal substrings therefore get the
 every level, wherever they lie, except for a few at their ends.
 
 A fingerprint is the name of the whole text, a colon, and the smallest names of its inner phrases.
+A text with too few long phrases adds shorter ones, down to single characters.
 """
 
 from __future__ import annotations
@@ -26,6 +27,8 @@ from moodline.llm.words import code_points
 # Phrases of this level span some twenty characters. Shorter ones recur in unrelated texts.
 FIRST_LEVEL = 3
 SKETCH_SIZE = 64
+# With fewer names than this, one edit could change them all.
+MIN_NAMES = 16
 
 # Four tosses take 64-bit names to at most 128, 14, 8 and then 6 colours.
 _TOSSES = 4
@@ -42,7 +45,8 @@ def fingerprint(text: Column | str) -> Column:
 def likeness(left: Column | str, right: Column | str) -> Column:
     """The share of phrases that the texts of two fingerprints have in common, estimated from 0 to 1.
 
-    Equal texts give 1, also empty ones. A null fingerprint gives null.
+    Equal texts give 1, also empty ones. A null fingerprint gives null. Texts of a few words are compared
+    by syllables or characters, so unrelated ones may have some in common.
     """
     left_names, right_names = (F.split(F.substring_index(side, ":", -1), "-") for side in (left, right))
     smallest = F.slice(F.sort_array(F.array_union(left_names, right_names)), 1, SKETCH_SIZE)
@@ -155,5 +159,19 @@ def _fingerprints(texts: pa.Array, hasher: SpanHasher) -> pa.Array:
     keys = np.sort(owners << 32 | names.astype(np.uint32))
     keys = keys[run_starts(keys)]
     bounds = pairwise(np.searchsorted(keys, np.arange(len(texts) + 1) << 32).tolist())
-    sketches = (keys[start:stop][:SKETCH_SIZE].astype(">u4").tobytes().hex("-", 4) for start, stop in bounds)
+    smallest = (keys[start:stop][:SKETCH_SIZE].astype(np.uint32) for start, stop in bounds)
+    sketches = (_filled(own, levels, text).astype(">u4").tobytes().hex("-", 4) for text, own in enumerate(smallest))
     return pa.array([f"{root:016x}:{sketch}" for root, sketch in zip(roots.tolist(), sketches, strict=True)])
+
+
+def _filled(names: np.ndarray, levels: list[_Level], text: int) -> np.ndarray:
+    """The names of a text, made up to ``MIN_NAMES`` with the smallest ones of ever lower levels.
+
+    Adding whole levels would make similar texts on either side of that number look unlike.
+    """
+    for level in reversed(levels[:FIRST_LEVEL]):
+        if len(names) >= MIN_NAMES:
+            break
+        lower = level.names[level.offsets[text] : level.offsets[text + 1]].astype(np.uint32)
+        names = np.union1d(names, np.setdiff1d(lower, names)[: MIN_NAMES - len(names)])
+    return names

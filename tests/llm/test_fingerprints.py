@@ -51,6 +51,14 @@ def test_likeness_estimates_the_share_of_common_phrases(spark):
     assert near[0] == 1 and min(near[1], near[3]) > 0.8 and 0.3 < near[2] < 0.7 and near[4] < 0.05
 
 
+def test_a_short_text_is_like_a_copy_with_another_last_quarter(spark):
+    texts = [prose(40, seed)[:length] for length in (4, 8, 12, 20, 30, 50, 80) for seed in range(20)]
+    # Made up for the test: the last quarter of each text is overwritten.
+    rows = [(text, text[: -(len(text) // 4)].ljust(len(text), "#")) for text in texts]
+    pairs = table(spark, rows, "text string, copy string")
+    assert all(0 < near < 1 for (near,) in pairs.select(likeness(fingerprint("text"), fingerprint("copy"))).collect())
+
+
 def test_texts_have_equal_fingerprints_only_if_they_are_equal_whatever_their_neighbours(spark):
     rows = awkward_rows("the same text")
     printed = [table(spark, own).select("text", fingerprint("text")) for own in (rows, rows[::-1], rows[:5])]
