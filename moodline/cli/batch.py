@@ -53,8 +53,8 @@ SEED = Option("seed", "the seed of all random choices", 0, int)
 def _plan_options(plan: TrainingPlan) -> tuple[Option, ...]:
     return (
         Option("epochs", "how often the network reads the examples", plan.epochs, positive(int)),
-        Option("shards", "how many copies of the network are trained side by side", plan.shards, positive(int)),
-        Option("rounds", "how often the copies are averaged in an epoch", plan.rounds, positive(int)),
+        Option("shards", "how many copies train side by side; unset, it grows with the data", plan.shards, positive(int)),
+        Option("rounds", "averagings of the copies per epoch; unset, it grows with the data", plan.rounds, positive(int)),
         SEED,
     )
 

@@ -2,15 +2,16 @@
 
 Each epoch deals the examples into rounds and shards by a hash of their id. In a round, every task trains
 a copy of the weights on its shard, minibatch by minibatch, and Spark averages the copies, weighted by the
-examples that each has read. The plan alone fixes all this, so every cluster arrives at the same weights.
-Only the weights, whose number is fixed, are broadcast and collected. A task depends on nothing but
-its shard and those weights, so a lost one is simply run again.
+examples that each has read. The plan and the number of examples fix all this, so every cluster arrives at
+the same weights. Only the weights, whose number is fixed, are broadcast and collected. A task depends on
+nothing but its shard and those weights, so a lost one is simply run again.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -37,17 +38,26 @@ class TrainingPlan:
     gradient_limit: float = 1.0
     batch_size: int = 8
     epochs: int = 1
-    # The copies that are trained side by side, and how often they are averaged in an epoch. Raise
-    # both with the data, so that a copy reads some thousands of examples between two averagings.
-    shards: int = 4
-    rounds: int = 1
+    # The copies that are trained side by side, and how often they are averaged in an epoch. Those left unset
+    # grow with the data, so that a copy reads about ``shard_examples`` at most between two averagings.
+    shards: int | None = None
+    rounds: int | None = None
     seed: int = 0
+    min_shards: int = 4
+    shard_examples: int = 4_000
+
+    def sized_for(self, n_examples: int) -> TrainingPlan:
+        """The plan with ``shards`` and ``rounds`` set. Both grow alike, since more copies alone add no steps."""
+        tasks = max(math.ceil(n_examples / self.shard_examples), 1)
+        side_by_side = tasks / self.rounds if self.rounds else math.sqrt(tasks * self.min_shards)
+        shards = self.shards or max(math.ceil(side_by_side), self.min_shards)
+        return replace(self, shards=shards, rounds=self.rounds or math.ceil(tasks / shards))
 
 
 def train_by_averaging(examples: DataFrame, weights: np.ndarray, gradient: Gradient, plan: TrainingPlan) -> np.ndarray:
     """The weights after training on examples that have a unique ``example_id``."""
-    if plan.epochs > 1:
-        examples = materialize(examples)
+    examples = materialize(examples)
+    plan = plan.sized_for(examples.count())
     for epoch in range(plan.epochs):
         lot = F.xxhash64("example_id", F.lit(plan.seed), F.lit(epoch))
         dealt = examples.withColumn("round_no", F.pmod(F.shiftright(lot, 16), F.lit(plan.rounds)))

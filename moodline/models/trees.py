@@ -26,7 +26,7 @@ from moodline.sources.files import Location
 from moodline.sources.stored import Versions
 from moodline.sources.tables import read_parquet
 
-TREE_PLAN = TrainingPlan(units=16, learning_rate=1e-2, batch_size=16, epochs=3, shards=2)
+TREE_PLAN = TrainingPlan(units=16, learning_rate=1e-2, batch_size=16, epochs=3, min_shards=2)
 
 
 @dataclass(frozen=True)

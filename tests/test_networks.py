@@ -1,9 +1,12 @@
 """The arithmetic of the two networks, and their training across tasks."""
 
+from collections import Counter
 from dataclasses import replace
 
 import numpy as np
 import pytest
+from pyspark import TaskContext
+from pyspark.accumulators import AddingAccumulatorParam
 
 from moodline.models.averaging import TrainingPlan, train_by_averaging
 from moodline.models.lstm import Lstm
@@ -72,3 +75,33 @@ def test_averaging_finds_the_minimum_and_gives_the_same_weights_on_any_cluster(s
     small, large, reseeded = train(2, plan), train(64, plan), train(2, replace(plan, seed=1))
     assert small == pytest.approx([2, 2, 2], abs=0.1)
     assert (small == large).all() and (small != reseeded).all()
+
+
+def test_more_examples_are_spread_over_more_tasks_and_each_is_read_once(spark):
+    reads = spark.sparkContext.accumulator(Counter(), AddingAccumulatorParam(Counter()))
+
+    def count_reads(weights, batch):
+        task = TaskContext.get()
+        reads.add(Counter({(task.stageId(), task.partitionId()): len(batch)}))
+        return np.zeros_like(weights), len(batch)
+
+    train_by_averaging(spark.range(60_000).toDF("example_id"), np.zeros(3, np.float32), count_reads, TrainingPlan())
+    assert reads.value.total() == 60_000 and max(reads.value.values()) < 4_400
+    assert len({shard for _, shard in reads.value}) == 8
+
+
+@pytest.mark.parametrize(
+    ("given", "n_examples", "expected"),
+    [
+        ({}, 0, (4, 1)),
+        ({}, 16_000, (4, 1)),
+        ({}, 40_000_000, (200, 50)),
+        ({"min_shards": 2}, 100, (2, 1)),
+        ({"shards": 10}, 400_000, (10, 10)),
+        ({"rounds": 2}, 400_000, (50, 2)),
+        ({"shards": 3, "rounds": 2}, 400_000, (3, 2)),
+    ],
+)
+def test_a_plan_derives_only_what_is_not_given(given, n_examples, expected):
+    plan = TrainingPlan(**given).sized_for(n_examples)
+    assert (plan.shards, plan.rounds) == expected
