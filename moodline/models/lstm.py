@@ -7,14 +7,75 @@ more than t words. Nothing is padded, so every text is judged at its own last wo
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
+from itertools import accumulate, pairwise
 
 import numpy as np
 
+_PANEL_VALUES = 32_768
+# Converting a Python number takes numpy longer than the arithmetic on a few rows.
+_HALF, _ONE = np.array(0.5, np.float32), np.array(1, np.float32)
+
 
 def _sigmoid(values: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(0.5 * values)
 
 
+def _by_gate(rows: np.ndarray) -> np.ndarray:
+    """A view with one matrix for each of the four gates."""
+    return rows.reshape(len(rows), 4, -1).swapaxes(0, 1)
+
+
+class _Factor:
+    """A matrix by which a few rows are multiplied again and again, its columns in ``parts`` of equal width.
+
+    Such a product spends much of its time fetching the matrix, so that is laid out once in narrow, contiguous panels.
+    """
+
+    def __init__(self, matrix: np.ndarray, parts: int):
+        rows, width = len(matrix), matrix.shape[1] // parts
+        columns = next(size for size in range(max(_PANEL_VALUES // rows, 1), 0, -1) if width % size == 0)
+        self._matrix, self._shape = matrix, (parts, -1, width // columns, columns)
+        self._panels = np.ascontiguousarray(matrix.reshape(rows, parts, -1, columns).transpose(1, 2, 0, 3))
+
+    def multiply(self, rows: np.ndarray, out: np.ndarray) -> None:
+        """Write the product to a contiguous array, part after part."""
+        if len(rows) == 1:
+            np.matmul(rows, self._matrix, out=out.reshape(1, -1))
+        else:
+            np.matmul(rows, self._panels, out=out.reshape(self._shape).swapaxes(1, 2))
+
+
+def _advance(gates: np.ndarray, cell: np.ndarray, squashed: np.ndarray, hidden: np.ndarray) -> None:
+    """One word forward, in place. The four ``gates`` come in as their inputs and leave activated."""
+    sigmoids = gates[:3]
+    sigmoids *= _HALF
+    np.tanh(gates, out=gates)
+    sigmoids *= _HALF
+    sigmoids += _HALF
+    admit, keep, reveal, candidate = gates[0], gates[1], gates[2], gates[3]
+    cell *= keep
+    cell += admit * candidate
+    np.multiply(reveal, np.tanh(cell, out=squashed), out=hidden)
+
+
+def _retreat(
+    gates: np.ndarray, cell_before: np.ndarray, squashed: np.ndarray, to_cell: np.ndarray, to_hidden: np.ndarray
+) -> np.ndarray:
+    """One word back: the slopes of the four gates' inputs. ``to_cell`` moves back with it, in place."""
+    admit, keep, reveal, candidate = gates[0], gates[1], gates[2], gates[3]
+    to_cell += to_hidden * reveal * (_ONE - squashed * squashed)
+    to_gates = np.empty(gates.shape, gates.dtype)
+    np.multiply(to_cell, candidate, out=to_gates[0])
+    np.multiply(to_cell, cell_before, out=to_gates[1])
+    np.multiply(to_hidden, squashed, out=to_gates[2])
+    np.multiply(to_cell * admit, _ONE - candidate * candidate, out=to_gates[3])
+    sigmoids, to_sigmoids = gates[:3], to_gates[:3]
+    to_sigmoids *= sigmoids
+    to_sigmoids *= _ONE - sigmoids
+    to_cell *= keep
+    return to_gates
+
+
 class Lstm:
     """Named views of one flat weight vector. The gates are in the order input, forget, output, candidate."""
 
@@ -43,19 +104,36 @@ class Lstm:
 
     def read(self, vectors: np.ndarray) -> np.ndarray:
         """What each word adds to the gates. It does not depend on the state, so all words are read at once."""
-        return vectors @ self.reading + self.bias
+        readings = vectors @ self.reading
+        readings += self.bias
+        return readings
 
     def probabilities(self, readings: Iterable[np.ndarray], texts: int) -> np.ndarray:
         """The probability that each text is positive, from steps that have been ``read``."""
-        return _sigmoid(self._forward(readings, texts) @ self.output + self.output_bias)
-
-    def gradient(self, steps: Sequence[np.ndarray], is_positive: np.ndarray, pauses: Sequence[int] = ()) -> np.ndarray:
+        hidden, cell = np.zeros((2, texts, self.units), self.flat.dtype)
+        for reading in readings:
+            count = len(reading)
+            gates = reading + hidden[:count] @ self.recurrent
+            admit, keep, reveal = np.hsplit(_sigmoid(gates[:, : -self.units]), 3)
+            cell[:count] = keep * cell[:count] + admit * np.tanh(gates[:, -self.units :])
+            hidden[:count] = reveal * np.tanh(cell[:count])
+        return _sigmoid(hidden @ self.output + self.output_bias)
+
+    def gradient(
+        self,
+        steps: Sequence[np.ndarray],
+        is_positive: np.ndarray,
+        pauses: Sequence[int] = (),
+        vocabulary: np.ndarray | None = None,
+    ) -> np.ndarray:
         """The gradient of the mean cross-entropy, laid out like ``flat``.
 
         A text that goes on after as many words as one of the ``pauses`` is judged there too, and its losses add up.
+        With a ``vocabulary`` of vectors the steps hold its row numbers, and a word that recurs is read only once.
         """
-        words, history = np.vstack(steps), []
-        readings = np.split(self.read(words), np.cumsum([len(step) for step in steps[:-1]], dtype=int))
+        words = np.concatenate(steps)
+        vocabulary, ids = (words, np.arange(len(words))) if vocabulary is None else (vocabulary, words)
+        spans = list(pairwise(accumulate(map(len, steps), initial=0)))
         slope = Lstm(self.width, self.units, np.zeros_like(self.flat))
 
         def judge(hidden: np.ndarray) -> np.ndarray:
@@ -64,39 +142,30 @@ class Lstm:
             slope.output_bias += miss.sum()
             return np.outer(miss, self.output)
 
-        to_hidden = judge(self._forward(readings, len(is_positive), history))
-        to_cell, to_gates = np.zeros_like(to_hidden), []
-        for words_read in reversed(range(len(history))):
-            hidden_before, cell_before, admit, keep, reveal, candidate, squashed = history[words_read]
-            count = len(squashed)
-            cell = to_cell[:count] + to_hidden[:count] * reveal * (1 - squashed**2)
-            gates = [
-                cell * candidate * admit * (1 - admit),
-                cell * cell_before * keep * (1 - keep),
-                to_hidden[:count] * squashed * reveal * (1 - reveal),
-                cell * admit * (1 - candidate**2),
-            ]
-            to_gates.append(np.hstack(gates))
-            to_hidden[:count], to_cell[:count] = to_gates[-1] @ self.recurrent.T, cell * keep
+        hidden, cell = np.zeros((2, len(is_positive), self.units), self.flat.dtype)
+        hidden_before, cell_before, squashed = np.empty((3, len(ids), self.units), self.flat.dtype)
+        # A step's rows hold its gates on the way forward, until their slopes replace them on the way back.
+        to_gates = np.empty((len(ids), 4 * self.units), self.flat.dtype)
+        readings, forward = self.read(vocabulary), _Factor(self.recurrent, parts=4)
+        for start, end in spans:
+            step, count = slice(start, end), end - start
+            hidden_before[step], cell_before[step] = hidden[:count], cell[:count]
+            gates = to_gates[step].reshape(4, count, -1)
+            forward.multiply(hidden[:count], gates)
+            gates += _by_gate(readings.take(ids[step], axis=0))
+            _advance(gates, cell[:count], squashed[step], hidden[:count])
+
+        to_hidden, to_cell, backward = judge(hidden), np.zeros_like(cell), _Factor(self.recurrent.T, parts=1)
+        for words_read, (start, end) in reversed(list(enumerate(spans))):
+            step, count = slice(start, end), end - start
+            gates = to_gates[step].reshape(4, count, -1)
+            slopes = _retreat(gates, cell_before[step], squashed[step], to_cell[:count], to_hidden[:count])
+            _by_gate(to_gates[step])[:] = slopes
+            backward.multiply(to_gates[step], to_hidden[:count])
             if words_read in pauses:
-                to_hidden[:count] += judge(hidden_before)
+                to_hidden[:count] += judge(hidden_before[step])
 
-        all_gates = np.vstack(to_gates[::-1])
-        slope.reading[:] = words.T @ all_gates
-        slope.recurrent[:] = np.vstack([hidden_before for hidden_before, *_ in history]).T @ all_gates
-        slope.bias[:] = all_gates.sum(axis=0)
+        np.matmul(vocabulary[ids].T, to_gates, out=slope.reading)
+        np.matmul(hidden_before.T, to_gates, out=slope.recurrent)
+        to_gates.sum(axis=0, out=slope.bias)
         return slope.flat
-
-    def _forward(self, readings: Iterable[np.ndarray], texts: int, history: list | None = None) -> np.ndarray:
-        hidden, cell = np.zeros((2, texts, self.units), self.flat.dtype)
-        for reading in readings:
-            count = len(reading)
-            gates = reading + hidden[:count] @ self.recurrent
-            admit, keep, reveal = np.hsplit(_sigmoid(gates[:, : -self.units]), 3)
-            candidate = np.tanh(gates[:, -self.units :])
-            new_cell = keep * cell[:count] + admit * candidate
-            squashed = np.tanh(new_cell)
-            if history is not None:
-                history.append((hidden[:count].copy(), cell[:count].copy(), admit, keep, reveal, candidate, squashed))
-            hidden[:count], cell[:count] = reveal * squashed, new_cell
-        return hidden

@@ -41,8 +41,8 @@ class RecurrentModel:
             texts = sequences.longest_first(np.flatnonzero(sequences.lengths))
             if not len(texts):
                 return None, 0
-            network = Lstm(width, plan.units, weights)
-            return network.gradient(list(sequences.steps(texts)), labels[texts], PAUSES), len(texts)
+            network, used = Lstm(width, plan.units, weights), sequences.compact()
+            return network.gradient(list(used.step_ids(texts)), labels[texts], PAUSES, used.vectors), len(texts)
 
         initial = Lstm.initial(width, plan.units, SEQUENCE_LENGTH, plan.seed)
         return cls(Lstm(width, plan.units, train_by_averaging(examples, initial.flat, gradient, plan)))

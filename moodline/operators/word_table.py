@@ -60,11 +60,15 @@ class Sequences:
 
     def steps(self, texts: np.ndarray) -> Iterator[np.ndarray]:
         """For texts ordered from long to short: per step, the vectors of those that have not ended."""
+        return (self.vectors[ids] for ids in self.step_ids(texts))
+
+    def step_ids(self, texts: np.ndarray) -> Iterator[np.ndarray]:
+        """The same steps as row numbers of ``vectors``."""
         starts = (np.cumsum(self.lengths) - self.lengths)[texts]
         lengths = self.lengths[texts]
         running = np.searchsorted(-lengths, -np.arange(lengths.max(initial=0)))
         for step, count in enumerate(running):
-            yield self.vectors[self.ids[starts[:count] + step]]
+            yield self.ids[starts[:count] + step]
 
     def longest_first(self, texts: np.ndarray | None = None) -> np.ndarray:
         """The given texts, or all, in the order that ``steps`` needs."""

@@ -2,6 +2,7 @@
 
 from collections import Counter
 from dataclasses import replace
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
@@ -37,6 +38,32 @@ def test_lstm_gradient(pauses):
     assert found == pytest.approx(numeric_gradient(loss, weights), abs=1e-7)
 
 
+@pytest.mark.parametrize("units", [256, 150, 197])
+def test_lstm_gradient_of_a_wide_network(units):
+    random = np.random.default_rng(3)
+    weights, direction = random.normal(0, 0.1, (2, len(Lstm(3, units).flat)))
+    steps, is_positive = [random.normal(size=(texts, 3)) for texts in (3, 3, 2, 1, 1)], np.array([True, False, True])
+
+    def loss(distance):
+        network = Lstm(3, units, weights + distance * direction)
+        p_positive = network.probabilities(map(network.read, steps), 3)
+        return -np.log(np.where(is_positive, p_positive, 1 - p_positive)).mean()
+
+    found = Lstm(3, units, weights).gradient(steps, is_positive)
+    assert [found @ direction] == pytest.approx(numeric_gradient(loss, np.zeros(1)), abs=1e-7)
+
+
+def test_lstm_gradient_reads_a_recurring_word_once(monkeypatch):
+    random = np.random.default_rng(4)
+    network, vocabulary = Lstm(3, 2, random.normal(size=len(Lstm(3, 2).flat))), random.normal(size=(4, 3))
+    steps, is_positive = [random.integers(4, size=texts) for texts in (3, 3, 3, 2, 1)], np.array([True, False, True])
+    expected = network.gradient([vocabulary[step] for step in steps], is_positive, (2,))
+
+    monkeypatch.setattr(network, "read", Mock(wraps=network.read))
+    assert network.gradient(steps, is_positive, (2,), vocabulary) == pytest.approx(expected, abs=1e-12)
+    assert [len(call.args[0]) for call in network.read.call_args_list] == [4]
+
+
 def test_lstm_judges_a_text_at_its_own_last_word():
     random = np.random.default_rng(1)
     network = Lstm(3, 2, random.normal(size=len(Lstm(3, 2).flat)))
