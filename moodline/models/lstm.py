@@ -110,13 +110,12 @@ class Lstm:
 
     def probabilities(self, readings: Iterable[np.ndarray], texts: int) -> np.ndarray:
         """The probability that each text is positive, from steps that have been ``read``."""
-        hidden, cell = np.zeros((2, texts, self.units), self.flat.dtype)
+        hidden, cell, squashed = np.zeros((3, texts, self.units), self.flat.dtype)
         for reading in readings:
             count = len(reading)
-            gates = reading + hidden[:count] @ self.recurrent
-            admit, keep, reveal = np.hsplit(_sigmoid(gates[:, : -self.units]), 3)
-            cell[:count] = keep * cell[:count] + admit * np.tanh(gates[:, -self.units :])
-            hidden[:count] = reveal * np.tanh(cell[:count])
+            gates = hidden[:count] @ _by_gate(self.recurrent)
+            gates += _by_gate(reading)
+            _advance(gates, cell[:count], squashed[:count], hidden[:count])
         return _sigmoid(hidden @ self.output + self.output_bias)
 
     def gradient(

@@ -1,5 +1,6 @@
 """The arithmetic of the two networks, and their training across tasks."""
 
+import tracemalloc
 from collections import Counter
 from dataclasses import replace
 from unittest.mock import Mock
@@ -72,6 +73,18 @@ def test_lstm_judges_a_text_at_its_own_last_word():
     assert network.probabilities(steps, 2)[1] == pytest.approx(alone[0])
 
 
+def test_lstm_scores_without_copying_its_gates():
+    network = Lstm.initial(3, 256, horizon=256, seed=0)
+    reading = network.read(np.ones((256, 3), np.float32))
+    tracemalloc.start()
+    try:
+        network.probabilities([reading] * 4, len(reading))
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < 3 * reading.nbytes
+
+
 def test_recursive_gradient():
     random = np.random.default_rng(2)
     weights = random.normal(size=len(RecursiveNetwork(3, 4).flat))
