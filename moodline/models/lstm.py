@@ -111,10 +111,14 @@ class Lstm:
     def probabilities(self, readings: Iterable[np.ndarray], texts: int) -> np.ndarray:
         """The probability that each text is positive, from steps that have been ``read``."""
         hidden, cell, squashed = np.zeros((3, texts, self.units), self.flat.dtype)
-        for reading in readings:
+        for words_read, reading in enumerate(readings):
             count = len(reading)
-            gates = hidden[:count] @ _by_gate(self.recurrent)
-            gates += _by_gate(reading)
+            if words_read:
+                gates = hidden[:count] @ _by_gate(self.recurrent)
+                gates += _by_gate(reading)
+            else:
+                # The state is still zero, and in a short post this product is one of only a few.
+                gates = _by_gate(reading).copy()
             _advance(gates, cell[:count], squashed[:count], hidden[:count])
         return _sigmoid(hidden @ self.output + self.output_bias)
 

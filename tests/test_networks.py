@@ -85,6 +85,16 @@ def test_lstm_scores_without_copying_its_gates():
     assert peak < 3 * reading.nbytes
 
 
+def test_lstm_scores_a_first_word_without_the_recurrent_weights():
+    random = np.random.default_rng(5)
+    network = Lstm(3, 2, random.normal(size=len(Lstm(3, 2).flat)))
+    reading = network.read(random.normal(size=(4, 3)))
+    admit, _, reveal = np.hsplit(1 / (1 + np.exp(-reading[:, :6])), 3)
+    logits = (reveal * np.tanh(admit * np.tanh(reading[:, 6:]))) @ network.output + network.output_bias
+    network.recurrent[:] = np.nan
+    assert network.probabilities([reading], 4) == pytest.approx(1 / (1 + np.exp(-logits)))
+
+
 def test_recursive_gradient():
     random = np.random.default_rng(2)
     weights = random.normal(size=len(RecursiveNetwork(3, 4).flat))
