@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 
@@ -20,3 +22,13 @@ def ragged_lists(lengths: np.ndarray, values: pa.Array) -> pa.Array:
 def as_lists(matrix: np.ndarray) -> pa.Array:
     """One list per row of the matrix."""
     return ragged_lists(np.full(len(matrix), matrix.shape[1]), pa.array(matrix.ravel()))
+
+
+def bounded_slices(values: pa.Array, max_bytes: int) -> Iterator[pa.Array]:
+    """All values in order, without a copy. A slice is larger than ``max_bytes`` only if it is a single value."""
+    if len(values) < 2 or values.nbytes <= max_bytes:
+        yield values
+    else:
+        middle = len(values) // 2
+        yield from bounded_slices(values[:middle], max_bytes)
+        yield from bounded_slices(values[middle:], max_bytes)

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from moodline.functions.arrays import is_finite_vector
-from moodline.operators.arrow import as_lists, as_matrix, ragged_lists
+from moodline.operators.arrow import as_lists, as_matrix, bounded_slices, ragged_lists
 from moodline.operators.layout import evaluate_once
 from moodline.operators.lookup import HOT_KEYS, fits_broadcast, map_elements, salted_join
 from moodline.operators.per_worker import PerWorker
@@ -31,6 +31,8 @@ VECTOR_WIDTH = 300
 SEQUENCE_LENGTH = 256
 
 _SHORT_WORD_BYTES = 48
+# A look-up needs several times the memory of its words, so a worker takes only so much text at once.
+_SLICE_BYTES = 4 << 20
 
 
 @dataclass(frozen=True)
@@ -136,8 +138,10 @@ class WordTable:
         encoded, decode = self.encode(rows, words, limit)
 
         @F.arrow_udf(f"struct<{columns}>")
-        def run(texts: pa.Array) -> pa.Array:
-            return kernel(decode(texts))
+        def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            for batch in batches:
+                for texts in bounded_slices(batch, _SLICE_BYTES):
+                    yield kernel(decode(texts))
 
         return evaluate_once(encoded, "_result", run("encoded")).select(*rows.columns, "_result.*")
 

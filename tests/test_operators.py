@@ -7,6 +7,7 @@ from bisect import bisect_left
 from itertools import accumulate
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -26,6 +27,7 @@ from moodline.operators.per_worker import PerWorker
 from moodline.operators.sentences import LexiconScorer, ModelScorer, with_longest_polarity, with_sentences
 from moodline.operators.statistics import exact_quantiles
 from moodline.operators.tokens import Tokenizer
+from moodline.operators.word_table import WordTable
 from moodline.plans.inputs import load_reviews, load_vectors
 from moodline.session import BROADCAST_LIMIT
 from moodline.sources.tables import read_table
@@ -171,6 +173,21 @@ def test_a_large_word_table_broadcasts_once_and_fetches_no_vector_beyond_the_lim
     assert 0 < encoded.agg(F.max(F.size("encoded._rare"))).first()[0] <= 5
 
 
+@pytest.mark.parametrize("session_name", ["spark", "cramped_spark"])
+def test_many_long_texts_are_looked_up_in_slices_and_none_is_cut(request, session_name):
+    def measure(sequences):
+        held = np.full(len(sequences), len(sequences.ids))
+        return pa.StructArray.from_arrays([sequences.lengths, held], ["known", "held"])
+
+    session = request.getfixturevalue(session_name)
+    table = WordTable(session.sql("SELECT repeat('w', 40) AS word, array(1F) AS vec"), width=1)
+    texts = session.range(2_000, numPartitions=1).selectExpr("id", "int(if(id = 700, 120000, 200 + id % 7)) AS length")
+    found = table.apply(texts, F.array_repeat(F.lit("w" * 40), "length"), None, "known long, held long", measure)
+    rows = found.collect()
+    assert sorted(row.id for row in rows) == list(range(2_000))
+    assert all(row.known == row.length and row.held <= max(row.length, 100_000) for row in rows)
+
+
 def test_an_index_is_built_once_in_each_worker(spark):
     index = PerWorker(spark, lambda: f"{os.getpid()} {uuid.uuid4()}")
     built = spark.range(200, numPartitions=20).select(F.udf(lambda _: index.value)("id")).distinct().collect()
