op10 decontamination: align small passages without a shuffle

Symptom: Searching 0.51 GB of documents for benchmark leaks wrote and read 456 MB of shuffle, to find 6,863 leaks.
Evidence: 448 MB came from one exchange, which moved 133,494 passages with all their words only to join each to the word ranges computed from its own seed hits.
Fix: A passage now goes whole through the broadcast joins with the benchmark and takes its range from its own row. Passages over 64 hits or 4,096 words, and benchmarks measured too large to broadcast, keep the shuffle. No new broadcast grows with the documents, and results are the same.
Effect: at 0.6 GB of input CPU 296 -> 327 s, shuffle 0.42 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 51 -> 75 MB; at 6 GB of input CPU 1211 -> 1157 s, shuffle 4.45 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 12.09 -> 12.09 GB, longest task 17 -> 17 s, peak JVM execution memory of a task 136 -> 38 MB; with hot keys, at 0.6 GB of input CPU 238 -> 274 s, shuffle 0.11 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 42 -> 34 MB.

@@ -2,7 +2,8 @@
 
 The word n-grams of the items are seeds. A scan cuts out the passages in which a seed may occur,
 a join on the seeds pairs them with items, and a local alignment scores each pair that has enough
-words in common to be a leak. Only those passages are shuffled, not the text around them.
+words in common to be a leak. Passages are aligned where they lie. Only those with very many
+hits or words are shuffled, or all if the items are too many to be broadcast; the text around them never is.
 
 Every n-gram is a seed, however common its words. An edited or partial copy may keep any one of them,
 and the more often an item has leaked, the more common its words are.
@@ -24,11 +25,17 @@ from moodline.llm.bloom import build_filter, probe
 from moodline.llm.rows import ROW_KEY, join_by_id, keyed
 from moodline.llm.words import WordSplitter
 from moodline.operators.arrow import ragged_lists
-from moodline.operators.lookup import lookup_join
+from moodline.operators.layout import evaluate_once
+from moodline.operators.lookup import fits_broadcast, lookup_join
 from moodline.sources.scratch import materialize
 
+# Pairing a passage in place searches its hits once per hit and copies its words once per item. These sizes
+# keep that cheaper than the alignment that follows. A larger passage is paired by a shuffle, with the same result.
+MAX_HITS_IN_PLACE = 64
+MAX_WORDS_IN_PLACE = 4_096
+
 _PASSAGE_SCHEMA = """doc_id bigint, row_id bigint, row_hash bigint, words array<bigint>, starts array<int>,
-    stops array<int>, hits array<struct<seed bigint, place int>>"""
+    stops array<int>, hits array<bigint>, places array<int>"""
 
 
 @dataclass(frozen=True)
@@ -82,15 +89,7 @@ class Decontaminator:
         seeds = materialize(items.select("item_no", "n_words", F.posexplode("grams").alias("offset", "seed")))
         (longest,) = items.agg(F.zeroifnull(F.max("n_words"))).first()
         passages = materialize(self._passages(rows, seeds, _reach(longest)))
-
-        hits = lookup_join(passages.select("passage_no", F.inline("hits")), seeds, ["seed"], checkpoint=False)
-        # The copy may be longer than the item on either side of a seed.
-        first = F.greatest(F.min(F.col("place") - _reach(F.col("offset"))), F.lit(0))
-        last = F.max(F.col("place") + _reach(F.col("n_words") - F.col("offset")))
-        windows = hits.groupBy("passage_no", "item_no").agg(first.alias("first"), (last - first).alias("length"))
-        cut = {name: F.slice(name, F.col("first") + 1, "length") for name in ("words", "starts", "stops")}
-        candidates = passages.drop("hits").join(windows, "passage_no").withColumns(cut)
-        paired = lookup_join(candidates, items.drop("grams"), ["item_no"], checkpoint=False)
+        paired = _pair(passages, seeds, items)
 
         enough = F.greatest(F.col("n_words") * self.min_share, F.lit(self.short_match))
         needed = F.least(enough, "n_words", F.lit(self.long_match))
@@ -157,18 +156,87 @@ def _cut_passages(
     lengths = np.minimum(places[openers + n_hits - 1] + reach, word_offsets[owners + 1]) - firsts
     chosen = np.repeat(firsts, lengths) + places_in_rows(lengths)
     origins = np.repeat(words.text_starts[owners], lengths)
-    hits = [grams[found].view(np.int64), (places - np.repeat(firsts, n_hits)).astype(np.int32)]
     return pa.record_batch(
         {
             **{name: chunk[name].take(owners) for name in ("doc_id", *ROW_KEY)},
             "words": ragged_lists(lengths, pa.array(words.hashes[chosen].view(np.int64))),
             "starts": ragged_lists(lengths, pa.array(words.starts[chosen] - origins, pa.int32())),
             "stops": ragged_lists(lengths, pa.array(words.stops[chosen] - origins, pa.int32())),
-            "hits": ragged_lists(n_hits, pa.StructArray.from_arrays(hits, ["seed", "place"])),
+            "hits": ragged_lists(n_hits, pa.array(grams[found].view(np.int64))),
+            "places": ragged_lists(n_hits, pa.array(places - np.repeat(firsts, n_hits), pa.int32())),
         }
     )
 
 
+def _pair(passages: DataFrame, seeds: DataFrame, items: DataFrame) -> DataFrame:
+    """One row for each passage and item that share a seed, with the passage cut to where a copy may lie."""
+    if not (fits_broadcast(seeds) and fits_broadcast(items)):
+        return _pair_by_shuffle(passages, seeds, items)
+    is_small = (F.array_size("hits") <= MAX_HITS_IN_PLACE) & (F.array_size("words") <= MAX_WORDS_IN_PLACE)
+    in_place = _pair_in_place(passages.where(is_small), items)
+    return in_place.unionByName(_pair_by_shuffle(passages.where(~is_small), seeds, items))
+
+
+def _pair_in_place(passages: DataFrame, items: DataFrame) -> DataFrame:
+    """A passage goes whole through both joins, so its first meeting with an item shows all seeds that they share."""
+    seeds = items.select("item_no", F.explode(F.array_distinct("grams")).alias("seed"))
+    probes = passages.select("*", F.posexplode("hits").alias("hit_no", "seed"))
+    hits = lookup_join(probes, seeds, ["seed"], checkpoint=False)
+    meetings = lookup_join(hits, items, ["item_no"], checkpoint=False)
+    met_before = F.arrays_overlap(F.slice("hits", 1, "hit_no"), "grams")
+    pairs = meetings.where(~met_before).withColumn("shared", F.array_intersect("grams", "hits"))
+
+    def earliest_start(seed: Column) -> Column:
+        return _copy_start(F.get("places", _first_index("hits", seed)), _last_index("grams", seed))
+
+    def latest_stop(seed: Column) -> Column:
+        return _copy_stop(F.get("places", _last_index("hits", seed)), _first_index("grams", seed))
+
+    first, last = F.array_min(F.transform("shared", earliest_start)), F.array_max(F.transform("shared", latest_stop))
+    # Later filters read the window, and would else compute it anew at every meeting.
+    windows = evaluate_once(pairs, "window", _window(first, last))
+    return _cut_to_window(windows).drop("hits", "places", "grams", "hit_no", "seed", "shared")
+
+
+def _pair_by_shuffle(passages: DataFrame, seeds: DataFrame, items: DataFrame) -> DataFrame:
+    """Only the hits are joined to the seeds. The passages are shuffled once, to meet their windows."""
+    probes = passages.select("passage_no", F.inline(F.arrays_zip("hits", "places")).alias("seed", "place"))
+    hits = lookup_join(probes, seeds, ["seed"], checkpoint=False)
+    place, offset = F.col("place"), F.col("offset")
+    first, last = F.min(_copy_start(place, offset)), F.max(_copy_stop(place, offset))
+    windows = hits.groupBy("passage_no", "item_no").agg(_window(first, last).alias("window"))
+    candidates = _cut_to_window(passages.drop("hits", "places").join(windows, "passage_no"))
+    return lookup_join(candidates, items.drop("grams"), ["item_no"], checkpoint=False)
+
+
+def _copy_start(place: Column, offset: Column) -> Column:
+    """How early a copy may start if the seed at ``offset`` in the item stands at ``place`` in the passage."""
+    return place - _reach(offset)
+
+
+def _copy_stop(place: Column, offset: Column) -> Column:
+    """How late that copy may stop."""
+    return place + _reach(F.col("n_words") - offset)
+
+
+def _window(first: Column, last: Column) -> Column:
+    return F.struct(F.greatest(first, F.lit(0)).alias("first"), last.alias("last"))
+
+
+def _cut_to_window(passages: DataFrame) -> DataFrame:
+    first, last = F.col("window.first"), F.col("window.last")
+    cut = {name: F.slice(name, first + 1, last - first) for name in ("words", "starts", "stops")}
+    return passages.withColumns(cut).drop("window")
+
+
+def _first_index(values: str, value: Column) -> Column:
+    return F.array_position(values, value) - 1
+
+
+def _last_index(values: str, value: Column) -> Column:
+    return F.array_size(values) - F.array_position(F.reverse(values), value)
+
+
 def _alignment(item: Column, passage: Column) -> Column:
     @F.arrow_udf("struct<score int, start int, stop int>")
     def run(items: pa.Array, passages: pa.Array) -> pa.Array:
